@@ -28,20 +28,16 @@ STEP_BUCKETS = {"1_3": 3, "4_6": 6, "7_9": 9, "10_30": 30, "30_60": 60, "60": No
 AGE_BANDS = {"under_20": 19, "20_to_50": 50, "over_50": None}
 
 
-def bucket_tests(value: Column, buckets: Mapping[str, int | None]) -> dict[str, Column]:
-    """For each label, whether the value lies in that bucket."""
-    tests, previous_end = {}, None
+def bucket_conditions(column: str, buckets: Mapping[str, int | None]) -> dict[str, str]:
+    """For each label, the SQL condition that the column lies in that bucket."""
+    conditions, above = {}, []
     for label, end in buckets.items():
-        if previous_end is None:
-            tests[label] = value <= end
-        elif end is None:
-            tests[label] = value > previous_end
-        else:
-            tests[label] = value.between(previous_end + 1, end)
-        previous_end = end
-    return tests
-
-
-def age_band(age: Column) -> Column:
-    """The age's band, or ``unknown`` without an age."""
-    return F.coalesce(*(F.when(test, label) for label, test in bucket_tests(age, AGE_BANDS).items()), F.lit("unknown"))
+        conditions[label] = " AND ".join(above if end is None else [*above, f"{column} <= {end}"])
+        above = [f"{column} > {end}"]
+    return conditions
+
+
+def age_band() -> Column:
+    """The band of the column ``age``, or ``unknown`` without an age."""
+    cases = " ".join(f"WHEN {test} THEN '{band}'" for band, test in bucket_conditions("age", AGE_BANDS).items())
+    return F.expr(f"CASE {cases} ELSE 'unknown' END")

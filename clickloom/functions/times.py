@@ -33,7 +33,7 @@ def is_valid_time(text: Column) -> Column:
 
 def parse_valid_time(text: Column) -> Column:
     """The time of a text that has already passed :func:`is_valid_time`, without paying for the check again."""
-    return (text.try_cast("timestamp_ntz") - F.expr(_EPOCH)).cast("bigint")
+    return F.unix_timestamp(text.try_cast("timestamp_ntz"))
 
 
 def parse_time(text: Column) -> Column:

@@ -12,9 +12,9 @@ from clickloom.plans.ads import clicks as ad_clicks
 from clickloom.plans.pages import flow, navigation, payment
 from clickloom.plans.products import categories, clicks, orders, searches
 from clickloom.plans.sessions import analysis, archive, behaviour, distribution, incremental, rollup, statistics
-from clickloom.plans.tasks import parameters, reports
+from clickloom.plans.tasks import parameters, reports, selection
 from clickloom.plans.users import activity, identity, reach
-from clickloom.plans.warehouse import load, profiles, quality
+from clickloom.plans.warehouse import load, profiles, quality, repair
 from clickloom.streaming import activity as live_activity
 from clickloom.streaming import ad_counts, attribution, fraud, ingest
 
@@ -26,6 +26,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.action_quarantine,
         quality.action_resend_cleanup,
         quality.dimension_integrity_audit,
+        repair.action_format_repair,
+        repair.action_filing_lag,
         profiles.user_changes_batch_apply,
         profiles.user_info_database_query,
         rollup.session_rollup,
@@ -51,6 +53,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         archive.session_record_set_field,
         archive.session_record_export,
         parameters.task_params_parse,
+        selection.task_sessions,
         reports.sessions_filtered_by_task,
         reports.session_aggr_stat_multi_task,
         reports.top_categories_multi_task,

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 
 from clickloom.operators.expansion import spread
 from clickloom.operators.joins import join_summary
+from clickloom.sources.scratch import materialize
 
 BLOCK_SIZE = 64
+BULK_SIZE = 256
 
 
 def count_sets(rows: DataFrame) -> DataFrame:
@@ -51,6 +53,32 @@ def shared_weights(sets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
     )
 
 
+def recurring_pairs(sets: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
+    """The rows of :func:`shared_weights` with a weight of 2 or more, without expanding sets above ``bulk_size``.
+
+    An item that occurs in just one such bulk set can be part of a recurring pair only if an ordinary set holds that
+    pair too. These items are left out of the expansion, and their bulk set is looked up for the pairs that remain.
+    """
+    is_bulk = F.size("items") > bulk_size
+    if sets.where(is_bulk).isEmpty():
+        return shared_weights(sets).where(F.col("shared") > 1)
+
+    named = sets.where(is_bulk).withColumn("bulk", F.sha2(F.to_json("items"), 256))
+    listed = named.select("bulk", "weight", F.explode("items").alias("item"))
+    members = materialize(join_summary(listed, item_weights(named).toDF("item", "bulk_weight"), "item"))
+    is_lone = F.col("bulk_weight") == 1
+    cores = members.where(~is_lone).groupBy("bulk", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    pairs = shared_weights(sets.where(~is_bulk).unionByName(cores.drop("bulk")))
+    for side in "ab":
+        homes = members.where(is_lone).select("item", "bulk").toDF(f"item_{side}", f"bulk_{side}")
+        pairs = pairs.join(homes, f"item_{side}", "left")
+    partner = F.when(F.col("bulk_a").isNull(), F.col("item_a")).otherwise(F.col("item_b"))
+    asked = pairs.withColumns({"bulk": F.coalesce("bulk_a", "bulk_b"), "item": partner})
+    shared = F.col("shared") + F.coalesce("weight", F.lit(0))
+    answered = asked.join(members, ["bulk", "item"], "left").select("item_a", "item_b", shared.alias("shared"))
+    return answered.where(F.col("shared") > 1)
+
+
 def with_item_weights(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Add ``weight_a`` and ``weight_b``, the weights of all sets that hold each item of a pair."""
     weights = item_weights(sets)

@@ -14,6 +14,8 @@ def top_k(rows: DataFrame, group: Sequence[str], order: Sequence[Column | str],
     Spark applies a constant limit on ``row_number`` before the shuffle too, so however large a group is, it receives
     at most ``k`` rows from each input partition. That holds for ``k`` up to its default threshold of 1000.
     """
+    if not group:
+        rows = rows.orderBy(*order).limit(k)
     numbered = rows.withColumn(rank, F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
     return numbered.where(F.col(rank) <= k)
 

@@ -12,7 +12,7 @@ from clickloom.functions.numbers import total
 from clickloom.functions.text import comma_list, id_set, is_not_empty
 from clickloom.functions.times import DAY
 from clickloom.operators.itemsets import frequent_itemsets
-from clickloom.operators.pairs import count_sets, shared_weights, with_item_weights
+from clickloom.operators.pairs import count_sets, recurring_pairs, with_item_weights
 from clickloom.operators.sequences import join_as_of
 from clickloom.plans.actions import user_actions
 from clickloom.sources.scratch import materialize
@@ -26,10 +26,10 @@ def order_baskets(actions: DataFrame, ids: str) -> tuple[DataFrame, int]:
     return baskets, baskets.agg(total(F.col("weight"))).first()[0]
 
 
-def products_ordered_together(spark: SparkSession, source: str, min_orders: int = 2) -> DataFrame:
+def products_ordered_together(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of products that share several orders, with their lift, for bundles and cross-selling."""
     baskets, order_count = order_baskets(read_actions(spark, source), "order_product_ids")
-    pairs = with_item_weights(shared_weights(baskets).where(F.col("shared") >= min_orders), baskets)
+    pairs = with_item_weights(recurring_pairs(baskets), baskets)
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),

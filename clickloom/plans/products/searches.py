@@ -46,13 +46,17 @@ def search_keyword_click_through(spark: SparkSession, source: str) -> DataFrame:
 
 
 def frequent_keywords_approx(spark: SparkSession, source: str, min_share: float = 0.002) -> DataFrame:
-    """The keywords that make up at least ``min_share`` of all searches.
+    """The keywords that make up at least ``min_share`` of all searches, without shuffling the whole vocabulary.
 
-    A keyword that is frequent overall is frequent in at least one input partition, but finding those takes as long as
-    Spark's partial count, which spills when the vocabulary is large. The counts are therefore exact.
+    A first pass keeps a Misra-Gries summary of ``2 / min_share`` counters, which cannot lose a frequent keyword. A
+    second pass counts just those candidates, so the reported counts have no error.
     """
-    keywords = searches(read_actions(spark, source))
-    total_searches = keywords.count()
-    counts = keywords.groupBy("keyword").agg(F.count("*").alias("approx_count"))
-    frequent = counts.where(F.try_divide("approx_count", F.lit(total_searches)) >= min_share)
-    return frequent.withColumn("total_searches", F.lit(total_searches).cast("bigint"))
+    keywords = searches(read_actions(spark, source)).select("keyword")
+    summary = keywords.freqItems(["keyword"], min_share / 2)
+    candidates = F.broadcast(summary.select(F.explode("keyword_freqItems").alias("candidate")))
+    counts = keywords.join(candidates, F.col("keyword") == F.col("candidate"), "left").groupBy("candidate").count()
+    report = counts.agg(
+        F.collect_list(F.struct(F.col("candidate").alias("keyword"), F.col("count").alias("approx_count"))).alias("rows"),
+        F.sum("count").alias("total_searches"),
+    ).select(F.inline("rows"), "total_searches")
+    return report.where(F.col("keyword").isNotNull() & (F.col("approx_count") / F.col("total_searches") >= min_share))

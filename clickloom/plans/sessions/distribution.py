@@ -81,7 +81,7 @@ def session_segment_cube(spark: SparkSession, source: str) -> DataFrame:
         .agg(F.count("*").alias("sessions"), F.sum("visit_length").alias("seconds"), F.sum("step_length").alias("steps"))
     )
     segments = {
-        "age_band": age_band(F.col("age")),
+        "age_band": age_band(),
         "sex": F.coalesce("sex", F.lit("")),
         "city": F.coalesce("city", F.lit("")),
     }

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.documents import json_object
-from clickloom.functions.text import ID_TOKEN, NO_ID, has_any_token, known_id, non_empty, small_number
-from clickloom.sources.schemas import TASKS, declared_schema
+from clickloom.functions.text import ID_TOKEN, NO_ID, has_any_token, known_id
 from clickloom.sources.frames import small_frame
+from clickloom.sources.schemas import TASKS, declared_schema
 from clickloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -41,6 +41,15 @@ PROFILE_CRITERIA = ("age", "professionals", "cities", "sex")
 ACTION_CRITERIA = ("keywords", "category_ids")
 CRITERIA = PROFILE_CRITERIA + ACTION_CRITERIA
 
+_STATUS = r"""
+    CASE
+        WHEN members IS NULL THEN 'bad_json'
+        WHEN (start_date RLIKE r'\A\d{4}-\d\d-\d\d\z' AND end_date RLIKE r'\A\d{4}-\d\d-\d\d\z') IS NOT TRUE
+            THEN 'bad_dates'
+        WHEN start_age NOT RLIKE r'\A\d{1,9}\z' OR end_age NOT RLIKE r'\A\d{1,9}\z' THEN 'bad_age'
+        ELSE 'ok'
+    END
+"""
 _FAULTS = {
     "bad_json": "the parameters are not one complete JSON object",
     "bad_dates": "startDate and endDate are required, written yyyy-MM-dd",
@@ -124,23 +133,9 @@ def parse_parameters(tasks: DataFrame) -> DataFrame:
     Keys may be unquoted. The status is ``ok`` or the first fault among ``bad_json``, ``bad_dates`` and ``bad_age``.
     """
     members = json_object(F.col("task_param"), ", ".join(f"{name} string" for name in MEMBERS), unquoted_keys=True)
-    parsed = tasks.withColumn("members", members).withColumns(
-        {column: non_empty(F.col("members")[name]) for name, column in MEMBERS.items()}
-    )
-
-    def bad_date(name: str) -> Column:
-        return F.col(name).isNull() | ~F.col(name).rlike(r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z")
-
-    def bad_age(name: str) -> Column:
-        return F.col(name).isNotNull() & small_number(F.col(name)).isNull()
-
-    status = (
-        F.when(F.col("members").isNull(), "bad_json")
-        .when(bad_date("start_date") | bad_date("end_date"), "bad_dates")
-        .when(bad_age("start_age") | bad_age("end_age"), "bad_age")
-        .otherwise("ok")
-    )
-    return parsed.select("taskid", status.alias("status"), *MEMBERS.values())
+    columns = [f"nullif(members.{name}, '') AS {column}" for name, column in MEMBERS.items()]
+    parsed = tasks.withColumn("members", members).selectExpr("taskid", "members", *columns)
+    return parsed.selectExpr("taskid", f"{_STATUS} AS status", *MEMBERS.values())
 
 
 def task_params_parse(spark: SparkSession, source: str) -> DataFrame:

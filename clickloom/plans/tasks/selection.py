@@ -6,14 +6,15 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import NO_ID, is_not_empty
 from clickloom.operators.joins import join_summary
 from clickloom.plans.actions import session_actions
-from clickloom.plans.sessions.rollup import measure_sessions
-from clickloom.plans.tasks.parameters import ACTION_CRITERIA, PROFILE_CRITERIA, Task
+from clickloom.plans.sessions.rollup import measure_sessions, start_and_end_times
+from clickloom.plans.tasks.parameters import ACTION_CRITERIA, DEFAULT_PARAMETERS, PROFILE_CRITERIA, Task
+from clickloom.sources.tables import read_actions, read_users
 
 
 def task_actions(actions: DataFrame, task: Task) -> DataFrame:
@@ -51,3 +52,11 @@ def weigh_sessions(timed: DataFrame, users: DataFrame, task: Task, within: Seque
 def select_sessions(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
     """The task's sessions, once each, with their measures and ``match_count``."""
     return weigh_sessions(task_actions(actions, task), users, task).where(F.col("match_count") > 0)
+
+
+def task_sessions(spark: SparkSession, source: str, parameters: str = DEFAULT_PARAMETERS) -> DataFrame:
+    """List the sessions that one set of task parameters selects, to try criteria out before submitting a task."""
+    task = Task.parse(spark, parameters=parameters)
+    return select_sessions(read_actions(spark, source), read_users(spark, source), task).select(
+        "session_id", "user_id", *start_and_end_times(), "visit_length", "step_length", "match_count"
+    )

@@ -13,6 +13,9 @@ AD_CLICK_LOG = "ad_click_log"
 SESSION_ARCHIVE = "session_archive"
 TASKS = "analysis_task"
 
+# The action columns that hold comma lists of ids.
+ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+
 _PROFILE = {
     "user_id": "bigint",
     "username": "string",

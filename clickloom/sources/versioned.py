@@ -81,13 +81,14 @@ class VersionedTable:
     def compact(self, max_commits: int = MAX_OPEN_COMMITS, before: int | None = None) -> None:
         """Fold the commits before a version into one folder once reading has to merge more than ``max_commits``.
 
-        Folders that this object wrote are removed one compaction after they went out of use, which leaves running
-        readers time to finish.
+        The rows are sorted, so that conditions on the first key column can skip files. Folders that this object wrote
+        are removed one compaction after they went out of use, which leaves running readers time to finish.
         """
         commits = self._commits(before)
         if len(commits) <= max_commits:
             return
-        self._store(self.read(before), _FULL, commits[-1].version)
+        rows = self.read(before)
+        self._store(rows.orderBy(self.key or rows.columns), _FULL, commits[-1].version)
         for folder in [folder for folder in self._written if folder.name < commits[0].name]:
             folder.remove()
             self._written.remove(folder)

@@ -31,7 +31,7 @@ def session_histogram_stream(
     def move_sessions(changed: DataFrame, batch: int) -> None:
         earlier = lengths.read(before=batch, among=changed.select(*SESSION))
         moves = changed.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
-        counts = length_histograms(moves, F.col("sign")).drop("all_sessions").unionByName(histograms.read(before=batch))
+        counts = length_histograms(moves, "sign").drop("all_sessions").unionByName(histograms.read(before=batch))
         histograms.replace(counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count")), batch)
 
     sessions = measure_sessions(session_actions(stream_table(spark, source, ACTIONS)))

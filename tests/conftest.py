@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from clickloom.settings import build_session
+from tests.odd_tables import odd_tables
+from tests.support import write_tables
 
 
 @pytest.fixture(scope="session")
@@ -34,3 +36,13 @@ def spark(tmp_path_factory):
 def data_folder() -> Path:
     """The folder that holds the sample tables at scales sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def odd_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture(scope="session")
+def empty_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
