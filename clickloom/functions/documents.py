@@ -12,7 +12,10 @@ def json_object(text: Column, fields: str, unquoted_keys: bool = False) -> Colum
     ``fields`` lists members as ``name type, ...``. On its own, ``from_json`` ignores whatever follows an object and
     gives a broken text the same value as ``{}``. Reading the text as the first of two array elements shows both.
     """
-    options = {"allowUnquotedFieldNames": str(unquoted_keys), "allowSingleQuotes": "false",
-               "allowNonNumericNumbers": "false"}
+    options = {
+        "allowUnquotedFieldNames": str(unquoted_keys),
+        "allowSingleQuotes": "false",
+        "allowNonNumericNumbers": "false",
+    }
     elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{fields}>>", options)
     return F.when(F.size(elements) == 2, F.get(elements, 0))

@@ -33,10 +33,14 @@ def known_id(value: Column) -> Column:
     return F.when(value != NO_ID, value)
 
 
+def distinct_ids(text: Column) -> Column:
+    """The distinct ids of a comma list, as they come; other tokens are skipped. Null stays null and costs nothing."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(ID_TOKEN), 0).cast("array<bigint>"))
+
+
 def id_set(text: Column) -> Column:
-    """The distinct ids of a comma list, ascending. Other tokens are skipped, and null gives an empty array."""
-    ids = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(ID_TOKEN), 0).cast("array<bigint>")
-    return F.sort_array(F.array_distinct(ids))
+    """The distinct ids of a comma list in ascending order; an empty array for null."""
+    return F.coalesce(F.sort_array(distinct_ids(text)), F.array())
 
 
 def comma_list(values: Column) -> Column:
@@ -45,10 +49,8 @@ def comma_list(values: Column) -> Column:
 
 
 def has_any_token(text: Column, tokens: Sequence[str]) -> Column:
-    """Whether a comma list holds one of the tokens exactly, without trimming. Never null."""
-    if not tokens:
-        return F.lit(False)
-    return text.isNotNull() & F.arrays_overlap(F.split(text, ","), F.lit(list(tokens)))
+    """Whether a comma list holds one of the tokens exactly, without trimming. Null for a null list."""
+    return F.arrays_overlap(F.split(text, ","), F.lit(list(tokens)))
 
 
 def small_number(text: Column) -> Column:

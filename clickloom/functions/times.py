@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 MINUTE = 60
 HOUR = 3600
 DAY = 86400
-WEEK = 7 * DAY
 
-_DAY_SHAPE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
-_TIME_SHAPE = _DAY_SHAPE + r" (?:[01]?[0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
+# Parts of a second.
+MILLIS = 1000
+MICROS = 1_000_000
+
+_DAY_SHAPE = r"\A(?!0000)\d\d\d\d-\d\d-\d\d"
+_TIME_SHAPE = _DAY_SHAPE + r" \d\d?:\d\d:\d\d\z"
 _EPOCH = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
 
 
@@ -26,19 +29,14 @@ def start_of(day: str) -> int:
     return int(datetime.strptime(day, "%Y-%m-%d").replace(tzinfo=UTC).timestamp())
 
 
-def is_valid_time(text: Column) -> Column:
-    """Whether the text is a real time written ``yyyy-MM-dd HH:mm:ss``; the hour may have one digit. Never null."""
-    return text.isNotNull() & text.rlike(_TIME_SHAPE) & F.substring(text, 1, 10).try_cast("date").isNotNull()
-
-
-def parse_valid_time(text: Column) -> Column:
-    """The time of a text that has already passed :func:`is_valid_time`, without paying for the check again."""
-    return F.unix_timestamp(text.try_cast("timestamp_ntz"))
+def parse_time(text: Column) -> Column:
+    """The time of a real instant written exactly ``yyyy-MM-dd HH:mm:ss``, else null. The hour may have one digit."""
+    return F.when(text.rlike(_TIME_SHAPE), F.unix_timestamp(text.try_cast("timestamp_ntz")))
 
 
-def parse_time(text: Column) -> Column:
-    """The time that a text names, or null if it is not valid."""
-    return F.when(is_valid_time(text), parse_valid_time(text))
+def is_valid_time(text: Column) -> Column:
+    """Whether :func:`parse_time` can read the text. Never null."""
+    return parse_time(text).isNotNull()
 
 
 def parse_date(text: Column) -> Column:

@@ -6,17 +6,26 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from clickloom.models import anomalies, click_fraud, forecast, keywords, next_page, propensity, recommendations, segments
-from clickloom.plans.ads import audiences
+from clickloom.models import (
+    anomalies,
+    click_fraud,
+    forecast,
+    keywords,
+    next_page,
+    propensity,
+    recommendations,
+    segments,
+)
+from clickloom.plans.ads import audiences, delivery, performance
 from clickloom.plans.ads import clicks as ad_clicks
-from clickloom.plans.pages import flow, navigation, payment
-from clickloom.plans.products import categories, clicks, orders, searches
-from clickloom.plans.sessions import analysis, archive, behaviour, distribution, incremental, rollup, statistics
+from clickloom.plans.pages import depth, flow, navigation, payment
+from clickloom.plans.products import categories, clicks, conversion, orders, searches
+from clickloom.plans.sessions import analysis, archive, behaviour, distribution, drift, incremental, rollup, statistics
 from clickloom.plans.tasks import parameters, reports, selection
-from clickloom.plans.users import activity, identity, reach
-from clickloom.plans.warehouse import load, profiles, quality, repair
+from clickloom.plans.users import activity, history, identity, reach, value
+from clickloom.plans.warehouse import integrity, load, profiles, quality, repair
 from clickloom.streaming import activity as live_activity
-from clickloom.streaming import ad_counts, attribution, fraud, ingest
+from clickloom.streaming import ad_counts, attribution, fraud, ingest, page_flow
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -25,7 +34,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         quality.actions_typed_in_range,
         quality.action_quarantine,
         quality.action_resend_cleanup,
-        quality.dimension_integrity_audit,
+        integrity.dimension_integrity_audit,
         repair.action_format_repair,
         repair.action_filing_lag,
         profiles.user_changes_batch_apply,
@@ -46,12 +55,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         distribution.traffic_by_time_key,
         distribution.session_length_percentiles,
         distribution.session_segment_cube,
+        drift.session_length_drift,
         behaviour.robot_sessions,
         behaviour.purchase_funnel,
         behaviour.scripted_session_pairs,
         archive.session_record_parse,
         archive.session_record_set_field,
         archive.session_record_export,
+        archive.session_record_monthly_stat,
         parameters.task_params_parse,
         selection.task_sessions,
         reports.sessions_filtered_by_task,
@@ -61,7 +72,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reports.task_audience_overlap,
         flow.page_flow_conversion,
         flow.page_flow_conversion_multi_task,
-        flow.page_flow_depth,
+        flow.page_flow_drop_offs,
+        depth.page_flow_depth,
         navigation.page_transition_matrix,
         navigation.page_entry_exit_dwell,
         navigation.page_dwell_quantiles_approx,
@@ -72,26 +84,32 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         clicks.product_click_status,
         clicks.area_top_products,
         clicks.product_click_rank,
+        conversion.product_conversion_rates,
         orders.products_ordered_together,
         orders.frequent_category_sets,
         orders.unpaid_order_products,
         searches.search_keyword_click_through,
+        searches.search_refinements,
         searches.frequent_keywords_approx,
         activity.user_activity_profile,
         activity.user_visits_by_idle_gap,
         activity.user_weekly_retention,
         activity.active_users_rolling,
+        value.user_value_grades,
         identity.linked_accounts,
         identity.session_profile_as_of,
+        history.user_profile_history,
         reach.category_reach_approx,
         ad_clicks.ad_click_publish,
-        ad_clicks.ad_delivery_health,
+        delivery.ad_delivery_health,
+        performance.ad_campaign_performance,
         audiences.ad_audience_overlap_approx,
         ingest.ad_click_ingest_stream,
         ingest.ad_click_resend_filter_stream,
         ad_counts.ad_clicks_by_day_geo_stream,
         ad_counts.ad_clicks_tumbling_stream,
         ad_counts.ad_clicks_sliding_stream,
+        ad_counts.ad_closed_hours_stream,
         ad_counts.ad_minute_trend_stream,
         ad_counts.ad_province_top_ads_stream,
         ad_counts.ad_audience_stream,
@@ -100,7 +118,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         attribution.ad_order_attribution_stream,
         live_activity.session_histogram_stream,
         live_activity.top_categories_stream,
-        live_activity.page_flow_conversion_stream,
+        page_flow.page_flow_conversion_stream,
         propensity.session_payment_propensity,
         recommendations.product_recommendations,
         segments.user_interest_segments,

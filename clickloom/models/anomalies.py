@@ -8,15 +8,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import HOUR, period_of
-from clickloom.plans.actions import session_actions
 from clickloom.plans.pages.flow import CHECKOUT_FLOW, flow_counts
-from clickloom.plans.pages.moves import page_moves, page_steps
-from clickloom.sources.tables import read_actions
+from clickloom.plans.pages.moves import link_steps, page_moves, read_steps
 
 BASELINE_HOURS = 14 * 24
 MIN_BASELINE_HOURS = 24
 
-# An hour is judged only if it should have at least this many hits and as many misses.
+# An hour can raise an alert only if it should have at least this many hits and as many misses.
 MIN_EXPECTED = 3
 
 
@@ -42,8 +40,8 @@ def score_hours(hourly: DataFrame, threshold: float) -> DataFrame:
         rate.alias("expected_rate"),
         F.when(hours >= MIN_BASELINE_HOURS, (hits - rate * views) / F.sqrt(variance_per_view * views)).alias("z_score"),
     )
-    judged = views * F.least("expected_rate", 1 - F.col("expected_rate")) >= MIN_EXPECTED
-    z_score = F.when(judged, F.col("z_score"))
+    busy_enough = views * F.least("expected_rate", 1 - F.col("expected_rate")) >= MIN_EXPECTED
+    z_score = F.when(busy_enough, F.col("z_score"))
     return scored.withColumn("alert", F.when(z_score <= -threshold, "drop").when(z_score >= threshold, "spike"))
 
 
@@ -51,5 +49,5 @@ def conversion_anomaly_alerts(
     spark: SparkSession, source: str, flow: Sequence[int] = CHECKOUT_FLOW, threshold: float = 3.5
 ) -> DataFrame:
     """Every hour and step of the flow with its conversion, the rate expected from earlier hours, and any alert."""
-    moves = page_moves(page_steps(session_actions(read_actions(spark, source))))
+    moves = page_moves(link_steps(read_steps(spark, source)))
     return score_hours(flow_counts(moves, flow, period_of(F.col("second"), HOUR).alias("hour")), threshold)

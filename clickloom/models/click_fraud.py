@@ -9,10 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.messages import CLICK_FIELDS
-from clickloom.functions.times import MINUTE
+from clickloom.functions.times import MILLIS, MINUTE
 from clickloom.operators.sequences import SLICE_WIDTH, with_neighbours
 from clickloom.plans.actions import action_kinds, has_id
-from clickloom.plans.ads.clicks import MILLIS, OFFENCE_CLICKS, read_clicks
+from clickloom.plans.ads.clicks import OFFENCE_CLICKS, read_clicks
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
@@ -52,8 +52,10 @@ def fraud_scores(clicks: DataFrame, actions: DataFrame) -> DataFrame:
     There are no confirmed cases to learn from, so the score says how far a user lies beyond the other users in the
     suspicious direction of each signal. Medians and percentiles keep the fraudsters from shifting that yardstick.
     """
-    shopping = actions.where(has_id("user_id")).groupBy("user_id").agg(
-        F.count("*").alias("shop_actions"), F.count_if(action_kinds()["pay"]).alias("payments")
+    shopping = (
+        actions.where(has_id("user_id"))
+        .groupBy("user_id")
+        .agg(F.count("*").alias("shop_actions"), F.count_if(action_kinds()["pay"]).alias("payments"))
     )
     users = materialize(click_habits(clicks).join(shopping, "user_id", "left").fillna(0))
     signals = _signals()
@@ -63,7 +65,7 @@ def fraud_scores(clicks: DataFrame, actions: DataFrame) -> DataFrame:
         median, high = marks or (0.0, 0.0)
         excess[name] = F.greatest((signal - median) / max(high - median, MIN_SPREAD), F.lit(0.0))
     evidence = reduce(add, excess.values())
-    strongest = F.greatest(*(F.struct(value.alias("excess"), F.lit(name).alias("name")) for name, value in excess.items()))
+    strongest = F.greatest(*(F.struct(excess[name].alias("excess"), F.lit(name).alias("name")) for name in excess))
     return users.withColumns(
         {
             "blacklisted": F.col("max_daily_clicks") >= OFFENCE_CLICKS,

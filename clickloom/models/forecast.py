@@ -54,7 +54,7 @@ def hourly_session_forecast(spark: SparkSession, source: str, first_day: str = "
 
 
 def next_week_total(weekly: dict[int, int]) -> float:
-    """The total for week 0 from those of weeks -1, -2 and so on: their mean, plus a damped trend given three or more."""
+    """Week 0's total from those of weeks -1, -2 and so on: their mean, plus a damped trend given three or more."""
     if not weekly:
         return 0.0
     weeks, totals = zip(*weekly.items(), strict=True)

@@ -10,11 +10,11 @@ from clickloom.functions.times import start_of
 from clickloom.models import DEFAULT_CUTOFF
 from clickloom.operators.joins import join_summary
 from clickloom.plans.actions import has_id, session_actions
-from clickloom.plans.products.searches import credit_to_searches
+from clickloom.plans.products.searches import credit_to_searches, searches
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
-# A clue's confidence is judged as if this many more examples had gone against it.
+# A clue's confidence is computed as if this many more examples had gone against it.
 DOUBT = 2.0
 
 
@@ -30,7 +30,7 @@ def clues(keyword: Column) -> Column:
 
 
 def learn_rules(examples: DataFrame) -> DataFrame:
-    """A decision list: per ``clue``, its commonest category among the weighted examples and the ``confidence`` in it."""
+    """A decision list: per ``clue``, its commonest category among the weighted examples and its ``confidence``."""
     votes = (
         examples.select(F.explode(clues(F.col("keyword"))).alias("clue"), "category_id", "examples")
         .groupBy("clue", "category_id")
@@ -56,13 +56,14 @@ def keyword_category_model(spark: SparkSession, source: str, cutoff: str = DEFAU
         .count()
     )
     examples = materialize(
-        credit_to_searches(clicks, timed)
+        credit_to_searches(materialize(clicks), searches(timed))
         .groupBy("search.keyword", "category_id", (F.col("second") < start_of(cutoff)).alias("is_training"))
         .agg(F.sum("count").alias("examples"))
     )
+    test_examples = total(F.col("examples"), ~F.col("is_training"))
     tests = (
         examples.groupBy("keyword")
-        .agg(total(F.col("examples"), ~F.col("is_training")).alias("test_examples"), F.bool_or("is_training").alias("seen"))
+        .agg(test_examples.alias("test_examples"), F.bool_or("is_training").alias("seen"))
         .where(F.col("test_examples") > 0)
     )
     return classify(tests, learn_rules(examples.where("is_training")))

@@ -12,10 +12,8 @@ from clickloom.operators.expansion import repeat_rows
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sequences import with_neighbours, with_running_sum
-from clickloom.plans.actions import session_actions
-from clickloom.plans.pages.moves import SESSION, STEP_ORDER, page_steps
+from clickloom.plans.pages.moves import SESSION, STEP_ORDER, read_steps
 from clickloom.sources.scratch import materialize
-from clickloom.sources.tables import read_actions
 
 # The general habits on a page count as much as this many observed moves after one particular previous page.
 PRIOR_MOVES = 60.0
@@ -59,8 +57,8 @@ def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
     )
     favourites = top_k(links, ["page_id"], [F.desc("link_share"), "next_page_id"], 1, "place").select(*link)
     options = (
-        counts.unionByName(contexts.withColumn("next_page_id", F.col("previous_page")), True)
-        .unionByName(contexts.join(favourites, "page_id"), True)
+        counts.unionByName(contexts.withColumn("next_page_id", F.col("previous_page")), allowMissingColumns=True)
+        .unionByName(contexts.join(favourites, "page_id"), allowMissingColumns=True)
         .join(links, link, "left")
         .fillna(0, ["moves", "link_share"])
     )
@@ -71,14 +69,16 @@ def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def next_page_prediction(spark: SparkSession, source: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Train on the sessions that start before the cut-off, and predict every move of the others."""
-    steps = materialize(page_steps(session_actions(read_actions(spark, source))))
-    sessions = steps.groupBy(*SESSION).agg((F.min("second") < start_of(cutoff)).alias("is_training"))
-    numbered = with_running_sum(steps, SESSION, STEP_ORDER, "views", "views_so_far")
-    runs = materialize(join_summary(move_runs(numbered), sessions, SESSION))
-    training, tests = runs.where("is_training"), runs.where("NOT is_training")
+    steps = materialize(read_steps(spark, source))
+    starts = steps.groupBy(*SESSION).agg(F.min("second").alias("start"))
+    later = materialize(starts.where(F.col("start") >= start_of(cutoff)).drop("start"))
+
+    training = move_runs(steps.join(later, "session_id", "left_anti"))
     counts = materialize(training.groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))
+
+    numbered = with_running_sum(steps.join(later, "session_id", "left_semi"), SESSION, STEP_ORDER, "views", "so_far")
+    tests = materialize(move_runs(numbered))
     predicted = join_summary(tests, best_guesses(counts, tests.select(*_CONTEXT).distinct()), _CONTEXT)
-    before_run = F.col("views_so_far") - F.col("views") + F.col("skipped")
-    return repeat_rows(predicted, F.col("moves"), "place").select(
-        "session_id", (before_run + F.col("place")).alias("step_no"), "page_id", "next_page_id", "predicted_page_id"
+    return repeat_rows(predicted, F.col("moves"), "place").selectExpr(
+        "session_id", "so_far - views + skipped + place AS step_no", "page_id", "next_page_id", "predicted_page_id"
     )

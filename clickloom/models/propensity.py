@@ -60,7 +60,7 @@ class PaymentModel:
         # One blank example of each outcome keeps the fit defined when training has only one outcome, or no rows.
         prior = small_frame(openings.sparkSession, [(0,), (1,)], "paid int")
         learner = LogisticRegression(labelCol="paid", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
-        return cls(learner.fit(_with_features(examples.unionByName(prior, True), users)), history)
+        return cls(learner.fit(_with_features(examples.unionByName(prior, allowMissingColumns=True), users)), history)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PaymentModel:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.operators.joins import join_summary
@@ -24,8 +24,8 @@ def category_shares(actions: DataFrame) -> DataFrame:
         .groupBy("user_id", F.col("click_category_id").alias("category_id"))
         .count()
     )
-    totals = counts.groupBy("user_id").agg(F.sum("count").alias("click_count"))
-    return counts.join(totals, "user_id").withColumn("share", F.col("count") / F.col("click_count")).drop("count")
+    click_count = F.sum("count").over(Window.partitionBy("user_id"))
+    return counts.withColumns({"click_count": click_count, "share": F.col("count") / click_count}).drop("count")
 
 
 def assign_segments(shares: DataFrame, segments: int, seed: int = 42) -> DataFrame:
@@ -73,5 +73,5 @@ def user_interest_segments(spark: SparkSession, source: str, segments: int = 8,
         .groupBy("user_id", "click_count", "segment")
         .agg(F.sum(F.col("share") * (F.col("share") - 2 * F.col("mean_share"))).alias("own"))
     )
-    distance = F.sqrt(F.greatest(F.col("own") + F.col("mean_norm"), F.lit(0.0)))
-    return join_summary(own_terms, norms, "segment").select("user_id", "click_count", "segment", distance.alias("distance"))
+    distance = F.sqrt(F.greatest(F.col("own") + F.col("mean_norm"), F.lit(0.0))).alias("distance")
+    return join_summary(own_terms, norms, "segment").select("user_id", "click_count", "segment", distance)

@@ -39,7 +39,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
     # A link without a share from each node to itself keeps the node in the state and carries its previous mass.
-    routes = materialize(shares.unionByName(nodes.select("node", F.col("node").alias("target")), True))
+    loops = nodes.select("node", F.col("node").alias("target"))
+    routes = materialize(shares.unionByName(loops, allowMissingColumns=True))
     state = IterationState()
     masses = routes.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("mass"))
     while True:
@@ -54,7 +55,8 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
             )
         masses = state.advance(masses)
         change = F.col("mass") - F.col("previous")
-        count, whole, growth, worst = masses.agg(F.count("*"), F.sum("mass"), F.sum(change), F.max(F.abs(change))).first()
+        progress = masses.agg(F.count("*"), F.sum("mass"), F.sum(change), F.max(F.abs(change)))
+        count, whole, growth, worst = progress.first()
         if not count or worst <= tolerance / 2:
             return masses.select("node", (F.col("mass") / F.lit(whole)).alias("score"))
         # The total mass is what converges most slowly. This factor moves it to where it would stop growing.

@@ -36,3 +36,14 @@ def percentiles(histogram: DataFrame, group: Sequence[str], value: str, percents
             for percent in percents
         ),
     )
+
+
+def value_tiles(rows: DataFrame, value: str, tiles: int, name: str) -> DataFrame:
+    """Each distinct value with its tile, from 1 to ``tiles``, by the share of rows that lie below it.
+
+    Unlike ``ntile``, this gives equal values the same tile and sorts only their histogram. It is meant for days and
+    small counts, which have few distinct values however many rows there are.
+    """
+    below = F.sum("count").over(Window.orderBy(value)) - F.col("count")
+    tile = F.floor(tiles * below / F.sum("count").over(Window.partitionBy())) + 1
+    return rows.groupBy(value).count().select(value, tile.cast("int").alias(name))

@@ -120,9 +120,8 @@ def stages_reached(
         return F.transform(depths, lambda at: F.when(F.get(wanted, at) == step["_symbol"], at + 1).otherwise(at))
 
     exits = F.aggregate(F.sort_array(F.collect_set(entry)), F.sequence(F.lit(0), F.lit(len(stages))), advance)
-    slices = _sliced(rows, order[0], slice_width).groupBy(*key, _SLICE).agg(
-        F.min(order[0]).alias("start"), exits.alias("exits")
-    )
+    sliced = _sliced(rows, order[0], slice_width)
+    slices = sliced.groupBy(*key, _SLICE).agg(F.min(order[0]).alias("start"), exits.alias("exits"))
     chain = F.sort_array(F.collect_list(F.struct(_SLICE, "exits")))
     depth = F.aggregate(chain, F.lit(0), lambda at, part: F.get(part["exits"], at))
     return slices.groupBy(*key).agg(F.min("start").alias("start"), depth.alias("depth"))
@@ -138,21 +137,27 @@ def _with_running(
     combine: Callable[[Column, Column], Column],
     slice_width: int,
 ) -> DataFrame:
-    """A running aggregate: that of all earlier slices, combined with that of the row's own slice so far."""
+    """A running aggregate: that of all earlier slices, combined with that of the row's own slice so far.
+
+    The totals and the rows read the same shuffle, provided that the rows have no other columns to carry along.
+    """
     sliced = _sliced(rows, order[0], slice_width)
-    earlier_slices = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy(*key, _SLICE)
-        .agg(aggregate(value).alias("_whole"))
-        .select(*key, _SLICE, aggregate("_whole").over(earlier_slices).alias("_carried"))
+    so_far = Window.partitionBy(*key, _SLICE).orderBy(*order)
+    placed = sliced.withColumns(
+        {
+            "_own": aggregate(value).over(so_far.rowsBetween(Window.unboundedPreceding, 0)),
+            "_closes": F.lead(order[0]).over(so_far).isNull(),
+        }
     )
-    so_far = Window.partitionBy(*key, _SLICE).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    joined = sliced.withColumn("_own", aggregate(value).over(so_far)).join(carried, [*key, _SLICE])
+    earlier_slices = Window.partitionBy(*key).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    carried = placed.where("_closes").select(*key, _SLICE, aggregate("_own").over(earlier_slices).alias("_carried"))
+    joined = placed.join(carried, [*key, _SLICE])
     return joined.select(*rows.columns, combine(F.col("_carried"), F.col("_own")).alias(name))
 
 
 def _sliced(rows: DataFrame, time: str, slice_width: int) -> DataFrame:
-    return rows.withColumn(_SLICE, period_of(F.col(time), slice_width))
+    # A slice that could be null would earn a null check on one side of a join, which then shares no shuffle.
+    return rows.withColumn(_SLICE, F.coalesce(period_of(F.col(time), slice_width), F.lit(0)))
 
 
 def _shift(column: str, offset: int) -> Column:

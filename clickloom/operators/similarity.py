@@ -27,9 +27,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
     representatives = sets.where(F.col("set_id") == F.col("representative"))
     items = materialize(members.join(representatives.select("set_id", "size"), "set_id"))
     alike = _verify(_candidates(items, threshold), items).where(F.col("jaccard") >= threshold)
-    identical = representatives.where(F.col("copies") > 1).select(
-        F.col("set_id").alias("set_a"), F.col("set_id").alias("set_b"), F.col("size").alias("shared"),
-        F.lit(1.0).alias("jaccard"),
+    identical = representatives.where(F.col("copies") > 1).selectExpr(
+        "set_id AS set_a", "set_id AS set_b", "size AS shared", "1D AS jaccard"
     )
     return _with_copies(alike.unionByName(identical), sets)
 
@@ -37,11 +36,8 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int = 1) -> Dat
 def _with_representatives(members: DataFrame, min_size: int) -> DataFrame:
     """Each set's size, and the first id and number of the sets with the same 128-bit fingerprint."""
     fingerprint = ["size", "high", "low"]
-    sets = (
-        members.groupBy("set_id")
-        .agg(F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in fingerprint[1:]))
-        .where(F.col("size") >= min_size)
-    )
+    halves = [F.bit_xor(F.xxhash64(F.lit(half), "item")).alias(half) for half in ("high", "low")]
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"), *halves).where(F.col("size") >= min_size)
     groups = sets.groupBy(*fingerprint).agg(F.min("set_id").alias("representative"), F.count("*").alias("copies"))
     return join_summary(sets, groups, fingerprint).select("set_id", "size", "representative", "copies")
 
@@ -53,7 +49,8 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
     (Bayardo et al., "Scaling Up All Pairs Similarity Search", 2007). Items are ordered by a few thousand classes of
     rarity instead of one by one, so a set's window has a bounded size; taking a whole class only lengthens a prefix.
     """
-    rarity = F.floor(F.log2(F.count("*"))) * _CLASSES_PER_OCTAVE + F.pmod(F.xxhash64("item"), F.lit(_CLASSES_PER_OCTAVE))
+    octave = F.floor(F.log2(F.count("*")))
+    rarity = octave * _CLASSES_PER_OCTAVE + F.pmod(F.xxhash64("item"), F.lit(_CLASSES_PER_OCTAVE))
     classed = join_summary(items, items.groupBy("item").agg(rarity.alias("class")), "item")
     rarer = F.sum("count").over(Window.partitionBy("set_id").orderBy("class")) - F.col("count")
     prefix_classes = (
@@ -62,19 +59,13 @@ def _candidates(items: DataFrame, threshold: float) -> DataFrame:
         .withColumn("rarer", rarer)
         .where(F.col("rarer") <= (1 - threshold + _SLACK) * F.col("size"))
     )
-    prefixes = materialize(classed.join(prefix_classes, ["set_id", "class"], "left_semi").select("item", "set_id", "size"))
+    prefixes = materialize(classed.join(prefix_classes, ["set_id", "class"], "left_semi").drop("class"))
 
     # The sets that share a prefix item are dealt into tiles, so that no task compares them all.
     crowds = prefixes.groupBy("item").count().where(F.col("count") > 1)
     tiled = join_summary(prefixes, crowds, "item").withColumn("tiles", F.ceil(F.col("count") / ROWS_PER_TILE))
-    dealt = tiled.select(
-        "item", F.pmod(F.xxhash64("set_id"), "tiles").alias("tile"), F.col("set_id").alias("set_a"),
-        F.col("size").alias("size_a"),
-    )
-    visiting = tiled.select(
-        "item", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)).alias("tile"), F.col("set_id").alias("set_b"),
-        F.col("size").alias("size_b"),
-    )
+    dealt = tiled.selectExpr("item", "pmod(xxhash64(set_id), tiles) AS tile", "set_id AS set_a", "size AS size_a")
+    visiting = tiled.selectExpr("item", "explode(sequence(0, tiles - 1)) AS tile", "set_id AS set_b", "size AS size_b")
     sizes_fit = F.least("size_a", "size_b") >= (threshold - _SLACK) * F.greatest("size_a", "size_b")
     pairs = dealt.join(visiting, ["item", "tile"]).where((F.col("set_a") < F.col("set_b")) & sizes_fit)
     return pairs.select("set_a", "set_b", (F.col("size_a") + F.col("size_b")).alias("both_sizes")).distinct()

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import NO_ID, is_not_empty
-from clickloom.functions.times import is_valid_time, parse_valid_time
+from clickloom.functions.times import is_valid_time, parse_time
+from clickloom.operators.parsing import with_parsed
 
 
 def has_session() -> Column:
@@ -36,7 +37,7 @@ def action_kinds() -> dict[str, Column]:
 
 def timed_actions(actions: DataFrame) -> DataFrame:
     """The actions with a valid time, which is added as ``second``."""
-    return actions.where(has_time()).withColumn("second", parse_valid_time(F.col("action_time")))
+    return with_parsed(actions, "second", parse_time(F.col("action_time")))
 
 
 def session_actions(actions: DataFrame) -> DataFrame:

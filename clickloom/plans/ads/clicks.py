@@ -1,18 +1,16 @@
-"""Typed ad clicks, sending them, and how healthy their delivery is."""
+"""Typed ad clicks, and sending them to a topic."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.messages import CLICK_FIELDS, click_fields, format_click, is_click
-from clickloom.functions.times import HOUR, day_of, period_of
+from clickloom.functions.messages import click_fields, format_click, is_click
+from clickloom.functions.times import MILLIS, day_of, period_of
 from clickloom.sources.schemas import AD_CLICK_LOG
 from clickloom.sources.tables import read_table
 from clickloom.sources.topics import Broker
 
-MILLIS = 1000
-
 # A user who clicks one ad this often in a day is taken for a fraudster.
 OFFENCE_CLICKS = 30
 
@@ -20,7 +18,17 @@ OFFENCE_CLICKS = 30
 def parse_clicks(messages: DataFrame) -> DataFrame:
     """The well-formed messages of a table or stream, with their five numbers, ``click_time`` and ``click_date``."""
     message = F.col("message")
-    clicks = messages.where(is_click(message)).withColumns(click_fields(message)).drop("message")
+    return with_click_times(messages.where(is_click(message)).withColumns(click_fields(message)).drop("message"))
+
+
+def parse_messages(messages: DataFrame) -> DataFrame:
+    """All messages with the columns of :func:`parse_clicks`, which are null for malformed ones."""
+    checked = messages.withColumn("_click", F.when(is_click(F.col("message")), F.col("message")))
+    return with_click_times(checked.withColumns(click_fields(F.col("_click"))).drop("_click"))
+
+
+def with_click_times(clicks: DataFrame) -> DataFrame:
+    """Add a click's milliseconds as the instant ``click_time`` and the UTC day ``click_date``."""
     return clicks.withColumns({"click_time": F.timestamp_millis("click_ms"), "click_date": day_of(click_second())})
 
 
@@ -34,43 +42,12 @@ def read_clicks(spark: SparkSession, source: str) -> DataFrame:
     return parse_clicks(read_table(spark, source, AD_CLICK_LOG))
 
 
-def ad_click_publish(spark: SparkSession, source: str, broker: str | None = None, topic: str | None = None) -> DataFrame:
+def ad_click_publish(
+    spark: SparkSession, source: str, broker: str | None = None, topic: str | None = None
+) -> DataFrame:
     """Replay the logged clicks to a topic, and return how often a reader of that topic then gets each text."""
     destination = Broker.from_settings(spark, broker, topic)
     if not destination.default_topic:
         raise ValueError("the topic must not be empty")
     destination.send(read_clicks(spark, source).select(format_click().alias("value")))
     return destination.read().groupBy("topic", "key", "value").count().toDF("topic", "message_key", "message", "copies")
-
-
-def ad_delivery_health(spark: SparkSession, source: str, late_seconds: int = HOUR) -> DataFrame:
-    """Per hour of arrival: malformed, late, early and resent messages, and the worst delay.
-
-    Every click of an hour is a resend except those that arrive in it for the first time, so copies are counted by
-    aggregation and never ranked.
-    """
-    message = F.col("message")
-    hour = F.timestamp_seconds(period_of(F.unix_seconds("received_at"), HOUR) * HOUR)
-    lag = F.unix_millis("received_at") - F.col("click_ms")
-    messages = read_table(spark, source, AD_CLICK_LOG).withColumn("received_hour", hour)
-    hourly = (
-        messages.withColumns(click_fields(F.when(is_click(message), message)))
-        .groupBy("received_hour")
-        .agg(
-            F.count("*").alias("message_count"),
-            F.count_if(lag.isNull()).alias("malformed_count"),
-            F.count_if(lag > late_seconds * MILLIS).alias("late_count"),
-            F.count_if(lag < 0).alias("early_count"),
-            F.count(lag).alias("resent_count"),
-            F.max(lag).alias("max_lag_ms"),
-        )
-    )
-    first_arrivals = (
-        parse_clicks(messages)
-        .groupBy(*CLICK_FIELDS)
-        .agg(F.min("received_hour").alias("received_hour"))
-        .groupBy("received_hour")
-        .agg(F.count("*").alias("new_clicks"))
-    )
-    resent = F.col("resent_count") - F.coalesce("new_clicks", F.lit(0))
-    return hourly.join(first_arrivals, "received_hour", "left").withColumn("resent_count", resent).drop("new_clicks")

@@ -8,17 +8,15 @@ from pyspark.sql import functions as F
 from clickloom.functions.numbers import total
 from clickloom.operators.ranking import percentiles, top_k
 from clickloom.operators.sequences import with_neighbours
-from clickloom.plans.actions import session_actions
-from clickloom.plans.pages.moves import SESSION, STEP_ORDER, page_moves, page_steps
-from clickloom.sources.tables import read_actions
+from clickloom.plans.pages.moves import SESSION, STEP_ORDER, link_steps, page_moves, read_steps
 
 DWELL_PERCENTILES = (50, 90, 99)
 
 
-def page_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
-    """Moves, sessions and one-step conversion between every two pages that follow each other."""
+def transitions(steps: DataFrame) -> DataFrame:
+    """Per pair of pages that follow each other: its moves, its sessions, and its share of the first page's views."""
     pairs = (
-        page_moves(_steps(spark, source))
+        page_moves(link_steps(steps))
         .groupBy("from_page", "to_page")
         .agg(F.sum("moves").alias("move_count"), F.count_distinct("session_id").alias("session_count"))
     )
@@ -26,14 +24,13 @@ def page_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
     return pairs.withColumn("conversion_rate", F.col("move_count") / views).where(F.col("to_page").isNotNull())
 
 
-def page_entry_exit_dwell(spark: SparkSession, source: str) -> DataFrame:
-    """Per page: how often sessions start, end or bounce there, and the mean time until the next action."""
-    steps = with_neighbours(
-        _steps(spark, source), SESSION, STEP_ORDER, {"previous_second": ("second", -1), "next_second": ("second", 1)}
-    )
+def entries_and_exits(steps: DataFrame) -> DataFrame:
+    """Per page: its views, the sessions that enter, leave or bounce there, and the mean dwell."""
+    neighbours = {"previous_second": ("second", -1), "next_second": ("second", 1)}
+    placed = with_neighbours(steps, SESSION, STEP_ORDER, neighbours)
     enters, exits = F.col("previous_second").isNull(), F.col("next_second").isNull()
     dwell_seconds = total(F.col("next_second") - F.col("second"))
-    return steps.groupBy("page_id").agg(
+    return placed.groupBy("page_id").agg(
         F.sum("views").alias("view_count"),
         F.count_if(enters).alias("entry_count"),
         F.count_if(exits).alias("exit_count"),
@@ -42,14 +39,14 @@ def page_entry_exit_dwell(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
-    """The median and tail of the time spent on each page.
+def dwell_percentiles(steps: DataFrame) -> DataFrame:
+    """Per page: the number of its dwells and their percentiles.
 
     Dwells are whole seconds, so a count per page and second is a mergeable summary as small as a sketch would be,
     and the quantiles read from it have no error.
     """
     histogram = (
-        page_moves(_steps(spark, source))
+        page_moves(link_steps(steps))
         .where(F.col("dwell").isNotNull())
         .groupBy(F.col("from_page").alias("page_id"), "dwell")
         .agg(F.sum("moves").alias("count"))
@@ -59,10 +56,12 @@ def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def top_page_paths(spark: SparkSession, source: str, length: int = 4, limit: int = 100) -> DataFrame:
-    """The paths of consecutive different pages that most sessions walk."""
-    steps = with_neighbours(_steps(spark, source).drop("views"), SESSION, STEP_ORDER, {"previous": ("page_id", -1)})
-    arrivals = steps.where(~F.col("page_id").eqNullSafe(F.col("previous"))).drop("previous")
+def leading_paths(steps: DataFrame, length: int, limit: int) -> DataFrame:
+    """The ``limit`` paths of ``length`` pages that most sessions walk. Staying on a page is not a step."""
+    if length < 2:
+        raise ValueError("a path needs at least two pages")
+    placed = with_neighbours(steps.drop("views"), SESSION, STEP_ORDER, {"previous": ("page_id", -1)})
+    arrivals = placed.where(~F.col("page_id").eqNullSafe(F.col("previous"))).drop("previous")
     ahead = {f"page_{offset}": ("page_id", offset) for offset in range(1, length)}
     pages = ["page_id", *ahead]
     paths = (
@@ -76,5 +75,21 @@ def top_page_paths(spark: SparkSession, source: str, length: int = 4, limit: int
     )
 
 
-def _steps(spark: SparkSession, source: str) -> DataFrame:
-    return page_steps(session_actions(read_actions(spark, source)))
+def page_transition_matrix(spark: SparkSession, source: str) -> DataFrame:
+    """One-step conversion between every two pages that follow each other, to discover flows worth targeting."""
+    return transitions(read_steps(spark, source))
+
+
+def page_entry_exit_dwell(spark: SparkSession, source: str) -> DataFrame:
+    """Per page: how often sessions start, end or bounce there, and the mean time until the next action."""
+    return entries_and_exits(read_steps(spark, source))
+
+
+def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
+    """The median and tail of the time spent on each page."""
+    return dwell_percentiles(read_steps(spark, source))
+
+
+def top_page_paths(spark: SparkSession, source: str, length: int = 4, limit: int = 100) -> DataFrame:
+    """The paths of consecutive different pages that most sessions walk."""
+    return leading_paths(read_steps(spark, source), length, limit)

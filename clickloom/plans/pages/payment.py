@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
 from clickloom.operators.joins import join_summary
-from clickloom.operators.sequences import with_neighbours
 from clickloom.plans.actions import action_kinds, session_actions
-from clickloom.plans.pages.moves import SESSION, STEP_ORDER, page_steps
+from clickloom.plans.pages.moves import SESSION, STEP_ORDER, link_steps, page_moves, page_steps
 from clickloom.sources.frames import small_frame
 from clickloom.sources.scratch import IterationState, materialize
 from clickloom.sources.tables import read_actions
@@ -26,18 +25,15 @@ def outcome_counts(actions: DataFrame) -> DataFrame:
     order = [*STEP_ORDER, "pays"]
     timed = session_actions(actions).withColumn("pays", action_kinds()["pay"])
     first_payments = timed.where("pays").groupBy(*SESSION).agg(F.min(F.struct(*order)).alias("payment"))
-    steps = join_summary(page_steps(timed, [*SESSION, "pays"]), first_payments, SESSION, "left")
-    remaining = steps.where(F.col("payment").isNull() | (F.struct(*order) <= F.col("payment"))).drop("payment")
-    outcomes = F.array(
-        F.struct("next_page", F.lit(1).cast("bigint").alias("actions")),
-        F.struct(F.col("page_id").alias("next_page"), F.when(~F.col("pays"), F.col("views") - 1).alias("actions")),
+    remaining = (
+        join_summary(page_steps(timed, [*SESSION, "pays"]), first_payments, SESSION, "left")
+        .where(F.col("payment").isNull() | (F.struct(*order) <= F.col("payment")))
+        .withColumn("views", F.expr("if(pays, 1, views)"))
     )
     return (
-        with_neighbours(remaining, SESSION, order, {"next_page": ("page_id", 1)})
-        .select("page_id", "pays", F.inline(outcomes))
-        .where(F.col("actions") > 0)
-        .groupBy("page_id", "pays", "next_page")
-        .agg(F.sum("actions").alias("actions"))
+        page_moves(link_steps(remaining, order=order))
+        .groupBy(F.col("from_page").alias("page_id"), "pays", F.col("to_page").alias("next_page"))
+        .agg(F.sum("moves").alias("actions"))
     )
 
 

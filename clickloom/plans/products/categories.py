@@ -7,11 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import id_set, known_id
+from clickloom.functions.text import distinct_ids, known_id
 from clickloom.functions.times import day_of
 from clickloom.operators.pairs import count_sets, shared_weights, with_item_weights
 from clickloom.operators.ranking import top_k
 from clickloom.plans.actions import has_id, has_session, timed_actions
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
 COUNTS = ("click_count", "order_count", "pay_count")
@@ -24,8 +25,8 @@ def category_counts(actions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """
     mentions = F.array(
         F.array(known_id(F.col("click_category_id"))),
-        id_set(F.col("order_category_ids")),
-        id_set(F.col("pay_category_ids")),
+        distinct_ids(F.col("order_category_ids")),
+        distinct_ids(F.col("pay_category_ids")),
     )
     has_list = F.col("order_category_ids").isNotNull() | F.col("pay_category_ids").isNotNull()
     return (
@@ -54,11 +55,11 @@ def daily_category_counts(actions: DataFrame) -> DataFrame:
     return category_counts(timed_actions(actions).withColumn("action_date", day_of(F.col("second"))), ["action_date"])
 
 
-def category_daily_trend(spark: SparkSession, source: str) -> DataFrame:
-    """Daily counts per category, with the clicks of the last seven days and the change from a week before."""
+def with_weekly_trend(daily: DataFrame) -> DataFrame:
+    """Daily category counts with the clicks of the last seven calendar days and the change from a week before."""
     days = Window.partitionBy("category_id").orderBy(F.unix_date("action_date"))
     week_before = F.coalesce(F.sum("click_count").over(days.rangeBetween(-7, -7)), F.lit(0))
-    return daily_category_counts(read_actions(spark, source)).select(
+    return daily.select(
         "category_id",
         "action_date",
         *COUNTS,
@@ -67,29 +68,29 @@ def category_daily_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def related_categories(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
-    """For each category, those most often clicked in the same sessions, by Jaccard similarity.
+def category_similarities(actions: DataFrame) -> DataFrame:
+    """For every two categories that share a session, in both directions: the shared sessions and their Jaccard index.
 
     A session is reduced to its set of categories, which the category tree bounds however long the session is, and
     sessions with the same set are counted together.
     """
-    browsed = (
-        read_actions(spark, source)
-        .where(has_session() & has_id("click_category_id"))
-        .groupBy("session_id")
-        .agg(F.collect_set("click_category_id").alias("items"))
-    )
-    sets = count_sets(browsed)
-    pairs = with_item_weights(shared_weights(sets), sets)
-    directions = [
-        F.struct(F.col(first).alias("category_id"), F.col(second).alias("related_id"))
-        for first, second in (("item_a", "item_b"), ("item_b", "item_a"))
-    ]
-    related = pairs.select(
-        F.inline(F.array(*directions)),
-        F.col("shared").alias("shared_sessions"),
-        (F.col("shared") / (F.col("weight_a") + F.col("weight_b") - F.col("shared"))).alias("jaccard"),
+    clicks = actions.where(has_session() & has_id("click_category_id"))
+    sets = materialize(count_sets(clicks.groupBy("session_id").agg(F.collect_set("click_category_id").alias("items"))))
+    return with_item_weights(shared_weights(sets), sets).selectExpr(
+        "stack(2, item_a, item_b, item_b, item_a) AS (category_id, related_id)",
+        "shared AS shared_sessions",
+        "shared / (weight_a + weight_b - shared) AS jaccard",
     )
+
+
+def category_daily_trend(spark: SparkSession, source: str) -> DataFrame:
+    """Daily counts per category, with the clicks of the last seven days and the change from a week before."""
+    return with_weekly_trend(daily_category_counts(read_actions(spark, source)))
+
+
+def related_categories(spark: SparkSession, source: str, limit: int = 5) -> DataFrame:
+    """For each category, those most often clicked in the same sessions, by Jaccard similarity."""
+    related = category_similarities(read_actions(spark, source))
     return top_k(related, ["category_id"], [F.desc("jaccard"), "related_id"], limit, "related_rank").select(
         "category_id", "related_id", "related_rank", "shared_sessions", "jaccard"
     )

@@ -32,6 +32,14 @@ def product_catalog(products: DataFrame) -> DataFrame:
     )
 
 
+def click_moves(actions: DataFrame) -> DataFrame:
+    """How often (``weight``) a session's click on ``source`` is followed by one on ``target``, or by none (null)."""
+    clicks = session_actions(product_clicks(actions)).select("session_id", "second", "product_id").distinct()
+    following = {"target": ("product_id", 1)}
+    followed = with_neighbours(clicks, ["session_id"], ["second", "product_id"], following, _CLICK_SLICE_WIDTH)
+    return followed.groupBy(F.col("product_id").alias("source"), "target").agg(F.count("*").alias("weight"))
+
+
 def product_click_status(spark: SparkSession, source: str) -> DataFrame:
     """Clicks per product with its name and status. Products that the catalog lacks are kept."""
     clicks = product_clicks(read_actions(spark, source)).groupBy("product_id").agg(F.count("*").alias("click_count"))
@@ -59,10 +67,6 @@ def area_top_products(spark: SparkSession, source: str, limit: int = 3) -> DataF
 
 def product_click_rank(spark: SparkSession, source: str) -> DataFrame:
     """PageRank of the products, where each click links its product to the next one that the session clicks."""
-    clicks = session_actions(product_clicks(read_actions(spark, source))).select("session_id", "second", "product_id")
-    followed = with_neighbours(
-        clicks.distinct(), ["session_id"], ["second", "product_id"], {"target": ("product_id", 1)}, _CLICK_SLICE_WIDTH
-    )
-    moves = materialize(followed.groupBy(F.col("product_id").alias("source"), "target").agg(F.count("*").alias("weight")))
+    moves = materialize(click_moves(read_actions(spark, source)))
     products = moves.select(F.col("source").alias("node")).distinct()
     return page_rank(products, moves.where(F.col("source") != F.col("target"))).toDF("product_id", "score")

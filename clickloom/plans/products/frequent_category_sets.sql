@@ -1,6 +1,9 @@
 WITH RECURSIVE lines AS MATERIALIZED (
     SELECT order_no, unnest(${listed_ids}) AS id
-    FROM (SELECT row_number() OVER () AS order_no, order_category_ids AS id_list FROM (SELECT DISTINCT * FROM user_visit_action))
+    FROM (
+        SELECT row_number() OVER () AS order_no, order_category_ids AS id_list
+        FROM (SELECT DISTINCT * FROM user_visit_action)
+    )
 ),
 all_orders AS (SELECT count(DISTINCT order_no) AS n FROM lines),
 holdings (order_no, ids) AS (

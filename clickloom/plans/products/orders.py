@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
-from clickloom.functions.text import comma_list, id_set, is_not_empty
+from clickloom.functions.text import comma_list, distinct_ids, id_set, is_not_empty
 from clickloom.functions.times import DAY
 from clickloom.operators.itemsets import frequent_itemsets
 from clickloom.operators.pairs import count_sets, recurring_pairs, with_item_weights
@@ -26,6 +26,21 @@ def order_baskets(actions: DataFrame, ids: str) -> tuple[DataFrame, int]:
     return baskets, baskets.agg(total(F.col("weight"))).first()[0]
 
 
+def order_lines(actions: DataFrame) -> DataFrame:
+    """Each distinct order of a product by a user, with the ``wait`` in seconds until that user next pays for it."""
+    timed = user_actions(actions)
+
+    def lines(ids: str) -> DataFrame:
+        # With time running backwards, the latest payment "as of" an order is the first one after it.
+        return timed.where(is_not_empty(F.col(ids))).select(
+            "user_id", (-F.col("second")).alias("countdown"), F.explode(distinct_ids(F.col(ids))).alias("product_id")
+        )
+
+    orders, payments = lines("order_product_ids").distinct(), lines("pay_product_ids")
+    settled = join_as_of(orders, payments, ["user_id", "product_id"], "countdown", "payment")
+    return settled.selectExpr("user_id", "product_id", "-countdown AS second", "countdown - payment.countdown AS wait")
+
+
 def products_ordered_together(spark: SparkSession, source: str) -> DataFrame:
     """Pairs of products that share several orders, with their lift, for bundles and cross-selling."""
     baskets, order_count = order_baskets(read_actions(spark, source), "order_product_ids")
@@ -56,22 +71,11 @@ def frequent_category_sets(
 
 def unpaid_order_products(spark: SparkSession, source: str, grace_seconds: int = DAY) -> DataFrame:
     """Per product: the order lines that the same user did not pay for in time, and how fast the others were paid."""
-    timed = user_actions(read_actions(spark, source))
-
-    def lines(ids: str) -> DataFrame:
-        # With time running backwards, the latest payment "as of" an order is the first one after it.
-        return timed.where(is_not_empty(F.col(ids))).select(
-            "user_id", (-F.col("second")).alias("countdown"), F.explode(id_set(F.col(ids))).alias("product_id")
-        )
-
-    settled = join_as_of(
-        lines("order_product_ids").distinct(), lines("pay_product_ids"), ["user_id", "product_id"], "countdown", "payment"
-    )
-    wait = F.col("countdown") - F.col("payment.countdown")
-    paid = wait <= grace_seconds
-    return settled.groupBy("product_id").agg(
+    lines = order_lines(read_actions(spark, source))
+    timely_wait = F.when(F.col("wait") <= grace_seconds, F.col("wait"))
+    return lines.groupBy("product_id").agg(
         F.count("*").alias("order_count"),
-        F.count_if(paid).alias("paid_count"),
-        (F.count("*") - F.count_if(paid)).alias("unpaid_count"),
-        F.avg(F.when(paid, wait)).alias("mean_seconds_to_pay"),
+        F.count(timely_wait).alias("paid_count"),
+        F.count_if(timely_wait.isNull()).alias("unpaid_count"),
+        F.avg(timely_wait).alias("mean_seconds_to_pay"),
     )

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
 from clickloom.functions.text import is_not_empty
-from clickloom.operators.sequences import join_as_of
+from clickloom.operators.sequences import join_as_of, with_neighbours
 from clickloom.plans.actions import session_actions
 from clickloom.plans.products.clicks import product_clicks
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
 
@@ -18,26 +19,27 @@ def searches(actions: DataFrame) -> DataFrame:
     return actions.where(is_not_empty(F.col("search_keyword"))).withColumnRenamed("search_keyword", "keyword")
 
 
-def credit_to_searches(clicks: DataFrame, timed: DataFrame) -> DataFrame:
-    """The clicks that follow a search of their session, with the latest such ``search`` (``second``, ``keyword``)."""
-    events = searches(timed).select("session_id", "second", "keyword")
+def credit_to_searches(clicks: DataFrame, made: DataFrame) -> DataFrame:
+    """The clicks that follow a search made in their session, with the latest ``search`` (``second``, ``keyword``)."""
+    events = made.select("session_id", "second", "keyword")
     credited = join_as_of(clicks, events, ["session_id"], "second", "search", strict=True)
     return credited.where(F.col("search").isNotNull())
 
 
+def search_outcomes(actions: DataFrame) -> DataFrame:
+    """Each distinct search (``session_id``, ``second``, ``keyword``) with the product ``clicks`` it earned, or null."""
+    timed = session_actions(actions)
+    clicks = product_clicks(timed).groupBy("session_id", "second").agg(F.count_distinct("product_id").alias("clicks"))
+    made = materialize(searches(timed).select("session_id", "second", "keyword"))
+    credits = credit_to_searches(materialize(clicks), made).select("session_id", "search.*", "clicks")
+    merged = made.unionByName(credits, allowMissingColumns=True)
+    return merged.groupBy(*made.columns).agg(F.sum("clicks").alias("clicks"))
+
+
 def search_keyword_click_through(spark: SparkSession, source: str) -> DataFrame:
     """Per keyword: how often it is searched, and how often a product click follows before the next search."""
-    timed = session_actions(read_actions(spark, source))
-    clicks = product_clicks(timed).groupBy("session_id", "second").agg(F.count_distinct("product_id").alias("clicks"))
-    credits = credit_to_searches(clicks, timed).select("session_id", "search.*", "clicks")
-    per_search = (
-        searches(timed)
-        .select("session_id", "second", "keyword")
-        .unionByName(credits, allowMissingColumns=True)
-        .groupBy("session_id", "second", "keyword")
-        .agg(F.sum("clicks").alias("clicks"))
-    )
-    return per_search.groupBy("keyword").agg(
+    outcomes = search_outcomes(read_actions(spark, source))
+    return outcomes.groupBy("keyword").agg(
         F.count("*").alias("search_count"),
         total(F.col("clicks")).alias("click_count"),
         F.count("clicks").alias("clicked_searches"),
@@ -45,6 +47,19 @@ def search_keyword_click_through(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
+def search_refinements(spark: SparkSession, source: str, within_seconds: int = 120) -> DataFrame:
+    """What visitors search next when a search earns no click, and how often that works: candidates for synonyms."""
+    outcomes = search_outcomes(read_actions(spark, source)).withColumn("clicked", F.col("clicks").isNotNull())
+    following = {f"next_{name}": (name, 1) for name in ("second", "keyword", "clicked")}
+    return (
+        with_neighbours(outcomes.drop("clicks"), ["session_id"], ["second", "keyword"], following)
+        .where("NOT clicked AND next_keyword != keyword")
+        .where((F.col("next_second") - F.col("second")).between(1, within_seconds))
+        .groupBy("keyword", "next_keyword")
+        .agg(F.count("*").alias("refinement_count"), F.count_if("next_clicked").alias("clicked_count"))
+    )
+
+
 def frequent_keywords_approx(spark: SparkSession, source: str, min_share: float = 0.002) -> DataFrame:
     """The keywords that make up at least ``min_share`` of all searches, without shuffling the whole vocabulary.
 
@@ -55,8 +70,7 @@ def frequent_keywords_approx(spark: SparkSession, source: str, min_share: float
     summary = keywords.freqItems(["keyword"], min_share / 2)
     candidates = F.broadcast(summary.select(F.explode("keyword_freqItems").alias("candidate")))
     counts = keywords.join(candidates, F.col("keyword") == F.col("candidate"), "left").groupBy("candidate").count()
-    report = counts.agg(
-        F.collect_list(F.struct(F.col("candidate").alias("keyword"), F.col("count").alias("approx_count"))).alias("rows"),
-        F.sum("count").alias("total_searches"),
-    ).select(F.inline("rows"), "total_searches")
+    report = counts.selectExpr(
+        "inline(collect_list(struct(candidate AS keyword, count AS approx_count)))", "sum(count) AS total_searches"
+    )
     return report.where(F.col("keyword").isNotNull() & (F.col("approx_count") / F.col("total_searches") >= min_share))

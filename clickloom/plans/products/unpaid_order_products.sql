@@ -1,9 +1,11 @@
 WITH actions AS (${user_actions}),
 lines AS (
-    SELECT DISTINCT user_id, ts, unnest(${listed_ids}) AS product_id FROM (SELECT *, order_product_ids AS id_list FROM actions)
+    SELECT DISTINCT user_id, ts, unnest(${listed_ids}) AS product_id
+    FROM (SELECT *, order_product_ids AS id_list FROM actions)
 ),
 payments AS (
-    SELECT user_id, ts, unnest(${listed_ids}) AS product_id FROM (SELECT *, pay_product_ids AS id_list FROM actions)
+    SELECT user_id, ts, unnest(${listed_ids}) AS product_id
+    FROM (SELECT *, pay_product_ids AS id_list FROM actions)
 ),
 waits AS (
     SELECT product_id, (

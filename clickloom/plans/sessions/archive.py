@@ -3,14 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.records import count_fields, format_record, get_field, set_fields
-from clickloom.functions.text import small_number
+from clickloom.functions.text import NO_ID, has_any_token, small_number
 from clickloom.functions.times import parse_date_key
 from clickloom.plans.sessions.rollup import session_full_info
+from clickloom.plans.sessions.statistics import length_ratios
+from clickloom.plans.tasks.criteria import profile_tests, task_array
+from clickloom.plans.tasks.parameters import Task
 from clickloom.sources.schemas import SESSION_ARCHIVE
 from clickloom.sources.tables import read_table
 
@@ -42,6 +47,15 @@ def parse_records(archive: DataFrame) -> DataFrame:
     )
 
 
+def select_records(records: DataFrame, task: Task) -> DataFrame:
+    """The parsed records that meet a task's six criteria. Its dates are not used."""
+    tests = list(profile_tests().values())
+    for column, tokens in (("search_keywords", task.keywords), ("click_category_ids", task.category_ids)):
+        if tokens is not None:
+            tests.append((F.col(column) != str(NO_ID)) & has_any_token(F.col(column), tokens))
+    return records.withColumn("task", task_array([task])[0]).where(reduce(and_, tests)).drop("task")
+
+
 def session_record_parse(spark: SparkSession, source: str) -> DataFrame:
     """Turn the archived session records into typed columns."""
     return parse_records(read_table(spark, source, SESSION_ARCHIVE))
@@ -63,3 +77,15 @@ def session_record_export(spark: SparkSession, source: str) -> DataFrame:
     """Write the current sessions, with their profiles, as records for the archive and the systems that read it."""
     record = format_record({name: F.col(column) for column, name in FIELDS.items()})
     return session_full_info(spark, source).select("session_id", record.alias("full_info"))
+
+
+def session_record_monthly_stat(spark: SparkSession, source: str, parameters: str | None = None) -> DataFrame:
+    """The session statistic per month of the archive under a task's criteria, to extend today's figures backwards.
+
+    Records with equal fields count once. Those without a start day or either length are left out.
+    """
+    records = parse_records(read_table(spark, source, SESSION_ARCHIVE)).distinct()
+    selected = select_records(records, Task.parse(spark, parameters=parameters))
+    complete = selected.where("start_date IS NOT NULL AND visit_length IS NOT NULL AND step_length > 0")
+    month = F.trunc("start_date", "month").alias("month")
+    return complete.withColumn("match_count", F.lit(1)).groupBy(month).agg(*length_ratios())

@@ -12,40 +12,41 @@ from clickloom.plans.actions import action_kinds, has_id, has_session, session_a
 from clickloom.plans.sessions.rollup import session_user
 from clickloom.sources.tables import read_actions
 
-_FUNNEL = ("searched", "clicked", "ordered", "paid")
+FUNNEL_STAGES = ("searched", "clicked", "ordered", "paid")
 
 
-def robot_sessions(spark: SparkSession, source: str, min_actions: int = 30, within_seconds: int = 60) -> DataFrame:
-    """Sessions that act faster than a person would, with their busiest span and the earliest time it starts."""
-    per_second = (
-        session_actions(read_actions(spark, source))
-        .groupBy("session_id", "second")
-        .agg(session_user(), F.count("*").alias("actions"))
-    )
+def session_peaks(actions: DataFrame, within_seconds: int) -> DataFrame:
+    """Per session: the most actions in any span of ``within_seconds``, and the earliest time such a span starts."""
+    timed = session_actions(actions)
+    per_second = timed.groupBy("session_id", "second").agg(session_user(), F.count("*").alias("actions"))
     spans = with_moving_sum(per_second, ["session_id"], "second", "actions", "burst", (0, within_seconds - 1))
     peak = F.max(F.struct("burst", (-F.col("second")).alias("earliness")))
-    return (
-        spans.groupBy("session_id")
-        .agg(
-            session_user(),
-            F.sum("actions").alias("step_length"),
-            peak["burst"].alias("peak_actions"),
-            F.timestamp_seconds(-peak["earliness"]).alias("peak_start"),
-        )
-        .where(F.col("peak_actions") >= min_actions)
+    return spans.groupBy("session_id").agg(
+        session_user(),
+        F.sum("actions").alias("step_length"),
+        peak["burst"].alias("peak_actions"),
+        F.timestamp_seconds(-peak["earliness"]).alias("peak_start"),
     )
 
 
+def funnel_depths(actions: DataFrame) -> DataFrame:
+    """Per session: its ``start`` and the ``depth`` to which it searches, clicks, orders and pays, in that order."""
+    kinds = F.array(*(F.when(test, stage).otherwise(-1) for stage, test in enumerate(action_kinds().values())))
+    steps = session_actions(actions).withColumn("stage", F.explode_outer(F.array_remove(kinds, -1)))
+    return stages_reached(steps, ["session_id"], ["second", "stage"], "stage", range(len(FUNNEL_STAGES)))
+
+
+def robot_sessions(spark: SparkSession, source: str, min_actions: int = 30, within_seconds: int = 60) -> DataFrame:
+    """Sessions that act faster than a person would, with their busiest span and the earliest time it starts."""
+    return session_peaks(read_actions(spark, source), within_seconds).where(F.col("peak_actions") >= min_actions)
+
+
 def purchase_funnel(spark: SparkSession, source: str) -> DataFrame:
     """Per start day, the sessions that search, then click, then order, then pay. Equal times count as in order."""
-    kinds = F.array(*(F.when(test, stage) for stage, test in enumerate(action_kinds().values())))
-    steps = session_actions(read_actions(spark, source)).select(
-        "session_id", "second", F.explode_outer(F.array_compact(kinds)).alias("stage")
-    )
-    sessions = stages_reached(steps, ["session_id"], ["second", "stage"], "stage", range(len(_FUNNEL)))
+    sessions = funnel_depths(read_actions(spark, source))
     return sessions.groupBy(day_of(F.col("start")).alias("start_date")).agg(
         F.count("*").alias("session_count"),
-        *(F.count_if(F.col("depth") > stage).alias(name) for stage, name in enumerate(_FUNNEL)),
+        *(F.count_if(F.col("depth") > stage).alias(name) for stage, name in enumerate(FUNNEL_STAGES)),
     )
 
 

@@ -2,60 +2,66 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.buckets import age_band
 from clickloom.functions.times import DAY, HOUR, MINUTE, date_key, day_of, format_time, hour_key, minute_key, period_of
+from clickloom.operators.joins import join_summary
 from clickloom.operators.ranking import percentiles
 from clickloom.plans.actions import session_actions
-from clickloom.plans.sessions.rollup import measure_sessions
+from clickloom.plans.sessions.rollup import measure_sessions, read_sessions
 from clickloom.sources.tables import read_actions, read_users
 
 PERCENTILES = (50, 90, 99)
 
+# Each grain of the traffic report, with its length in seconds and its text key.
 _GRAINS = {"day": (DAY, date_key), "hour": (HOUR, hour_key), "minute": (MINUTE, minute_key)}
 
 
-def traffic_by_time_key(spark: SparkSession, source: str) -> DataFrame:
-    """Actions and distinct sessions per day, hour and minute, under the text keys that reports use."""
-    timed = session_actions(read_actions(spark, source)).withColumn("minute", period_of(F.col("second"), MINUTE))
-    grains = F.array(
-        *(
-            F.struct(F.lit(grain).alias("grain"), period_of(F.col("start"), length).alias("period"))
-            for grain, (length, _) in _GRAINS.items()
-        )
-    )
-    periods = (
+def traffic(actions: DataFrame) -> DataFrame:
+    """Actions, distinct sessions and the first and last time per ``grain`` and ``time_key``.
+
+    A session is counted in the first minute in which it acts in a period. That makes distinct counts add up, so hours
+    and days are summed from minutes. The window that finds those minutes holds at most one day of them.
+    """
+    timed = session_actions(actions).withColumn("minute", period_of(F.col("second"), MINUTE))
+    start = F.col("start")
+    earlier = F.lag(start).over(Window.partitionBy("session_id", period_of(start, DAY)).orderBy(start))
+    arrives = {
+        grain: ~period_of(F.col("earlier"), length).eqNullSafe(period_of(start, length))
+        for grain, (length, _) in _GRAINS.items()
+    }
+    extent = [F.sum("step_length").alias("step_length"), F.min(start).alias("start"), F.max("end").alias("end")]
+    minutes = (
         measure_sessions(timed, within=["minute"])
-        .select("*", F.inline(grains))
-        .groupBy("grain", "period")
+        .withColumn("earlier", earlier)
+        .groupBy("minute")
+        .agg(*extent, *(F.count_if(test).alias(f"new_in_{grain}") for grain, test in arrives.items()))
+    )
+    periods = [
+        F.struct(F.lit(grain).alias("grain"), key(start).alias("time_key"), F.col(f"new_in_{grain}").alias("new"))
+        for grain, (_, key) in _GRAINS.items()
+    ]
+    return (
+        minutes.select("*", F.inline(F.array(*periods)))
+        .groupBy("grain", "time_key")
         .agg(
             F.sum("step_length").alias("action_count"),
-            F.count_distinct("session_id").alias("session_count"),
-            F.min("start").alias("first"),
-            F.max("end").alias("last"),
+            F.sum("new").alias("session_count"),
+            format_time(F.min(start)).alias("first_time"),
+            format_time(F.max("end")).alias("last_time"),
         )
     )
-    keys = [F.when(F.col("grain") == grain, key(F.col("first"))) for grain, (_, key) in _GRAINS.items()]
-    return periods.select(
-        "grain",
-        F.coalesce(*keys).alias("time_key"),
-        "action_count",
-        "session_count",
-        format_time(F.col("first")).alias("first_time"),
-        format_time(F.col("last")).alias("last_time"),
-    )
 
 
-def session_length_percentiles(spark: SparkSession, source: str) -> DataFrame:
-    """Exact daily 50th, 90th and 99th percentiles of visit length and step length, by nearest rank.
+def length_percentiles(sessions: DataFrame) -> DataFrame:
+    """Per ``start_date`` of measured sessions, their number and the exact percentiles of both lengths.
 
     Lengths are whole numbers, so a day's sessions are first counted per length and only that histogram is sorted.
     """
     histogram = (
-        measure_sessions(session_actions(read_actions(spark, source)))
-        .select(day_of(F.col("start")).alias("start_date"), "visit_length", "step_length")
+        sessions.select(day_of(F.col("start")).alias("start_date"), "visit_length", "step_length")
         .unpivot("start_date", ["visit_length", "step_length"], "measure", "length")
         .groupBy("start_date", "measure", "length")
         .count()
@@ -69,27 +75,20 @@ def session_length_percentiles(spark: SparkSession, source: str) -> DataFrame:
     return per_measure.groupBy("start_date").agg(F.max("count").alias("session_count"), *columns)
 
 
-def session_segment_cube(spark: SparkSession, source: str) -> DataFrame:
-    """Session counts and mean lengths by age band, sex and city, with all subtotals.
+def segment_cube(sessions: DataFrame, users: DataFrame) -> DataFrame:
+    """Counts and mean lengths of measured sessions for every subset of age band, sex and city.
 
-    A totalled column shows ``*``; ``total_mask`` has 4 for the age band, 2 for sex and 1 for city. Sessions are summed
-    per user first, so the join and the eightfold expansion work on users.
+    Sessions are summed per user first, so the join and the eightfold expansion work on users.
     """
-    per_user = (
-        measure_sessions(session_actions(read_actions(spark, source)))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("sessions"), F.sum("visit_length").alias("seconds"), F.sum("step_length").alias("steps"))
+    per_user = sessions.groupBy("user_id").agg(
+        F.count("*").alias("sessions"), F.sum("visit_length").alias("seconds"), F.sum("step_length").alias("steps")
     )
-    segments = {
-        "age_band": age_band(),
-        "sex": F.coalesce("sex", F.lit("")),
-        "city": F.coalesce("city", F.lit("")),
-    }
-    profiles = read_users(spark, source).withColumns(segments).groupBy("user_id", *segments).count()
+    segments = {"age_band": age_band(), "sex": F.coalesce("sex", F.lit("")), "city": F.coalesce("city", F.lit(""))}
+    profiles = users.withColumns(segments).groupBy("user_id", *segments).count()
     session_count = F.sum(F.col("sessions") * F.col("count"))
     copies = F.col("count").cast("double")
     cube = (
-        per_user.join(profiles, "user_id")
+        join_summary(profiles, per_user, "user_id")
         .cube(*segments)
         .agg(
             F.grouping_id().cast("int").alias("total_mask"),
@@ -102,3 +101,21 @@ def session_segment_cube(spark: SparkSession, source: str) -> DataFrame:
     return cube.fillna("*", list(segments)).select(
         "total_mask", *segments, "session_count", "user_count", "mean_visit_length", "mean_step_length"
     )
+
+
+def traffic_by_time_key(spark: SparkSession, source: str) -> DataFrame:
+    """Actions and distinct sessions per day, hour and minute, under the text keys that reports use."""
+    return traffic(read_actions(spark, source))
+
+
+def session_length_percentiles(spark: SparkSession, source: str) -> DataFrame:
+    """Exact daily 50th, 90th and 99th percentiles of visit length and step length, by nearest rank."""
+    return length_percentiles(read_sessions(spark, source))
+
+
+def session_segment_cube(spark: SparkSession, source: str) -> DataFrame:
+    """Session counts and mean lengths by age band, sex and city, with all subtotals.
+
+    A totalled column shows ``*``; ``total_mask`` has 4 for the age band, 2 for sex and 1 for city.
+    """
+    return segment_cube(read_sessions(spark, source), read_users(spark, source))

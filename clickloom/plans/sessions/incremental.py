@@ -17,6 +17,11 @@ from clickloom.sources.tables import read_actions
 from clickloom.sources.versioned import VersionedTable
 
 _TERM_COUNTS = ("keyword_count", "category_count")
+_TERMS = "session_id string, kind int, term string"
+_SESSIONS = (
+    "session_id string, user_id bigint, start bigint, end bigint, visit_length bigint, step_length bigint,"
+    " keyword_count bigint, category_count bigint, first_load int, last_load int"
+)
 
 
 class SessionTable:
@@ -27,14 +32,8 @@ class SessionTable:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._terms = VersionedTable(spark, f"{folder}/session_terms", schema="session_id string, kind string, term string")
-        self._sessions = VersionedTable(
-            spark,
-            f"{folder}/sessions",
-            key=["session_id"],
-            schema="session_id string, user_id bigint, start bigint, end bigint, visit_length bigint,"
-            " step_length bigint, keyword_count bigint, category_count bigint, first_load int, last_load int",
-        )
+        self._terms = VersionedTable(spark, f"{folder}/session_terms", schema=_TERMS)
+        self._sessions = VersionedTable(spark, f"{folder}/sessions", key=["session_id"], schema=_SESSIONS)
 
     def merge(self, load: int, actions: DataFrame) -> None:
         """Merge the actions of a load. Loads are numbered from 1, and one that is already merged is skipped."""
@@ -47,12 +46,13 @@ class SessionTable:
             table.compact(before=load)
 
         timed = session_actions(actions)
-        arrived = materialize(measure_sessions(timed).withColumns({"first_load": F.lit(load), "last_load": F.lit(load)}))
+        loads = {"first_load": F.lit(load), "last_load": F.lit(load)}
+        arrived = materialize(measure_sessions(timed)).withColumns(loads)
         touched = arrived.select("session_id")
         terms = _terms(timed)
         new_terms = terms.join(self._terms.read(before=load, among=touched), terms.columns, "left_anti")
         gains = self._terms.write(new_terms, version=load).select(
-            "session_id", *((F.col("kind") == name).cast("bigint").alias(name) for name in _TERM_COUNTS)
+            "session_id", *(F.expr(f"if(kind = {kind}, 1L, 0L) AS {name}") for kind, name in enumerate(_TERM_COUNTS))
         )
         parts = (
             self._sessions.read(before=load, among=touched)
@@ -97,14 +97,11 @@ def session_table_incremental_merge(
 
 
 def _terms(timed: DataFrame) -> DataFrame:
-    """The distinct keywords and categories of each session; ``kind`` names the count that a term adds to."""
+    """The distinct keywords (``kind`` 0) and categories (``kind`` 1) of each session."""
+    keyword, category = non_empty(F.col("search_keyword")), known_id(F.col("click_category_id"))
     return (
-        timed.select(
-            "session_id",
-            non_empty(F.col("search_keyword")).alias("keyword_count"),
-            known_id(F.col("click_category_id")).cast("string").alias("category_count"),
-        )
-        .unpivot("session_id", list(_TERM_COUNTS), "kind", "term")
+        timed.where(keyword.isNotNull() | category.isNotNull())
+        .select("session_id", F.posexplode(F.array(keyword, category.cast("string"))).alias("kind", "term"))
         .where(F.col("term").isNotNull())
         .distinct()
     )

@@ -20,7 +20,7 @@ from clickloom.sources.tables import read_actions, read_users
 
 def session_user() -> Column:
     """Aggregate: the smallest account among a session's rows, or -1 if it never logged in."""
-    return F.coalesce(F.min(known_id(F.col("user_id"))), F.lit(NO_ID)).alias("user_id")
+    return F.expr(f"coalesce(min(nullif(user_id, {NO_ID})), {NO_ID}) AS user_id")
 
 
 def measure_sessions(timed: DataFrame, *extra: Column, within: Sequence[str] = ()) -> DataFrame:
@@ -28,7 +28,7 @@ def measure_sessions(timed: DataFrame, *extra: Column, within: Sequence[str] = (
 
     ``within`` names columns that cut sessions apart, such as the date.
     """
-    single = timed.withColumns({"start": F.col("second"), "end": F.col("second"), "step_length": F.lit(1)})
+    single = timed.selectExpr("*", "second AS start", "second AS end", "1 AS step_length")
     return combine_measures(single, *extra, within=within)
 
 
@@ -58,6 +58,11 @@ def start_and_end_times() -> list[Column]:
     return [F.timestamp_seconds(name).alias(f"{name}_time") for name in ("start", "end")]
 
 
+def read_sessions(spark: SparkSession, source: str) -> DataFrame:
+    """The measured sessions of all dates."""
+    return measure_sessions(session_actions(read_actions(spark, source)))
+
+
 def session_rollup(spark: SparkSession, source: str) -> DataFrame:
     """Roll all actions up to sessions: user, times, lengths, searched keywords and clicked categories."""
     return describe_sessions(session_actions(read_actions(spark, source))).select(
@@ -98,11 +103,10 @@ def session_profile_coverage(spark: SparkSession, source: str) -> DataFrame:
 
     Task statistics count a session once per profile row; ``counted_sessions`` is the total that they start from.
     """
-    sessions = measure_sessions(session_actions(read_actions(spark, source)))
     profiles = read_users(spark, source).groupBy("user_id").agg(F.count("*").alias("profiles"))
     rows = F.coalesce("profiles", F.lit(0))
     return (
-        join_summary(sessions, profiles, "user_id", "left")
+        join_summary(read_sessions(spark, source), profiles, "user_id", "left")
         .groupBy(day_of(F.col("start")).alias("start_date"))
         .agg(
             F.count("*").alias("session_count"),

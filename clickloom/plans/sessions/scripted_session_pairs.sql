@@ -1,6 +1,10 @@
 WITH members AS (
     SELECT *, count(*) OVER (PARTITION BY session_id) AS size
-    FROM (SELECT DISTINCT session_id, click_product_id FROM user_visit_action WHERE session_id <> '' AND click_product_id <> -1)
+    FROM (
+        SELECT DISTINCT session_id, click_product_id
+        FROM user_visit_action
+        WHERE session_id <> '' AND click_product_id <> -1
+    )
     QUALIFY size >= 5
 )
 SELECT a.session_id AS session_a, b.session_id AS session_b, count(*) AS shared_products,

@@ -8,5 +8,6 @@ SELECT 'session_detail', 'default', count(*), count(DISTINCT session_id), NULL F
 UNION ALL
 SELECT 'top_categories', 'default', count(*), NULL, coalesce(sum(click_count), 0)::BIGINT FROM (${top_categories})
 UNION ALL
-SELECT 'top_sessions_per_category', 'default', count(*), count(DISTINCT session_id), coalesce(sum(click_count), 0)::BIGINT
+SELECT 'top_sessions_per_category', 'default', count(*), count(DISTINCT session_id),
+    coalesce(sum(click_count), 0)::BIGINT
 FROM (${top_sessions_per_category})

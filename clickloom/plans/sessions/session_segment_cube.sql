@@ -1,5 +1,6 @@
 WITH segmented AS (
-    SELECT user_id, visit_length, step_length, ${age_band} AS band, coalesce(sex, '') AS gender, coalesce(city, '') AS home
+    SELECT user_id, visit_length, step_length,
+        ${age_band} AS band, coalesce(sex, '') AS gender, coalesce(city, '') AS home
     FROM (${session_full_info})
 )
 SELECT grouping(band, gender, home)::INT AS total_mask,

@@ -1,4 +1,4 @@
-"""A task's JSON parameters: reading them, validating them and turning them into conditions."""
+"""A task's JSON parameters: reading and validating them."""
 
 from __future__ import annotations
 
@@ -9,8 +9,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom import settings
 from clickloom.functions.documents import json_object
-from clickloom.functions.text import ID_TOKEN, NO_ID, has_any_token, known_id
+from clickloom.functions.text import ID_TOKEN
 from clickloom.sources.frames import small_frame
 from clickloom.sources.schemas import TASKS, declared_schema
 from clickloom.sources.tables import read_table
@@ -37,9 +38,8 @@ MEMBERS = {
     "targetPageFlow": "target_page_flow",
 }
 
-PROFILE_CRITERIA = ("age", "professionals", "cities", "sex")
-ACTION_CRITERIA = ("keywords", "category_ids")
-CRITERIA = PROFILE_CRITERIA + ACTION_CRITERIA
+# Tasks are settings that people write, and they become part of the plan. A longer table is taken for a mistake.
+MAX_TASKS = 10_000
 
 _STATUS = r"""
     CASE
@@ -77,10 +77,15 @@ class Task:
     page_flow: tuple[int, ...] = ()
 
     @classmethod
-    def parse(cls, spark: SparkSession, taskid: str = DEFAULT_TASKID, parameters: str = DEFAULT_PARAMETERS) -> Task:
-        """The task that a JSON text describes, by the same rules as for the task table."""
+    def parse(cls, spark: SparkSession, taskid: str = DEFAULT_TASKID, parameters: str | None = None) -> Task:
+        """The task that a JSON text describes, by the same rules as for the task table.
+
+        Without a text, the setting ``task.parameters`` is used, and without that the default task.
+        """
         if not taskid:
             raise InvalidTask("a task needs an id")
+        if parameters is None:
+            parameters = settings.setting(spark, settings.TASK_PARAMETERS, DEFAULT_PARAMETERS)
         [row] = parse_parameters(small_frame(spark, [(taskid, parameters)], declared_schema(TASKS))).collect()
         return cls.from_row(row)
 
@@ -110,22 +115,6 @@ class Task:
         """Whether an action is filed under one of the task's dates. Sessions that cross the range are cut by it."""
         return F.col("date").between(self.start_date, self.end_date)
 
-    def test(self, criterion: str) -> Column:
-        """Whether a profile row (or, for keywords and categories, one action) meets a criterion."""
-        wanted = getattr(self, criterion)
-        if wanted is None:
-            return F.lit(True)
-        if criterion == "age":
-            return F.col("age").between(*wanted)
-        if criterion == "sex":
-            return F.col("sex") == wanted
-        if criterion == "keywords":
-            return has_any_token(F.col("search_keyword"), wanted)
-        if criterion == "category_ids":
-            return known_id(F.col("click_category_id")).cast("string").isin(list(wanted))
-        value = F.col({"professionals": "professional", "cities": "city"}[criterion])
-        return (value != str(NO_ID)) & has_any_token(value, wanted)
-
 
 def parse_parameters(tasks: DataFrame) -> DataFrame:
     """One row per task: its status and its ten parameters as text, null where absent or empty.
@@ -145,8 +134,11 @@ def task_params_parse(spark: SparkSession, source: str) -> DataFrame:
 
 def submitted_tasks(spark: SparkSession, source: str) -> list[Task]:
     """The usable tasks of the task table, by id. Unusable ones are logged with their status and skipped."""
+    rows = task_params_parse(spark, source).take(MAX_TASKS + 1)
+    if len(rows) > MAX_TASKS:
+        raise InvalidTask(f"more than {MAX_TASKS} tasks were submitted at once; split the task table")
     tasks = []
-    for row in task_params_parse(spark, source).toLocalIterator():
+    for row in rows:
         try:
             tasks.append(Task.from_row(row))
         except InvalidTask as fault:

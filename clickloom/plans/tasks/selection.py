@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.text import NO_ID, is_not_empty
 from clickloom.operators.joins import join_summary
 from clickloom.plans.actions import session_actions
 from clickloom.plans.sessions.rollup import measure_sessions, start_and_end_times
-from clickloom.plans.tasks.parameters import ACTION_CRITERIA, DEFAULT_PARAMETERS, PROFILE_CRITERIA, Task
+from clickloom.plans.tasks.criteria import ACTION_CRITERIA, action_test, is_real_search, profile_tests, task_array
+from clickloom.plans.tasks.parameters import Task
 from clickloom.sources.tables import read_actions, read_users
 
 
@@ -22,26 +22,19 @@ def task_actions(actions: DataFrame, task: Task) -> DataFrame:
     return session_actions(actions.where(task.covers_date()))
 
 
-def is_real_search() -> Column:
-    """Whether an action searches for something other than ``-1``.
-
-    A session needs one to pass a keyword criterion, because a keyword list of just ``-1`` means "none".
-    """
-    return is_not_empty(F.col("search_keyword")) & (F.col("search_keyword") != str(NO_ID))
-
-
 def weigh_sessions(timed: DataFrame, users: DataFrame, task: Task, within: Sequence[str] = ()) -> DataFrame:
     """Every measured session with ``match_count``: how many profile rows it meets all criteria with, null if none.
 
     Keywords and categories are tested per action and folded into a flag, so no session's lists are ever built.
     Profile criteria reach the scan of the profiles, which are then counted per user so that the join adds no rows.
     """
-    flags = [F.bool_or(task.test(criterion)) for criterion in ACTION_CRITERIA if task.is_active(criterion)]
+    flags = [F.bool_or(action_test(task, criterion)) for criterion in ACTION_CRITERIA if task.is_active(criterion)]
     if task.is_active("keywords"):
         flags.append(F.bool_or(is_real_search()))
     sessions = measure_sessions(timed, reduce(and_, flags, F.lit(True)).alias("wanted"), within=within)
     profiles = (
-        users.where(reduce(and_, map(task.test, PROFILE_CRITERIA)))
+        users.withColumn("task", task_array([task])[0])
+        .where(reduce(and_, profile_tests().values()))
         .groupBy("user_id")
         .agg(F.count("*").alias("match_count"))
     )
@@ -54,7 +47,7 @@ def select_sessions(actions: DataFrame, users: DataFrame, task: Task) -> DataFra
     return weigh_sessions(task_actions(actions, task), users, task).where(F.col("match_count") > 0)
 
 
-def task_sessions(spark: SparkSession, source: str, parameters: str = DEFAULT_PARAMETERS) -> DataFrame:
+def task_sessions(spark: SparkSession, source: str, parameters: str | None = None) -> DataFrame:
     """List the sessions that one set of task parameters selects, to try criteria out before submitting a task."""
     task = Task.parse(spark, parameters=parameters)
     return select_sessions(read_actions(spark, source), read_users(spark, source), task).select(

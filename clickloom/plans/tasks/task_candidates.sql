@@ -14,7 +14,8 @@ tested AS (
                 string_split(pair[2], ','), list_filter(string_split(pair[1], ','), lambda token: token <> '')
             )) IS TRUE
             FOR pair IN [
-                [professionals, professional], [cities, city], [keywords, search_keywords], [category_ids, click_category_ids]
+                [professionals, professional], [cities, city],
+                [keywords, search_keywords], [category_ids, click_category_ids]
             ]
         ] AS lists
     FROM sessions JOIN tasks t USING (taskid) JOIN user_info u USING (user_id)

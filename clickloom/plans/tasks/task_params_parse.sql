@@ -1,5 +1,6 @@
 WITH quoted AS (
-    SELECT taskid, regexp_replace(task_param, '([{,]\s*)([A-Za-z_]\w*)(\s*:)', '\1"\2"\3', 'g') AS text FROM analysis_task
+    SELECT taskid, regexp_replace(task_param, '([{,]\s*)([A-Za-z_]\w*)(\s*:)', '\1"\2"\3', 'g') AS text
+    FROM analysis_task
 ),
 documents AS (
     SELECT taskid, CASE WHEN json_valid(text) AND starts_with(trim(text), '{') THEN text END AS doc FROM quoted

@@ -14,15 +14,16 @@ from clickloom.functions.text import known_id, non_empty
 from clickloom.functions.times import day_of, period_of, week_of
 from clickloom.plans.actions import action_kinds, user_actions
 from clickloom.plans.sessions.rollup import start_and_end_times
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
 ROLLING_DAYS = (1, 7, 28)
 
 
-def user_activity_profile(spark: SparkSession, source: str) -> DataFrame:
+def activity_profiles(actions: DataFrame) -> DataFrame:
     """Per user: first and last action, active days, sessions, actions by kind and the most clicked category."""
     return (
-        user_actions(read_actions(spark, source))
+        user_actions(actions)
         .groupBy("user_id")
         .agg(
             F.timestamp_seconds(F.min("second")).alias("first_time"),
@@ -35,13 +36,13 @@ def user_activity_profile(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def user_visits_by_idle_gap(spark: SparkSession, source: str, idle_seconds: int = 1800) -> DataFrame:
+def visits_by_idle_gap(actions: DataFrame, idle_seconds: int) -> DataFrame:
     """Each user's visits, where a pause of more than ``idle_seconds`` starts a new one.
 
     No such pause fits into a period of that length, so a period lies within one visit and stands for its actions.
     """
-    parts = (
-        user_actions(read_actions(spark, source))
+    parts = materialize(
+        user_actions(actions)
         .groupBy(
             "user_id",
             period_of(F.col("second"), idle_seconds).alias("period"),
@@ -66,9 +67,9 @@ def user_visits_by_idle_gap(spark: SparkSession, source: str, idle_seconds: int
     )
 
 
-def user_weekly_retention(spark: SparkSession, source: str) -> DataFrame:
-    """For each weekly cohort of first-seen users, the share that is active in each later week."""
-    weeks = user_actions(read_actions(spark, source)).select("user_id", week_of(F.col("second")).alias("week")).distinct()
+def weekly_retention(actions: DataFrame) -> DataFrame:
+    """Per ``cohort_week`` (the Monday of a user's first week) and ``week_offset``, the members who are active."""
+    weeks = user_actions(actions).select("user_id", week_of(F.col("second")).alias("week")).distinct()
     active = (
         weeks.withColumn("cohort_week", F.min("week").over(Window.partitionBy("user_id")))
         .groupBy("cohort_week", (F.datediff("week", "cohort_week") / 7).cast("int").alias("week_offset"))
@@ -84,8 +85,8 @@ def user_weekly_retention(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
-    """Exact daily, seven-day and 28-day active users, and first-time users, for every day with an action.
+def rolling_active_users(actions: DataFrame) -> DataFrame:
+    """Per day with an action: the distinct users of the spans that end with it, and those who are new.
 
     On any day a user is counted through their latest active day, which stands for them until the next one. Users
     whose days stand for equally long are summed before they are spread over the calendar, so no distinct count over
@@ -94,7 +95,7 @@ def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
     longest = max(ROLLING_DAYS)
     timeline = Window.partitionBy("user_id").orderBy("day")
     stretches = (
-        user_actions(read_actions(spark, source))
+        user_actions(actions)
         .select("user_id", day_of(F.col("second")).alias("day"))
         .distinct()
         .select(
@@ -115,3 +116,23 @@ def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
         )
         .where(F.col("users_1d") > 0)
     )
+
+
+def user_activity_profile(spark: SparkSession, source: str) -> DataFrame:
+    """One behaviour summary per user: recency, frequency, actions by kind and favourite category."""
+    return activity_profiles(read_actions(spark, source))
+
+
+def user_visits_by_idle_gap(spark: SparkSession, source: str, idle_seconds: int = 1800) -> DataFrame:
+    """Rebuild visits from the pauses in each user's activity, as a check on the session ids that clients give."""
+    return visits_by_idle_gap(read_actions(spark, source), idle_seconds)
+
+
+def user_weekly_retention(spark: SparkSession, source: str) -> DataFrame:
+    """For each weekly cohort of first-seen users, the share that is active in each later week."""
+    return weekly_retention(read_actions(spark, source))
+
+
+def active_users_rolling(spark: SparkSession, source: str) -> DataFrame:
+    """Exact daily, seven-day and 28-day active users, and first-time users, for every day with an action."""
+    return rolling_active_users(read_actions(spark, source))

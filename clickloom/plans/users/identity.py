@@ -5,25 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.times import MICROS
 from clickloom.operators.graphs import connected_components
 from clickloom.operators.joins import join_summary
 from clickloom.operators.sequences import SLICE_WIDTH, join_as_of
-from clickloom.plans.actions import has_id, has_session, session_actions
-from clickloom.plans.sessions.rollup import measure_sessions
+from clickloom.plans.actions import has_id, has_session
+from clickloom.plans.sessions.rollup import read_sessions
 from clickloom.plans.warehouse.profiles import is_valid_change
 from clickloom.sources.schemas import USER_CHANGES
 from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions, read_table, read_users
 
-_MICROS = 1_000_000
 
-
-def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
-    """Group the accounts that share sessions, directly or through others. A group is named by its smallest account.
+def account_groups(actions: DataFrame) -> DataFrame:
+    """Each account with its ``group_id``, the smallest account that shared sessions connect it to, and the size.
 
     Each account of a session is linked to the session's smallest one, which connects them without forming all pairs.
     """
-    logins = materialize(read_actions(spark, source).where(has_id("user_id")).select("session_id", "user_id").distinct())
+    logins = materialize(actions.where(has_id("user_id")).select("session_id", "user_id").distinct())
     shared_sessions = (
         logins.where(has_session())
         .groupBy("session_id")
@@ -40,22 +39,17 @@ def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def session_profile_as_of(spark: SparkSession, source: str) -> DataFrame:
-    """Each session with the age and city that its user's profile held when it began.
+def with_profile_at_start(sessions: DataFrame, users: DataFrame, changes: DataFrame) -> DataFrame:
+    """Measured sessions with the age and city of their user's last change before them, else of the base profile.
 
-    ``profile_source`` is ``change`` or ``deleted`` after a change to the profile, else ``base``, or ``none`` for users
-    without a profile. Of several base rows, the one with the greatest age and then city is taken.
+    Of several base rows, the one with the greatest age and then city is taken.
     """
-    sessions = measure_sessions(session_actions(read_actions(spark, source))).select(
-        "session_id", "user_id", (F.col("start") * _MICROS).alias("micros")
-    )
-    changes = (
-        read_table(spark, source, USER_CHANGES)
-        .where(is_valid_change())
-        .select("user_id", F.unix_micros("changed_at").alias("micros"), "change_id", "change_kind", "age", "city")
+    starts = materialize(sessions.select("session_id", "user_id", (F.col("start") * MICROS).alias("micros")))
+    events = changes.where(is_valid_change()).select(
+        "user_id", F.unix_micros("changed_at").alias("micros"), "change_id", "change_kind", "age", "city"
     )
-    changed = join_as_of(materialize(sessions), changes, ["user_id"], "micros", "change", slice_width=SLICE_WIDTH * _MICROS)
-    base = read_users(spark, source).groupBy("user_id").agg(F.max(F.struct("age", "city")).alias("base"))
+    changed = join_as_of(starts, events, ["user_id"], "micros", "change", slice_width=SLICE_WIDTH * MICROS)
+    base = users.groupBy("user_id").agg(F.max(F.struct("age", "city")).alias("base"))
     origin = (
         F.when(F.col("change.change_kind") == "delete", "deleted")
         .when(F.col("change").isNotNull(), "change")
@@ -73,3 +67,18 @@ def session_profile_as_of(spark: SparkSession, source: str) -> DataFrame:
             for name in ("age", "city")
         ),
     )
+
+
+def linked_accounts(spark: SparkSession, source: str) -> DataFrame:
+    """Group the accounts that share sessions, directly or through others, to find households and second accounts."""
+    return account_groups(read_actions(spark, source))
+
+
+def session_profile_as_of(spark: SparkSession, source: str) -> DataFrame:
+    """Each session with the age and city that its user's profile held when it began.
+
+    ``profile_source`` is ``change`` or ``deleted`` after a change to the profile, else ``base``, or ``none`` for users
+    without a profile.
+    """
+    changes = read_table(spark, source, USER_CHANGES)
+    return with_profile_at_start(read_sessions(spark, source), read_users(spark, source), changes)

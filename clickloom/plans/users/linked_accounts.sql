@@ -1,6 +1,8 @@
 WITH RECURSIVE logins AS (SELECT DISTINCT session_id, user_id FROM user_visit_action WHERE user_id <> -1),
 links AS (
-    SELECT DISTINCT a.user_id AS near, b.user_id AS far FROM logins a JOIN logins b USING (session_id) WHERE session_id <> ''
+    SELECT DISTINCT a.user_id AS near, b.user_id AS far
+    FROM logins a JOIN logins b USING (session_id)
+    WHERE session_id <> ''
 ),
 reach (user_id, reached) AS (
     SELECT DISTINCT user_id, user_id FROM logins

@@ -1,5 +1,9 @@
 WITH weeks AS (SELECT DISTINCT user_id, date_trunc('week', ts)::DATE AS week FROM (${user_actions})),
-cohorts AS (SELECT user_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size FROM weeks GROUP BY user_id)
+cohorts AS (
+    SELECT user_id, min(week) AS cohort_week, count(*) OVER (PARTITION BY min(week)) AS cohort_size
+    FROM weeks
+    GROUP BY user_id
+)
 SELECT cohort_week, ((week - cohort_week) // 7)::INT AS week_offset, cohort_size, count(*) AS active_users,
     count(*) / cohort_size AS retention
 FROM weeks JOIN cohorts USING (user_id)

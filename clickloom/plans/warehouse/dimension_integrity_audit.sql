@@ -1,7 +1,8 @@
 WITH mentions AS (
     SELECT dimension, entity_id, count(*) AS actions
     FROM (
-        SELECT unnest(['user', 'product', 'city']) AS dimension, unnest([user_id, click_product_id, city_id]) AS entity_id
+        SELECT unnest(['user', 'product', 'city']) AS dimension,
+            unnest([user_id, click_product_id, city_id]) AS entity_id
         FROM user_visit_action
     )
     GROUP BY ALL

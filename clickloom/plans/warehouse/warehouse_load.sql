@@ -1,12 +1,15 @@
 WITH cells AS (
     SELECT 'user_visit_action' AS table_name, *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM user_visit_action) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM user_visit_action)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'user_info', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM user_info) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM user_info)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
     UNION ALL
     SELECT 'product_info', *
-    FROM (SELECT COLUMNS(*)::VARCHAR FROM product_info) UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
+    FROM (SELECT COLUMNS(*)::VARCHAR FROM product_info)
+    UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 ),
 declared AS (
     SELECT 'user_visit_action' AS table_name, * FROM (DESCRIBE user_visit_action)

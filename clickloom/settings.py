@@ -11,6 +11,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+TASK_PARAMETERS = "task.parameters"
 RESULTS = "results"
 DATABASE_URL = "database.url"
 DATABASE_USER = "database.user"
@@ -18,6 +19,7 @@ DATABASE_PASSWORD = "database.password"
 DATABASE_CLASS = "database.class"
 BROKER = "broker"
 TOPIC = "topic"
+STREAM_BYTES = "stream.bytes"
 
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",

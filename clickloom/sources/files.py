@@ -3,10 +3,18 @@
 from __future__ import annotations
 
 import uuid
+from typing import NamedTuple
 
 from pyspark.sql import SparkSession
 
 
+class FileStatus(NamedTuple):
+    """What kind of thing lies at a location, and when it last changed."""
+
+    is_folder: bool
+    modified_ms: int
+
+
 class OwnFolder:
     """A new, uniquely named folder under ``parent``. Folders made this way are the only ones the library removes."""
 
@@ -27,18 +35,30 @@ class OwnFolder:
         file_system.deleteOnExit(path)
 
 
-def exists(spark: SparkSession, location: str) -> bool:
-    """Whether there is a file or folder at the location."""
+def file_status(spark: SparkSession, location: str) -> FileStatus | None:
+    """The status of a file or folder, or None if there is none."""
     file_system, path = _locate(spark, location)
-    return file_system.exists(path)
+    if not file_system.exists(path):
+        return None
+    status = file_system.getFileStatus(path)
+    return FileStatus(status.isDirectory(), status.getModificationTime())
+
+
+def is_partitioned_by(spark: SparkSession, folder: str, column: str) -> bool:
+    """Whether the folder has subfolders named ``<column>=<value>``."""
+    return len(_glob(spark, f"{folder}/{column}=*")) > 0
 
 
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names, in order, of the folders directly under ``parent`` that a Spark write has completed."""
-    file_system, pattern = _locate(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().getName() for marker in file_system.globStatus(pattern) or [])
+    return sorted(marker.getPath().getParent().getName() for marker in _glob(spark, f"{parent}/*/_SUCCESS"))
+
+
+def _glob(spark: SparkSession, pattern: str):
+    file_system, path = _locate(spark, pattern)
+    return file_system.globStatus(path) or []
 
 
 def _locate(spark: SparkSession, location: str):
-    path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from collections.abc import Mapping
 
 ACTIONS = "user_visit_action"
 USERS = "user_info"
@@ -67,13 +67,12 @@ def declared_schema(table: str) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in COLUMNS[table].items())
 
 
-def check_schema(table: str, found: StructType) -> None:
+def check_schema(table: str, found: Mapping[str, str]) -> None:
     """Refuse an input whose columns Spark would otherwise fill with nulls or fail on halfway through a job."""
-    kinds = {field.name: field.dataType.simpleString() for field in found}
     faults = [
-        f"{name} should be {kind} but is {kinds.get(name, 'missing')}"
+        f"{name} should be {kind} but is {found.get(name, 'missing')}"
         for name, kind in COLUMNS[table].items()
-        if kinds.get(name) != kind
+        if found.get(name) != kind
     ]
     if faults:
         raise SchemaMismatch(f"{table}: {'; '.join(faults)}")

@@ -1,14 +1,17 @@
-"""Reading the input tables.
+"""Reading the input tables with their declared schemas.
 
-A *source* is a folder or ``catalog:<database>``. In a folder, a table is ``<table>.parquet`` (one file or a folder of
-files) or else a versioned table ``<table>`` that one of the library's jobs wrote there.
+A *source* is a folder or ``catalog:<database>``. In a folder, a table is ``<table>.parquet`` (one file, a folder of
+files, or a folder of ``date=...`` partitions) or else a versioned table ``<table>`` that one of the jobs wrote there.
 """
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 from pyspark.sql import DataFrame, SparkSession
 
-from clickloom.sources.files import exists
+from clickloom import settings
+from clickloom.sources.files import FileStatus, file_status, is_partitioned_by
 from clickloom.sources.schemas import ACTIONS, COLUMNS, USERS, check_schema, declared_schema
 from clickloom.sources.versioned import VersionedTable
 
@@ -17,15 +20,17 @@ BYTES_PER_BATCH = 256 * 2**30
 
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
-    """The declared columns of an input table, after checking that it has them."""
+    """The declared columns of an input table. A table that lacks one, or holds it in another type, is refused."""
+    path = f"{source}/{table}.parquet"
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(_catalog_name(source, table))
-    elif exists(spark, f"{source}/{table}.parquet"):
-        rows = spark.read.parquet(f"{source}/{table}.parquet")
+    elif status := file_status(spark, path):
+        _check_files(spark, path, status, table)
+        return spark.read.schema(declared_schema(table)).parquet(path).selectExpr(*COLUMNS[table])
     else:
         rows = VersionedTable(spark, f"{source}/{table}").read()
-    check_schema(table, rows.schema)
-    return rows if rows.columns == list(COLUMNS[table]) else rows.select(*COLUMNS[table])
+    check_schema(table, dict(rows.dtypes))
+    return rows.selectExpr(*COLUMNS[table])
 
 
 def read_actions(spark: SparkSession, source: str) -> DataFrame:
@@ -38,16 +43,30 @@ def read_users(spark: SparkSession, source: str) -> DataFrame:
     return read_table(spark, source, USERS)
 
 
-def stream_table(spark: SparkSession, source: str, table: str, bytes_per_batch: int = BYTES_PER_BATCH) -> DataFrame:
+def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """An input table as a stream of the files that are added to it.
 
-    ``bytes_per_batch`` spreads a backlog over several micro-batches, so that a failure loses little work.
+    The setting ``stream.bytes`` spreads a backlog over several micro-batches, so that a failure loses little work.
     """
-    reader = spark.readStream.option("maxBytesPerTrigger", bytes_per_batch)
+    batch_size = settings.setting(spark, settings.STREAM_BYTES, str(BYTES_PER_BATCH))
+    reader = spark.readStream.option("maxBytesPerTrigger", batch_size)
     if source.startswith(CATALOG_PREFIX):
-        return reader.table(_catalog_name(source, table)).select(*COLUMNS[table])
-    # Written as a glob, the path may name a single file; a plain path would have to be a folder.
-    return reader.schema(declared_schema(table)).parquet(f"{source}/{{{table}.parquet}}")
+        return reader.table(_catalog_name(source, table))
+    status = file_status(spark, f"{source}/{table}.parquet")
+    if status is None:
+        raise FileNotFoundError(f"there is nothing to follow at {source}/{table}.parquet")
+    # Spark follows a single file only if its name is written as a pattern.
+    name = f"{table}.parquet" if status.is_folder else f"{{{table}.parquet}}"
+    return reader.schema(declared_schema(table)).parquet(f"{source}/{name}")
+
+
+@lru_cache(maxsize=64)
+def _check_files(spark: SparkSession, path: str, status: FileStatus, table: str) -> None:
+    """Compare the files' own schema with the declared one. That takes a Spark job, so it is done once per change."""
+    found = dict(spark.read.parquet(path).dtypes)
+    if status.is_folder and is_partitioned_by(spark, path, "date"):
+        found["date"] = "string"
+    check_schema(table, found)
 
 
 def _catalog_name(source: str, table: str) -> str:

@@ -81,17 +81,12 @@ class VersionedTable:
     def compact(self, max_commits: int = MAX_OPEN_COMMITS, before: int | None = None) -> None:
         """Fold the commits before a version into one folder once reading has to merge more than ``max_commits``.
 
-        The rows are sorted, so that conditions on the first key column can skip files. Folders that this object wrote
-        are removed one compaction after they went out of use, which leaves running readers time to finish.
+        The rows are sorted, so that conditions on the first key column, or else the first column, can skip files.
         """
         commits = self._commits(before)
-        if len(commits) <= max_commits:
-            return
-        rows = self.read(before)
-        self._store(rows.orderBy(self.key or rows.columns), _FULL, commits[-1].version)
-        for folder in [folder for folder in self._written if folder.name < commits[0].name]:
-            folder.remove()
-            self._written.remove(folder)
+        if len(commits) > max_commits:
+            rows = self.read(before)
+            self._store(rows.orderBy(self.key or rows.columns), _FULL, commits[-1].version)
 
     def superseded(self) -> list[str]:
         """Folders that current readers no longer use, for a retention job to remove."""
@@ -110,6 +105,8 @@ class VersionedTable:
         return _visible(self._reader(rows.schema).parquet(f"{self.path}/{commit.name}"))
 
     def _store(self, rows: DataFrame, kind: str, version: int, clear: DataFrame | None = None) -> _Commit:
+        if kind == _FULL:
+            self._remove_own_superseded()
         folder = OwnFolder(self.spark, self.path, f"{version:012d}-{kind}")
         marked = rows.withColumn(_CLEARED, F.lit(False))
         if clear is not None:
@@ -119,6 +116,13 @@ class VersionedTable:
         self._written.append(folder)
         return _Commit(version, kind, folder.name)
 
+    def _remove_own_superseded(self) -> None:
+        """Remove what this object wrote before the latest full folder. Its readers have had a generation to finish."""
+        superseded = self.superseded() if self._written else []
+        for folder in [folder for folder in self._written if folder.path in superseded]:
+            folder.remove()
+            self._written.remove(folder)
+
     def _history(self) -> list[_Commit]:
         parts = [(name.split("-"), name) for name in finished_folders(self.spark, self.path)]
         return [_Commit(int(part[0]), part[1], name) for part, name in parts]

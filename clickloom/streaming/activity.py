@@ -1,41 +1,42 @@
-"""Live versions of the session, category and page-flow reports over the action stream."""
+"""Live versions of the session and category reports over the action stream."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import day_of, period_of
-from clickloom.operators.sequences import SLICE_WIDTH
 from clickloom.plans.actions import session_actions
-from clickloom.plans.pages.flow import CHECKOUT_FLOW, flow_counts, with_conversion_rate
-from clickloom.plans.pages.moves import SESSION, STEP_ORDER, page_moves, page_steps
 from clickloom.plans.products.categories import COUNTS, daily_category_counts, rank_categories
 from clickloom.plans.sessions.rollup import measure_sessions
 from clickloom.plans.sessions.statistics import length_histograms
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.runner import StreamJob
+from clickloom.streaming.runner import StreamJob, on_days_of
 
 
 def session_histogram_stream(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """Keep the visit-length and step-length histograms. A session that grows leaves its old buckets for new ones."""
+    """Keep the visit-length and step-length histograms. A session that grows leaves its old buckets for new ones.
+
+    A session is stored under the day on which the job first saw it. That never changes, so its earlier lengths are
+    found without reading the sessions of other days.
+    """
     job = StreamJob(spark, output, interval)
-    lengths = job.table("session_lengths", "session_id string, visit_length bigint, step_length bigint", SESSION)
+    columns = "first_seen date, session_id string, visit_length bigint, step_length bigint"
+    lengths = job.table("session_lengths", columns, ["first_seen", "session_id"])
     histograms = job.table("session_histograms", "measure string, bucket string, session_count bigint")
 
     def move_sessions(changed: DataFrame, batch: int) -> None:
-        earlier = lengths.read(before=batch, among=changed.select(*SESSION))
+        earlier = lengths.read(batch, where=on_days_of(changed, "first_seen"), among=changed.select("session_id"))
         moves = changed.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
         counts = length_histograms(moves, "sign").drop("all_sessions").unionByName(histograms.read(before=batch))
-        histograms.replace(counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count")), batch)
+        buckets = counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count"))
+        histograms.replace(buckets, version=batch)
 
-    sessions = measure_sessions(session_actions(stream_table(spark, source, ACTIONS)))
-    job.maintain(lengths, sessions.select("session_id", "visit_length", "step_length"), move_sessions)
+    timed = session_actions(stream_table(spark, source, ACTIONS)).withColumn("seen", F.current_date())
+    sessions = measure_sessions(timed, F.min("seen").alias("first_seen"))
+    job.maintain(lengths, sessions.select(*lengths.key, "visit_length", "step_length"), move_sessions)
     return histograms.read()
 
 
@@ -56,60 +57,9 @@ def top_categories_stream(
 
     def rerank(changed: DataFrame, batch: int) -> None:
         incumbents = leaders.read(before=batch, among=changed.select("action_date")).drop("category_rank")
-        contenders = changed.unionByName(incumbents).groupBy(*counts.key).agg(*(F.max(name).alias(name) for name in COUNTS))
+        latest = [F.max(name).alias(name) for name in COUNTS]
+        contenders = changed.unionByName(incumbents).groupBy(*counts.key).agg(*latest)
         leaders.write(rank_categories(contenders, ["action_date"]), version=batch)
 
     job.maintain(counts, daily_category_counts(stream_table(spark, source, ACTIONS)), rerank)
     return leaders.read()
-
-
-def page_flow_conversion_stream(
-    spark: SparkSession,
-    source: str,
-    output: str | None = None,
-    interval: str | None = None,
-    flow: Sequence[int] = CHECKOUT_FLOW,
-) -> DataFrame:
-    """Keep the daily conversion along a page flow, corrected when late actions land between earlier ones.
-
-    A batch counts the moves around its actions twice, with and without them, and adds the difference to the totals.
-    """
-    job = StreamJob(spark, output, interval)
-    steps = job.table("page_steps", "session_id string, second bigint, page_id bigint, views bigint")
-    rates = job.table(
-        "daily_page_flow",
-        "action_date date, from_page bigint, to_page bigint, view_count bigint, hit_count bigint, conversion_rate double",
-    )
-
-    def correct_rates(arrived: DataFrame, batch: int) -> None:
-        context = _surroundings(steps.read(before=batch, among=arrived.select(*SESSION)), arrived)
-        key = ["sign", *SESSION]
-        both_ways = (
-            context.withColumn("sign", F.explode(F.lit([1, -1])))
-            .unionByName(arrived.withColumn("sign", F.lit(1)))
-            .groupBy(*key, *STEP_ORDER)
-            .agg(F.sum("views").alias("views"))
-        )
-        moves = page_moves(both_ways, key).withColumn("moves", F.col("sign") * F.col("moves"))
-        counts = (
-            flow_counts(moves, flow, day_of(F.col("second")).alias("action_date"))
-            .unionByName(rates.read(before=batch).drop("conversion_rate"))
-            .groupBy("action_date", "from_page", "to_page")
-            .agg(F.sum("view_count").alias("view_count"), F.sum("hit_count").alias("hit_count"))
-        )
-        rates.replace(with_conversion_rate(counts), batch)
-
-    actions = session_actions(stream_table(spark, source, ACTIONS)).select(*SESSION, *STEP_ORDER)
-    job.maintain(steps, actions, correct_rates, condense=page_steps)
-    return rates.read()
-
-
-def _surroundings(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    """The stored steps that can be next to an arrived one: all in its time slice, and the two ends of other slices."""
-    slice_key = [*SESSION, "slice"]
-    slice_no = period_of(F.col("second"), SLICE_WIDTH)
-    touched = arrived.select(*SESSION, slice_no.alias("slice")).distinct()
-    sliced = stored.withColumn("slice", slice_no)
-    step = F.struct(*STEP_ORDER, "views")
-    ends = sliced.join(touched, slice_key, "left_anti").groupBy(*slice_key).agg(F.array(F.min(step), F.max(step)).alias("ends"))
-    return sliced.join(touched, slice_key, "left_semi").drop("slice").unionByName(ends.select(*SESSION, F.inline("ends")))

@@ -5,32 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import DAY, day_of
-from clickloom.operators.sequences import SLICE_WIDTH, join_as_of
-from clickloom.plans.actions import action_kinds, user_actions
-from clickloom.plans.ads.clicks import MILLIS
+from clickloom.functions.times import MILLIS, day_of, period_of
+from clickloom.plans.ads.performance import attribute_orders, click_events, order_events
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.ingest import click_stream
 from clickloom.streaming.runner import StreamJob, on_days_of
 
 
-def attribute_orders(orders: DataFrame, clicks: DataFrame) -> DataFrame:
-    """Each order (``user_id``, ``millis``) with its user's latest click of the 24 hours up to it; the smaller ad wins a tie."""
-    ranked_clicks = clicks.select("user_id", "millis", (-F.col("ad_id")).alias("preference"))
-    matched = join_as_of(
-        orders.select("user_id", "millis").distinct(), ranked_clicks, ["user_id"], "millis", "click",
-        slice_width=SLICE_WIDTH * MILLIS,
-    )
-    click = F.when(F.col("millis") - F.col("click.millis") <= DAY * MILLIS, F.col("click"))
-    return matched.select(
-        "user_id",
-        F.timestamp_millis("millis").alias("order_time"),
-        (-click["preference"]).alias("ad_id"),
-        F.timestamp_millis(click["millis"]).alias("click_time"),
-    )
-
-
 def ad_order_attribution_stream(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
@@ -57,11 +39,8 @@ def ad_order_attribution_stream(
         orders, clicks = events_near(changed, 0).where(is_order), events_near(changed, 1).where(~is_order)
         credits.write(attribute_orders(orders, clicks), version=batch)
 
-    order_stream = user_actions(stream_table(spark, source, ACTIONS).where(action_kinds()["order"])).select(
-        day_of(F.col("second")).alias("day"), "user_id", (F.col("second") * MILLIS).alias("millis")
-    )
-    ad_stream = click_stream(spark, source).select(
-        F.col("click_date").alias("day"), "user_id", F.col("click_ms").alias("millis"), "ad_id"
-    )
-    job.maintain(events, ad_stream.unionByName(order_stream, True), reattribute, condense=lambda rows: rows.distinct())
+    orders, clicks = order_events(stream_table(spark, source, ACTIONS)), click_events(click_stream(spark, source))
+    day = day_of(period_of(F.col("millis"), MILLIS)).alias("day")
+    both = clicks.unionByName(orders, allowMissingColumns=True).select(day, "*")
+    job.maintain(events, both, reattribute, prepare=lambda rows: rows.distinct())
     return credits.read()

@@ -12,19 +12,18 @@ from pyspark.sql.streaming import DataStreamWriter
 from clickloom.sources.scratch import output_folder
 from clickloom.sources.versioned import VersionedTable
 
-# Late data is never dropped, so state can outgrow the heap. These apply unless the session sets its own values.
+# Most jobs never drop late data, so their state can outgrow the heap. These apply unless the session sets its own.
 STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-Revision = Callable[[DataFrame, int], None]
-
 
 class StreamJob:
-    """The checkpoints and tables of one streaming job, which have to stay together in one folder."""
+    """The checkpoint and tables of one streaming job, which have to stay together in one folder."""
 
     def __init__(self, spark: SparkSession, output: str | None = None, interval: str | None = None):
         self._spark = spark
@@ -41,13 +40,13 @@ class StreamJob:
         self,
         table: VersionedTable,
         stream: DataFrame,
-        then: Revision | None = None,
-        condense: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+        then: Callable[[DataFrame, int], None] | None = None,
+        prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Write the rows that each micro-batch adds or changes to the table.
 
-        ``condense`` may aggregate them first. ``then`` gets the stored rows and the batch number, to revise tables
-        that are derived from them.
+        ``prepare`` may aggregate or enrich them first. ``then`` gets the stored rows and the batch number, to revise
+        tables that are derived from them.
         """
 
         def process(rows: DataFrame, batch: int) -> None:
@@ -56,34 +55,29 @@ class StreamJob:
             if table.latest_version() == batch:
                 # The write below will be skipped, but Spark advances its state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
-            changed = table.write(condense(rows), version=batch)
+            changed = table.write(prepare(rows) if prepare else rows, version=batch)
             if then is not None:
                 then(changed, batch)
 
-        self._run({table.path: stream.writeStream.outputMode("update").foreachBatch(process)})
+        self._run(stream.writeStream.outputMode("update").foreachBatch(process), table.path)
 
-    def append(self, streams: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-        """Append each stream to the Parquet table of its name with Spark's file sink, and return those tables."""
-        paths = {name: f"{self._folder}/{name}" for name in streams}
-        self._run({paths[name]: rows.writeStream.format("parquet").option("path", paths[name]) for name, rows in streams.items()})
-        return {name: self._spark.read.schema(rows.schema).parquet(paths[name]) for name, rows in streams.items()}
+    def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Append the stream to a plain Parquet table with Spark's file sink, and return that table."""
+        path = f"{self._folder}/{name}"
+        self._run(stream.writeStream.format("parquet").partitionBy(*partition_by).option("path", path), path)
+        return self._spark.read.schema(stream.schema).parquet(path)
 
-    def _run(self, writers: Mapping[str, DataStreamWriter]) -> None:
-        queries = []
+    def _run(self, writer: DataStreamWriter, table_path: str) -> None:
+        with _defaults(self._spark, STATE_DEFAULTS):
+            query = writer.trigger(**self._trigger).start(checkpointLocation=f"{table_path}_checkpoint")
         try:
-            with _defaults(self._spark, STATE_DEFAULTS):
-                for path, writer in writers.items():
-                    queries.append(writer.trigger(**self._trigger).start(checkpointLocation=f"{path}_checkpoint"))
-            running = queries
-            while running:
-                running = [query for query in running if not query.awaitTermination(1)]
+            query.awaitTermination()
         finally:
-            for query in queries:
-                query.stop()
+            query.stop()
 
 
 def on_days_of(rows: DataFrame, column: str) -> Column:
-    """A condition for the dates that occur in a column. As a literal list it lets a scan skip files of other days."""
+    """A condition for the dates in a column, which the calendar bounds. As literals they let a scan skip other days."""
     return F.col(column).isin([day for (day,) in rows.select(column).distinct().collect()])
 
 

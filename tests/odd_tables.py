@@ -13,10 +13,13 @@ USERS = [-1, -7, 0, 1, 2, 3, 4, 5, 6, 7, 8, 9, 3_000_000_001, 3_000_000_002]
 
 BAD_TIMES = [
     None, "", "unknown", "2019-10-31", "2019-10-31 24:00:00", "2019-02-29 10:00:00", "2019-10-31T10:00:00",
-    "2019-10-31 10:00:60", " 2019-10-31 10:00:00", "2019-10-31 10:00:00\n", "2019-10-31 10:00:00.5", "2019-10-1 10:00:00",
+    "2019-10-31 10:00:60", " 2019-10-31 10:00:00", "2019-10-31 10:00:00\n", "2019-10-31 10:00:00.5",
+    "2019-10-1 10:00:00",
 ]
 KEYWORDS = ["pot", "hot pot", "Pot", " pot", "a,b", "b", "x|y", "k=v", "-1", "é", "é", "火锅", "🎁", "￮", "a\nb", ""]
-ID_LISTS = ["1", "2", "1,2", "2,1,2", "1,2,3", "1,2,3,4,5", "003,4", "1,,2", " 1,2", "-1", "null", "9" * 19 + ",5", ",", ""]
+ID_LISTS = [
+    "1", "2", "1,2", "2,1,2", "1,2,3", "1,2,3,4,5", "003,4", "1,,2", " 1,2", "-1", "null", "9" * 19 + ",5", ",", "",
+]
 DETAILS = [
     '{"product_status": 1}', '{"product_status": 0, "x": [1]}', '{"product_status": "1"}', '{"product_status": 1.5}',
     '{"product_status": 1, "cut', '{"product_status": 1} tail', '{"old": {"product_status": 1}}', "{product_status: 1}",
@@ -39,10 +42,13 @@ TASKS = [
 ]
 RECORDS = [
     "sessionid=a|searchKeywords=x,y|clickCategoryIds=1|visitLength=5|stepLength=2|startTime=20190701|age=3|city=c",
-    "age=|age=x=y|age=7==|age=8", "city|city=|City=a|xcity=b|city=c=d|", "professional==a|sex= m |age=-1|visitLength=007",
+    "age=|age=x=y|age=7==|age=8", "city|city=|City=a|xcity=b|city=c=d|",
+    "professional==a|sex= m |age=-1|visitLength=007",
     "startTime=20190230|stepLength=1234567890|city=null", "startTime=2019071|searchKeywords=a\nb", "|", "=", "", None,
 ]
-BAD_MESSAGES = [None, "", "1 2 3 4", "1 2 3 4 5 6", "1 2 3 4 5 ", "1  2 3 4 5", "1 -2 3 4 5", "1 2 3 4 5\n", "1" * 14 + " 2 3 4 5"]
+BAD_MESSAGES = [
+    None, "", "1 2 3 4", "1 2 3 4 5 6", "1 2 3 4 5 ", "1  2 3 4 5", "1 -2 3 4 5", "1 2 3 4 5\n", "1" * 14 + " 2 3 4 5",
+]
 
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
@@ -63,10 +69,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             {"product_id": number % 16, "product_name": rng.choice(["b", "a", "É", None]), "extend_info": details}
             for number, details in enumerate(DETAILS + DETAILS[:4])
         ],
-        "city_info": [
-            {"city_id": city, "city_name": f"c{city % 3}", "province_id": city // 2, "province_name": f"p{city}", "area": "ab"[city % 2]}
-            for city in range(4)
-        ],
+        "city_info": [_city(number) for number in range(4)],
         "ad_click_log": _messages(rng),
         "session_archive": [{"session_id": "a", "full_info": record} for record in RECORDS * 2],
         "analysis_task": [{"taskid": f"t{number}", "task_param": text} for number, text in enumerate(TASKS)],
@@ -75,7 +78,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
 def _actions(rng: random.Random) -> list[dict]:
     rows = []
-    sessions = [("crawler", 700), (None, 20), ("", 20)] + [(f"s{n}", rng.choice([1, 1, 3, 5, 8, 20, 45])) for n in range(120)]
+    sessions = [("crawler", 700), (None, 20), ("", 20)]
+    sessions += [(f"s{n}", rng.choice([1, 1, 3, 5, 8, 20, 45])) for n in range(120)]
     for session, length in sessions:
         user = 7 if session == "crawler" else rng.choice(USERS)
         time, page = START + timedelta(hours=rng.randrange(0, 48, 3)), rng.choice([0, 1, 1])
@@ -122,6 +126,11 @@ def _profile(rng: random.Random, user: int) -> dict:
     }
 
 
+def _city(number: int) -> dict:
+    province = {"province_id": number // 2, "province_name": f"p{number}"}
+    return {"city_id": number, "city_name": f"c{number % 3}", **province, "area": "ab"[number % 2]}
+
+
 def _messages(rng: random.Random) -> list[dict]:
     sent = []
     for _ in range(700):

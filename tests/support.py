@@ -67,9 +67,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
 def assert_matches_sql(frame: DataFrame, name: str, source: str) -> None:
     """The frame has the columns, types and rows of the SQL definition of that name."""
     expected = connect(source).sql(sql_definition(name))
-    assert frame.dtypes == [(column, _spark_type(kind)) for column, kind in zip(expected.columns, expected.types, strict=True)]
+    types = list(zip(expected.columns, map(_spark_type, expected.types), strict=True))
+    assert frame.dtypes == types, f"{frame.dtypes} should be {types}"
     got, wanted = Counter(rows_of(frame)), Counter(tuple(map(_plain, row)) for row in expected.fetchall())
-    assert (list(got - wanted)[:5], list(wanted - got)[:5]) == ([], []), "unexpected and missing rows"
+    unexpected, missing = list(got - wanted), list(wanted - got)
+    assert not unexpected and not missing, f"unexpected rows: {unexpected[:3]}, missing rows: {missing[:3]}"
 
 
 @contextmanager
