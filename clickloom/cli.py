@@ -11,10 +11,13 @@ import logging
 from collections.abc import Sequence
 from typing import get_args, get_origin
 
+from pyspark.sql import DataFrame, SparkSession
+
 from clickloom.jobs import JOBS
 from clickloom.plans.tasks.parameters import InvalidTask
 from clickloom.plans.warehouse.quality import RejectedActions
 from clickloom.settings import build_session
+from clickloom.sources.results import open_store
 from clickloom.sources.schemas import SchemaMismatch
 
 log = logging.getLogger("clickloom")
@@ -29,11 +32,20 @@ _COMMON_OPTIONS = {
 }
 
 
+def stored_results(spark: SparkSession, results: str, table: str, taskid: str | None = None) -> DataFrame:
+    """Read a result table back, for all tasks or for one."""
+    rows = open_store(spark, results).read(table)
+    return rows if taskid is None else rows.where(rows["taskid"] == taskid)
+
+
+COMMANDS = {**JOBS, "stored_results": stored_results}
+
+
 def build_parser() -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    for name, job in COMMANDS.items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
@@ -50,7 +62,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
     try:
-        result = JOBS[name](build_session(f"clickloom {name}"), **options)
+        result = COMMANDS[name](build_session(f"clickloom {name}"), **options)
     except (InvalidTask, RejectedActions, SchemaMismatch, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1

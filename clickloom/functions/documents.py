@@ -10,12 +10,15 @@ def json_object(text: Column, fields: str, unquoted_keys: bool = False) -> Colum
     """The named top-level members as a struct, or null unless the text is exactly one complete JSON object.
 
     ``fields`` lists members as ``name type, ...``. On its own, ``from_json`` ignores whatever follows an object and
-    gives a broken text the same value as ``{}``. Reading the text as the first of two array elements shows both.
+    gives a broken text the same value as ``{}``. So the text is read as the first element of an array, and counts only
+    if the second is the seal that was put behind it: its own hash, which it cannot hold itself.
     """
     options = {
         "allowUnquotedFieldNames": str(unquoted_keys),
         "allowSingleQuotes": "false",
         "allowNonNumericNumbers": "false",
     }
-    elements = F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), f"array<struct<{fields}>>", options)
-    return F.when(F.size(elements) == 2, F.get(elements, 0))
+    seal = F.xxhash64(text).cast("string")
+    sealed = F.concat(F.lit("["), text, F.lit(',{"_seal":'), seal, F.lit("}]"))
+    elements = F.from_json(sealed, f"array<struct<{fields}, _seal string>>", options)
+    return F.when((F.size(elements) == 2) & (F.get(elements, 1)["_seal"] == seal), F.get(elements, 0))

@@ -25,6 +25,16 @@ def spark(tmp_path_factory):
             "spark.sql.warehouse.dir": str(folder / "warehouse"),
             # A zone with a half-hour offset and daylight saving, so that any use of local time shows.
             "spark.sql.session.timeZone": "America/St_Johns",
+            # The tests of plans and task sizes read this log.
+            "spark.eventLog.enabled": "true",
+            "spark.eventLog.dir": str(tmp_path_factory.mktemp("events")),
+            "spark.eventLog.compress": "false",
+            "spark.eventLog.rolling.enabled": "false",
+            "spark.eventLog.excludedPatterns": (
+                "org.apache.spark.sql.execution.ui.SparkListenerSQLAdaptiveExecutionUpdate"
+            ),
+            "spark.sql.ui.explainMode": "simple",
+            "spark.sql.ui.retainedExecutions": "20",
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -38,6 +48,16 @@ def data_folder() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_source(data_folder) -> str:
+    return str(data_folder / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_source(data_folder) -> str:
+    return str(data_folder / "sf0.1")
+
+
 @pytest.fixture(scope="session")
 def odd_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
@@ -46,3 +66,14 @@ def odd_source(tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def tables(tmp_path):
+    """A function that adds rows to this test's own input tables and returns their source."""
+    return lambda **rows: write_tables(tmp_path / "source", **rows)
+
+
+@pytest.fixture
+def output(tmp_path) -> str:
+    return str(tmp_path / "output")

@@ -2,22 +2,28 @@
 
 from __future__ import annotations
 
+import json
 from collections import Counter
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from itertools import count
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+import pytest
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom.definitions import sql_definition
+from clickloom.sources.frames import small_frame
 from clickloom.sources.schemas import COLUMNS
 
 NOON = datetime(2019, 10, 10, 12, tzinfo=UTC)
 
+_message_ids = count()
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -32,6 +38,29 @@ def profile(user: int = 1, age: int | None = 30, **columns) -> dict:
     return {"user_id": user, "age": age} | columns
 
 
+def task_json(**members) -> str:
+    """Task parameters for all of 2019, with further members."""
+    return json.dumps({"startDate": "2019-01-01", "endDate": "2019-12-31"} | members)
+
+
+def click(second: float = 0, user: int = 1, ad: int = 1, delay: float = 0) -> dict:
+    """A logged ad click at ``second`` seconds after noon on 2019-10-10 that arrives ``delay`` seconds later."""
+    time = NOON + timedelta(seconds=second)
+    message = f"{round(time.timestamp() * 1000)} 0 0 {user} {ad}"
+    return {"message_id": next(_message_ids), "received_at": time + timedelta(seconds=delay), "message": message}
+
+
+def at(second: float) -> datetime:
+    """The time ``second`` seconds after noon on 2019-10-10, as :func:`rows_of` shows it."""
+    return (NOON + timedelta(seconds=second)).replace(tzinfo=None)
+
+
+def evaluate(spark: SparkSession, function: Callable[[Column], Column], values: Sequence, kind: str = "string") -> list:
+    """What a column function gives for each of the values."""
+    rows = small_frame(spark, enumerate(values), f"place int, value {kind}")
+    return [result for _, result in rows_of(rows.repartition(1).select("place", function(F.col("value"))))]
+
+
 def arrow_table(table: str, rows: Sequence[dict]) -> pa.Table:
     return pa.Table.from_pylist(rows, pa.schema({name: _ARROW_TYPES[kind] for name, kind in COLUMNS[table].items()}))
 
@@ -41,7 +70,10 @@ def write_tables(folder: Path, **tables: Sequence[dict]) -> str:
     for table in COLUMNS:
         parts = folder / f"{table}.parquet"
         parts.mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(table, tables.get(table, [])), parts / f"part-{len(list(parts.iterdir()))}.parquet")
+        name = f"part-{len(list(parts.iterdir()))}.parquet"
+        # A running stream must not see half of a file, and Spark skips names that start with an underscore.
+        pq.write_table(arrow_table(table, tables.get(table, [])), parts / f"_{name}")
+        (parts / f"_{name}").rename(parts / name)
     return str(folder)
 
 
@@ -54,8 +86,14 @@ def connect(source: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def query(source: str, sql: str) -> list[tuple]:
-    return connect(source).sql(sql).fetchall()
+def query(source: str, sql: str, **results: DataFrame) -> list[tuple]:
+    """Run SQL over the input tables, their usable rows (as ``session_actions`` and so on) and any named results."""
+    connection = connect(source)
+    for name in ("session_actions", "user_actions", "ad_clicks", "page_moves"):
+        connection.execute(f"CREATE VIEW {name} AS {sql_definition(name)}")
+    for name, frame in results.items():
+        connection.register(name, frame.toArrow())
+    return connection.sql(sql).fetchall()
 
 
 def rows_of(frame: DataFrame) -> list[tuple]:
@@ -89,6 +127,25 @@ def configured(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None
                 spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for the death of the application."""
+
+
+@contextmanager
+def stopping_at(owner: object, name: str, call: int) -> Iterator[None]:
+    """Make the given call (from 1) of a function fail, and expect the block to fail with it."""
+    original, calls = getattr(owner, name), count(1)
+
+    def failing(*arguments, **options):
+        if next(calls) == call:
+            raise Stopped("stopped by the test")
+        return original(*arguments, **options)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+        patch.setattr(owner, name, failing)
+        yield
+
+
 def _spark_type(kind) -> str:
     name = str(kind).lower()
     return {"varchar": "string", "integer": "int", "bigint[]": "array<bigint>"}.get(name, name)
