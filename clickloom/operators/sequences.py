@@ -99,34 +99,6 @@ def join_as_of(
     return matched.where(F.col("_event").isNull()).select(*probes.columns, name)
 
 
-def stages_reached(
-    rows: DataFrame,
-    key: Sequence[str],
-    order: Sequence[str],
-    symbol: str,
-    stages: Sequence[int],
-    slice_width: int = SLICE_WIDTH,
-) -> DataFrame:
-    """Per key: ``depth``, how many of the stages its symbols pass in order with anything between, and ``start``.
-
-    Each slice is reduced to a small table that says, for every depth at which the key might enter it, the depth at
-    which it leaves. Chaining those tables in time order gives the answer. Rows with other symbols count only towards
-    ``start``, the key's earliest time, so a slice gathers at most one entry per second and stage.
-    """
-    wanted = F.lit(list(stages))
-    entry = F.when(F.col(symbol).isin(list(stages)), F.struct(*order, F.col(symbol).alias("_symbol")))
-
-    def advance(depths: Column, step: Column) -> Column:
-        return F.transform(depths, lambda at: F.when(F.get(wanted, at) == step["_symbol"], at + 1).otherwise(at))
-
-    exits = F.aggregate(F.sort_array(F.collect_set(entry)), F.sequence(F.lit(0), F.lit(len(stages))), advance)
-    sliced = _sliced(rows, order[0], slice_width)
-    slices = sliced.groupBy(*key, _SLICE).agg(F.min(order[0]).alias("start"), exits.alias("exits"))
-    chain = F.sort_array(F.collect_list(F.struct(_SLICE, "exits")))
-    depth = F.aggregate(chain, F.lit(0), lambda at, part: F.get(part["exits"], at))
-    return slices.groupBy(*key).agg(F.min("start").alias("start"), depth.alias("depth"))
-
-
 def _with_running(
     rows: DataFrame,
     key: Sequence[str],

@@ -3,27 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from string import ascii_letters
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.operators.sequences import stages_reached, with_neighbours
+from clickloom.operators.patterns import OTHER_EVENT, pattern_depths, slice_words
 from clickloom.plans.pages.flow import CHECKOUT_FLOW
 from clickloom.plans.pages.moves import SESSION, STEP_ORDER, read_steps
 
 
 def flow_depths(steps: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Per ``depth`` of the flow, the sessions that see its pages up to there in a row, and in order with detours."""
-    if not flow:
-        raise ValueError("a flow needs at least one page")
-    # A page seen more often in a row than the flow holds it, plus once, cannot change either depth.
-    telling_views = F.least("views", F.lit(max(map(list(flow).count, flow)) + 1))
-    views = steps.withColumn("view_no", F.explode(F.sequence(F.lit(1), telling_views)))
-    order = [*STEP_ORDER, "view_no"]
-    detours = stages_reached(views.where(F.col("page_id").isin(list(flow))), SESSION, order, "page_id", flow)
-    sessions = _longest_runs(views, order, flow).unionByName(detours, allowMissingColumns=True)
+    if not 0 < len(flow) <= len(ascii_letters):
+        raise ValueError(f"a flow has 1 to {len(ascii_letters)} pages")
+    letters = dict(zip(flow, ascii_letters, strict=False))
+    cases = " ".join(f"WHEN {page:d} THEN '{letter}'" for page, letter in letters.items())
+    # Seeing a page more often in a row than the flow is long cannot change either depth.
+    views = F.expr(f"repeat(CASE page_id {cases} ELSE '{OTHER_EVENT}' END, int(least(views, {len(flow)})))")
+    words = slice_words(steps.withColumn("letters", views), SESSION, STEP_ORDER, folded=True)
+    sessions = pattern_depths(words, SESSION, "".join(letters[page] for page in flow))
     rows = ", ".join(
-        f"{depth}, count_if(direct >= {depth}), count_if(depth >= {depth})" for depth in range(1, len(flow) + 1)
+        f"{depth}, count_if(in_a_row >= {depth}), count_if(in_order >= {depth})" for depth in range(1, len(flow) + 1)
     )
     return sessions.selectExpr(f"stack({len(flow)}, {rows}) AS (depth, direct_sessions, detour_sessions)")
 
@@ -31,13 +32,3 @@ def flow_depths(steps: DataFrame, flow: Sequence[int]) -> DataFrame:
 def page_flow_depth(spark: SparkSession, source: str, flow: Sequence[int] = CHECKOUT_FLOW) -> DataFrame:
     """How many sessions get to each depth of a flow from its first page, directly and with detours."""
     return flow_depths(read_steps(spark, source), flow)
-
-
-def _longest_runs(views: DataFrame, order: Sequence[str], flow: Sequence[int]) -> DataFrame:
-    """Per session that sees the first page: ``direct``, the most pages of the flow that it sees in a row from there."""
-    ahead = {f"page_{offset}": ("page_id", offset) for offset in range(1, len(flow))}
-    run = F.lit(0)
-    for column, page in reversed(list(zip(["page_id", *ahead], flow, strict=True))):
-        run = F.when(F.col(column) == page, 1 + run).otherwise(0)
-    starts = (with_neighbours(views, SESSION, order, ahead) if ahead else views).where(F.col("page_id") == flow[0])
-    return starts.groupBy(*SESSION).agg(F.max(run).alias("direct"))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of
-from clickloom.operators.sequences import stages_reached, with_moving_sum
+from clickloom.operators.patterns import pattern_depths, slice_words
+from clickloom.operators.sequences import with_moving_sum
 from clickloom.operators.similarity import similar_sets
 from clickloom.plans.actions import action_kinds, has_id, has_session, session_actions
 from clickloom.plans.sessions.rollup import session_user
@@ -31,9 +32,11 @@ def session_peaks(actions: DataFrame, within_seconds: int) -> DataFrame:
 
 def funnel_depths(actions: DataFrame) -> DataFrame:
     """Per session: its ``start`` and the ``depth`` to which it searches, clicks, orders and pays, in that order."""
-    kinds = F.array(*(F.when(test, stage).otherwise(-1) for stage, test in enumerate(action_kinds().values())))
-    steps = session_actions(actions).withColumn("stage", F.explode_outer(F.array_remove(kinds, -1)))
-    return stages_reached(steps, ["session_id"], ["second", "stage"], "stage", range(len(FUNNEL_STAGES)))
+    stages = dict(zip("abcd", action_kinds().values(), strict=True))
+    kinds = F.array_remove(F.array(*(F.when(test, letter).otherwise("") for letter, test in stages.items())), "")
+    events = session_actions(actions).withColumn("letters", F.explode_outer(kinds))
+    words = slice_words(events, ["session_id"], ["second"])
+    return pattern_depths(words, ["session_id"], "".join(stages)).selectExpr("session_id", "start", "in_order AS depth")
 
 
 def robot_sessions(spark: SparkSession, source: str, min_actions: int = 30, within_seconds: int = 60) -> DataFrame:
