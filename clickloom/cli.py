@@ -14,21 +14,52 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import JOBS
-from clickloom.plans.tasks.parameters import InvalidTask
-from clickloom.plans.warehouse.quality import RejectedActions
 from clickloom.settings import build_session
 from clickloom.sources.results import open_store
-from clickloom.sources.schemas import SchemaMismatch
 
 log = logging.getLogger("clickloom")
 
-_COMMON_OPTIONS = {
-    "source": "folder of input tables, or catalog:<database>",
-    "taskid": "id under which the results are stored",
-    "parameters": "the task's parameters as a JSON object",
-    "results": "result store: a folder or a jdbc: address",
+# What each parameter of a job means. Jobs use one name for one thing, so a name is explained once.
+OPTIONS = {
+    "source": "folder of input tables, or catalog:<database>; for ad streams also kafka://host:port",
+    "taskid": "id under which a task's results are stored",
+    "parameters": "the task's parameters as a JSON object; by default the setting task.parameters",
+    "results": "result store, a folder or a jdbc: address; by default the setting results",
+    "table": "name of the result table",
     "output": "folder in which the job keeps its tables; without one they are gone when the job ends",
     "interval": "time between micro-batches, such as '1 minute'; without one the job stops when it has caught up",
+    "broker": "kafka://host:port or a folder; by default the setting broker",
+    "cutoff": "first day that the model does not learn from",
+    "database": "catalog database to load into",
+    "dates": "the dates to compute anew; by default all",
+    "delay": "how long after its end an hour stays open",
+    "fields": "names of the fields to overwrite",
+    "first_day": "first day of the week to forecast",
+    "flow": "page ids in order",
+    "fraction": "share of the sessions to sample",
+    "grace_seconds": "longest wait that still counts as in time",
+    "highest_age": "upper end of the age range, inclusive",
+    "idle_seconds": "longest pause within a visit",
+    "late_seconds": "longest delay that does not count as late",
+    "length": "number of pages in a path",
+    "limit": "number of leaders in each ranking",
+    "load_starts": "the dates on which a new load begins",
+    "lowest_age": "lower end of the age range, inclusive",
+    "max_size": "most categories in a set",
+    "min_actions": "fewest actions within the span that mark a robot",
+    "min_jaccard": "lowest similarity of a reported pair",
+    "min_orders": "fewest orders that hold a frequent set",
+    "min_products": "fewest products that a session has to click to be compared",
+    "min_share": "lowest share of all searches that a keyword needs",
+    "min_support": "lowest share of all orders that hold a frequent set",
+    "segments": "number of segments",
+    "sex": "the exact value to select",
+    "strict": "fail if any action is rejected",
+    "threshold": "clicks on one ad in a day that make an offence; for alerts, standard deviations",
+    "topic": "topic to send to; by default the setting topic",
+    "value": "text to put into the fields",
+    "warehouse": "folder for the tables' files; by default the database's own",
+    "within_seconds": "length of the span to look at",
 }
 
 
@@ -46,7 +77,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name, job in COMMANDS.items():
-        description = inspect.getdoc(job)
+        description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
@@ -63,7 +94,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         result = COMMANDS[name](build_session(f"clickloom {name}"), **options)
-    except (InvalidTask, RejectedActions, SchemaMismatch, FileNotFoundError) as refusal:
+    except (ValueError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1
     if save:
@@ -75,12 +106,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _option(parameter: inspect.Parameter) -> dict:
     """The argparse settings for one parameter of a job, from its type and default."""
-    kind, explanation = parameter.annotation, _COMMON_OPTIONS.get(parameter.name, "")
+    kind, explanation = parameter.annotation, OPTIONS[parameter.name]
     if parameter.default is parameter.empty:
         return {"required": True, "help": explanation}
     if kind is bool:
         return {"action": "store_true", "help": explanation}
-    option = {"default": parameter.default, "help": f"{explanation} (default: %(default)s)"}
+    if parameter.default:
+        explanation += " (default: %(default)s)"
+    option = {"default": parameter.default, "help": explanation}
     if get_origin(kind) is Sequence:
         option["nargs"] = "+"
     return option | {"type": (get_args(kind) or [kind])[0]}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
-from clickloom.functions.times import start_of
+from clickloom.functions.times import HOUR, period_of, start_of
 from clickloom.models import DEFAULT_CUTOFF
 from clickloom.operators.expansion import repeat_rows
 from clickloom.operators.joins import join_summary
@@ -21,6 +21,18 @@ PRIOR_MOVES = 60.0
 _CONTEXT = ["previous_page", "page_id"]
 
 
+def split_by_session_start(steps: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
+    """The steps of the sessions that start before the cut-off, and those of the others.
+
+    The answer is joined back per session and hour, so that a crawler's steps do not all meet in one task.
+    """
+    key = [*SESSION, "hour"]
+    hourly = steps.withColumn("hour", period_of(F.col("second") - cutoff, HOUR))
+    first_hour = F.min("hour").over(Window.partitionBy(*SESSION))
+    later = materialize(hourly.select(*key).distinct().withColumn("first", first_hour).where("first >= 0"))
+    return hourly.join(later, key, "left_anti").drop("hour"), hourly.join(later, key, "left_semi").drop("hour")
+
+
 def move_runs(steps: DataFrame) -> DataFrame:
     """The actions that have a next one, in runs of ``moves`` that share their previous, own and next page.
 
@@ -70,14 +82,9 @@ def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
 def next_page_prediction(spark: SparkSession, source: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Train on the sessions that start before the cut-off, and predict every move of the others."""
     steps = materialize(read_steps(spark, source))
-    starts = steps.groupBy(*SESSION).agg(F.min("second").alias("start"))
-    later = materialize(starts.where(F.col("start") >= start_of(cutoff)).drop("start"))
-
-    training = move_runs(steps.join(later, "session_id", "left_anti"))
-    counts = materialize(training.groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))
-
-    numbered = with_running_sum(steps.join(later, "session_id", "left_semi"), SESSION, STEP_ORDER, "views", "so_far")
-    tests = materialize(move_runs(numbered))
+    earlier, later = split_by_session_start(steps, start_of(cutoff))
+    counts = materialize(move_runs(earlier).groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))
+    tests = materialize(move_runs(with_running_sum(later, SESSION, STEP_ORDER, "views", "so_far")))
     predicted = join_summary(tests, best_guesses(counts, tests.select(*_CONTEXT).distinct()), _CONTEXT)
     return repeat_rows(predicted, F.col("moves"), "place").selectExpr(
         "session_id", "so_far - views + skipped + place AS step_no", "page_id", "next_page_id", "predicted_page_id"

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.text import NO_ID
 from clickloom.functions.times import start_of
 from clickloom.models import DEFAULT_CUTOFF
 from clickloom.operators.joins import join_summary
@@ -23,6 +24,18 @@ from clickloom.sources.versioned import VersionedTable
 
 HASHED_FEATURES = 2**12
 
+# Text and boolean features are categories; a null feature is left out.
+_FEATURES = {
+    "entry_page": "string(page_id)",
+    "opens_with_search": "searches",
+    "opens_with_click": "clicks",
+    "logged_in": f"user_id != {NO_ID}",
+    "stated_sex": "lower(sex)",
+    "centred_age": "(age - 35) / 15",
+    "paid_before": "log1p(paid_sessions)",
+    "unpaid_before": "log1p(unpaid_sessions)",
+}
+
 
 def session_openings(actions: DataFrame) -> DataFrame:
     """Per session: its user, whether it ``paid``, and what its first action shows without order or payment details."""
@@ -51,16 +64,20 @@ class PaymentModel:
             .groupBy("user_id")
             .agg(F.sum("paid").alias("paid_sessions"), F.sum(1 - F.col("paid")).alias("unpaid_sessions"))
         )
-        examples = openings.join(history, "user_id", "left").withColumns(
+        examples = _with_user_facts(openings, history, users).withColumns(
             {
                 "paid_sessions": F.col("paid_sessions") - F.col("paid"),
                 "unpaid_sessions": F.col("unpaid_sessions") - (1 - F.col("paid")),
             }
         )
+        # Sessions that look alike become one weighted example, so the fit does not pass over all sessions each time.
+        weighted = materialize(examples.withColumns(_features()).groupBy(*_FEATURES, "paid").count())
         # One blank example of each outcome keeps the fit defined when training has only one outcome, or no rows.
-        prior = small_frame(openings.sparkSession, [(0,), (1,)], "paid int")
-        learner = LogisticRegression(labelCol="paid", regParam=0.002, standardization=False, maxIter=25, tol=1e-4)
-        return cls(learner.fit(_with_features(examples.unionByName(prior, allowMissingColumns=True), users)), history)
+        prior = small_frame(openings.sparkSession, [(0, 1), (1, 1)], "paid int, count bigint")
+        learner = LogisticRegression(
+            labelCol="paid", weightCol="count", regParam=0.002, standardization=False, maxIter=25, tol=1e-4
+        )
+        return cls(learner.fit(_hashed(weighted.unionByName(prior, allowMissingColumns=True))), history)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> PaymentModel:
@@ -78,7 +95,8 @@ class PaymentModel:
 
     def score(self, openings: DataFrame, users: DataFrame) -> DataFrame:
         """Each session with the ``probability`` that it pays."""
-        scored = self.regression.transform(_with_features(openings.join(self.history, "user_id", "left"), users))
+        described = _with_user_facts(openings, self.history, users).withColumns(_features())
+        scored = self.regression.transform(_hashed(described))
         return scored.select("session_id", "paid", vector_to_array("probability")[1].alias("probability"))
 
 
@@ -94,21 +112,21 @@ def session_payment_propensity(
     return model.score(openings.where(~is_training), users)
 
 
-def _with_features(sessions: DataFrame, users: DataFrame) -> DataFrame:
-    plausible_age = F.when(F.col("age").between(0, 120), F.col("age"))
-    profiles = users.groupBy("user_id").agg(F.max(plausible_age).alias("age"), F.max("sex").alias("sex"))
-    features = {
-        "entry_page": F.col("page_id").cast("string"),
-        "searches": F.col("searches"),
-        "clicks": F.col("clicks"),
-        "logged_in": has_id("user_id"),
-        "sex": F.lower("sex"),
-        "centred_age": (F.col("age") - 35) / 15,
-        "paid_before": F.log1p("paid_sessions"),
-        "unpaid_before": F.log1p("unpaid_sessions"),
-    }
-    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=HASHED_FEATURES)
-    return hasher.transform(join_summary(sessions, profiles, "user_id", "left").withColumns(features))
+def _with_user_facts(sessions: DataFrame, history: DataFrame, users: DataFrame) -> DataFrame:
+    """Add the user's history, age and sex. They are merged first: a hot user can be split in one join, not in two."""
+    profiles = users.select("user_id", F.when(F.col("age").between(0, 120), F.col("age")).alias("age"), "sex")
+    facts = history.unionByName(profiles, allowMissingColumns=True)
+    merged = facts.groupBy("user_id").agg(*(F.max(name).alias(name) for name in facts.columns if name != "user_id"))
+    return join_summary(sessions, merged, "user_id", "left")
+
+
+def _features() -> dict[str, Column]:
+    return {name: F.expr(expression) for name, expression in _FEATURES.items()}
+
+
+def _hashed(described: DataFrame) -> DataFrame:
+    hasher = FeatureHasher(inputCols=list(_FEATURES), outputCol="features", numFeatures=HASHED_FEATURES)
+    return hasher.transform(described)
 
 
 def _current_model(spark: SparkSession, folder: str) -> VersionedTable:

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import total
 from clickloom.operators.joins import join_summary
 from clickloom.sources.scratch import IterationState, materialize
 
@@ -31,8 +32,7 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """Per ``node``, the ``score`` of a walker who follows links (``source``, ``target``, ``weight``) or jumps anywhere.
 
     Solves ``mass = 1 + damping * inflow(mass)``, whose solution is the scores up to a factor, also where nodes have no
-    links. If one more step changes no mass by more than e, every mass is within the fraction e of the solution, so
-    each score comes with a relative error below ``tolerance``.
+    links. It stops once every score is known to have a relative error below ``tolerance``.
     """
     outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
     shares = join_summary(links, outgoing, "source").select(
@@ -41,26 +41,37 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     # A link without a share from each node to itself keeps the node in the state and carries its previous mass.
     loops = nodes.select("node", F.col("node").alias("target"))
     routes = materialize(shares.unionByName(loops, allowMissingColumns=True))
+    receiver = F.col("target").alias("node")
+    received = F.expr("1 + coalesce(sum(share * mass), 0) AS mass")
+    previous = F.expr("sum(mass) FILTER (WHERE share IS NULL) AS previous")
+
     state = IterationState()
     masses = routes.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("mass"))
     while True:
         for _ in range(STEPS_PER_CHECK):
-            masses = (
-                join_summary(routes, masses.select("node", "mass"), "node")
-                .groupBy(F.col("target").alias("node"))
-                .agg(
-                    (1 + total(F.col("share") * F.col("mass"))).alias("mass"),
-                    total(F.col("mass"), F.col("share").isNull()).alias("previous"),
-                )
-            )
+            masses = join_summary(routes, masses, "node").groupBy(receiver).agg(received, previous)
         masses = state.advance(masses)
-        change = F.col("mass") - F.col("previous")
-        progress = masses.agg(F.count("*"), F.sum("mass"), F.sum(change), F.max(F.abs(change)))
-        count, whole, growth, worst = progress.first()
-        if not count or worst <= tolerance / 2:
-            return masses.select("node", (F.col("mass") / F.lit(whole)).alias("score"))
+        progress = masses.selectExpr(
+            "count(*) AS nodes",
+            "sum(mass) AS mass",
+            "sum(mass - previous) AS growth",
+            "max(abs(mass - previous)) AS change",
+            "max(abs(mass / previous - 1)) AS relative_change",
+        ).first()
+        if not progress.nodes or 2 * _error_bound(progress, damping) <= tolerance:
+            return masses.select("node", (F.col("mass") / F.lit(progress.mass)).alias("score"))
         # The total mass is what converges most slowly. This factor moves it to where it would stop growing.
-        masses = masses.withColumn("mass", F.col("mass") * (count / (count - growth)))
+        masses = masses.withColumn("mass", F.col("mass") * (progress.nodes / (progress.nodes - progress.growth)))
+
+
+def _error_bound(progress: Row, damping: float) -> float:
+    """The most by which any mass can still be off, as a fraction of it.
+
+    The largest change of the last step is one such bound, but it grows with the mass of the hubs. The largest relative
+    change is another, if multiplied by the number of steps over which a node can have gathered its mass.
+    """
+    steps = math.log(progress.nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
+    return min(progress.change, progress.relative_change * steps)
 
 
 def _large_star(links: DataFrame) -> DataFrame:

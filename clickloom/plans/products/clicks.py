@@ -59,8 +59,9 @@ def area_top_products(spark: SparkSession, source: str, limit: int = 3) -> DataF
         .groupBy("area", "product_id")
         .agg(F.sum("count").alias("click_count"), comma_list(F.collect_set("city_name")).alias("city_names"))
     )
-    leading = top_k(per_area, ["area"], [F.desc("click_count"), "product_id"], limit, "product_rank")
-    return leading.join(product_catalog(read_table(spark, source, PRODUCTS)), "product_id", "left").select(
+    leading = materialize(top_k(per_area, ["area"], [F.desc("click_count"), "product_id"], limit, "product_rank"))
+    listed = read_table(spark, source, PRODUCTS).join(leading, "product_id", "left_semi")
+    return leading.join(product_catalog(listed), "product_id", "left").select(
         "area", "product_rank", "product_id", "click_count", "city_names", "product_name", "product_status"
     )
 

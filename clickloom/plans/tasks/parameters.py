@@ -18,6 +18,7 @@ from clickloom.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+# The task that runs when none is given or configured.
 DEFAULT_TASKID = "default"
 DEFAULT_PARAMETERS = (
     '{"startDate": "2017-10-20", "endDate": "2019-10-31", "startAge": 20, "endAge": 50,'

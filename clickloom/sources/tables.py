@@ -63,7 +63,8 @@ def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 @lru_cache(maxsize=64)
 def _check_files(spark: SparkSession, path: str, status: FileStatus, table: str) -> None:
     """Compare the files' own schema with the declared one. That takes a Spark job, so it is done once per change."""
-    found = dict(spark.read.parquet(path).dtypes)
+    # The declared schema reads timestamps without a zone as UTC, and the names of partition folders as text.
+    found = {name: kind.removesuffix("_ntz") for name, kind in spark.read.parquet(path).dtypes}
     if status.is_folder and is_partitioned_by(spark, path, "date"):
         found["date"] = "string"
     check_schema(table, found)

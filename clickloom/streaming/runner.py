@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from clickloom.sources.scratch import output_folder
+from clickloom.sources.scratch import output_folder, runs_in_one_process
 from clickloom.sources.versioned import VersionedTable
 
 # Most jobs never drop late data, so their state can outgrow the heap. These apply unless the session sets its own.
@@ -68,7 +68,11 @@ class StreamJob:
         return self._spark.read.schema(stream.schema).parquet(path)
 
     def _run(self, writer: DataStreamWriter, table_path: str) -> None:
-        with _defaults(self._spark, STATE_DEFAULTS):
+        options = dict(STATE_DEFAULTS)
+        if runs_in_one_process(self._spark):
+            # Each shuffle partition has a state store of its own, and Spark's default of 200 swamps one machine.
+            options["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
+        with _defaults(self._spark, options):
             query = writer.trigger(**self._trigger).start(checkpointLocation=f"{table_path}_checkpoint")
         try:
             query.awaitTermination()
