@@ -32,7 +32,7 @@ OPTIONS = {
     "cutoff": "first day that the model does not learn from",
     "database": "catalog database to load into",
     "dates": "the dates to compute anew; by default all",
-    "delay": "how long after its end an hour stays open",
+    "delay": "how long after its end an hour or a visit stays open for late input",
     "fields": "names of the fields to overwrite",
     "first_day": "first day of the week to forecast",
     "flow": "page ids in order",

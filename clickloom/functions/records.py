@@ -17,7 +17,9 @@ def get_field(record: Column, name: str) -> Column:
 
     ``=`` signs at the end of a piece are ignored. Pieces whose value is empty or holds a ``=`` are passed over.
     """
-    return F.nullif(F.regexp_extract(record, f"{_PIECE_START}{re.escape(name)}=([^|=]+)=*{_PIECE_END}", 1), F.lit(""))
+    # With a bar put in front, the pattern starts with plain text, which the matcher can skip ahead to.
+    pattern = rf"\|{re.escape(name)}=([^|=]++)=*+{_PIECE_END}"
+    return F.get(F.regexp_extract_all(F.concat(F.lit("|"), record), F.lit(pattern)), 0)
 
 
 def set_fields(record: Column, values: Mapping[str, str]) -> Column:

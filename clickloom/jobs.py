@@ -19,11 +19,21 @@ from clickloom.models import (
 from clickloom.plans.ads import audiences, delivery, performance
 from clickloom.plans.ads import clicks as ad_clicks
 from clickloom.plans.pages import depth, flow, navigation, payment
-from clickloom.plans.products import categories, clicks, conversion, orders, searches
-from clickloom.plans.sessions import analysis, archive, behaviour, distribution, drift, incremental, rollup, statistics
+from clickloom.plans.products import categories, clicks, conversion, orders, searches, trends
+from clickloom.plans.sessions import (
+    analysis,
+    archive,
+    behaviour,
+    concurrency,
+    distribution,
+    drift,
+    incremental,
+    rollup,
+    statistics,
+)
 from clickloom.plans.tasks import parameters, reports, selection
 from clickloom.plans.users import activity, history, identity, reach, value
-from clickloom.plans.warehouse import integrity, load, profiles, quality, repair
+from clickloom.plans.warehouse import erasure, integrity, load, profiles, quality, repair
 from clickloom.streaming import activity as live_activity
 from clickloom.streaming import ad_counts, attribution, fraud, ingest, page_flow
 
@@ -38,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         repair.action_format_repair,
         repair.action_filing_lag,
         profiles.user_changes_batch_apply,
+        erasure.deleted_user_erasure,
         profiles.user_info_database_query,
         rollup.session_rollup,
         rollup.session_full_info,
@@ -56,6 +67,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         distribution.session_length_percentiles,
         distribution.session_segment_cube,
         drift.session_length_drift,
+        concurrency.session_concurrency_peaks,
         behaviour.robot_sessions,
         behaviour.purchase_funnel,
         behaviour.scripted_session_pairs,
@@ -87,9 +99,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         conversion.product_conversion_rates,
         orders.products_ordered_together,
         orders.frequent_category_sets,
+        orders.category_cross_sell_rules,
         orders.unpaid_order_products,
         searches.search_keyword_click_through,
         searches.search_refinements,
+        trends.trending_keywords,
         searches.frequent_keywords_approx,
         activity.user_activity_profile,
         activity.user_visits_by_idle_gap,
@@ -118,6 +132,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         attribution.ad_order_attribution_stream,
         live_activity.session_histogram_stream,
         live_activity.top_categories_stream,
+        live_activity.finished_visits_stream,
         page_flow.page_flow_conversion_stream,
         propensity.session_payment_propensity,
         recommendations.product_recommendations,

@@ -33,6 +33,26 @@ def frequent_itemsets(sets: DataFrame, min_weight: int, max_size: int) -> DataFr
     return found
 
 
+def association_rules(itemsets: DataFrame, total_weight: int) -> DataFrame:
+    """Each way to read a frequent itemset as "sets with the ``given`` items also hold ``item``", and how true that is.
+
+    ``confidence`` is the share of those sets that do, and ``lift`` how many times the share among all sets that is.
+    """
+    rules = (
+        itemsets.where(F.size("itemset") > 1)
+        .withColumn("item", F.explode("itemset"))
+        .selectExpr("array_remove(itemset, item) AS given", "item", "weight")
+    )
+    singles = itemsets.where(F.size("itemset") == 1).selectExpr("itemset[0] AS item", "weight AS item_weight")
+    confidence = F.col("weight") / F.col("given_weight")
+    return (
+        rules.join(itemsets.toDF("given", "given_weight"), "given")
+        .join(singles, "item")
+        .withColumns({"confidence": confidence, "lift": confidence * total_weight / F.col("item_weight")})
+        .select(*rules.columns, "confidence", "lift")
+    )
+
+
 def _grow(branches: DataFrame, frequent: DataFrame) -> DataFrame:
     """Move each frequent item of a branch into its prefix, keeping the frequent items after it."""
     allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))

@@ -1,5 +1,5 @@
 WITH clicks AS (
-    SELECT message_id, epoch_us(received_at) // 1000 - epoch_ms(click_time) AS lag,
+    SELECT message_id, epoch_ms(date_trunc('millisecond', received_at)) - epoch_ms(click_time) AS lag,
         row_number() OVER (
             PARTITION BY click_time, province_id, city_id, user_id, ad_id ORDER BY received_at, message_id
         ) AS copy_no

@@ -14,33 +14,33 @@ SKETCH_PRECISION = 12
 ADS_PER_BLOCK = 32
 
 
-def ad_audience_overlap_approx(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the combined and the shared audience of every two ads.
+def audience_overlaps(clicks: DataFrame) -> DataFrame:
+    """For every two clicked ads, estimates of the users who clicked either and both.
 
     The clicks are reduced to one sketch per ad, so the work per pair does not grow with them. Ads are dealt into
     blocks and each pair of blocks is compared on its own, so no task needs all sketches.
     """
-    sketches = materialize(
-        read_clicks(spark, source).groupBy("ad_id").agg(F.theta_sketch_agg("user_id", SKETCH_PRECISION).alias("users"))
-    )
+    sketch = F.theta_sketch_agg("user_id", SKETCH_PRECISION)
+    sketches = materialize(clicks.groupBy("ad_id").agg(sketch.alias("users")))
     blocks = sketches.count() // ADS_PER_BLOCK + 1
 
     def side(own: str, other: str) -> DataFrame:
-        return spread(
-            sketches.select(
-                F.col("ad_id").alias(f"ad_{own}"),
-                F.col("users").alias(f"users_{own}"),
-                F.pmod(F.xxhash64("ad_id"), F.lit(blocks)).cast("int").alias(f"block_{own}"),
-                F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).alias(f"block_{other}"),
-            ),
-            "block_a",
-            "block_b",
+        dealt = sketches.selectExpr(
+            f"ad_id AS ad_{own}",
+            f"users AS users_{own}",
+            f"theta_sketch_estimate(users) AS size_{own}",
+            f"pmod(hash(ad_id), {blocks}) AS block_{own}",
+            f"explode(sequence(0, {blocks - 1})) AS block_{other}",
         )
+        return spread(dealt, "block_a", "block_b")
 
-    either = F.theta_sketch_estimate(F.theta_union("users_a", "users_b", SKETCH_PRECISION))
-    both = F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b"))
-    pairs = side("a", "b").join(side("b", "a").hint("shuffle_hash"), ["block_a", "block_b"])
-    estimates = pairs.where(F.col("ad_a") < F.col("ad_b")).select(
-        "ad_a", "ad_b", either.alias("approx_either"), both.alias("approx_both")
+    pairs = side("a", "b").join(side("b", "a").hint("shuffle_hash"), ["block_a", "block_b"]).where("ad_a < ad_b")
+    both = F.least(F.theta_sketch_estimate(F.theta_intersection("users_a", "users_b")), "size_a", "size_b")
+    return pairs.withColumn("approx_both", both).selectExpr(
+        "ad_a", "ad_b", "size_a + size_b - approx_both AS approx_either", "approx_both"
     )
-    return estimates.withColumn("approx_both", F.least("approx_both", "approx_either"))
+
+
+def ad_audience_overlap_approx(spark: SparkSession, source: str) -> DataFrame:
+    """Estimate the combined and the shared audience of every two ads."""
+    return audience_overlaps(read_clicks(spark, source))

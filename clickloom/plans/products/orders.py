@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.numbers import total
 from clickloom.functions.text import comma_list, distinct_ids, id_set, is_not_empty
 from clickloom.functions.times import DAY
-from clickloom.operators.itemsets import frequent_itemsets
+from clickloom.operators.itemsets import association_rules, frequent_itemsets
 from clickloom.operators.pairs import count_sets, recurring_pairs, with_item_weights
 from clickloom.operators.sequences import join_as_of
 from clickloom.plans.actions import user_actions
@@ -26,6 +26,13 @@ def order_baskets(actions: DataFrame, ids: str) -> tuple[DataFrame, int]:
     return baskets, baskets.agg(total(F.col("weight"))).first()[0]
 
 
+def category_sets(actions: DataFrame, max_size: int, min_orders: int, min_support: float) -> tuple[DataFrame, int]:
+    """The frequent itemsets of the orders' categories, and the number of orders."""
+    baskets, order_count = order_baskets(actions, "order_category_ids")
+    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * order_count))
+    return frequent_itemsets(baskets, needed, max_size), order_count
+
+
 def order_lines(actions: DataFrame) -> DataFrame:
     """Each distinct order of a product by a user, with the ``wait`` in seconds until that user next pays for it."""
     timed = user_actions(actions)
@@ -59,9 +66,8 @@ def frequent_category_sets(
     spark: SparkSession, source: str, max_size: int = 4, min_orders: int = 5, min_support: float = 0.002
 ) -> DataFrame:
     """The sets of categories that at least ``min_orders`` orders, and the share ``min_support`` of all, hold."""
-    baskets, order_count = order_baskets(read_actions(spark, source), "order_category_ids")
-    needed = max(min_orders, math.ceil(Fraction(str(min_support)) * order_count))
-    return frequent_itemsets(baskets, needed, max_size).select(
+    itemsets, order_count = category_sets(read_actions(spark, source), max_size, min_orders, min_support)
+    return itemsets.select(
         comma_list(F.col("itemset")).alias("category_ids"),
         F.size("itemset").alias("set_size"),
         F.col("weight").alias("order_count"),
@@ -69,6 +75,15 @@ def frequent_category_sets(
     )
 
 
+def category_cross_sell_rules(
+    spark: SparkSession, source: str, max_size: int = 4, min_orders: int = 5, min_support: float = 0.002
+) -> DataFrame:
+    """Which category to offer for a basket: how much likelier an order with the given categories is to hold it."""
+    rules = association_rules(*category_sets(read_actions(spark, source), max_size, min_orders, min_support))
+    named = rules.withColumn("given", comma_list(F.col("given")))
+    return named.toDF("given_category_ids", "category_id", "order_count", "confidence", "lift")
+
+
 def unpaid_order_products(spark: SparkSession, source: str, grace_seconds: int = DAY) -> DataFrame:
     """Per product: the order lines that the same user did not pay for in time, and how fast the others were paid."""
     lines = order_lines(read_actions(spark, source))

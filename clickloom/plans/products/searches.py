@@ -29,9 +29,9 @@ def credit_to_searches(clicks: DataFrame, made: DataFrame) -> DataFrame:
 def search_outcomes(actions: DataFrame) -> DataFrame:
     """Each distinct search (``session_id``, ``second``, ``keyword``) with the product ``clicks`` it earned, or null."""
     timed = session_actions(actions)
-    clicks = product_clicks(timed).groupBy("session_id", "second").agg(F.count_distinct("product_id").alias("clicks"))
+    clicks = product_clicks(timed).select("session_id", "second", "product_id").distinct().drop("product_id")
     made = materialize(searches(timed).select("session_id", "second", "keyword"))
-    credits = credit_to_searches(materialize(clicks), made).select("session_id", "search.*", "clicks")
+    credits = credit_to_searches(clicks, made).selectExpr("session_id", "search.*", "1 AS clicks")
     merged = made.unionByName(credits, allowMissingColumns=True)
     return merged.groupBy(*made.columns).agg(F.sum("clicks").alias("clicks"))
 

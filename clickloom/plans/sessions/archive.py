@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.records import count_fields, format_record, get_field, set_fields
 from clickloom.functions.text import NO_ID, has_any_token, small_number
 from clickloom.functions.times import parse_date_key
+from clickloom.operators.parsing import with_parsed
 from clickloom.plans.sessions.rollup import session_full_info
 from clickloom.plans.sessions.statistics import length_ratios
 from clickloom.plans.tasks.criteria import profile_tests, task_array
@@ -36,15 +37,16 @@ FIELDS = {
 
 def parse_records(archive: DataFrame) -> DataFrame:
     """The typed fields of each record; a field that is absent or malformed is null."""
-    field = {column: get_field(F.col("full_info"), name) for column, name in FIELDS.items()}
-    return archive.select(
-        "session_id",
-        *(field[column].alias(column) for column in ("search_keywords", "click_category_ids")),
-        *(small_number(field[column]).cast("bigint").alias(column) for column in ("visit_length", "step_length")),
-        parse_date_key(field["start_date_key"]).alias("start_date"),
-        small_number(field["age"]).alias("age"),
-        *(field[column].alias(column) for column in ("professional", "sex", "city")),
-    )
+    record = F.col("full_info")
+    texts = [get_field(record, name).alias(column) for column, name in FIELDS.items() if column != "session_id"]
+    typed = {
+        "visit_length": small_number(F.col("visit_length")).cast("bigint"),
+        "step_length": small_number(F.col("step_length")).cast("bigint"),
+        "start_date_key": parse_date_key(F.col("start_date_key")),
+        "age": small_number(F.col("age")),
+    }
+    fields = with_parsed(archive, "fields", F.struct(*texts)).select("session_id", "fields.*")
+    return fields.withColumns(typed).withColumnRenamed("start_date_key", "start_date")
 
 
 def select_records(records: DataFrame, task: Task) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.numbers import total
 from clickloom.functions.text import pad_two_digits, trim_commas
 from clickloom.functions.times import is_after, is_before, is_valid_time, parse_date, parse_date_key, seconds_between
+from clickloom.operators.parsing import with_parsed
 from clickloom.plans.actions import has_time
 from clickloom.sources.schemas import ACTIONS, ID_LISTS
 from clickloom.sources.scratch import output_folder
@@ -23,12 +24,17 @@ def filing_day() -> Column:
 
 
 def standard_forms() -> dict[str, Column]:
-    """Each repairable column in its standard form. A value whose meaning is not certain stays as it is."""
-    day, hour, rest = (F.regexp_extract("action_time", _LOOSE_TIME, group) for group in (1, 2, 3))
+    """Each repairable column in its standard form. A value whose meaning is not certain stays as it is.
+
+    Nearly all values are in order already, and a glance at their separators spares them the patterns.
+    """
+    date, written = F.col("date"), F.col("action_time")
+    day, hour, rest = (F.regexp_extract(written, _LOOSE_TIME, group) for group in (1, 2, 3))
     time = F.concat(day, F.lit(" "), pad_two_digits(hour), rest)
+    looks_unusual = (F.octet_length(written) != len("yyyy-MM-dd HH:mm:ss")) | written.contains("T")
     return {
-        "date": F.coalesce(filing_day().cast("string"), "date"),
-        "action_time": F.when(is_valid_time(time), time).otherwise(F.col("action_time")),
+        "date": F.coalesce(F.when(date.contains("/") | ~date.contains("-"), filing_day().cast("string")), date),
+        "action_time": F.when(looks_unusual & is_valid_time(time), time).otherwise(written),
         **{name: trim_commas(F.col(name)) for name in ID_LISTS},
     }
 
@@ -55,12 +61,9 @@ def action_filing_lag(spark: SparkSession, source: str) -> DataFrame:
     """
     day, time = F.col("filed_on").cast("string"), F.col("action_time")
     opens, closes = F.concat(day, F.lit(" 00:00:00")), F.concat(day, F.lit(" 23:59:59"))
+    moments = read_actions(spark, source).where(has_time()).groupBy("date", "action_time").count()
     return (
-        read_actions(spark, source)
-        .withColumn("filed_on", filing_day())
-        .where(has_time() & day.isNotNull())
-        .groupBy("filed_on", "action_time")
-        .count()
+        with_parsed(moments, "filed_on", filing_day())
         .groupBy("filed_on")
         .agg(
             F.sum("count").alias("action_count"),

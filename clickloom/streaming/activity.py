@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.plans.actions import session_actions
+from clickloom.functions.times import day_of
+from clickloom.plans.actions import action_kinds, session_actions, user_actions
 from clickloom.plans.products.categories import COUNTS, daily_category_counts, rank_categories
 from clickloom.plans.sessions.rollup import measure_sessions
 from clickloom.plans.sessions.statistics import length_histograms
+from clickloom.plans.warehouse.repair import filing_day
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.runner import StreamJob, on_days_of
@@ -63,3 +65,34 @@ def top_categories_stream(
 
     job.maintain(counts, daily_category_counts(stream_table(spark, source, ACTIONS)), rerank)
     return leaders.read()
+
+
+def finished_visits_stream(
+    spark: SparkSession,
+    source: str,
+    output: str | None = None,
+    interval: str | None = None,
+    idle_seconds: int = 1800,
+    delay: str = "1 day",
+) -> DataFrame:
+    """Append each user's visit once it is over, with its orders and payments, to trigger follow-ups like reminders.
+
+    A visit is over when the stream has moved ``idle_seconds`` and ``delay`` past its last action. Its state is then
+    dropped, and so are actions that come later than that. Actions dated after their filing day are ignored, so with
+    a delay of a day no client's fast clock can end the visits of others early.
+    """
+    kinds = action_kinds()
+    visits = (
+        user_actions(stream_table(spark, source, ACTIONS))
+        .where(day_of(F.col("second")) <= filing_day())
+        .withColumn("time", F.timestamp_seconds("second"))
+        .withWatermark("time", delay)
+        .groupBy("user_id", F.session_window("time", f"{idle_seconds} seconds"))
+        .agg(
+            F.timestamp_seconds(F.min("second")).alias("start_time"),
+            F.timestamp_seconds(F.max("second")).alias("end_time"),
+            F.count("*").alias("step_length"),
+            *(F.count_if(kinds[kind]).alias(f"{kind}_count") for kind in ("order", "pay")),
+        )
+    )
+    return StreamJob(spark, output, interval).append("finished_visits", visits.drop("session_window"))

@@ -19,6 +19,8 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+    # Without this, session windows are not aggregated before their shuffle.
+    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 
@@ -81,8 +83,13 @@ class StreamJob:
 
 
 def on_days_of(rows: DataFrame, column: str) -> Column:
-    """A condition for the dates in a column, which the calendar bounds. As literals they let a scan skip other days."""
-    return F.col(column).isin([day for (day,) in rows.select(column).distinct().collect()])
+    """A condition for the dates in a column, which the calendar bounds. As constants they let a scan skip other days.
+
+    The dates travel as numbers. Python's own cannot hold all that a broken clock sends, and a batch that fails on one
+    would fail again at every restart.
+    """
+    days = [f"date_from_unix_date({day})" for (day,) in rows.select(F.unix_date(column)).distinct().collect()]
+    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
 
 
 @contextmanager

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from clickloom.settings import build_session
-from tests.odd_tables import odd_tables
+from tests.odd_tables import extreme_tables, odd_tables
 from tests.support import write_tables
 
 
@@ -63,6 +63,11 @@ def odd_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("odd"), **odd_tables())
 
 
+@pytest.fixture(scope="session")
+def extreme_source(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("extreme"), **extreme_tables())
+
+
 @pytest.fixture(scope="session")
 def empty_source(tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))

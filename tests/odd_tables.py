@@ -50,6 +50,20 @@ BAD_MESSAGES = [
     None, "", "1 2 3 4", "1 2 3 4 5 6", "1 2 3 4 5 ", "1  2 3 4 5", "1 -2 3 4 5", "1 2 3 4 5\n", "1" * 14 + " 2 3 4 5",
 ]
 
+EXTREME_IDS = [-(2**63), 2**63 - 1, -2]
+EXTREME_INSTANTS = [datetime(year, 12, 31, 22, 59, 59, 999_999, tzinfo=UTC) for year in (1500, 1969, 9998)]
+EXTREMES = {
+    **dict.fromkeys(["user_id", "page_id", "click_category_id", "click_product_id", "product_id"], EXTREME_IDS),
+    **dict.fromkeys(["order_category_ids", "order_product_ids", "pay_product_ids"], ["9" * 18, "0," + "9" * 18]),
+    **dict.fromkeys(["changed_at", "received_at"], EXTREME_INSTANTS),
+    "date": ["0001-01-01", "9999-12-31", "2019-10-30 ", "2019-10-3%", "..", "__HIVE_DEFAULT_PARTITION__", "日" * 300],
+    "session_id": [" ", "🎁", "￮", "s1\0", "x" * 5000],
+    "action_time": ["0001-01-01 0:00:00", "1582-10-10 12:00:00", "1969-12-31 23:59:59", "9999-12-31 23:59:59"],
+    "search_keyword": ["\0", "," * 50, "a" * 20_000],
+    "age": [-(2**31), 2**31 - 1],
+    "message": ["0 0 0 0 0", " ".join(["9" * 13] + ["9" * 18] * 4)],
+}
+
 
 def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     rng = random.Random(seed)
@@ -143,3 +157,14 @@ def _messages(rng: random.Random) -> list[dict]:
             sent.append((time + delay, rng.choice(BAD_MESSAGES) if rng.random() < 0.04 else copy))
     rng.shuffle(sent)
     return [{"message_id": number, "received_at": at, "message": text} for number, (at, text) in enumerate(sent)]
+
+
+def extreme_tables(seed: int = 3) -> dict[str, list[dict]]:
+    """The odd tables, with some values of every column replaced by the most extreme that its type allows."""
+    rng = random.Random(seed)
+    tables = odd_tables(seed)
+
+    def stretch(row: dict) -> dict:
+        return row | {name: rng.choice(EXTREMES[name]) for name in row if name in EXTREMES and rng.random() < 0.1}
+
+    return {name: rows if name == "city_info" else list(map(stretch, rows)) for name, rows in tables.items()}

@@ -10,6 +10,7 @@ import pytest
 from clickloom.plans.tasks.selection import task_sessions
 from clickloom.plans.users.history import user_profile_history
 from clickloom.plans.warehouse import load
+from clickloom.plans.warehouse.erasure import deleted_user_erasure
 from clickloom.plans.warehouse.load import warehouse_load
 from clickloom.plans.warehouse.profiles import (
     AppliedChanges,
@@ -125,6 +126,14 @@ def test_the_history_has_a_gap_while_a_profile_is_deleted(spark, changing):
     ]
 
 
+def test_only_accounts_that_stay_deleted_are_erased_and_no_action_is_lost(spark, changing, tables, output):
+    tables(user_visit_action=[action(f"s{user}", user=user, search_keyword="pot") for user in (1, 2, 2, 3)])
+    assert rows_of(deleted_user_erasure(spark, changing, output)) == [("2019-10-10", 1, 2, 2)]
+    assert rows_of(read_actions(spark, output).select("session_id", "user_id", "search_keyword")) == [
+        ("s1", 1, "pot"), ("s2", -1, None), ("s2", -1, None), ("s3", 3, "pot")
+    ]
+
+
 def test_query_parameters_are_values_and_a_rerun_replaces_the_export(spark, tables):
     # A value made up to look like an SQL injection.
     hostile = "' OR '1'='1"

@@ -1,4 +1,4 @@
-"""Every job, on sample, odd and empty tables, against the SQL that states its result."""
+"""Every job, on sample, odd, extreme and empty tables, against the SQL that states its result."""
 
 from __future__ import annotations
 
@@ -21,7 +21,7 @@ class Run(NamedTuple):
     work: Work
 
 
-@pytest.fixture(scope="module", params=["odd_source", "sample_source", "empty_source"])
+@pytest.fixture(scope="module", params=["odd_source", "sample_source", "extreme_source", "empty_source"])
 def run(request, spark) -> Run:
     """Run the jobs that the selected tests ask for on one source."""
     source = request.getfixturevalue(request.param)

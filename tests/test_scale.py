@@ -71,6 +71,8 @@ def work_of(spark, name: str, source: str) -> Work:
         "user_visits_by_idle_gap",
         "ad_campaign_performance",
         "ad_click_fraud_score",
+        "next_page_prediction",
+        "finished_visits_stream",
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, source, name):
