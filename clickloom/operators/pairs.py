@@ -56,27 +56,17 @@ def shared_weights(sets: DataFrame, block_size: int = BLOCK_SIZE) -> DataFrame:
 def recurring_pairs(sets: DataFrame, bulk_size: int = BULK_SIZE) -> DataFrame:
     """The rows of :func:`shared_weights` with a weight of 2 or more, without expanding sets above ``bulk_size``.
 
-    An item that occurs in just one such bulk set can be part of a recurring pair only if an ordinary set holds that
-    pair too. These items are left out of the expansion, and their bulk set is looked up for the pairs that remain.
+    Call an item *lone* if it occurs just once in such bulk sets. A pair with a lone item can recur only if an ordinary
+    set holds it too. Lone items are therefore left out of the expansion, and made up for in the pairs that remain.
     """
     is_bulk = F.size("items") > bulk_size
     if sets.where(is_bulk).isEmpty():
-        return shared_weights(sets).where(F.col("shared") > 1)
-
-    named = sets.where(is_bulk).withColumn("bulk", F.sha2(F.to_json("items"), 256))
-    listed = named.select("bulk", "weight", F.explode("items").alias("item"))
-    members = materialize(join_summary(listed, item_weights(named).toDF("item", "bulk_weight"), "item"))
-    is_lone = F.col("bulk_weight") == 1
-    cores = members.where(~is_lone).groupBy("bulk", "weight").agg(F.sort_array(F.collect_list("item")).alias("items"))
-    pairs = shared_weights(sets.where(~is_bulk).unionByName(cores.drop("bulk")))
-    for side in "ab":
-        homes = members.where(is_lone).select("item", "bulk").toDF(f"item_{side}", f"bulk_{side}")
-        pairs = pairs.join(homes, f"item_{side}", "left")
-    partner = F.when(F.col("bulk_a").isNull(), F.col("item_a")).otherwise(F.col("item_b"))
-    asked = pairs.withColumns({"bulk": F.coalesce("bulk_a", "bulk_b"), "item": partner})
-    shared = F.col("shared") + F.coalesce("weight", F.lit(0))
-    answered = asked.join(members, ["bulk", "item"], "left").select("item_a", "item_b", shared.alias("shared"))
-    return answered.where(F.col("shared") > 1)
+        return shared_weights(sets).where("shared > 1")
+    members = materialize(_bulk_members(sets.where(is_bulk)))
+    items = F.sort_array(F.collect_list("item")).alias("items")
+    cores = members.where("NOT lone").groupBy("bulk", "weight").agg(items).drop("bulk")
+    pairs = shared_weights(sets.where(~is_bulk).unionByName(cores))
+    return _count_lone_items(pairs, members).where("shared > 1")
 
 
 def with_item_weights(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -85,3 +75,20 @@ def with_item_weights(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     for side in "ab":
         pairs = join_summary(pairs, weights.toDF(f"item_{side}", f"weight_{side}"), f"item_{side}")
     return pairs
+
+
+def _bulk_members(bulk_sets: DataFrame) -> DataFrame:
+    """One row per ``item`` of each set, with the set's hash (``bulk``) and ``weight``, and whether the item is lone."""
+    named = bulk_sets.withColumn("bulk", F.sha2(F.to_json("items"), 256))
+    members = named.select("bulk", "weight", F.explode("items").alias("item"))
+    return join_summary(members, item_weights(bulk_sets).selectExpr("item", "weight = 1 AS lone"), "item")
+
+
+def _count_lone_items(pairs: DataFrame, members: DataFrame) -> DataFrame:
+    """Add 1 to each pair with a lone item whose bulk set also holds the pair's other item."""
+    for side in "ab":
+        homes = members.where("lone").selectExpr(f"item AS item_{side}", f"bulk AS home_{side}")
+        pairs = pairs.join(homes, f"item_{side}", "left")
+    partners = pairs.selectExpr("*", "coalesce(home_a, home_b) AS bulk", "if(home_a IS NULL, item_a, item_b) AS item")
+    found = partners.join(members, ["bulk", "item"], "left")
+    return found.selectExpr("item_a", "item_b", "shared + coalesce(weight, 0) AS shared")

@@ -58,13 +58,20 @@ def page_payment_probability(spark: SparkSession, source: str) -> DataFrame:
 
 
 def _solve_directly(chain: DataFrame) -> DataFrame:
-    table = chain.select("page_id", "next_page", "pays", "chance").toArrow()
-    pages, origin = np.unique(table["page_id"].to_numpy(), return_inverse=True)
-    chance, pays, moves = table["chance"].to_numpy(), table["pays"].to_numpy(), table["next_page"].is_valid().to_numpy()
-    system = np.identity(len(pages))
-    system[origin[moves], np.searchsorted(pages, table["next_page"].drop_null().to_numpy())] -= chance[moves]
-    worth = np.linalg.solve(system, np.bincount(origin[pays], chance[pays], len(pages))).clip(0, 1)
-    rows = zip(pages.tolist(), worth.tolist(), strict=True)
+    """Double the number of moves taken into account until no visit is still under way.
+
+    Nothing is subtracted, so tiny chances keep their precision and a page that cannot lead to a payment is exactly 0.
+    """
+    outcomes = chain.select("page_id", "next_page", "pays", "chance").toArrow()
+    pages, origin = np.unique(outcomes["page_id"].to_numpy(), return_inverse=True)
+    chance, pays = outcomes["chance"].to_numpy(), outcomes["pays"].to_numpy()
+    moves_on = outcomes["next_page"].is_valid().to_numpy()
+    onward = np.zeros((len(pages), len(pages)))
+    onward[origin[moves_on], np.searchsorted(pages, outcomes["next_page"].drop_null().to_numpy())] = chance[moves_on]
+    worth = np.bincount(origin[pays], chance[pays], len(pages))
+    while onward.any():
+        worth, onward = worth + onward @ worth, onward @ onward
+    rows = zip(pages.tolist(), worth.clip(max=1).tolist(), strict=True)
     return small_frame(chain.sparkSession, rows, "page_id bigint, pay_probability double")
 
 

@@ -30,7 +30,8 @@ def session_histogram_stream(
     histograms = job.table("session_histograms", "measure string, bucket string, session_count bigint")
 
     def move_sessions(changed: DataFrame, batch: int) -> None:
-        earlier = lengths.read(batch, where=on_days_of(changed, "first_seen"), among=changed.select("session_id"))
+        days = on_days_of(changed, "first_seen")
+        earlier = lengths.read(before=batch, where=days, among=changed.select("session_id"))
         moves = changed.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
         counts = length_histograms(moves, "sign").drop("all_sessions").unionByName(histograms.read(before=batch))
         buckets = counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count"))

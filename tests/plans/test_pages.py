@@ -82,3 +82,4 @@ def test_a_site_with_too_many_pages_is_solved_by_iteration(spark, tables):
     source = tables(user_visit_action=actions)
     solved = payment_probabilities(outcome_counts(read_actions(spark, source)), max_direct_pages=2)
     assert rows_of(solved) == solved_by_hand(source)
+    assert rows_of(solved)[-2:] == rows_of(page_payment_probability(spark, source))[-2:] == [(4, 1, 0), (5, 1, 0)]
