@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from clickloom.jobs import JOBS
 from clickloom.settings import build_session
 from clickloom.sources.results import open_store
+from clickloom.sources.versioned import VersionedTable
 
 log = logging.getLogger("clickloom")
 
@@ -27,6 +28,7 @@ OPTIONS = {
     "results": "result store, a folder or a jdbc: address; by default the setting results",
     "table": "name of the result table",
     "output": "folder in which the job keeps its tables; without one they are gone when the job ends",
+    "path": "folder of the table, such as <output>/blacklist",
     "interval": "time between micro-batches, such as '1 minute'; without one the job stops when it has caught up",
     "broker": "kafka://host:port or a folder; by default the setting broker",
     "cutoff": "first day that the model does not learn from",
@@ -69,7 +71,12 @@ def stored_results(spark: SparkSession, results: str, table: str, taskid: str |
     return rows if taskid is None else rows.where(rows["taskid"] == taskid)
 
 
-COMMANDS = {**JOBS, "stored_results": stored_results}
+def stored_table(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table that a job replaces or updates in its output folder, also while a stream is writing to it."""
+    return VersionedTable.open(spark, path).read()
+
+
+COMMANDS = {**JOBS, "stored_results": stored_results, "stored_table": stored_table}
 
 
 def build_parser() -> argparse.ArgumentParser:

@@ -35,7 +35,7 @@ from clickloom.plans.tasks import parameters, reports, selection
 from clickloom.plans.users import activity, history, identity, reach, value
 from clickloom.plans.warehouse import erasure, integrity, load, profiles, quality, repair
 from clickloom.streaming import activity as live_activity
-from clickloom.streaming import ad_counts, attribution, fraud, ingest, page_flow
+from clickloom.streaming import ad_counts, attribution, audience, fraud, ingest, page_flow
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
@@ -126,7 +126,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         ad_counts.ad_closed_hours_stream,
         ad_counts.ad_minute_trend_stream,
         ad_counts.ad_province_top_ads_stream,
-        ad_counts.ad_audience_stream,
+        audience.ad_audience_stream,
         fraud.ad_blacklist_stream,
         fraud.ad_billable_clicks_stream,
         attribution.ad_order_attribution_stream,

@@ -87,7 +87,10 @@ def session_table_incremental_merge(
     load_starts: Sequence[str] = ("2019-10-21", "2019-11-01"),
     output: str | None = None,
 ) -> DataFrame:
-    """Merge the actions into the stored session table in loads, a new one starting at each of the given dates."""
+    """Merge the actions into the stored session table in loads, a new one starting at each of the given dates.
+
+    A load is merged only once, so its dates should be complete. To add a load, run again with one more start date.
+    """
     actions = read_actions(spark, source)
     table = SessionTable(spark, output_folder(spark, output, "sessions"))
     for load, (first, following) in enumerate(pairwise(["", *load_starts, None]), start=1):

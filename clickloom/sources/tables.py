@@ -28,7 +28,7 @@ def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
         _check_files(spark, path, status, table)
         return spark.read.schema(declared_schema(table)).parquet(path).selectExpr(*COLUMNS[table])
     else:
-        rows = VersionedTable(spark, f"{source}/{table}").read()
+        rows = VersionedTable.open(spark, f"{source}/{table}").read()
     check_schema(table, dict(rows.dtypes))
     return rows.selectExpr(*COLUMNS[table])
 

@@ -46,6 +46,14 @@ class VersionedTable:
         self.schema = schema
         self._written: list[OwnFolder] = []
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """An existing table, with the key that it was written with."""
+        names = finished_folders(spark, path)
+        if not names:
+            raise FileNotFoundError(f"no table has been written to {path}")
+        return cls(spark, path, spark.read.parquet(f"{path}/{names[-1]}").schema[_COMMIT].metadata["key"])
+
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None before the first."""
         commits = self._commits()
@@ -111,7 +119,7 @@ class VersionedTable:
         marked = rows.withColumn(_CLEARED, F.lit(False))
         if clear is not None:
             marked = marked.unionByName(clear.withColumn(_CLEARED, F.lit(True)), allowMissingColumns=True)
-        writer = marked.withColumn(_COMMIT, F.lit(folder.name)).write
+        writer = marked.select("*", F.lit(folder.name).alias(_COMMIT, metadata={"key": self.key})).write
         writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
         self._written.append(folder)
         return _Commit(version, kind, folder.name)

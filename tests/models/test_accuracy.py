@@ -159,5 +159,5 @@ def test_segments_are_compact_and_their_means_are_stored(spark, request, source,
     assert distances == pytest.approx(to_means[range(len(users)), segments], abs=1e-6)
     assert (to_means.argmin(axis=1) == segments).mean() >= 0.98
     assert (distances**2).sum() <= 0.92 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
-    for segment, category, size, share in rows_of(VersionedTable(spark, f"{output}/segment_means").read()):
+    for segment, category, size, share in rows_of(VersionedTable.open(spark, f"{output}/segment_means").read()):
         assert (size, share) == ((segments == segment).sum(), pytest.approx(means[segment, category]))

@@ -40,7 +40,7 @@ def test_any_span_of_days_is_answered_from_small_stored_sketches(spark, output):
         CategoryReach(spark, output).summarize(actions)
     span = CategoryReach(spark, output).over("two days", "2019-10-11", "2019-10-12")
     assert rows_of(span) == [(7, "two days", 100_000, pytest.approx(75_000, rel=0.05))]
-    sketches = VersionedTable(spark, f"{output}/category_reach").read()
+    sketches = VersionedTable.open(spark, f"{output}/category_reach").read()
     assert sketches.where(F.length("users") > 9000).isEmpty()
 
 

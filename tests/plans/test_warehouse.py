@@ -115,6 +115,14 @@ def test_a_batch_of_changes_is_seen_whole_or_not_at_all(spark, changing, output)
     assert rows_of(table.rejected_changes().select("change_id")) == [(5,)]
 
 
+def test_a_change_that_is_logged_late_does_not_undo_a_newer_one(spark, changing, output):
+    table, changes = ProfileTable(spark, output), read_table(spark, changing, USER_CHANGES)
+    table.initialize(read_users(spark, changing))
+    table.apply(changes.where("change_id NOT IN (2, 3)"))
+    assert table.apply(changes.where("change_id IN (2, 3)")) == AppliedChanges(0, 0, 0)
+    assert_matches_sql(table.read(), "user_changes_batch_apply", changing)
+
+
 def test_the_history_has_a_gap_while_a_profile_is_deleted(spark, changing):
     assert rows_of(user_profile_history(spark, changing).select("user_id", "age", "valid_from", "valid_to")) == [
         (1, 10, None, at(5)),

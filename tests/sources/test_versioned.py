@@ -5,6 +5,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from clickloom.cli import stored_table
 from clickloom.sources.frames import small_frame
 from clickloom.sources.versioned import VersionedTable
 from tests.support import rows_of
@@ -36,6 +37,13 @@ def test_a_write_replaces_all_rows_of_its_keys_and_earlier_versions_stay_readabl
     assert rows_of(table.read(among=rows(("a", 0), ("a", 0), ("c", 0)).select("key"))) == [("a", 9)]
 
 
+def test_a_reader_needs_no_knowledge_of_the_key(spark, table, rows, output):
+    table.write(rows(("a", 1), ("b", 2)))
+    table.write(rows(("a", 3)))
+    table.write(rows())
+    assert rows_of(stored_table(spark, output)) == [("a", 3), ("b", 2)]
+
+
 def test_a_numbered_write_happens_once(spark, rows, output):
     log = VersionedTable(spark, output)
     log.write(rows(("a", 1)), version=3)
