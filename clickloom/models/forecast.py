@@ -44,7 +44,8 @@ def hourly_session_forecast(spark: SparkSession, source: str, first_day: str = "
     every_slot = cities.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1).cast("bigint"))))
     grid = every_slot.join(slots, ["city_id", "slot"], "left").fillna(0)
 
-    weekly = dict(traffic.where(is_past).groupBy(period_of(F.col("hour"), HOURS_PER_WEEK)).sum("sessions").collect())
+    week = period_of(F.col("hour"), HOURS_PER_WEEK)
+    weekly = dict(traffic.where(is_past).groupBy(week).sum("sessions").take(HISTORY_WEEKS))
     return grid.select(
         "city_id",
         F.timestamp_seconds(origin + F.col("slot") * HOUR).alias("hour_start"),

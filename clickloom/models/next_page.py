@@ -80,7 +80,7 @@ def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
 
 
 def next_page_prediction(spark: SparkSession, source: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Train on the sessions that start before the cut-off, and predict every move of the others."""
+    """Predict the next page at every step of the new sessions, from those that started before the cut-off."""
     steps = materialize(read_steps(spark, source))
     earlier, later = split_by_session_start(steps, start_of(cutoff))
     counts = materialize(move_runs(earlier).groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))

@@ -103,7 +103,10 @@ class PaymentModel:
 def session_payment_propensity(
     spark: SparkSession, source: str, cutoff: str = DEFAULT_CUTOFF, output: str | None = None
 ) -> DataFrame:
-    """Train on the sessions that start before the cut-off, store the model in ``output``, and score the others."""
+    """The chance that each new session will pay, as seen from its first action.
+
+    Sessions that start before the cut-off train the model, which is stored in ``output`` for :meth:`PaymentModel.load`.
+    """
     openings = materialize(session_openings(read_actions(spark, source)))
     users = read_users(spark, source)
     is_training = F.col("second") < start_of(cutoff)

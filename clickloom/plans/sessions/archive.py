@@ -13,8 +13,8 @@ from clickloom.functions.records import count_fields, format_record, get_field,
 from clickloom.functions.text import NO_ID, has_any_token, small_number
 from clickloom.functions.times import parse_date_key
 from clickloom.operators.parsing import with_parsed
+from clickloom.plans.sessions.lengths import as_ratios, length_counts
 from clickloom.plans.sessions.rollup import session_full_info
-from clickloom.plans.sessions.statistics import length_ratios
 from clickloom.plans.tasks.criteria import profile_tests, task_array
 from clickloom.plans.tasks.parameters import Task
 from clickloom.sources.schemas import SESSION_ARCHIVE
@@ -90,4 +90,4 @@ def session_record_monthly_stat(spark: SparkSession, source: str, parameters: st
     selected = select_records(records, Task.parse(spark, parameters=parameters))
     complete = selected.where("start_date IS NOT NULL AND visit_length IS NOT NULL AND step_length > 0")
     month = F.trunc("start_date", "month").alias("month")
-    return complete.withColumn("match_count", F.lit(1)).groupBy(month).agg(*length_ratios())
+    return as_ratios(complete.groupBy(month).agg(*length_counts()))

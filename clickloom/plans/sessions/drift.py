@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import week_of
+from clickloom.plans.sessions.lengths import as_histograms, length_counts
 from clickloom.plans.sessions.rollup import read_sessions
-from clickloom.plans.sessions.statistics import length_histograms
 
 # Added to every bucket, so that an empty one has a share whose logarithm exists.
 SMOOTHING = 0.5
@@ -19,11 +19,11 @@ def weekly_drift(sessions: DataFrame) -> DataFrame:
     The index sums ``(share - earlier) * ln(share / earlier)`` over the buckets. Below 0.1 is commonly read as stable
     and above 0.25 as a real shift. Weeks that follow a week without sessions have no row.
     """
-    weighted = sessions.withColumns({"week": week_of(F.col("start")), "weight": F.lit(1)})
+    weekly = sessions.groupBy(week_of(F.col("start")).alias("week")).agg(*length_counts())
     smoothed = F.col("session_count") + SMOOTHING
     week_before = Window.partitionBy("measure", "bucket").orderBy(F.unix_date("week")).rangeBetween(-7, -7)
     return (
-        length_histograms(weighted, "weight", by=["week"])
+        as_histograms(weekly)
         .withColumn("share", smoothed / F.sum(smoothed).over(Window.partitionBy("week", "measure")))
         .withColumn("earlier", F.max("share").over(week_before))
         .where(F.col("earlier").isNotNull())

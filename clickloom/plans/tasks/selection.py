@@ -22,29 +22,27 @@ def task_actions(actions: DataFrame, task: Task) -> DataFrame:
     return session_actions(actions.where(task.covers_date()))
 
 
-def weigh_sessions(timed: DataFrame, users: DataFrame, task: Task, within: Sequence[str] = ()) -> DataFrame:
-    """Every measured session with ``match_count``: how many profile rows it meets all criteria with, null if none.
+def flag_sessions(timed: DataFrame, task: Task, within: Sequence[str] = ()) -> DataFrame:
+    """Every measured session with ``wanted``: whether it meets the task's keyword and category criteria.
 
-    Keywords and categories are tested per action and folded into a flag, so no session's lists are ever built.
-    Profile criteria reach the scan of the profiles, which are then counted per user so that the join adds no rows.
+    They are tested per action and folded into that flag, so no session's lists are ever built.
     """
     flags = [F.bool_or(action_test(task, criterion)) for criterion in ACTION_CRITERIA if task.is_active(criterion)]
     if task.is_active("keywords"):
         flags.append(F.bool_or(is_real_search()))
-    sessions = measure_sessions(timed, reduce(and_, flags, F.lit(True)).alias("wanted"), within=within)
-    profiles = (
-        users.withColumn("task", task_array([task])[0])
-        .where(reduce(and_, profile_tests().values()))
-        .groupBy("user_id")
-        .agg(F.count("*").alias("match_count"))
-    )
-    weighed = join_summary(sessions, profiles, "user_id", "left")
-    return weighed.withColumn("match_count", F.when(F.col("wanted"), F.col("match_count"))).drop("wanted")
+    return measure_sessions(timed, reduce(and_, flags, F.lit(True)).alias("wanted"), within=within)
+
+
+def matching_profiles(users: DataFrame, task: Task) -> DataFrame:
+    """Per ``user_id``, the number of profile rows that meet the task's criteria, as ``match_count``."""
+    matching = users.withColumn("task", task_array([task])[0]).where(reduce(and_, profile_tests().values()))
+    return matching.groupBy("user_id").agg(F.count("*").alias("match_count"))
 
 
 def select_sessions(actions: DataFrame, users: DataFrame, task: Task) -> DataFrame:
     """The task's sessions, once each, with their measures and ``match_count``."""
-    return weigh_sessions(task_actions(actions, task), users, task).where(F.col("match_count") > 0)
+    wanted = flag_sessions(task_actions(actions, task), task).where("wanted").drop("wanted")
+    return join_summary(wanted, matching_profiles(users, task), "user_id")
 
 
 def task_sessions(spark: SparkSession, source: str, parameters: str | None = None) -> DataFrame:

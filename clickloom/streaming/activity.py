@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import day_of
 from clickloom.plans.actions import action_kinds, session_actions, user_actions
 from clickloom.plans.products.categories import COUNTS, daily_category_counts, rank_categories
+from clickloom.plans.sessions.lengths import as_histograms, length_counts
 from clickloom.plans.sessions.rollup import measure_sessions
-from clickloom.plans.sessions.statistics import length_histograms
 from clickloom.plans.warehouse.repair import filing_day
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
@@ -33,7 +33,8 @@ def session_histogram_stream(
         days = on_days_of(changed, "first_seen")
         earlier = lengths.read(before=batch, where=days, among=changed.select("session_id"))
         moves = changed.withColumn("sign", F.lit(1)).unionByName(earlier.withColumn("sign", F.lit(-1)))
-        counts = length_histograms(moves, "sign").drop("all_sessions").unionByName(histograms.read(before=batch))
+        differences = as_histograms(moves.agg(*length_counts("sign"))).drop("all_sessions")
+        counts = histograms.read(before=batch).unionByName(differences)
         buckets = counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count"))
         histograms.replace(buckets, version=batch)
 

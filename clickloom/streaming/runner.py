@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 
@@ -23,6 +24,9 @@ STATE_DEFAULTS = {
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
+# Jobs may run in threads of one session, and must not take back each other's defaults.
+_starting = threading.Lock()
+
 
 class StreamJob:
     """The checkpoint and tables of one streaming job, which have to stay together in one folder."""
@@ -74,7 +78,7 @@ class StreamJob:
         if runs_in_one_process(self._spark):
             # Each shuffle partition has a state store of its own, and Spark's default of 200 swamps one machine.
             options["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
-        with _defaults(self._spark, options):
+        with _starting, _defaults(self._spark, options):
             query = writer.trigger(**self._trigger).start(checkpointLocation=f"{table_path}_checkpoint")
         try:
             query.awaitTermination()

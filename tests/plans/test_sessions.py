@@ -14,8 +14,9 @@ from clickloom.plans.sessions.archive import parse_records, session_record_expor
 from clickloom.plans.sessions.behaviour import purchase_funnel, robot_sessions
 from clickloom.plans.sessions.drift import weekly_drift
 from clickloom.plans.sessions.incremental import SessionTable, session_table_incremental_merge
+from clickloom.plans.sessions.lengths import as_histograms, length_counts
 from clickloom.plans.sessions.rollup import session_rollup
-from clickloom.plans.sessions.statistics import daily_session_stat_backfill, length_histograms, session_aggr_stat
+from clickloom.plans.sessions.statistics import daily_session_stat_backfill, session_aggr_stat
 from clickloom.plans.tasks.parameters import InvalidTask
 from clickloom.plans.tasks.selection import task_sessions
 from clickloom.sources.frames import small_frame
@@ -57,7 +58,8 @@ def test_lengths_at_the_edges_of_the_buckets(spark):
     for measure, buckets in (("visit", visits), ("step", steps)):
         expected = sorted((length, bucket) for bucket, lengths in buckets.items() for length in lengths)
         sessions = small_frame(spark, [(n, n, n) for n, _ in expected], "n int, visit_length int, step_length int")
-        counted = length_histograms(sessions, "1", by=["n"]).where(f"measure = '{measure}' AND session_count = 1")
+        histograms = as_histograms(sessions.groupBy("n").agg(*length_counts()))
+        counted = histograms.where(f"measure = '{measure}' AND session_count = 1")
         assert rows_of(counted.select("n", "bucket")) == expected
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from clickloom.plans.sessions.archive import select_records
 from clickloom.plans.sessions.rollup import session_full_info
+from clickloom.plans.sessions.statistics import session_aggr_stat
 from clickloom.plans.tasks.batches import TASKS_PER_BATCH
 from clickloom.plans.tasks.parameters import InvalidTask, Task
 from clickloom.plans.tasks.reports import session_aggr_stat_multi_task, sessions_filtered_by_task
@@ -64,6 +65,11 @@ def test_a_task_alone(spark, source, members, selected):
     assert [row[0] for row in rows_of(task_sessions(spark, source, task_json(**members)))] == list(selected)
 
 
+def test_the_statistic_obeys_the_same_criteria(spark, source):
+    for members, selected in SELECTIONS[-5:]:
+        assert session_aggr_stat(spark, source, parameters=task_json(**members)).first().session_count == len(selected)
+
+
 def test_all_tasks_together(spark, source):
     expected = [(f"t{n}", session) for n, (_, selected) in enumerate(SELECTIONS * 5) for session in selected]
     assert rows_of(sessions_filtered_by_task(spark, source).select("taskid", "session_id")) == sorted(expected)

@@ -89,6 +89,12 @@ def test_the_session_statistic_reads_four_columns_once_and_shuffles_only_session
     assert work.shuffled_rows < ROWS / 4
 
 
+def test_the_session_statistic_needs_no_broadcast_to_balance_a_user_with_countless_sessions(spark, tables):
+    source = tables(user_visit_action=[action(f"s{number}") for number in range(ROWS)], user_info=[profile()] * ROWS)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert work_of(spark, "session_aggr_stat", source).largest_shuffle_read < ROWS / 10
+
+
 def test_more_tasks_neither_scan_nor_shuffle_the_actions_again(spark, source):
     statistics = work_of(spark, "session_aggr_stat_multi_task", source)
     assert statistics.scanned_rows < 3.1 * ROWS
