@@ -22,7 +22,7 @@ log = logging.getLogger("clickloom")
 
 # What each parameter of a job means. Jobs use one name for one thing, so a name is explained once.
 OPTIONS = {
-    "source": "folder of input tables, or catalog:<database>; for ad streams also kafka://host:port",
+    "source": "folders of input tables joined by commas, or catalog:<database>; for ad streams also kafka://host:port",
     "taskid": "id under which a task's results are stored",
     "parameters": "the task's parameters as a JSON object; by default the setting task.parameters",
     "results": "result store, a folder or a jdbc: address; by default the setting results",

@@ -2,6 +2,7 @@
 
 A *source* is a folder or ``catalog:<database>``. In a folder, a table is ``<table>.parquet`` (one file, a folder of
 files, or a folder of ``date=...`` partitions) or else a versioned table ``<table>`` that one of the jobs wrote there.
+Folders may be put before a source, separated by commas; a table that one of them holds is read from there instead.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ BYTES_PER_BATCH = 256 * 2**30
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The declared columns of an input table. A table that lacks one, or holds it in another type, is refused."""
+    source = _holder(spark, source, table)
     path = f"{source}/{table}.parquet"
     if source.startswith(CATALOG_PREFIX):
         rows = spark.table(_catalog_name(source, table))
@@ -48,6 +50,7 @@ def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
 
     The setting ``stream.bytes`` spreads a backlog over several micro-batches, so that a failure loses little work.
     """
+    source = _holder(spark, source, table)
     batch_size = settings.setting(spark, settings.STREAM_BYTES, str(BYTES_PER_BATCH))
     reader = spark.readStream.option("maxBytesPerTrigger", batch_size)
     if source.startswith(CATALOG_PREFIX):
@@ -60,6 +63,15 @@ def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     return reader.schema(declared_schema(table)).parquet(f"{source}/{name}")
 
 
+def _holder(spark: SparkSession, source: str, table: str) -> str:
+    """The first part of a source that holds the table, or else its last part."""
+    *overrides, base = source.split(",")
+    for folder in overrides:
+        if file_status(spark, f"{folder}/{table}.parquet") or file_status(spark, f"{folder}/{table}"):
+            return folder
+    return base
+
+
 @lru_cache(maxsize=64)
 def _check_files(spark: SparkSession, path: str, status: FileStatus, table: str) -> None:
     """Compare the files' own schema with the declared one. That takes a Spark job, so it is done once per change."""

@@ -1,15 +1,17 @@
-"""Models on small made-up rows: what they have to find, and what they must not look at."""
+"""What the models have to find in made-up rows, what they must not look at, and their parts by brute force."""
 
 from __future__ import annotations
 
+import math
 import random
-from collections import Counter
+from collections import Counter, defaultdict
+from itertools import pairwise
 
 import pytest
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, HOUR
-from clickloom.models.anomalies import score_hours
+from clickloom.models.anomalies import BASELINE_HOURS, MIN_BASELINE_HOURS, conversion_anomaly_alerts, score_hours
 from clickloom.models.click_fraud import ad_click_fraud_score
 from clickloom.models.forecast import hourly_session_forecast
 from clickloom.models.keywords import classify, learn_rules
@@ -19,7 +21,7 @@ from clickloom.models.recommendations import PRIOR_CLICKS, product_recommendatio
 from clickloom.sources.frames import small_frame
 from clickloom.sources.tables import read_actions, read_users
 from tests.odd_tables import odd_tables
-from tests.support import action, at, click, profile, rows_of
+from tests.support import action, at, click, profile, query, rows_of
 
 AFTER_CUTOFF = 30 * DAY
 
@@ -103,6 +105,41 @@ def test_a_script_below_the_blacklist_threshold_outscores_every_shopper(spark, t
     assert others[-1][0] < 0.5 < highest[0]
 
 
+def test_click_habits_equal_a_walk_through_each_users_clicks(spark, odd_source):
+    listing = "SELECT DISTINCT user_id, ad_id, epoch_ms(click_time), province_id, city_id FROM ad_clicks"
+    timelines, habits = defaultdict(list), defaultdict(lambda: (0, 0, 0, 0))
+    for user, ad, millis, *_ in sorted(query(odd_source, listing)):
+        timelines[user, ad].append(millis)
+    for (user, _), times in timelines.items():
+        gaps = [later - earlier for earlier, later in pairwise(times)]
+        clicks, busiest, quick, even = habits[user]
+        habits[user] = (
+            clicks + len(times),
+            max(busiest, *Counter(millis // 86_400_000 for millis in times).values()),
+            quick + sum(gap <= 60_000 for gap in gaps),
+            even + sum(10 * abs(gap - before) <= gap for before, gap in pairwise(gaps)),
+        )
+    assert {row[0]: row[1:5] for row in rows_of(ad_click_fraud_score(spark, odd_source))} == habits
+
+
+def test_hourly_scores_equal_those_computed_hour_by_hour(spark, sample_source):
+    listing = """
+        SELECT epoch_ms(ts) // 3600000, count(*), count(*) FILTER (next_page = 2)
+        FROM page_moves WHERE page_id = 1 GROUP BY 1 ORDER BY 1
+    """
+    hours, expected = query(sample_source, listing), []
+    for hour, views, hits in hours:
+        past = [(seen, taken) for earlier, seen, taken in hours if hour - BASELINE_HOURS <= earlier < hour]
+        z_score = None
+        if len(past) >= MIN_BASELINE_HOURS:
+            rate = (sum(taken for _, taken in past) + 0.5) / (sum(seen for seen, _ in past) + 1)
+            variance = sum((taken - rate * seen) ** 2 / seen for seen, taken in past) / (len(past) - 1)
+            z_score = pytest.approx((hits - rate * views) / math.sqrt(views * max(variance, rate * (1 - rate))))
+        expected.append((hour * HOUR, views, hits, z_score))
+    scored = conversion_anomaly_alerts(spark, sample_source, flow=[1, 2])
+    assert rows_of(scored.select(F.unix_seconds("hour_start"), "view_count", "hit_count", "z_score")) == expected
+
+
 def test_only_the_hours_that_break_with_the_past_raise_alerts(spark):
     rng = random.Random(1)
     counts = {hour: (200, sum(rng.random() < 0.4 for _ in range(200))) for hour in range(200)}
