@@ -64,14 +64,17 @@ class PaymentModel:
             .groupBy("user_id")
             .agg(F.sum("paid").alias("paid_sessions"), F.sum(1 - F.col("paid")).alias("unpaid_sessions"))
         )
-        examples = _with_user_facts(openings, history, users).withColumns(
+        # Sessions that look alike become one weighted example, first per user and then across users. That keeps a hot
+        # user small for the join, and spares each step of the fit a pass over all sessions.
+        alike = openings.groupBy("user_id", "paid", "page_id", "searches", "clicks").count()
+        examples = _with_user_facts(alike, history, users).withColumns(
             {
                 "paid_sessions": F.col("paid_sessions") - F.col("paid"),
                 "unpaid_sessions": F.col("unpaid_sessions") - (1 - F.col("paid")),
             }
         )
-        # Sessions that look alike become one weighted example, so the fit does not pass over all sessions each time.
-        weighted = materialize(examples.withColumns(_features()).groupBy(*_FEATURES, "paid").count())
+        described = examples.withColumns(_features())
+        weighted = materialize(described.groupBy(*_FEATURES, "paid").agg(F.sum("count").alias("count")))
         # One blank example of each outcome keeps the fit defined when training has only one outcome, or no rows.
         prior = small_frame(openings.sparkSession, [(0, 1), (1, 1)], "paid int, count bigint")
         learner = LogisticRegression(
