@@ -7,7 +7,8 @@ a ``--properties-file``) and otherwise from the environment variable ``CLICKLOOM
 from __future__ import annotations
 
 import os
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -40,3 +41,16 @@ def setting(spark: SparkSession, name: str, default: str | None = None) -> str |
 def build_session(app_name: str, options: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended defaults. The master and resources are left to ``spark-submit``."""
     return SparkSession.builder.appName(app_name).config(map={**SESSION_DEFAULTS, **(options or {})}).getOrCreate()
+
+
+@contextmanager
+def session_defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
+    """Set the options that the session leaves unset, for the queries that start within the block."""
+    unset = [name for name in options if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, options[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 import threading
-from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from clickloom.settings import session_defaults
 from clickloom.sources.scratch import output_folder, runs_in_one_process
 from clickloom.sources.versioned import VersionedTable
 
@@ -78,7 +78,7 @@ class StreamJob:
         if runs_in_one_process(self._spark):
             # Each shuffle partition has a state store of its own, and Spark's default of 200 swamps one machine.
             options["spark.sql.shuffle.partitions"] = str(self._spark.sparkContext.defaultParallelism)
-        with _starting, _defaults(self._spark, options):
+        with _starting, session_defaults(self._spark, options):
             query = writer.trigger(**self._trigger).start(checkpointLocation=f"{table_path}_checkpoint")
         try:
             query.awaitTermination()
@@ -94,16 +94,3 @@ def on_days_of(rows: DataFrame, column: str) -> Column:
     """
     days = [f"date_from_unix_date({day})" for (day,) in rows.select(F.unix_date(column)).distinct().collect()]
     return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)
-
-
-@contextmanager
-def _defaults(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves unset, for the queries that start within the block."""
-    unset = [name for name in options if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, options[name])
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
