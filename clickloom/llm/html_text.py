@@ -41,9 +41,9 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 def render(html: str) -> tuple[str | None, str]:
     """The title and the visible text of one page."""
     root = parse(html)
-    titles = (child.children[0] for child in root.children if isinstance(child, Element) and child.tag == "title")
-    title = next(titles, None)
-    return title and " ".join(title.split()), "\n".join(_lines(root, _Inherited()))
+    titles = (child for child in root.children if isinstance(child, Element) and child.tag == "title")
+    title = next((" ".join("".join(each.children).split()) for each in titles), None)
+    return title, "\n".join(_lines(root, _Inherited()))
 
 
 def _render_chunk(chunk: pa.Table) -> list:

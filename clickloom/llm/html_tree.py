@@ -79,10 +79,11 @@ def parse(html: str) -> Element:
         if closing:
             builder.end(tag.lower())
         elif tag:
-            element = builder.start(tag.lower(), attributes)
-            if element.tag in RAW_TEXT:
-                end = _RAW_TEXT_END[element.tag].search(html, position)
-                element.children.append(_decode(html[position : end.start() if end else None]))
+            builder.start(tag.lower(), attributes)
+            if builder.open[-1].tag in RAW_TEXT:
+                end = _RAW_TEXT_END[builder.open[-1].tag].search(html, position)
+                builder.text(html[position : end.start() if end else None])
+                builder.open.pop()
                 position = end.end() if end else len(html)
     builder.text(html[position:])
     return builder.open[0]
@@ -98,7 +99,7 @@ class _Builder:
         if text:
             self.open[-1].children.append(_decode(text))
 
-    def start(self, tag: str, attributes: str = "") -> Element:
+    def start(self, tag: str, attributes: str = "") -> None:
         if tag in BLOCKS:
             self._close({"p"}, _SCOPE | {"button", "select"})
         if tag in _ENDS:
@@ -114,9 +115,8 @@ class _Builder:
             self.open.pop()
         self.open[-1].children.append(element)
         self_closed = attributes.endswith("/") and (tag in ("math", "svg") or self._find(("math", "svg"), ()))
-        if not (tag in VOID or tag in RAW_TEXT or tag in ("html", "head", "body") or self_closed):
+        if not (tag in VOID or tag in ("html", "head", "body") or self_closed):
             self.open.append(element)
-        return element
 
     def end(self, tag: str) -> None:
         if self.open[-1].tag == tag and len(self.open) > 1:
