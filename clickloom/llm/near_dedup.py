@@ -97,7 +97,7 @@ def _classes(
         roots = connected_components(links)
 
         labels = nodes.join(roots, "node", "left").select("bag", F.coalesce("root", "node").alias("root"))
-        placed = store(sketches.drop("bands").join(labels, "bag"))
+        placed = store(sketches.drop("bands").distinct().join(labels, "bag"))
         first = F.min(F.struct(seniority(), "row_key", "doc_id")).alias("first")
         summary = placed.groupBy("root").agg(first, F.count("*").alias("class_size"))
         return materialize(
