@@ -19,7 +19,10 @@ from pyspark.sql import functions as F
 
 from clickloom.llm.learning import fit_logistic, probability, sigmoid
 
-_LEARNING_RATE, _LEAST_LEAF, _RIDGE = 0.2, 3, 0.05
+_LEARNING_RATE, _LEAST_LEAF = 0.2, 3
+
+# Just enough to keep the intercept finite when all labels agree. More would spread weight over near-equal rules.
+_RIDGE = 1e-3
 
 
 class Condition(NamedTuple):
