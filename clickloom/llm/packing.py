@@ -30,6 +30,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Beyond this many ranges they grow instead, which bounds the ids that are sampled to delimit them.
 MAX_RANGES, SAMPLES_PER_RANGE = 2**15, 64
+SHARDS_PER_RANGE = 8
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 _ENDS_SENTENCE = re.compile(r"""(?:[.!?。]["')\]]*|\n)\s*$""")
@@ -49,7 +50,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     penalties: Penalties = Penalties(),
-    shard_bytes: int = 16 * MB,
+    shard_bytes: int = 8 * MB,
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and cut the stream into sequences of at most ``capacity``.
 
@@ -79,7 +80,8 @@ def pack_documents(
             sequences += len(cuts) - 1
 
     rows = docs.select(F.col("doc_id").cast("bigint"), seniority(), text_of())
-    return _in_ranges(rows, 2 * shard_bytes).sortWithinPartitions("seniority", "text").mapInArrow(pack_range, _PIECES)
+    ranged = _in_ranges(rows, SHARDS_PER_RANGE * shard_bytes)
+    return ranged.sortWithinPartitions("seniority", "text").mapInArrow(pack_range, _PIECES)
 
 
 def choose_cuts(places: Sequence[int], penalties: Sequence[int], capacity: int) -> list[int]:
@@ -150,4 +152,5 @@ def _in_ranges(rows: DataFrame, range_bytes: int) -> DataFrame:
     if not bounds:
         return rows.withColumn("range", F.lit(0)).repartition(1)
     place = Bucketizer(splits=[-math.inf, *sorted(bounds), math.inf], inputCol="seniority", outputCol="range")
-    return place.transform(rows).withColumn("range", F.col("range").cast("int")).repartitionById(len(bounds) + 1, "range")
+    ranged = place.transform(rows).withColumn("range", F.col("range").cast("int"))
+    return ranged.repartitionById(len(bounds) + 1, "range")

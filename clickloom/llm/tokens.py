@@ -9,25 +9,28 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from clickloom.llm.arrays import lists, offsets_of, reduce_each, strings
+from clickloom.llm.arrays import lists, offsets_of, strings
 from clickloom.llm.texts import Texts
 
-_PIECES_PER_CALL, _BYTES_PER_CALL = 512, 2**18
+_PIECES_PER_TEXT, _BYTES_PER_CALL, _REMEMBERED_BYTES = 512, 2**18, 2**25
 
 # Bytes that start a character which is surely not white space or ASCII punctuation.
 _STARTS_WORD = bytes(
     chr(byte).isalnum() if byte < 0x80 else byte > 0xC2 and not 0xE1 <= byte <= 0xE3 for byte in range(256)
 )
-_ENDS_CLAUSE = bytes(chr(byte) in ".,;:!?\n" for byte in range(256))
+# ASCII characters that end a word and are no part of an added token's name.
+_ENDS_WORD = bytes(byte < 0x80 and not re.fullmatch(r"[\w|/>]", chr(byte)) for byte in range(256))
 
 
 class ChunkTokenizer:
     """The tokenizer that a ``tokenizers`` JSON ``definition`` describes.
 
     A byte-level tokenizer never merges across certain places, such as the space before a word. Texts are cut there
-    and each distinct piece is encoded once, which on prose is several times faster. Other tokenizers get whole texts.
+    and the ids of recent pieces are remembered, which on prose is several times faster. Other tokenizers get whole
+    texts.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +43,7 @@ class ChunkTokenizer:
         numbers = range(self._tokenizer.get_vocab_size())
         self._token_bytes = np.array([len(self._tokenizer.id_to_token(number)) for number in numbers])
         self.spellings = self._tokenizer.decode_batch([[number] for number in numbers], skip_special_tokens=False)
+        self._forget()
 
     def encode(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all documents end to end, and the offsets of the documents."""
@@ -47,22 +51,35 @@ class ChunkTokenizer:
             return self._encode_each(texts.offsets, texts.data)
         cuts = _safe_cuts(texts)
         pieces = strings(cuts, texts.data).dictionary_encode()
-        ids, offsets = self._encode_distinct(pieces.dictionary)
-        lengths = np.diff(offsets).astype(np.int32)[pieces.indices.to_numpy()]
-        per_document = reduce_each(np.add, lengths, np.searchsorted(cuts, texts.offsets))
-        return lists(offsets, ids).take(pieces.indices).flatten().to_numpy(), offsets_of(per_document)
-
-    def _encode_distinct(self, pieces: pa.LargeStringArray) -> tuple[np.ndarray, np.ndarray]:
-        """Encode runs of pieces as one text where that is safe, and part their ids by the bytes that each stands for."""
-        if not len(pieces):
-            return np.empty(0, np.int32), np.zeros(1, np.int64)
+        known = self._learn(pieces.dictionary)[pieces.indices.to_numpy()]
+        encoded = self._known_ids.take(known)
+        return encoded.flatten().to_numpy(), encoded.offsets.to_numpy()[np.searchsorted(cuts, texts.offsets)]
+
+    def _forget(self) -> None:
+        self._known, self._known_ids = pa.array([], pa.large_string()), pa.array([], pa.list_(pa.int32()))
+
+    def _learn(self, pieces: pa.LargeStringArray) -> np.ndarray:
+        """Encode those of the distinct pieces that are not known yet, and give the place of each among the known."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            self._forget()
+        places = np.full(len(pieces) + 1, -1, np.int32)
+        places[pc.index_in(self._known, pieces).fill_null(-1).to_numpy()] = np.arange(len(self._known))
+        new = np.flatnonzero(places[:-1] < 0)
+        if len(new):
+            places[new], pieces = len(self._known) + np.arange(len(new)), pieces.take(new)
+            self._known = pa.concat_arrays([self._known, pieces])
+            self._known_ids = pa.concat_arrays([self._known_ids, self._encode_distinct(pieces)])
+        return places[:-1]
+
+    def _encode_distinct(self, pieces: pa.LargeStringArray) -> pa.ListArray:
+        """Encode runs of pieces as one text where that is safe, and part their ids by the bytes they stand for."""
         _, offsets, data = pieces.buffers()
         offsets, data = np.frombuffer(offsets, np.int64, len(pieces) + 1), data.to_pybytes()
         apart = ~_spaces_before_words(data)[offsets]
-        apart[::_PIECES_PER_CALL] = apart[-1] = True
+        apart[::_PIECES_PER_TEXT] = apart[-1] = True
         apart[:-1] |= np.diff(offsets) < 2
         ids, _ = self._encode_each(offsets[apart], data)
-        return ids, np.searchsorted(offsets_of(self._token_bytes[ids]), offsets)
+        return lists(np.searchsorted(offsets_of(self._token_bytes[ids]), offsets), ids)
 
     def _encode_each(self, offsets: np.ndarray, data: bytes) -> tuple[np.ndarray, np.ndarray]:
         texts = strings(offsets, data).to_numpy(zero_copy_only=False)
@@ -78,7 +95,7 @@ def _splits_at_words(definition: dict) -> bool:
     """Whether text goes unchanged through the standard byte-level splitter, and no added token can span a cut."""
     splitter = definition["pre_tokenizer"] or {}
     plain_tokens = all(
-        re.fullmatch(r"<[\w|/]+>", token["content"]) and not (token["lstrip"] or token["rstrip"] or token["single_word"])
+        re.fullmatch(r"<[\w|/]+>", token["content"]) and not any(map(token.get, ("lstrip", "rstrip", "single_word")))
         for token in definition["added_tokens"]
     )
     standard = splitter.get("type") == "ByteLevel" and splitter.get("use_regex") and not splitter["add_prefix_space"]
@@ -97,7 +114,7 @@ def _spaces_before_words(data: bytes) -> np.ndarray:
 def _safe_cuts(texts: Texts) -> np.ndarray:
     """Where documents begin and end, before the space in front of a word, and between a word and punctuation."""
     cuts = _spaces_before_words(texts.data)
-    marks = np.flatnonzero(np.frombuffer(texts.data.translate(_ENDS_CLAUSE), bool))
-    cuts[marks[np.frombuffer(_STARTS_WORD, bool)[texts.codes[marks - 1]]]] = True
+    in_word, ends_word = (np.frombuffer(texts.data.translate(table), bool) for table in (_STARTS_WORD, _ENDS_WORD))
+    cuts[1:-1] |= in_word[:-1] & ends_word[1:]
     cuts[texts.offsets] = True
     return np.flatnonzero(cuts)

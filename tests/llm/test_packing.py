@@ -89,14 +89,15 @@ def test_odd_documents_come_back_whole_and_in_order(spark, tokenizer):
 
 def test_cuts_fall_between_sentences_or_better_between_documents(spark):
     sentences = "one two three." * 10
-    pieces = in_order(pack_documents(documents(spark, [(1, sentences), (2, sentences), (3, sentences * 3)]), capacity=64))
+    docs = documents(spark, [(1, sentences), (2, sentences), (3, sentences * 3)])
+    pieces = in_order(pack_documents(docs, capacity=64))
     assert Counter(piece["doc_id"] for piece in pieces) == {1: 1, 2: 1, 3: 2}
     assert all(piece["start"] % 4 == 0 for piece in pieces)
 
 
 def test_the_result_does_not_depend_on_the_partitioning(spark, sample_source):
     docs = read_corpus_table(spark, sample_source, "documents")
-    one, other = (in_order(pack_documents(each, shard_bytes=300_000)) for each in (docs, docs.repartition(7)))
+    one, other = (in_order(pack_documents(each, shard_bytes=75_000)) for each in (docs, docs.repartition(7)))
     assert one == other
     assert [piece["doc_id"] for piece in one] == sorted(piece["doc_id"] for piece in one)
     assert len({piece["sequence_id"] >> 32 for piece in one}) > 2
