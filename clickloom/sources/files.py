@@ -44,11 +44,22 @@ def file_status(spark: SparkSession, location: str) -> FileStatus | None:
     return FileStatus(status.isDirectory(), status.getModificationTime())
 
 
+def folder_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files under a folder."""
+    file_system, path = _locate(spark, folder)
+    return file_system.getContentSummary(path).getLength()
+
+
 def is_partitioned_by(spark: SparkSession, folder: str, column: str) -> bool:
     """Whether the folder has subfolders named ``<column>=<value>``."""
     return len(_glob(spark, f"{folder}/{column}=*")) > 0
 
 
+def is_empty_result(spark: SparkSession, folder: str) -> bool:
+    """Whether a Spark write left only its marker in the folder, as a partitioned write of no rows does."""
+    return len(_glob(spark, f"{folder}/*")) == 1 and file_status(spark, f"{folder}/_SUCCESS") is not None
+
+
 def finished_folders(spark: SparkSession, parent: str) -> list[str]:
     """The names, in order, of the folders directly under ``parent`` that a Spark write has completed."""
     return sorted(marker.getPath().getParent().getName() for marker in _glob(spark, f"{parent}/*/_SUCCESS"))

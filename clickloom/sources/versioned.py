@@ -2,7 +2,8 @@
 
 Spark's overwrite mode empties a folder before it fills it, so a stop in between loses the table. Here each write is a
 new numbered folder, which counts only once Spark has put its ``_SUCCESS`` marker there. A ``full`` folder holds the
-whole table; a ``changes`` folder holds just the rows of one write, so a write costs no more than its own size.
+whole table; a ``changes`` folder holds just the rows of one write, so a write costs no more than its own size. A
+``since<version>`` folder stands in for several of those.
 """
 
 from __future__ import annotations
@@ -14,12 +15,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from clickloom.sources.files import OwnFolder, finished_folders
+from clickloom.sources.files import OwnFolder, finished_folders, folder_bytes
 from clickloom.sources.frames import small_frame
 
 MAX_OPEN_COMMITS = 32
 
-_FULL, _CHANGES = "full", "changes"
+_FULL, _CHANGES, _SINCE = "full", "changes", "since"
 _COMMIT, _CLEARED = "_commit", "_cleared"
 
 
@@ -28,31 +29,45 @@ class _Commit(NamedTuple):
     kind: str
     name: str
 
+    @property
+    def first(self) -> int:
+        """The earliest version that this commit stands in for."""
+        return -1 if self.kind == _FULL else self.version if self.kind == _CHANGES else int(self.kind[len(_SINCE) :])
+
 
 class VersionedTable:
     """The table stored under ``path``.
 
     With a ``key``, a write replaces all earlier rows of the keys it holds. Without one, writes append. A ``schema``
-    (DDL text) lets the table be read before its first write.
+    (DDL text) lets the table be read before its first write, and a condition on the column ``partition_by`` reads
+    only the matching subfolders.
 
     A writer that may repeat itself, such as a restarted stream, numbers its writes with ``version``; a number that
     is already committed is skipped. Numbered writes and :meth:`compact` assume that there is one writer at a time.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), schema: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        key: Sequence[str] = (),
+        schema: str | None = None,
+        partition_by: str | None = None,
+    ):
         self.spark = spark
         self.path = path
         self.key = list(key)
         self.schema = schema
+        self.partition_by = partition_by
         self._written: list[OwnFolder] = []
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """An existing table, with the key that it was written with."""
-        names = finished_folders(spark, path)
-        if not names:
+        table = cls(spark, path)
+        if not (commits := table._commits()):
             raise FileNotFoundError(f"no table has been written to {path}")
-        return cls(spark, path, spark.read.parquet(f"{path}/{names[-1]}").schema[_COMMIT].metadata["key"])
+        return cls(spark, path, table._scan(commits).schema[_COMMIT].metadata["key"])
 
     def latest_version(self) -> int | None:
         """The number of the last complete write, or None before the first."""
@@ -70,13 +85,7 @@ class VersionedTable:
             if self.schema is None:
                 raise FileNotFoundError(f"no table has been written to {self.path}")
             return small_frame(self.spark, [], self.schema)
-        rows = self._scan(commits, where, among)
-        if self.key and len(commits) > 1:
-            newest = self._scan(commits[1:], where, among).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
-            outdated = [F.col(f"row.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
-            outdated.append(F.col(f"row.{_COMMIT}") < F.col(f"newest.{_COMMIT}"))
-            rows = rows.alias("row").join(newest.alias("newest"), outdated, "left_anti")
-        return _visible(rows)
+        return _visible(self._merge(commits, where, among))
 
     def write(self, rows: DataFrame, version: int | None = None, clear: DataFrame | None = None) -> DataFrame:
         """Commit the rows and return them as stored. Keys listed in ``clear`` lose their earlier rows in any case."""
@@ -87,45 +96,57 @@ class VersionedTable:
         return self._commit(rows, _FULL, version)
 
     def compact(self, max_commits: int = MAX_OPEN_COMMITS, before: int | None = None) -> None:
-        """Fold the commits before a version into one folder once reading has to merge more than ``max_commits``.
+        """Fold recent commits before a version into one folder once reading has to merge more than ``max_commits``.
 
-        The rows are sorted, so that conditions on the first key column, or else the first column, can skip files.
+        Folding starts at the oldest commit that the later ones together outweigh. The bulk of a table is thus left
+        alone until as much again has been written, and a row is rewritten only a logarithmic number of times.
         """
         commits = self._commits(before)
-        if len(commits) > max_commits:
-            rows = self.read(before)
-            self._store(rows.orderBy(self.key or rows.columns), _FULL, commits[-1].version)
+        if len(commits) <= max_commits:
+            return
+        sizes = [folder_bytes(self.spark, f"{self.path}/{commit.name}") for commit in commits]
+        start = next((place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :])), len(sizes))
+        start = min(start, len(commits) - 2)
+        rows = self._merge(commits[start:]).drop(_COMMIT)
+        kind = f"{_SINCE}{commits[start].first}" if start else _FULL
+        self._store(rows if start else rows.where(~F.col(_CLEARED)), kind, commits[-1].version)
+
+    def folders(self) -> list[str]:
+        """The folders that make up the table now."""
+        return [f"{self.path}/{commit.name}" for commit in self._commits()]
 
     def superseded(self) -> list[str]:
         """Folders that current readers no longer use, for a retention job to remove."""
-        in_use = {commit.name for commit in self._commits()}
-        return [f"{self.path}/{commit.name}" for commit in self._history() if commit.name not in in_use]
+        return sorted({f"{self.path}/{commit.name}" for commit in self._history()} - set(self.folders()))
 
     def _commit(self, rows: DataFrame, kind: str, version: int | None, clear: DataFrame | None = None) -> DataFrame:
         history = self._history()
         following = history[-1].version + 1 if history else 0
         if version is None or version >= following:
-            commit = self._store(rows, kind, following if version is None else version, clear)
+            marked = rows.withColumn(_CLEARED, F.lit(False))
+            if clear is not None:
+                marked = marked.unionByName(clear.withColumn(_CLEARED, F.lit(True)), allowMissingColumns=True)
+            commit = self._store(marked, kind, following if version is None else version)
         else:
             commit = next((commit for commit in history if commit[:2] == (version, kind)), None)
             if commit is None:
                 raise ValueError(f"{self.path} has already moved past version {version}")
-        return _visible(self._reader(rows.schema).parquet(f"{self.path}/{commit.name}"))
+        return _visible(self._load([commit], rows.schema))
 
-    def _store(self, rows: DataFrame, kind: str, version: int, clear: DataFrame | None = None) -> _Commit:
-        if kind == _FULL:
+    def _store(self, marked: DataFrame, kind: str, version: int) -> _Commit:
+        if kind != _CHANGES:
             self._remove_own_superseded()
         folder = OwnFolder(self.spark, self.path, f"{version:012d}-{kind}")
-        marked = rows.withColumn(_CLEARED, F.lit(False))
-        if clear is not None:
-            marked = marked.unionByName(clear.withColumn(_CLEARED, F.lit(True)), allowMissingColumns=True)
-        writer = marked.select("*", F.lit(folder.name).alias(_COMMIT, metadata={"key": self.key})).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder.path)
+        rows = marked.select("*", F.lit(folder.name).alias(_COMMIT, metadata={"key": self.key}))
+        if self.partition_by:
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(folder.path, partitionBy=self.partition_by)
         self._written.append(folder)
         return _Commit(version, kind, folder.name)
 
     def _remove_own_superseded(self) -> None:
-        """Remove what this object wrote before the latest full folder. Its readers have had a generation to finish."""
+        """Remove what this object wrote and has since superseded. Its readers have had a generation to finish."""
         superseded = self.superseded() if self._written else []
         for folder in [folder for folder in self._written if folder.path in superseded]:
             folder.remove()
@@ -133,23 +154,46 @@ class VersionedTable:
 
     def _history(self) -> list[_Commit]:
         parts = [(name.split("-"), name) for name in finished_folders(self.spark, self.path)]
-        return [_Commit(int(part[0]), part[1], name) for part, name in parts]
+        commits = (_Commit(int(part[0]), part[1], name) for part, name in parts)
+        return sorted(commits, key=lambda commit: (commit.version, -commit.first))
 
     def _commits(self, before: int | None = None) -> list[_Commit]:
-        """The newest full folder and the changes after it."""
-        history = [commit for commit in self._history() if before is None or commit.version < before]
-        start = max((place for place, commit in enumerate(history) if commit.kind == _FULL), default=0)
-        return history[start:]
-
-    def _scan(self, commits: Sequence[_Commit], where: Column | None, among: DataFrame | None) -> DataFrame:
-        reader = self._reader(StructType.fromDDL(self.schema)) if self.schema else self.spark.read
-        rows = reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        """The commits that no later one stands in for."""
+        current: list[_Commit] = []
+        for commit in self._history():
+            if before is None or commit.version < before:
+                while commit.kind != _CHANGES and current and current[-1].version >= commit.first:
+                    current.pop()
+                current.append(commit)
+        return current
+
+    def _merge(
+        self, commits: Sequence[_Commit], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        """For each key, the rows of the last of the commits that holds it."""
+        rows = self._scan(commits, where, among)
+        if not self.key or len(commits) == 1:
+            return rows
+        newest = self._scan(commits[1:], where, among).groupBy(*self.key).agg(F.max(_COMMIT).alias(_COMMIT))
+        outdated = [F.col(f"row.{name}").eqNullSafe(F.col(f"newest.{name}")) for name in self.key]
+        outdated.append(F.col(f"row.{_COMMIT}") < F.col(f"newest.{_COMMIT}"))
+        return rows.alias("row").join(newest.alias("newest"), outdated, "left_anti")
+
+    def _scan(
+        self, commits: Sequence[_Commit], where: Column | None = None, among: DataFrame | None = None
+    ) -> DataFrame:
+        rows = self._load(commits, StructType.fromDDL(self.schema) if self.schema else None)
         if where is not None:
             rows = rows.where(where)
         return rows if among is None else rows.join(among, among.columns, "left_semi").select(*rows.columns)
 
-    def _reader(self, schema: StructType):
-        return self.spark.read.schema(StructType(list(schema)).add(_CLEARED, "boolean").add(_COMMIT, "string"))
+    def _load(self, commits: Sequence[_Commit], schema: StructType | None) -> DataFrame:
+        # Without the option, Spark refuses to read several folders that each have partitions.
+        reader = self.spark.read.option("ignoreInvalidPartitionPaths", "true")
+        if schema is not None:
+            reader = reader.schema(StructType(list(schema)).add(_CLEARED, "boolean").add(_COMMIT, "string"))
+        rows = reader.parquet(*(f"{self.path}/{commit.name}" for commit in commits))
+        return rows.select(*schema.names, _CLEARED, _COMMIT) if schema and self.partition_by else rows
 
 
 def _visible(rows: DataFrame) -> DataFrame:

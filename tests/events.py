@@ -22,6 +22,10 @@ class Work:
     def scanned_rows(self) -> int:
         return sum(task["Input Metrics"]["Records Read"] for task in self.tasks)
 
+    @property
+    def written_rows(self) -> int:
+        return sum(task["Output Metrics"]["Records Written"] for task in self.tasks)
+
     @property
     def shuffled_rows(self) -> int:
         return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in self.tasks)

@@ -73,3 +73,13 @@ def test_compaction_keeps_the_rows_and_removes_only_folders_that_this_writer_mad
     assert rows_of(table.read()) == [("a", 5), *((f"k{value}", value) for value in range(6)), ("old", 0)]
     assert str(foreign) in table.superseded()
     assert len(list(Path(output).iterdir())) == 5
+
+
+def test_compaction_leaves_a_large_history_alone_and_keeps_what_was_cleared_from_it(spark, table, rows):
+    table.write(spark.range(50_000).selectExpr("string(id) AS key", "int(id) AS value"))
+    [history] = table.folders()
+    for value in range(4):
+        table.write(rows(("0", value)), clear=rows((f"{value + 1}", 0)).select("key"))
+        table.compact(max_commits=2)
+    assert table.folders()[:-1] == [history]
+    assert rows_of(table.read().where("value < 6")) == [("0", 3), ("5", 5)]
