@@ -1,12 +1,14 @@
-"""Joins against per-key summaries."""
+"""Joins that stay balanced when one key is very frequent."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+SALT, SALTS = "_salt", 32
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows, among which one key may be very frequent, to a table that was just aggregated by that key.
@@ -17,3 +19,17 @@ def join_summary(rows: DataFrame, summary: DataFrame, on: str | Sequence[str], h
     """
     keys = [on] if isinstance(on, str) else list(on)
     return rows.join(summary.withColumns({key: F.greatest(key, key) for key in keys}), keys, how)
+
+
+def with_salt(rows: DataFrame, serial: Column | None = None) -> DataFrame:
+    """Deal the rows of a scan out over the values of ``SALT``, by their position unless they have a ``serial`` number.
+
+    Adaptive execution judges skew by compressed bytes, so it overlooks a flood of equal rows. Joining on the salt as
+    well, to a much smaller table that has gone through :func:`for_every_salt`, spreads those too.
+    """
+    return rows.withColumn(SALT, F.pmod(F.hash(F.monotonically_increasing_id() if serial is None else serial), SALTS))
+
+
+def for_every_salt(rows: DataFrame) -> DataFrame:
+    """Each row once for every value of ``SALT``."""
+    return rows.withColumn(SALT, F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
