@@ -33,7 +33,7 @@ from clickloom.plans.sessions import (
 )
 from clickloom.plans.tasks import parameters, reports, selection
 from clickloom.plans.users import activity, history, identity, reach, value
-from clickloom.plans.warehouse import erasure, integrity, load, profiles, quality, repair
+from clickloom.plans.warehouse import erasure, integrity, load, profiles, quality, repair, sync
 from clickloom.streaming import activity as live_activity
 from clickloom.streaming import ad_counts, attribution, audience, fraud, ingest, page_flow
 
@@ -48,6 +48,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         repair.action_format_repair,
         repair.action_filing_lag,
         profiles.user_changes_batch_apply,
+        sync.user_changes_database_sync,
         erasure.deleted_user_erasure,
         profiles.user_info_database_query,
         rollup.session_rollup,
