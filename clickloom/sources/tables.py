@@ -10,25 +10,33 @@ from __future__ import annotations
 from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from clickloom import settings
-from clickloom.sources.files import FileStatus, file_status, is_partitioned_by
+from clickloom.sources.files import FileStatus, file_status, is_empty_result, is_partitioned_by
 from clickloom.sources.schemas import ACTIONS, COLUMNS, USERS, check_schema, declared_schema
 from clickloom.sources.versioned import VersionedTable
 
 CATALOG_PREFIX = "catalog:"
 BYTES_PER_BATCH = 256 * 2**30
 
+# The partition column of a warehouse's actions: their ``date`` if that is a day written yyyy-MM-dd, and otherwise null.
+FILED_UNDER = "filed_under"
+
 
 def read_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """The declared columns of an input table. A table that lacks one, or holds it in another type, is refused."""
     source = _holder(spark, source, table)
     path = f"{source}/{table}.parquet"
-    if source.startswith(CATALOG_PREFIX):
-        rows = spark.table(_catalog_name(source, table))
-    elif status := file_status(spark, path):
+    in_catalog = source.startswith(CATALOG_PREFIX)
+    if not in_catalog and (status := file_status(spark, path)):
         _check_files(spark, path, status, table)
         return spark.read.schema(declared_schema(table)).parquet(path).selectExpr(*COLUMNS[table])
+    folder = _catalog_folder(spark, source, table) if in_catalog else _stored(spark, source, table).folders()[-1]
+    if table == ACTIONS and folder and _is_laid_out_by_day(spark, folder):
+        rows = _read_by_day(spark, folder)
+    elif in_catalog:
+        rows = spark.table(_catalog_name(source, table))
     else:
         rows = VersionedTable.open(spark, f"{source}/{table}").read()
     check_schema(table, dict(rows.dtypes))
@@ -49,6 +57,7 @@ def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
     """An input table as a stream of the files that are added to it.
 
     The setting ``stream.bytes`` spreads a backlog over several micro-batches, so that a failure loses little work.
+    A table that a job wrote can be followed as long as no later run has replaced it, which would repeat its rows.
     """
     source = _holder(spark, source, table)
     batch_size = settings.setting(spark, settings.STREAM_BYTES, str(BYTES_PER_BATCH))
@@ -57,7 +66,10 @@ def stream_table(spark: SparkSession, source: str, table: str) -> DataFrame:
         return reader.table(_catalog_name(source, table))
     status = file_status(spark, f"{source}/{table}.parquet")
     if status is None:
-        raise FileNotFoundError(f"there is nothing to follow at {source}/{table}.parquet")
+        stored = _stored(spark, source, table)
+        if stored.latest_version() > 0:
+            raise ValueError(f"{stored.path} has been rewritten; a stream needs a folder that was written once")
+        return reader.schema(declared_schema(table)).parquet(*stored.folders(), recursiveFileLookup=True)
     # Spark follows a single file only if its name is written as a pattern.
     name = f"{table}.parquet" if status.is_folder else f"{{{table}.parquet}}"
     return reader.schema(declared_schema(table)).parquet(f"{source}/{name}")
@@ -84,3 +96,27 @@ def _check_files(spark: SparkSession, path: str, status: FileStatus, table: str)
 
 def _catalog_name(source: str, table: str) -> str:
     return f"{source.removeprefix(CATALOG_PREFIX)}.{table}"
+
+
+def _catalog_folder(spark: SparkSession, source: str, table: str) -> str | None:
+    """Where a catalog table's files lie; None for a view."""
+    described = spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name)", {"name": _catalog_name(source, table)})
+    return {row.col_name: row.data_type for row in described.collect()}.get("Location")
+
+
+def _stored(spark: SparkSession, source: str, table: str) -> VersionedTable:
+    stored = VersionedTable(spark, f"{source}/{table}")
+    if stored.latest_version() is None:
+        raise FileNotFoundError(f"{source} holds no table {table}")
+    return stored
+
+
+def _is_laid_out_by_day(spark: SparkSession, folder: str) -> bool:
+    return is_partitioned_by(spark, folder, FILED_UNDER) or is_empty_result(spark, folder)
+
+
+def _read_by_day(spark: SparkSession, folder: str) -> DataFrame:
+    """A warehouse's actions. Taking their ``date`` from the partition lets a condition on it skip whole folders."""
+    rows = spark.read.schema(f"{declared_schema(ACTIONS)}, {FILED_UNDER} string").parquet(folder)
+    day = F.col(FILED_UNDER)
+    return rows.where(day.isNotNull()).withColumn("date", day).unionByName(rows.where(day.isNull()))
