@@ -5,10 +5,10 @@ WITH repairs AS (
             replace(regexp_extract(action_time, '^(\d{4}-\d\d-\d\d[ T]\d\d?:\d\d:\d\d)(\.\d+)?$', 1), 'T', ' '),
             '%Y-%m-%d %H:%M:%S'
         ), '%Y-%m-%d %H:%M:%S')) AS action_time,
-        count(*) FILTER (regexp_matches(order_category_ids, '^,|,$')) AS order_category_ids,
-        count(*) FILTER (regexp_matches(order_product_ids, '^,|,$')) AS order_product_ids,
-        count(*) FILTER (regexp_matches(pay_category_ids, '^,|,$')) AS pay_category_ids,
-        count(*) FILTER (regexp_matches(pay_product_ids, '^,|,$')) AS pay_product_ids
+        count(nullif(
+            regexp_matches(COLUMNS('.*_ids'), '^[ ,]|[ ,]$|[ ,],|, ') AND regexp_matches(COLUMNS('.*_ids'), '[^ ,]'),
+            false
+        ))
     FROM user_visit_action
 )
 SELECT column_name, row_count, repaired_count

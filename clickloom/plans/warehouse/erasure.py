@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import NO_ID
-from clickloom.plans.actions import action_kinds, has_id
+from clickloom.operators.joins import SALT, for_every_salt, with_salt
+from clickloom.plans.actions import action_kinds, has_id, has_session
 from clickloom.plans.warehouse.profiles import deciding_changes
 from clickloom.sources.schemas import ACTIONS, USER_CHANGES
 from clickloom.sources.scratch import materialize, output_folder
@@ -19,26 +20,38 @@ def deleted_users(changes: DataFrame) -> DataFrame:
     return deciding_changes(changes).where(has_id("user_id") & (F.col("change_kind") == "delete")).select("user_id")
 
 
-def anonymize(actions: DataFrame, users: DataFrame) -> DataFrame:
-    """All actions, those of the given users as a guest's and without what they typed. Traffic figures stay whole."""
-    marked = actions.join(users.withColumn("erased", F.lit(True)), "user_id", "left")
-    blanked = {"user_id": f"if(erased, {NO_ID}, user_id)", "search_keyword": "if(erased, NULL, search_keyword)"}
-    return marked.withColumns({name: F.expr(value) for name, value in blanked.items()}).select(*actions.columns)
+def mark_erased(actions: DataFrame, users: DataFrame) -> DataFrame:
+    """The actions with two flags: ``own`` for those of the users, and ``guest_search`` for what they typed logged out.
+
+    A guest's search is taken as theirs if one of them acts in the same session, before or after it.
+    """
+    marked = with_salt(actions).join(for_every_salt(users).withColumn("own", F.lit(True)), ["user_id", SALT], "left")
+    logins = actions.where(has_session() & has_id("user_id")).select("session_id", "user_id").distinct()
+    sessions = materialize(logins.join(users, "user_id", "left_semi").select("session_id").distinct())
+    sessions = for_every_salt(sessions).withColumn("shared", F.lit(True))
+    marked = marked.join(sessions, ["session_id", SALT], "left").fillna(False)
+    return marked.withColumn("guest_search", F.col("shared") & ~has_id("user_id") & action_kinds()["search"])
 
 
 def deleted_user_erasure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
     """Write the actions to ``output`` without the ids and searches of deleted accounts, and count those per date.
 
-    The source is left as it is, so the erasure is complete only once the new table has replaced it.
+    Their actions become a guest's, so traffic figures stay whole. An output that already holds actions is refused,
+    since its earlier versions would stay readable. The erasure is complete once the new table has replaced the source.
     """
+    erased = VersionedTable(spark, f"{output_folder(spark, output, 'erased')}/{ACTIONS}")
+    if erased.latest_version() is not None:
+        raise ValueError(f"{erased.path} holds earlier versions of the actions; erase into a new folder")
     actions, users = read_actions(spark, source), materialize(deleted_users(read_table(spark, source, USER_CHANGES)))
-    VersionedTable(spark, f"{output_folder(spark, output, 'erased')}/{ACTIONS}").replace(anonymize(actions, users))
-    per_user = actions.groupBy("date", "user_id").agg(
-        F.count("*").alias("actions"), F.count_if(action_kinds()["search"]).alias("searches")
-    )
-    erased = per_user.join(users, "user_id", "left_semi")
-    return erased.groupBy("date").agg(
-        F.count("*").alias("user_count"),
-        F.sum("actions").alias("action_count"),
-        F.sum("searches").alias("search_count"),
+    marked, own, typed = mark_erased(actions, users), F.col("own"), F.col("own") | F.col("guest_search")
+    user, keyword = F.when(own, NO_ID).otherwise(F.col("user_id")), F.when(~typed, F.col("search_keyword"))
+    erased.replace(marked.withColumns({"user_id": user, "search_keyword": keyword}).select(*actions.columns))
+    return (
+        marked.where(typed)
+        .groupBy("date")
+        .agg(
+            F.count_distinct(F.when(own, F.col("user_id"))).alias("user_count"),
+            F.count_if(own).alias("action_count"),
+            F.count_if(action_kinds()["search"]).alias("search_count"),
+        )
     )

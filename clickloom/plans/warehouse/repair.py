@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
-from clickloom.functions.text import pad_two_digits, trim_commas
+from clickloom.functions.text import non_empty, pad_two_digits, trim_commas
 from clickloom.functions.times import is_after, is_before, is_valid_time, parse_date, parse_date_key, seconds_between
 from clickloom.operators.parsing import with_parsed
 from clickloom.plans.actions import has_time
@@ -35,7 +35,7 @@ def standard_forms() -> dict[str, Column]:
     return {
         "date": F.coalesce(F.when(date.contains("/") | ~date.contains("-"), filing_day().cast("string")), date),
         "action_time": F.when(looks_unusual & is_valid_time(time), time).otherwise(written),
-        **{name: trim_commas(F.col(name)) for name in ID_LISTS},
+        **{name: _standard_list(F.col(name)) for name in ID_LISTS},
     }
 
 
@@ -72,3 +72,10 @@ def action_filing_lag(spark: SparkSession, source: str) -> DataFrame:
             F.greatest(F.max(seconds_between(opens, time)), F.lit(0)).alias("max_delay_seconds"),
         )
     )
+
+
+def _standard_list(text: Column) -> Column:
+    """A comma list without padding and empty tokens. One that has nothing else stays, since it still marks an order."""
+    tokens = F.array_remove(F.transform(F.split(text, ","), lambda token: F.trim(token)), "")
+    tidy = F.when(text.contains(" ") | text.contains(",,"), F.array_join(tokens, ",")).otherwise(trim_commas(text))
+    return F.coalesce(non_empty(tidy), text)

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import uuid
 from datetime import timedelta
 from pathlib import Path
 
@@ -7,6 +8,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from clickloom.functions.times import DAY
 from clickloom.plans.tasks.selection import task_sessions
 from clickloom.plans.users.history import user_profile_history
 from clickloom.plans.warehouse import load
@@ -20,11 +22,13 @@ from clickloom.plans.warehouse.profiles import (
 )
 from clickloom.plans.warehouse.quality import RejectedActions, action_quarantine, action_resend_cleanup
 from clickloom.plans.warehouse.repair import action_format_repair
+from clickloom.plans.warehouse.sync import PROFILES, REJECTED, user_changes_database_sync
+from clickloom.sources.database import Database, Transaction
 from clickloom.sources.schemas import USER_CHANGES, SchemaMismatch
 from clickloom.sources.tables import read_actions, read_table, read_users
 from clickloom.sources.versioned import VersionedTable
 from tests.events import recorded
-from tests.support import NOON, action, assert_matches_sql, at, profile, rows_of, stopping_at
+from tests.support import NOON, action, assert_matches_sql, at, configured, profile, rows_of, stopping_at
 
 
 def test_loaded_tables_replace_earlier_ones_after_a_stop_and_serve_as_a_source(spark, tables, odd_source, output):
@@ -40,6 +44,22 @@ def test_loaded_tables_replace_earlier_ones_after_a_stop_and_serve_as_a_source(s
     assert work.scanned_rows == 2, "one profile, and one of the two date partitions"
 
 
+def test_a_warehouse_folder_needs_no_catalog_and_is_pruned_despite_odd_dates(spark, tables, output, caplog):
+    odd = [action(date=written) for written in ("", "2019-10-11 ", "x" * 300)]
+    source = tables(user_visit_action=[action(second=day * DAY) for day in range(5)] + odd)
+    with caplog.at_level("INFO", "clickloom"):
+        for _ in range(2):
+            warehouse_load(spark, source, output, "forgotten")
+    assert f"no longer uses {output}/user_visit_action/000000000000-full" in caplog.text
+    spark.sql("DROP TABLE forgotten.user_visit_action")
+
+    stored = read_actions(spark, output)
+    assert rows_of(stored) == rows_of(read_actions(spark, source))
+    with configured(spark, {"spark.sql.parquet.filterPushdown": "false"}), recorded(spark) as work:
+        assert len(rows_of(stored.where("date BETWEEN '2019-10-11' AND '2019-10-12'"))) == 3
+    assert work.scanned_rows == 2 + len(odd)
+
+
 def test_a_mistyped_input_stops_the_load_before_any_table_is_touched(spark, tables, output):
     source = tables()
     pq.write_table(pa.table({"product_id": ["one"]}), f"{source}/product_info.parquet/part-0.parquet")
@@ -70,14 +90,14 @@ def test_a_cleaned_table_can_be_cleaned_in_place_and_loses_nothing_more(spark, o
 def test_repair_changes_only_values_whose_meaning_is_certain(spark, tables, output):
     # These misshapen values are made up for the test.
     actions = [
-        action("a", date="2019/10/10", action_time="2019-10-10T7:00:00.25", pay_product_ids=",1,,2,"),
-        action("b", date="20191010", action_time="2019-10-10 25:00:00"),
+        action("a", date="2019/10/10", action_time="2019-10-10T7:00:00.25", pay_product_ids=" 1, 2,,3,"),
+        action("b", date="20191010", action_time="2019-10-10 25:00:00", pay_product_ids=" ,"),
         action("c", date="10/10/2019", action_time=None),
     ]
     action_format_repair(spark, tables(user_visit_action=actions), output)
     assert rows_of(read_actions(spark, output).select("session_id", "date", "action_time", "pay_product_ids")) == [
-        ("a", "2019-10-10", "2019-10-10 07:00:00", "1,,2"),
-        ("b", "2019-10-10", "2019-10-10 25:00:00", None),
+        ("a", "2019-10-10", "2019-10-10 07:00:00", "1,2,3"),
+        ("b", "2019-10-10", "2019-10-10 25:00:00", " ,"),
         ("c", "10/10/2019", None, None),
     ]
 
@@ -142,6 +162,46 @@ def test_only_accounts_that_stay_deleted_are_erased_and_no_action_is_lost(spark,
     ]
 
 
+def test_a_search_before_login_is_erased_and_no_earlier_version_may_stay(spark, changing, tables, output):
+    guests = [action(session, user=-1, search_keyword="pot") for session in ("deleted", "kept", "")]
+    tables(user_visit_action=[*guests, action("deleted", 5, user=2), action("kept", 5, user=1), action("", user=2)])
+    assert rows_of(deleted_user_erasure(spark, changing, output)) == [("2019-10-10", 1, 2, 1)]
+    searches = read_actions(spark, output).where("search_keyword IS NOT NULL")
+    assert rows_of(searches.select("session_id")) == [("",), ("kept",)]
+    with pytest.raises(ValueError, match="earlier versions"):
+        deleted_user_erasure(spark, f"{output},{changing}", output)
+
+
+def test_changes_reach_a_database_in_one_commit_and_only_once(spark, changing, tables, monkeypatch):
+    monkeypatch.setenv("CLICKLOOM_DATABASE_URL", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
+    database = Database.from_settings(spark)
+
+    def ages() -> list[tuple]:
+        return rows_of(database.read(PROFILES).select("user_id", "age"))
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
+        execute = Transaction.execute
+        patch.setattr(Transaction, "execute", lambda self, sql: execute(self, sql.replace(f"INTO {REJECTED}", "")))
+        user_changes_database_sync(spark, changing)
+    assert ages() == [(1, 10), (1, 11), (2, 20), (3, 30), (3, 30)]
+
+    report = [(1, 0, True, 12), (2, 2, False, None), (3, 1, False, None), (4, 1, False, None), (6, 0, True, None)]
+    columns = ("change_id", "rows_matched", "is_current", "age")
+    assert rows_of(user_changes_database_sync(spark, changing).select(*columns)) == report
+    tables(user_info_change=[change(7, "insert", 1, second=7, age=99)])
+    assert rows_of(user_changes_database_sync(spark, changing).select(*columns)) == [*report, (7, 0, False, None)]
+    assert ages() == [(1, 12), (3, 30), (3, 30), (4, None)]
+    assert rows_of(database.read(REJECTED).select("change_id")) == [(5,)]
+
+
+def test_the_database_itself_leaves_out_other_ages_and_sexes(spark, tables):
+    source = tables(user_info=[profile(1, sex="female"), profile(2, sex="male"), profile(3, 60, sex="female")])
+    selection = user_info_database_query(spark, source)
+    with recorded(spark) as work:
+        assert len(rows_of(selection)) == 1
+    assert work.scanned_rows == 1
+
+
 def test_query_parameters_are_values_and_a_rerun_replaces_the_export(spark, tables):
     # A value made up to look like an SQL injection.
     hostile = "' OR '1'='1"
