@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import day_of
+from clickloom.functions.times import day_of, period_of
 from clickloom.plans.actions import action_kinds, session_actions, user_actions
 from clickloom.plans.products.categories import COUNTS, daily_category_counts, rank_categories
 from clickloom.plans.sessions.lengths import as_histograms, length_counts
 from clickloom.plans.sessions.rollup import measure_sessions
-from clickloom.plans.warehouse.repair import filing_day
+from clickloom.sources.pruning import on_days_of
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.runner import StreamJob, on_days_of
+from clickloom.streaming.closing import ClosingJob, ClosingRule
+from clickloom.streaming.runner import StreamJob
 
 
 def session_histogram_stream(
@@ -21,12 +22,12 @@ def session_histogram_stream(
 ) -> DataFrame:
     """Keep the visit-length and step-length histograms. A session that grows leaves its old buckets for new ones.
 
-    A session is stored under the day on which the job first saw it. That never changes, so its earlier lengths are
-    found without reading the sessions of other days.
+    A session is stored under the day on which it seemed to start when the job first saw it. That never changes, so
+    its earlier lengths are found without reading the sessions of other days.
     """
     job = StreamJob(spark, output, interval)
     columns = "first_seen date, session_id string, visit_length bigint, step_length bigint"
-    lengths = job.table("session_lengths", columns, ["first_seen", "session_id"])
+    lengths = job.table("session_lengths", columns, ["first_seen", "session_id"], partition_by="first_seen")
     histograms = job.table("session_histograms", "measure string, bucket string, session_count bigint")
 
     def move_sessions(changed: DataFrame, batch: int) -> None:
@@ -38,8 +39,9 @@ def session_histogram_stream(
         buckets = counts.groupBy("measure", "bucket").agg(F.sum("session_count").alias("session_count"))
         histograms.replace(buckets, version=batch)
 
-    timed = session_actions(stream_table(spark, source, ACTIONS)).withColumn("seen", F.current_date())
-    sessions = measure_sessions(timed, F.min("seen").alias("first_seen"))
+    sighting = F.struct(F.current_timestamp().alias("at"), day_of(F.col("second")).alias("day"))
+    timed = session_actions(stream_table(spark, source, ACTIONS)).withColumn("sighting", sighting)
+    sessions = measure_sessions(timed, F.min("sighting")["day"].alias("first_seen"))
     job.maintain(lengths, sessions.select(*lengths.key, "visit_length", "step_length"), move_sessions)
     return histograms.read()
 
@@ -75,26 +77,39 @@ def finished_visits_stream(
     output: str | None = None,
     interval: str | None = None,
     idle_seconds: int = 1800,
-    delay: str = "1 day",
+    delay: str = "4 days",
+    quorum: int = 3,
 ) -> DataFrame:
     """Append each user's visit once it is over, with its orders and payments, to trigger follow-ups like reminders.
 
-    A visit is over when the stream has moved ``idle_seconds`` and ``delay`` past its last action. Its state is then
-    dropped, and so are actions that come later than that. Actions dated after their filing day are ignored, so with
-    a delay of a day no client's fast clock can end the visits of others early.
+    A visit is over when the stream has moved ``idle_seconds`` and ``delay`` past its last action; the default delay
+    covers uploads that are filed three days late. The stream has reached a time once ``quorum`` users have acted then
+    or later and the job's own clock has passed it, so a client with a wrong clock ends nobody's visit. Actions for a
+    time that is already closed are kept in the table ``finished_visits_late``.
     """
     kinds = action_kinds()
-    visits = (
-        user_actions(stream_table(spark, source, ACTIONS))
-        .where(day_of(F.col("second")) <= filing_day())
-        .withColumn("time", F.timestamp_seconds("second"))
-        .withWatermark("time", delay)
-        .groupBy("user_id", F.session_window("time", f"{idle_seconds} seconds"))
-        .agg(
-            F.timestamp_seconds(F.min("second")).alias("start_time"),
-            F.timestamp_seconds(F.max("second")).alias("end_time"),
-            F.count("*").alias("step_length"),
-            *(F.count_if(kinds[kind]).alias(f"{kind}_count") for kind in ("order", "pay")),
-        )
-    )
-    return StreamJob(spark, output, interval).append("finished_visits", visits.drop("session_window"))
+
+    def visits_of(rows: DataFrame, together: Column) -> DataFrame:
+        counts = (F.sum(name).alias(name) for name in ("step_length", "order_count", "pay_count"))
+        visits = rows.groupBy("user_id", together.alias("together"))
+        visits = visits.agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *counts)
+        return visits.drop("together").withColumn("closes", F.unix_seconds("end_time") + idle_seconds)
+
+    def summarize(actions: DataFrame) -> DataFrame:
+        """No pause within a period of ``idle_seconds`` can end a visit."""
+        times = dict.fromkeys(("start_time", "end_time"), F.timestamp_seconds("second"))
+        counts = {"step_length": F.lit(1)} | {f"{kind}_count": kinds[kind].cast("int") for kind in ("order", "pay")}
+        return visits_of(actions.withColumns(times | counts), period_of(F.col("second"), idle_seconds))
+
+    def merge(parts: DataFrame) -> DataFrame:
+        lasts = F.make_interval(secs=F.col("closes") - F.unix_seconds("start_time"))
+        return visits_of(parts, F.session_window("start_time", lasts))
+
+    def clock(visits: DataFrame) -> int | None:
+        past = visits.where(F.col("end_time") <= F.current_timestamp()).groupBy("user_id")
+        latest = past.agg(F.unix_seconds(F.max("end_time")).alias("last")).orderBy(F.desc("last")).take(quorum)
+        return latest[-1].last if len(latest) == quorum else None
+
+    actions = user_actions(stream_table(spark, source, ACTIONS))
+    rule = ClosingRule(summarize, merge, clock, deadline=F.col("second"))
+    return ClosingJob(actions, rule, "finished_visits", output, delay).run(interval)

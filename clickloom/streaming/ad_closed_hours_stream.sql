@@ -3,5 +3,4 @@ SELECT date_trunc('hour', received_at) AS window_start, window_start + INTERVAL
     count(*) AS click_count
 FROM clicks
 WHERE window_end + INTERVAL 10 MINUTES <= (SELECT max(received_at) FROM clicks)
-    AND window_end > '1970-01-01' -- where the watermark starts
 GROUP BY window_start, ad_id

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import MILLIS, day_of, period_of
 from clickloom.plans.ads.performance import attribute_orders, click_events, order_events
+from clickloom.sources.pruning import on_days_of
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
 from clickloom.streaming.ingest import click_stream
-from clickloom.streaming.runner import StreamJob, on_days_of
+from clickloom.streaming.runner import StreamJob
 
 
 def ad_order_attribution_stream(
@@ -22,7 +23,7 @@ def ad_order_attribution_stream(
     both streams are stored by day, and a batch recomputes just the user's days that its events can affect.
     """
     job = StreamJob(spark, output, interval)
-    events = job.table("orders_and_clicks", "day date, user_id bigint, millis bigint, ad_id bigint")
+    events = job.table("orders_and_clicks", "day date, user_id bigint, millis bigint, ad_id bigint", partition_by="day")
     credits = job.table(
         "order_attribution",
         "user_id bigint, order_time timestamp, ad_id bigint, click_time timestamp",

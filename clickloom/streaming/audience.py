@@ -6,44 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.buckets import age_band
+from clickloom.operators.joins import SALT, for_every_salt, join_summary, with_salt
 from clickloom.sources.schemas import CITIES
 from clickloom.sources.tables import read_table, read_users
 from clickloom.streaming.ingest import click_stream
 from clickloom.streaming.runner import StreamJob
 
-_VIEWER = ("ad_id", "city_id", "user_id")
-_VIEWERS = "ad_id bigint, city_id bigint, user_id bigint, age_band string, area string, click_count bigint"
+_VIEWER = ("ad_id", "area", "user_id")
+_TOTALS = "ad_id bigint, age_band string, area string, click_count bigint, user_count bigint"
 
 
-def describe_viewers(counts: DataFrame, users: DataFrame, cities: DataFrame) -> DataFrame:
-    """Click counts per ad, city and user with the band of the user's greatest age and the city's area."""
-    ages = users.groupBy("user_id").agg(F.max("age").alias("age"))
-    area = F.coalesce("area", F.lit("unknown"))
-    joined = counts.join(ages, "user_id", "left").join(cities, "city_id", "left")
-    return joined.select(*_VIEWER, age_band().alias("age_band"), area.alias("area"), "click_count")
-
-
-def audience_totals(viewers: DataFrame) -> DataFrame:
-    """The rows of the table ``ad_viewers`` as clicks and distinct users per ad, age band and area."""
-    return viewers.groupBy("ad_id", "age_band", "area").agg(
-        F.sum("click_count").alias("click_count"), F.count_distinct("user_id").alias("user_count")
-    )
+def audience_gains(viewers: DataFrame, users: DataFrame) -> DataFrame:
+    """What a batch's viewers add to each ad, area and band of a user's greatest age. Other profiles are skipped."""
+    ages = users.join(viewers.select("user_id").distinct(), "user_id", "left_semi").groupBy("user_id")
+    described = join_summary(viewers, ages.agg(F.max("age").alias("age")), "user_id", "left")
+    new_users = F.col("is_new").cast("bigint").alias("user_count")
+    return described.select("ad_id", age_band().alias("age_band"), "area", "click_count", new_users)
 
 
 def ad_audience_stream(
     spark: SparkSession, source: str, output: str | None = None, interval: str | None = None
 ) -> DataFrame:
-    """The clicks and exact distinct users that each ad reaches, by age band and area.
+    """Keep the clicks and exact distinct users that each ad reaches, by age band and area.
 
-    Clicks are counted per ad, city and user before they meet the profiles, so a busy user does not skew that join.
-    The profiles are read anew for each micro-batch.
+    The stream's state counts the clicks of each viewer, who is new if all of them are in the current batch. So a batch
+    adds to the totals without reading earlier ones. Profiles are read anew for each batch: a click counts in the band
+    that its user is in then, and a user in that of their first click.
     """
     job = StreamJob(spark, output, interval)
-    viewers = job.table("ad_viewers", _VIEWERS, _VIEWER)
-
-    def describe(changed: DataFrame) -> DataFrame:
-        return describe_viewers(changed, read_users(spark, source), read_table(spark, source, CITIES))
-
-    counts = click_stream(spark, source).groupBy(*_VIEWER).agg(F.count("*").alias("click_count"))
-    job.maintain(viewers, counts, prepare=describe)
-    return audience_totals(viewers.read())
+    viewers = job.table("ad_viewers", "ad_id bigint, area string, user_id bigint, click_count bigint, is_new boolean")
+    totals = job.table("ad_audience", _TOTALS)
+
+    def fold(rows: DataFrame) -> DataFrame:
+        arrived = F.count_if(F.col("so_far").isNull())
+        return rows.groupBy(*_VIEWER).agg(arrived.alias("click_count"), (arrived == F.max("so_far")).alias("is_new"))
+
+    def add_up(arrived: DataFrame, batch: int) -> None:
+        both = totals.read(before=batch).unionByName(audience_gains(arrived, read_users(spark, source)))
+        sums = (F.sum(name).alias(name) for name in ("click_count", "user_count"))
+        totals.replace(both.groupBy("ad_id", "age_band", "area").agg(*sums), version=batch)
+
+    cities = for_every_salt(read_table(spark, source, CITIES))
+    located = with_salt(click_stream(spark, source), F.col("message_id")).join(cities, ["city_id", SALT], "left")
+    clicks = located.select(*_VIEWER).fillna({"area": "unknown"})
+    running = clicks.groupBy(*_VIEWER).agg(F.count("*").alias("so_far"))
+    job.maintain(viewers, clicks.unionByName(running, allowMissingColumns=True), add_up, prepare=fold)
+    return totals.read()

@@ -12,12 +12,13 @@ from clickloom.operators.sequences import SLICE_WIDTH
 from clickloom.plans.actions import session_actions
 from clickloom.plans.pages.flow import CHECKOUT_FLOW, flow_counts, with_conversion_rate
 from clickloom.plans.pages.moves import SESSION, STEP_ORDER, link_steps, page_moves, page_steps
+from clickloom.sources.pruning import on_days_of
 from clickloom.sources.schemas import ACTIONS
 from clickloom.sources.tables import stream_table
-from clickloom.streaming.runner import StreamJob, on_days_of
+from clickloom.streaming.runner import StreamJob
 
-_STEPS = "day date, session_id string, slice bigint, second bigint, page_id bigint, views bigint"
-_ENDS = "session_id string, slice bigint, ends array<struct<second: bigint, page_id: bigint>>"
+_STEPS = "day date, session_id string, slice bigint, second bigint, page_id bigint, views bigint, days array<date>"
+_ENDS = "day date, session_id string, slice bigint, ends array<struct<second: bigint, page_id: bigint>>"
 _RATES = "action_date date, from_page bigint, to_page bigint, view_count bigint, hit_count bigint"
 
 
@@ -32,18 +33,21 @@ def page_flow_conversion_stream(
 
     A batch counts the moves around its actions twice, with and without them, and adds the difference to the totals.
     What can be next to an action are the steps of its own half hour and the two ends of the session's other half
-    hours. Those ends have a table of their own, so a batch never reads all steps of a long session.
+    hours. Those ends have a table of their own, so a batch never reads all steps of a long session. Both tables are
+    stored by day, and the stream's state knows each session's days, so a batch reads only its own and the nearest.
     """
     job = StreamJob(spark, output, interval)
-    steps = job.table("page_steps", _STEPS)
-    ends = job.table("slice_ends", _ENDS)
+    steps = job.table("page_steps", _STEPS, partition_by="day")
+    ends = job.table("slice_ends", _ENDS, partition_by="day")
     rates = job.table("daily_page_flow", f"{_RATES}, conversion_rate double")
 
-    def correct_rates(arrived: DataFrame, batch: int) -> None:
+    def correct_rates(stored: DataFrame, batch: int) -> None:
+        arrived, calendars = stored.where("day IS NOT NULL"), stored.where("day IS NULL").select(*SESSION, "days")
         touched = ends.write(_slice_ends(arrived), version=batch).drop("ends")
-        nearby = steps.read(before=batch, where=on_days_of(arrived, "day"), among=touched)
+        nearby = steps.read(before=batch, where=on_days_of(touched, "day"), among=touched)
+        adjacent = _adjacent_days(touched, calendars)
         elsewhere = (
-            ends.read(before=batch, among=touched.select(*SESSION))
+            ends.read(before=batch, where=on_days_of(adjacent, "day"), among=adjacent)
             .join(touched, touched.columns, "left_anti")
             .selectExpr(*SESSION, "inline(ends)", "1L AS views")
         )
@@ -57,18 +61,28 @@ def page_flow_conversion_stream(
         rates.replace(with_conversion_rate(counts), version=batch)
 
     actions = session_actions(stream_table(spark, source, ACTIONS)).select(*SESSION, *STEP_ORDER)
-    job.maintain(steps, actions, correct_rates, prepare=_placed_steps)
+    calendars = actions.groupBy(*SESSION).agg(F.collect_set(day_of(F.col("second"))).alias("days"))
+    job.maintain(steps, actions.unionByName(calendars, allowMissingColumns=True), correct_rates, prepare=_placed_steps)
     return rates.read()
 
 
-def _placed_steps(timed: DataFrame) -> DataFrame:
+def _placed_steps(rows: DataFrame) -> DataFrame:
+    """A batch's steps, and one row without a step for each of its sessions that lists all the session's ``days``."""
     day, slice_no = day_of(F.col("second")), period_of(F.col("second"), SLICE_WIDTH)
-    return page_steps(timed).select(day.alias("day"), *SESSION, slice_no.alias("slice"), *STEP_ORDER, "views")
+    steps = page_steps(rows, [*SESSION, "days"])
+    return steps.select(day.alias("day"), *SESSION, slice_no.alias("slice"), *STEP_ORDER, "views", "days")
 
 
 def _slice_ends(steps: DataFrame) -> DataFrame:
     step = F.struct(*STEP_ORDER)
-    return steps.groupBy(*SESSION, "slice").agg(F.array(F.min(step), F.max(step)).alias("ends"))
+    return steps.groupBy("day", *SESSION, "slice").agg(F.array(F.min(step), F.max(step)).alias("ends"))
+
+
+def _adjacent_days(touched: DataFrame, calendars: DataFrame) -> DataFrame:
+    """Each touched day of a session, and the session's nearest days before and after it."""
+    before, after = "array_max(filter(days, each -> each < day))", "array_min(filter(days, each -> each > day))"
+    days = touched.select(*SESSION, "day").distinct().join(calendars, list(SESSION))
+    return days.selectExpr(*SESSION, f"explode(array_compact(array(day, {before}, {after}))) AS day")
 
 
 def _changed_moves(context: DataFrame, arrived: DataFrame) -> DataFrame:

@@ -5,8 +5,7 @@ from __future__ import annotations
 import threading
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from clickloom.settings import session_defaults
@@ -20,8 +19,6 @@ STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-    # Without this, session windows are not aggregated before their shuffle.
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
 }
 
 # Jobs may run in threads of one session, and must not take back each other's defaults.
@@ -37,9 +34,9 @@ class StreamJob:
         self._trigger = {"processingTime": interval} if interval else {"availableNow": True}
         self._tables: list[VersionedTable] = []
 
-    def table(self, name: str, schema: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(self, name: str, schema: str, key: Sequence[str] = (), partition_by: str | None = None) -> VersionedTable:
         """A table of this job. Writes to it are numbered with the micro-batch, which makes a replay harmless."""
-        self._tables.append(VersionedTable(self._spark, f"{self._folder}/{name}", key, schema))
+        self._tables.append(VersionedTable(self._spark, f"{self._folder}/{name}", key, schema, partition_by))
         return self._tables[-1]
 
     def maintain(
@@ -56,8 +53,6 @@ class StreamJob:
         """
 
         def process(rows: DataFrame, batch: int) -> None:
-            for own in self._tables:
-                own.compact(before=batch)
             if table.latest_version() == batch:
                 # The write below will be skipped, but Spark advances its state only if the batch is computed.
                 rows.write.format("noop").mode("append").save()
@@ -65,6 +60,16 @@ class StreamJob:
             if then is not None:
                 then(changed, batch)
 
+        self.for_each_batch(table, stream, process)
+
+    def for_each_batch(self, table: VersionedTable, stream: DataFrame, store: Callable[[DataFrame, int], None]) -> None:
+        """Pass each micro-batch and its number to ``store``. The checkpoint is kept beside the table."""
+
+        def process(rows: DataFrame, batch: int) -> None:
+            for own in self._tables:
+                own.compact(before=batch)
+            store(rows, batch)
+
         self._run(stream.writeStream.outputMode("update").foreachBatch(process), table.path)
 
     def append(self, name: str, stream: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -84,13 +89,3 @@ class StreamJob:
             query.awaitTermination()
         finally:
             query.stop()
-
-
-def on_days_of(rows: DataFrame, column: str) -> Column:
-    """A condition for the dates in a column, which the calendar bounds. As constants they let a scan skip other days.
-
-    The dates travel as numbers. Python's own cannot hold all that a broken clock sends, and a batch that fails on one
-    would fail again at every restart.
-    """
-    days = [f"date_from_unix_date({day})" for (day,) in rows.select(F.unix_date(column)).distinct().collect()]
-    return F.expr(f"{column} IN ({', '.join(days)})") if days else F.lit(False)

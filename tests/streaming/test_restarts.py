@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
 import pytest
 
 from clickloom.jobs import JOBS
+from clickloom.sources.database import Database
 from clickloom.sources.schemas import ACTIONS, AD_CLICK_LOG
 from clickloom.sources.versioned import VersionedTable
 from tests.odd_tables import odd_tables
@@ -74,3 +76,27 @@ def test_a_backlog_is_worked_off_in_batches_between_which_tables_are_compacted(
     with configured(spark, {"spark.clickloom.stream.bytes": "1"}):
         assert_matches_sql(JOBS[name](spark, source, output), name, source)
     assert len(list(Path(output).glob("*_checkpoint/commits/[0-9]*"))) == 4
+
+
+@pytest.mark.parametrize("name", ["ad_closed_hours_stream", "finished_visits_stream"])
+def test_an_unordered_backlog_closes_as_if_it_were_one_batch_wherever_the_job_stops(spark, deliveries, output, name):
+    *_, source = deliveries
+    with configured(spark, {"spark.clickloom.stream.bytes": "1"}):
+        # The first stop is within the third batch, the second between the final rows and the open ones.
+        for method, call in (("write", 6), ("replace", 2)):
+            with stopping_at(VersionedTable, method, call):
+                JOBS[name](spark, source, output)
+        forget_last_batch(output)
+        closed = JOBS[name](spark, source, output)
+    assert not closed.isEmpty()
+    assert_matches_sql(closed, name, source)
+    [late] = Path(output).glob("*_late")
+    assert VersionedTable.open(spark, str(late)).read().isEmpty()
+
+
+def test_totals_are_upserted_into_a_database_and_a_replay_changes_nothing(spark, deliveries, output):
+    name, url = "ad_clicks_by_day_geo_stream", f"jdbc:derby:memory:{uuid.uuid4().hex};create=true"
+    for source in deliveries:
+        JOBS[name](spark, source, output, mirror=url)
+        assert_matches_sql(Database(spark, url).read("clicks_by_day_geo"), name, source)
+        forget_last_batch(output)
