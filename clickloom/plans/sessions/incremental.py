@@ -5,80 +5,94 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.numbers import total
 from clickloom.functions.text import known_id, non_empty
+from clickloom.functions.times import parse_date
 from clickloom.plans.actions import session_actions
 from clickloom.plans.sessions.rollup import combine_measures, measure_sessions, start_and_end_times
+from clickloom.sources.pruning import on_days_of, on_values_of
 from clickloom.sources.scratch import materialize, output_folder
 from clickloom.sources.tables import read_actions
 from clickloom.sources.versioned import VersionedTable
 
-_TERM_COUNTS = ("keyword_count", "category_count")
-_TERMS = "session_id string, kind int, term string"
-_SESSIONS = (
-    "session_id string, user_id bigint, start bigint, end bigint, visit_length bigint, step_length bigint,"
-    " keyword_count bigint, category_count bigint, first_load int, last_load int"
-)
+SESSION_BUCKETS = 16
+
+_MEASURES = "session_id string, user_id bigint, start bigint, end bigint, step_length bigint"
+_PARTS = f"{_MEASURES}, keyword string, category bigint, date string, day date"
+_SESSIONS = f"{_MEASURES}, visit_length bigint, keyword_count bigint, category_count bigint, dates array<string>"
 
 
 class SessionTable:
     """The sessions of all loads merged so far, stored under ``folder``.
 
-    Distinct counts cannot be added up, so the keywords and categories of each session are kept as rows of a second
-    table, and a load adds only those that are new. A merge writes just the sessions that its load touches.
+    A load is all actions of some filing dates. Distinct counts cannot be added up, so each date is kept as *parts*:
+    the measures per session, keyword and category. A session's row lists its dates, which makes it the index to its
+    parts. A merge reads that column in the buckets of its own sessions, and then the parts of just those dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._terms = VersionedTable(spark, f"{folder}/session_terms", schema=_TERMS)
-        self._sessions = VersionedTable(spark, f"{folder}/sessions", key=["session_id"], schema=_SESSIONS)
-
-    def merge(self, load: int, actions: DataFrame) -> None:
-        """Merge the actions of a load. Loads are numbered from 1, and one that is already merged is skipped."""
-        merged = self._sessions.latest_version() or 0
-        if load <= merged:
-            return
-        if load != merged + 1:
-            raise ValueError(f"load {merged + 1} has to be merged before load {load}")
-        for table in (self._terms, self._sessions):
-            table.compact(before=load)
-
-        timed = session_actions(actions)
-        loads = {"first_load": F.lit(load), "last_load": F.lit(load)}
-        arrived = materialize(measure_sessions(timed)).withColumns(loads)
-        touched = arrived.select("session_id")
-        terms = _terms(timed)
-        new_terms = terms.join(self._terms.read(before=load, among=touched), terms.columns, "left_anti")
-        gains = self._terms.write(new_terms, version=load).select(
-            "session_id", *(F.expr(f"if(kind = {kind}, 1L, 0L) AS {name}") for kind, name in enumerate(_TERM_COUNTS))
-        )
-        parts = (
-            self._sessions.read(before=load, among=touched)
-            .unionByName(arrived, allowMissingColumns=True)
-            .unionByName(gains, allowMissingColumns=True)
+        self._parts = VersionedTable(spark, f"{folder}/session_parts", ["day", "date"], _PARTS, "day")
+        self._sessions = VersionedTable(
+            spark, f"{folder}/sessions", ["bucket", "session_id"], f"{_SESSIONS}, bucket int", "bucket"
         )
-        sessions = combine_measures(
-            parts,
-            *(total(F.col(name)).alias(name) for name in _TERM_COUNTS),
-            F.min("first_load").alias("first_load"),
-            F.max("last_load").alias("last_load"),
+        self._ledger = VersionedTable(
+            spark, f"{folder}/merged_dates", ["date"], "date string, actions bigint, checksum bigint"
         )
-        self._sessions.write(sessions, version=load)
 
-    def read(self) -> DataFrame:
-        """One row per session, with the first and last load that touched it."""
+    def merge(self, actions: DataFrame) -> None:
+        """Merge a load. Loads may come in any order, overlap or be empty.
+
+        A date whose actions are those merged before, or several copies of them, is skipped. One that has changed, for
+        instance because it was still filling up, replaces its earlier actions. After a stop, merge the load again.
+        """
+        delivered = materialize(_parts_of(actions))
+        totals = delivered.groupBy("date").sum("step_length", "checksum").toDF("date", "actions", "checksum")
+        merged = self._ledger.read().selectExpr("date AS known_date", "actions AS known", "checksum AS known_checksum")
+        is_repeat = "date = known_date AND actions % known = 0 AND checksum = known_checksum * (actions div known)"
+        changed = materialize(totals.join(merged, F.expr(is_repeat), "left_anti"))
+        if not changed.isEmpty():
+            arrived = delivered.join(changed, "date", "left_semi").drop("checksum")
+            self._revise_sessions(arrived, changed.select("date", _day()))
+            self._parts.write(arrived)
+            self._ledger.write(changed)
+            for table in (self._sessions, self._parts, self._ledger):
+                table.compact()
+
+    def read(self, load_starts: Sequence[str] = ()) -> DataFrame:
+        """One row per session, with the first and last load that touched it if loads begin at the given dates."""
+
+        def load_of(date: Column) -> Column:
+            return sum(((date >= start).cast("int") for start in load_starts), F.lit(1))
+
         return self._sessions.read().select(
             "session_id",
             "user_id",
             *start_and_end_times(),
             "visit_length",
             "step_length",
-            *_TERM_COUNTS,
-            "first_load",
-            "last_load",
+            "keyword_count",
+            "category_count",
+            load_of(F.array_min("dates")).alias("first_load"),
+            load_of(F.array_max("dates")).alias("last_load"),
+        )
+
+    def _revise_sessions(self, arrived: DataFrame, dates: DataFrame) -> None:
+        """Roll up anew the sessions that the dates hold now or held before."""
+        replaced = self._parts.read(where=on_days_of(dates, "day"), among=dates)
+        touched = materialize(arrived.unionByName(replaced).select(_bucket(), "session_id").distinct())
+        known = self._sessions.read(where=on_values_of(touched, "bucket"), among=touched)
+        others = known.select(F.explode("dates").alias("date")).subtract(dates.select("date"))
+        others = materialize(others.select("date", _day()))
+        kept = self._parts.read(where=on_days_of(others, "day"), among=others).join(touched, "session_id", "left_semi")
+        sessions = combine_measures(
+            arrived.unionByName(kept),
+            F.count_distinct("keyword").alias("keyword_count"),
+            F.count_distinct("category").alias("category_count"),
+            F.collect_set("date").alias("dates"),
         )
+        self._sessions.write(sessions.select("*", _bucket()), clear=replaced.select(_bucket(), "session_id").distinct())
 
 
 def session_table_incremental_merge(
@@ -89,22 +103,28 @@ def session_table_incremental_merge(
 ) -> DataFrame:
     """Merge the actions into the stored session table in loads, a new one starting at each of the given dates.
 
-    A load is merged only once, so its dates should be complete. To add a load, run again with one more start date.
+    Run it again whenever actions have arrived. The source may hold all dates or just the new ones, but each date whole.
     """
-    actions = read_actions(spark, source)
+    actions, starts = read_actions(spark, source), sorted(set(load_starts))
     table = SessionTable(spark, output_folder(spark, output, "sessions"))
-    for load, (first, following) in enumerate(pairwise(["", *load_starts, None]), start=1):
+    for first, following in pairwise(["", *starts, None]):
         from_first = actions.where(F.col("date") >= first)
-        table.merge(load, from_first if following is None else from_first.where(F.col("date") < following))
-    return table.read()
-
-
-def _terms(timed: DataFrame) -> DataFrame:
-    """The distinct keywords (``kind`` 0) and categories (``kind`` 1) of each session."""
-    keyword, category = non_empty(F.col("search_keyword")), known_id(F.col("click_category_id"))
-    return (
-        timed.where(keyword.isNotNull() | category.isNotNull())
-        .select("session_id", F.posexplode(F.array(keyword, category.cast("string"))).alias("kind", "term"))
-        .where(F.col("term").isNotNull())
-        .distinct()
-    )
+        table.merge(from_first if following is None else from_first.where(F.col("date") < following))
+    return table.read(starts)
+
+
+def _parts_of(actions: DataFrame) -> DataFrame:
+    terms = {"keyword": non_empty(F.col("search_keyword")), "category": known_id(F.col("click_category_id"))}
+    # Hashes of 24 bits can be summed over any day's actions without overflow.
+    checksum = F.sum(F.shiftright(F.xxhash64("session_id", "user_id", "second", *terms), 40)).alias("checksum")
+    parts = measure_sessions(session_actions(actions).withColumns(terms), checksum, within=["date", *terms])
+    return parts.drop("visit_length").select("*", _day())
+
+
+def _day() -> Column:
+    """The partition of a filing date. Those that are not written as ``yyyy-MM-dd`` share one."""
+    return F.coalesce(parse_date(F.col("date")), F.date_from_unix_date(F.lit(0))).alias("day")
+
+
+def _bucket() -> Column:
+    return F.pmod(F.hash("session_id"), F.lit(SESSION_BUCKETS)).alias("bucket")

@@ -23,6 +23,7 @@ from clickloom.sources.frames import small_frame
 from clickloom.sources.results import FolderStore, open_store
 from clickloom.sources.tables import read_actions
 from clickloom.sources.versioned import VersionedTable
+from tests.events import recorded
 from tests.support import action, assert_matches_sql, at, profile, rows_of, stopping_at, task_json, write_tables
 
 
@@ -130,14 +131,37 @@ def test_recomputing_some_dates_leaves_the_others(spark, tables, tmp_path, outpu
     assert rows_of(stored.select("date", "session_count")) == [("2019-10-10", 1), ("2019-10-11", 2)]
 
 
-def test_loads_are_merged_once_and_in_order_also_after_a_stop(spark, odd_source, output):
-    with stopping_at(VersionedTable, "write", 4):
+def test_a_load_is_merged_once_after_a_stop_and_when_it_is_delivered_again(spark, odd_source, output):
+    with stopping_at(VersionedTable, "write", 5):
         session_table_incremental_merge(spark, odd_source, output=output)
-    with pytest.raises(ValueError, match="load 2 has to be merged"):
-        SessionTable(spark, output).merge(3, read_actions(spark, odd_source))
-    for _ in range(2):
-        merged = session_table_incremental_merge(spark, odd_source, output=output)
-        assert_matches_sql(merged, "session_table_incremental_merge", odd_source)
+    session_table_incremental_merge(spark, odd_source, output=output)
+    table, actions = SessionTable(spark, output), read_actions(spark, odd_source)
+    table.merge(actions)
+    table.merge(actions.union(actions))
+    assert_matches_sql(table.read(["2019-10-21", "2019-11-01"]), "session_table_incremental_merge", odd_source)
+
+
+def test_loads_may_arrive_between_runs_in_any_order_and_a_date_may_still_grow(spark, tables, output):
+    for day, keyword in ((25, "pot"), (0, "pot"), (15, "pan"), (25, "lid")):
+        source = tables(user_visit_action=[action(second=day * DAY, search_keyword=keyword)])
+        merged = session_table_incremental_merge(spark, source, output=output)
+        assert_matches_sql(merged, "session_table_incremental_merge", source)
+    assert rows_of(merged) == [("s", 1, at(0), at(25 * DAY), 25 * DAY, 4, 3, 0, 1, 3)]
+    starts = ["2019-10-21", "2019-11-01", "2019-11-03"]
+    assert rows_of(session_table_incremental_merge(spark, source, starts, output))[0][5:] == (4, 3, 0, 1, 4)
+
+
+def test_a_small_load_reads_a_small_part_of_the_store_and_a_corrected_date_loses_its_sessions(spark, tmp_path, output):
+    def merge(name: str, actions: list[dict]) -> None:
+        table.merge(read_actions(spark, write_tables(tmp_path / name, user_visit_action=actions)))
+
+    table = SessionTable(spark, output)
+    merge("history", [action(f"s{number}", -(number % 20) * DAY) for number in range(8000)])
+    with recorded(spark) as work:
+        merge("small", [action("s7", DAY), action("mistake", DAY)])
+    assert work.scanned_rows < 8000 / 3
+    merge("corrected", [action("s7", DAY)])
+    assert rows_of(table.read().groupBy("step_length").count()) == [(1, 7999), (2, 1)]
 
 
 def test_a_robot_is_found_in_a_span_that_crosses_the_clock_minute(spark, tables):
