@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from string import ascii_letters
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +15,9 @@ from clickloom.plans.pages.moves import SESSION, STEP_ORDER, read_steps
 
 def flow_depths(steps: DataFrame, flow: Sequence[int]) -> DataFrame:
     """Per ``depth`` of the flow, the sessions that see its pages up to there in a row, and in order with detours."""
-    if not 0 < len(flow) <= len(ascii_letters):
-        raise ValueError(f"a flow has 1 to {len(ascii_letters)} pages")
-    letters = dict(zip(flow, ascii_letters, strict=False))
+    if not flow:
+        raise ValueError("a flow needs at least one page")
+    letters = dict(zip(dict.fromkeys(flow), filter(str.isalpha, map(chr, count())), strict=False))
     cases = " ".join(f"WHEN {page:d} THEN '{letter}'" for page, letter in letters.items())
     # Seeing a page more often in a row than the flow is long cannot change either depth.
     views = F.expr(f"repeat(CASE page_id {cases} ELSE '{OTHER_EVENT}' END, int(least(views, {len(flow)})))")

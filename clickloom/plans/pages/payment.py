@@ -2,54 +2,72 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
+from clickloom.functions.times import period_of
 from clickloom.operators.joins import join_summary
+from clickloom.operators.sequences import SLICE_WIDTH
 from clickloom.plans.actions import action_kinds, session_actions
 from clickloom.plans.pages.moves import SESSION, STEP_ORDER, link_steps, page_moves, page_steps
-from clickloom.sources.frames import small_frame
 from clickloom.sources.scratch import IterationState, materialize
 from clickloom.sources.tables import read_actions
 
-# Up to this many pages the equations are solved directly, in a matrix of at most 32 MB.
-MAX_DIRECT_PAGES = 2000
-
-_STEPS_PER_CHECK = 8
+_STEPS_PER_CHECK = 6
 
 
 def outcome_counts(actions: DataFrame) -> DataFrame:
-    """Per ``page_id``, how many ``actions`` up to a session's first payment pay, lead to ``next_page`` or leave."""
-    order = [*STEP_ORDER, "pays"]
-    timed = session_actions(actions).withColumn("pays", action_kinds()["pay"])
-    first_payments = timed.where("pays").groupBy(*SESSION).agg(F.min(F.struct(*order)).alias("payment"))
+    """Per ``page_id``, how many ``actions`` up to a session's first payment pay, lead to ``next_page`` or leave.
+
+    The first payment is joined back per session and time slice, so that a crawler's steps never meet in one task.
+    """
+    order, key = [*STEP_ORDER, "pays"], [*SESSION, "slice"]
+    marks = {"pays": action_kinds()["pay"], "slice": period_of(F.col("second"), SLICE_WIDTH)}
+    steps = page_steps(session_actions(actions).withColumns(marks), [*key, "pays"])
+    payments = steps.groupBy(*key).agg(F.min(F.when(F.col("pays"), F.struct(*order))).alias("payment"))
+    first_payments = payments.withColumn("payment", F.min("payment").over(Window.partitionBy(*SESSION)))
     remaining = (
-        join_summary(page_steps(timed, [*SESSION, "pays"]), first_payments, SESSION, "left")
+        join_summary(steps, first_payments, key)
         .where(F.col("payment").isNull() | (F.struct(*order) <= F.col("payment")))
         .withColumn("views", F.expr("if(pays, 1, views)"))
     )
     return (
-        page_moves(link_steps(remaining, order=order))
+        page_moves(link_steps(remaining.drop("payment", "slice"), order=order))
         .groupBy(F.col("from_page").alias("page_id"), "pays", F.col("to_page").alias("next_page"))
         .agg(F.sum("moves").alias("actions"))
     )
 
 
-def payment_probabilities(
-    outcomes: DataFrame, max_direct_pages: int = MAX_DIRECT_PAGES, tolerance: float = 1e-5
-) -> DataFrame:
-    """Solve the absorbing Markov chain that the outcome counts describe.
+def payment_probabilities(outcomes: DataFrame, tolerance: float = 5e-5) -> DataFrame:
+    """Solve the absorbing Markov chain that the outcome counts describe, to a relative error of ``tolerance``.
 
-    Its size is set by the site's pages and not by the traffic. It is solved directly if a count shows that it is
-    small, and by iteration on the cluster otherwise.
+    Each step follows the visits from every page one move further. ``gain`` is the chance of paying at just that move,
+    ``paid`` the sum of the gains, and ``under_way`` the chance that the visit goes on. Nothing is subtracted, so tiny
+    chances keep their precision and a page that cannot lead to a payment is exactly 0.
     """
-    action_count = F.sum("actions").over(Window.partitionBy("page_id"))
-    chain = materialize(outcomes.withColumns({"action_count": action_count, "chance": F.col("actions") / action_count}))
-    pages = chain.select("page_id", "action_count").distinct()
-    small = pages.count() <= max_direct_pages
-    return pages.join(_solve_directly(chain) if small else _solve_iteratively(chain, tolerance), "page_id")
+    page = Window.partitionBy("page_id")
+    # Staying on a page only delays what follows, so a kiosk's endless reloads cost no steps.
+    moves_on = F.when(F.col("next_page") == F.col("page_id"), 0).otherwise(F.col("actions"))
+    shares = {"action_count": F.sum("actions").over(page), "chance": moves_on / F.sum(moves_on).over(page)}
+    chain = materialize(outcomes.withColumns(shares))
+
+    state, positive_before = IterationState(), None
+    pages = chain.groupBy("page_id").agg(total(F.col("chance"), F.col("pays")).alias("gain"))
+    pages = pages.withColumns({"paid": F.col("gain"), "under_way": F.lit(1.0)})
+    while True:
+        for _ in range(_STEPS_PER_CHECK):
+            pages = _step(chain, pages)
+        pages = state.advance(pages)
+        least, most = _still_to_come(pages)
+        positive, doubt = pages.agg(F.count_if(F.col("paid") > 0), F.max(F.try_divide(most - least, "paid"))).first()
+        # A page that is still at 0 stays there once some steps have turned no further page positive.
+        if positive == positive_before and (doubt or 0) <= 2 * tolerance:
+            break
+        positive_before = positive
+    worth = F.when(F.col("paid") > 0, F.least(F.col("paid") + (least + most) / 2, F.lit(1.0))).otherwise(0.0)
+    counts = chain.select("page_id", "action_count").distinct()
+    return counts.join(pages.select("page_id", worth.alias("pay_probability")), "page_id")
 
 
 def page_payment_probability(spark: SparkSession, source: str) -> DataFrame:
@@ -57,44 +75,32 @@ def page_payment_probability(spark: SparkSession, source: str) -> DataFrame:
     return payment_probabilities(outcome_counts(read_actions(spark, source)))
 
 
-def _solve_directly(chain: DataFrame) -> DataFrame:
-    """Double the number of moves taken into account until no visit is still under way.
+def _step(chain: DataFrame, pages: DataFrame) -> DataFrame:
+    """One move further: a page's figures are the means of those of the pages that it leads to."""
 
-    Nothing is subtracted, so tiny chances keep their precision and a page that cannot lead to a payment is exactly 0.
-    """
-    outcomes = chain.select("page_id", "next_page", "pays", "chance").toArrow()
-    pages, origin = np.unique(outcomes["page_id"].to_numpy(), return_inverse=True)
-    chance, pays = outcomes["chance"].to_numpy(), outcomes["pays"].to_numpy()
-    moves_on = outcomes["next_page"].is_valid().to_numpy()
-    onward = np.zeros((len(pages), len(pages)))
-    onward[origin[moves_on], np.searchsorted(pages, outcomes["next_page"].drop_null().to_numpy())] = chance[moves_on]
-    worth = np.bincount(origin[pays], chance[pays], len(pages))
-    while onward.any():
-        worth, onward = worth + onward @ worth, onward @ onward
-    rows = zip(pages.tolist(), worth.clip(max=1).tolist(), strict=True)
-    return small_frame(chain.sparkSession, rows, "page_id bigint, pay_probability double")
-
-
-def _solve_iteratively(chain: DataFrame, tolerance: float) -> DataFrame:
-    """Follow all visits step by step, until those still under way cannot change any page's worth by ``tolerance``.
-
-    A page whose worth is still 0 is settled once a pass turns no further page positive: it cannot reach a payment.
+    def mean(value: Column) -> Column:
+        return total(F.col("chance") * value)
+
+    pays = F.col("pays").cast("double")
+    onward = join_summary(chain, pages.withColumnRenamed("page_id", "next_page"), "next_page", "left")
+    return onward.groupBy("page_id").agg(
+        mean(F.col("gain")).alias("gain"),
+        mean(F.col("gain_before") if "gain_before" in pages.columns else pays).alias("gain_before"),
+        mean(F.coalesce("paid", pays)).alias("paid"),
+        mean(F.col("under_way")).alias("under_way"),
+    )
+
+
+def _still_to_come(pages: DataFrame) -> tuple[Column, Column]:
+    """Bounds on what all further steps add to ``paid``.
+
+    If the last step scaled every page's gain by a factor within some range, so will each later one. The two geometric
+    series meet as soon as visits have forgotten where they began, long before they have all ended.
     """
-    state = IterationState()
-    pages = chain.select("page_id", F.lit(0.0).alias("paid"), F.lit(1.0).alias("under_way")).distinct()
-    positive_before = None
-    while True:
-        for _ in range(_STEPS_PER_CHECK):
-            pages = (
-                join_summary(chain, pages.withColumnRenamed("page_id", "next_page"), "next_page", "left")
-                .groupBy("page_id")
-                .agg(
-                    total(F.col("chance") * F.when(F.col("pays"), 1.0).otherwise(F.col("paid"))).alias("paid"),
-                    total(F.col("chance") * F.col("under_way")).alias("under_way"),
-                )
-            )
-        pages = state.advance(pages)
-        positive, doubt = pages.agg(F.count_if(F.col("paid") > 0), F.max(F.try_divide("under_way", "paid"))).first()
-        if positive == positive_before and (doubt or 0) <= tolerance:
-            return pages.select("page_id", F.col("paid").alias("pay_probability"))
-        positive_before = positive
+    factor = F.when(F.col("gain_before") > 0, F.col("gain") / F.col("gain_before")).when(F.col("gain") > 0, 1.0)
+    lowest, highest = (bound or 0 for bound in pages.agg(F.min(factor), F.max(factor)).first())
+
+    def series(ratio: float) -> Column:
+        return F.col("gain") * F.lit(ratio / (1 - ratio) if ratio < 1 else None)
+
+    return F.coalesce(series(lowest), F.lit(0.0)), F.least(series(highest), "under_way")

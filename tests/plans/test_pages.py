@@ -10,9 +10,8 @@ import pytest
 from clickloom.functions.times import DAY
 from clickloom.plans.pages.depth import page_flow_depth
 from clickloom.plans.pages.flow import page_flow_conversion, page_flow_conversion_multi_task
-from clickloom.plans.pages.payment import outcome_counts, page_payment_probability, payment_probabilities
+from clickloom.plans.pages.payment import page_payment_probability
 from clickloom.sources.results import open_store
-from clickloom.sources.tables import read_actions
 from tests.support import action, query, rows_of, task_json
 
 
@@ -51,6 +50,12 @@ def test_a_repeated_page_breaks_a_direct_run_but_not_a_detour(spark, tables):
     assert rows_of(page_flow_depth(spark, source, [1, 2, 2, 3])) == [(1, 3, 3), (2, 2, 2), (3, 1, 1), (4, 0, 1)]
 
 
+def test_a_flow_may_have_more_pages_than_the_alphabet_has_letters(spark, tables):
+    source = tables(user_visit_action=walk("all", range(70), pause=60) + walk("detour", [*range(60), 99, 60]))
+    depths = rows_of(page_flow_depth(spark, source, range(70)))
+    assert (depths[59], depths[60], depths[69]) == ((60, 2, 2), (61, 1, 2), (70, 1, 1))
+
+
 def solved_by_hand(source: str) -> list[tuple]:
     """Walk every session in order, and solve the equations that its actions give."""
     sessions = defaultdict(list)
@@ -76,10 +81,10 @@ def test_payment_probabilities_solve_the_equations(spark, request, source):
     assert rows_of(page_payment_probability(spark, source)) == solved_by_hand(source)
 
 
-def test_a_site_with_too_many_pages_is_solved_by_iteration(spark, tables):
-    actions = walk("buys", [1, 2, 1, 3]) + walk("leaves", [1, 2, 4, 5]) + walk("bounces", [1])
+def test_cycles_and_endless_reloads_are_solved_and_a_dead_end_is_worth_exactly_nothing(spark, tables):
+    actions = walk("buys", [1, 2, 1, 3]) + walk("leaves", [1, 2, 4, 5]) + walk("kiosk", [0] * 5000 + [1])
     actions[3]["pay_product_ids"] = "7"
     source = tables(user_visit_action=actions)
-    solved = payment_probabilities(outcome_counts(read_actions(spark, source)), max_direct_pages=2)
-    assert rows_of(solved) == solved_by_hand(source)
-    assert rows_of(solved)[-2:] == rows_of(page_payment_probability(spark, source))[-2:] == [(4, 1, 0), (5, 1, 0)]
+    solved = rows_of(page_payment_probability(spark, source))
+    assert solved == solved_by_hand(source)
+    assert solved[-2:] == [(4, 1, 0), (5, 1, 0)]
