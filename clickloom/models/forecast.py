@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+from itertools import pairwise
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -14,63 +17,93 @@ from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions, read_table
 
 HOURS_PER_WEEK = 168
-HISTORY_WEEKS = 8
 
 # A city's own daily rhythm is trusted as much as everyone's once this many of its sessions fall in an hour of the day.
 PRIOR_SESSIONS = 60.0
 TREND_DAMPING = 0.8
 
+# A day with less than this share of a typical day's traffic may hold nothing but strays from wrong clocks.
+BUSY_SHARE = 0.25
+
 
-def hourly_session_forecast(spark: SparkSession, source: str, first_day: str = "2019-11-04") -> DataFrame:
+def hourly_session_forecast(
+    spark: SparkSession, source: str, first_day: str = "2019-11-04", half_life_days: float = 42.0
+) -> DataFrame:
     """Actual and forecast sessions for every city and hour of the week from ``first_day``.
 
-    Single hours of a city are too noisy to repeat. The week's total follows the trend of the weeks before, and is
-    shared out by city, weekday and hour of the day, leaning on a city's own daily rhythm as far as its traffic allows.
+    Single hours of a city are too noisy to repeat. Each day's total follows its weekday and the trend, and is shared
+    out by city and hour of the day, leaning on a city's own daily rhythm as far as its traffic allows. All history
+    counts, with a weight that halves every ``half_life_days``.
     """
     origin = start_of(first_day)
     cities = read_table(spark, source, CITIES).select("city_id")
     traffic = materialize(
         session_actions(read_actions(spark, source))
         .withColumn("hour", period_of(F.col("second") - origin, HOUR))
-        .where(F.col("hour").between(-HISTORY_WEEKS * HOURS_PER_WEEK, HOURS_PER_WEEK - 1))
+        .where(F.col("hour") < HOURS_PER_WEEK)
         .groupBy("city_id", "hour")
         .agg(F.count_distinct("session_id").alias("sessions"))
         .join(cities, "city_id", "left_semi")
     )
-    sessions, is_past = F.col("sessions"), F.col("hour") < 0
+    sessions, is_past, day = F.col("sessions"), F.col("hour") < 0, period_of(F.col("hour"), 24)
+    history = covered_days(dict(traffic.where(is_past).groupBy(day).sum("sessions").collect()))
+
+    weight = F.pow(0.5, F.greatest(max(history, default=0) - day, F.lit(0)) / half_life_days)
     slots = traffic.groupBy("city_id", F.pmod("hour", F.lit(HOURS_PER_WEEK)).alias("slot")).agg(
-        total(sessions, is_past).alias("past"), total(sessions, ~is_past).alias("actual_sessions")
+        total(sessions * weight, is_past).alias("past"), total(sessions, ~is_past).alias("actual_sessions")
     )
     every_slot = cities.withColumn("slot", F.explode(F.sequence(F.lit(0), F.lit(HOURS_PER_WEEK - 1).cast("bigint"))))
     grid = every_slot.join(slots, ["city_id", "slot"], "left").fillna(0)
-
-    week = period_of(F.col("hour"), HOURS_PER_WEEK)
-    weekly = dict(traffic.where(is_past).groupBy(week).sum("sessions").take(HISTORY_WEEKS))
+    day_total = F.lit(next_week_totals(history, half_life_days))[period_of(F.col("slot"), 24)]
     return grid.select(
         "city_id",
         F.timestamp_seconds(origin + F.col("slot") * HOUR).alias("hour_start"),
         "actual_sessions",
-        (next_week_total(weekly) * _share_of_week(sum(weekly.values()) or 1)).alias("forecast_sessions"),
+        (day_total * _share_of_day(slots.agg(F.sum("past")).first()[0] or 1)).alias("forecast_sessions"),
     )
 
 
-def next_week_total(weekly: dict[int, int]) -> float:
-    """Week 0's total from those of weeks -1, -2 and so on: their mean, plus a damped trend given three or more."""
-    if not weekly:
-        return 0.0
-    weeks, totals = zip(*weekly.items(), strict=True)
-    level = float(np.mean(totals))
-    if len(weeks) < 3:
-        return level
-    return max(0.0, level + TREND_DAMPING * (float(np.polyfit(weeks, totals, 1)[1]) - level))
+def covered_days(daily: Mapping[int, int]) -> dict[int, int]:
+    """The totals of the days that the log covers: the busy ones, and the others between two that are a week apart."""
+    if not daily:
+        return {}
+    typical = _weighted_median(list(daily.values()), list(daily.values()))
+    busy = sorted(day for day, sessions in daily.items() if sessions >= BUSY_SHARE * typical)
+    quiet = (day for last, following in pairwise(busy) if following - last <= 7 for day in range(last, following))
+    return {day: daily.get(day, 0) for day in sorted({*busy, *quiet})}
+
+
+def next_week_totals(history: Mapping[int, int], half_life_days: float) -> list[float]:
+    """The totals of days 0 to 6 from those of earlier days: each weekday's mean, moved along a damped trend.
+
+    The trend is the median growth from a day to the same weekday a week later, which a few odd days do not move. It is
+    carried no further than a week past the history, and a weekday that the history lacks gets the mean of all.
+    """
+    if not history:
+        return [0.0] * 7
+    days, totals = np.array(list(history.items())).T
+    weights = 0.5 ** np.minimum((days.max() - days) / half_life_days, 1000)
+    week_before = np.array([history.get(day - 7, 0) for day in days])
+    compared = (totals > 0) & (week_before > 0)
+    growth = _weighted_median(totals[compared] / week_before[compared] - 1, weights[compared]) if compared.any() else 0
+
+    forecasts = []
+    for weekday in range(7):
+        own = weights * (days % 7 == weekday) if np.any(days % 7 == weekday) else weights
+        weeks_ahead = np.average((days.max() - days) // 7 + 1, weights=own)
+        forecasts.append(float(np.average(totals, weights=own) * max(0, 1 + TREND_DAMPING * growth * weeks_ahead)))
+    return forecasts
+
+
+def _weighted_median(values: Sequence[float], weights: Sequence[float]) -> float:
+    return np.quantile(values, 0.5, weights=weights, method="inverted_cdf")
 
 
-def _share_of_week(all_past: int) -> Column:
-    hour_of_day, weekday = F.col("slot") % 24, period_of(F.col("slot"), 24)
+def _share_of_day(all_past: float) -> Column:
+    hour_of_day = F.col("slot") % 24
 
     def past(*group: Column | str) -> Column:
         return F.sum("past").over(Window.partitionBy(*group))
 
     expected = past("city_id") * (past(hour_of_day) / all_past)
-    own_rhythm = (past("city_id", hour_of_day) + PRIOR_SESSIONS) / (expected + PRIOR_SESSIONS)
-    return expected / all_past * own_rhythm * (past(weekday) / all_past)
+    return expected / all_past * (past("city_id", hour_of_day) + PRIOR_SESSIONS) / (expected + PRIOR_SESSIONS)

@@ -3,19 +3,17 @@
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from clickloom.operators.joins import join_summary
-from clickloom.operators.ranking import top_k
 from clickloom.plans.actions import has_id
 from clickloom.sources.scratch import materialize, output_folder
 from clickloom.sources.tables import read_actions
 from clickloom.sources.versioned import VersionedTable
 
-MAX_DIMENSIONS = 1000
-
 
 def category_shares(actions: DataFrame) -> DataFrame:
     """Per user and clicked category, its ``share`` of the user's ``click_count``."""
@@ -29,27 +27,15 @@ def category_shares(actions: DataFrame) -> DataFrame:
 
 
 def assign_segments(shares: DataFrame, segments: int, seed: int = 42) -> DataFrame:
-    """Each user's ``segment``, by k-means on the shares.
-
-    The most widely clicked categories get a dimension each. Any beyond ``MAX_DIMENSIONS`` are hashed onto those.
-    """
-    common = top_k(shares.groupBy("category_id").count(), [], [F.desc("count"), "category_id"], MAX_DIMENSIONS, "axis")
-    axes = materialize(common.drop("count"))
+    """Each user's ``segment``, by k-means on sparse vectors of the shares with one axis per category."""
+    axis = (F.row_number().over(Window.orderBy("category_id")) - 1).alias("axis")
+    axes = materialize(shares.select("category_id").distinct().select("category_id", axis))
     dimensions = axes.count()
     if not dimensions:
         return shares.select("user_id", F.lit(0).alias("segment"))
-    axis = F.coalesce("axis", F.pmod(F.hash("category_id"), F.lit(dimensions)) + 1)
-    coordinates = (
-        shares.join(axes, "category_id", "left")
-        .groupBy("user_id", axis.alias("axis"))
-        .agg(F.sum("share").alias("share"))
-        .groupBy("user_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct("axis", "share"))).alias("shares"))
-    )
-    dense = F.transform(
-        F.sequence(F.lit(1), F.lit(dimensions)), lambda place: F.coalesce(F.try_element_at("shares", place), F.lit(0.0))
-    )
-    vectors = materialize(coordinates).select("user_id", array_to_vector(dense).alias("features"))
+    entries = F.sort_array(F.collect_list(F.struct("axis", "share")))
+    features = _sparse_vector(dimensions, entries["axis"], entries["share"]).alias("features")
+    vectors = materialize(shares.join(axes, "category_id").groupBy("user_id").agg(features))
     model = KMeans(k=segments, seed=seed, maxIter=40, tol=2e-3, predictionCol="segment").fit(vectors)
     return model.transform(vectors).drop("features")
 
@@ -75,3 +61,10 @@ def user_interest_segments(spark: SparkSession, source: str, segments: int = 8,
     )
     distance = F.sqrt(F.greatest(F.col("own") + F.col("mean_norm"), F.lit(0.0))).alias("distance")
     return join_summary(own_terms, norms, "segment").select("user_id", "click_count", "segment", distance)
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """Spark has no function that builds a sparse vector, but it reads one from JSON without leaving the JVM."""
+    fields = {"type": F.lit(0), "size": F.lit(size), "indices": indices, "values": values}
+    stored = F.struct(*(value.alias(name) for name, value in fields.items()))
+    return F.from_json(F.to_json(F.struct(stored.alias("vector"))), StructType().add("vector", VectorUDT()))["vector"]

@@ -12,7 +12,7 @@ from clickloom.models.propensity import session_payment_propensity
 from clickloom.models.recommendations import product_recommendations
 from clickloom.models.segments import user_interest_segments
 from clickloom.sources.versioned import VersionedTable
-from tests.support import query, rows_of
+from tests.support import action, query, rows_of
 
 PAIRS_IN_ORDER = """
     SELECT (avg(place) FILTER (paid = 1) - (sum(paid) + 1) / 2) / sum(1 - paid)
@@ -142,7 +142,14 @@ def test_the_forecast_beats_repeating_last_week(spark, request, source):
     assert error <= 0.9 * repeating_error
 
 
-@pytest.mark.parametrize("source", ["sample_source", "large_source"])
+@pytest.fixture
+def many_categories(tables) -> str:
+    """Made-up users of eight tastes, who between them also click 3,000 rare categories."""
+    clicks = [(user, category) for user in range(600) for category in [user % 8] * 9 + [*range(8 + user, 3008, 600)]]
+    return tables(user_visit_action=[action(user=user, click_category_id=category) for user, category in clicks])
+
+
+@pytest.mark.parametrize("source", ["sample_source", "large_source", "many_categories"])
 def test_segments_are_compact_and_their_means_are_stored(spark, request, source, output):
     source = request.getfixturevalue(source)
     members = rows_of(user_interest_segments(spark, source, output=output))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from clickloom.functions.times import DAY, HOUR
 from clickloom.models.anomalies import BASELINE_HOURS, MIN_BASELINE_HOURS, conversion_anomaly_alerts, score_hours
 from clickloom.models.click_fraud import ad_click_fraud_score
-from clickloom.models.forecast import hourly_session_forecast
+from clickloom.models.forecast import covered_days, hourly_session_forecast, next_week_totals
 from clickloom.models.keywords import classify, learn_rules
 from clickloom.models.next_page import next_page_prediction
 from clickloom.models.propensity import PaymentModel, session_openings, session_payment_propensity
@@ -93,6 +93,22 @@ def test_a_steady_weekly_pattern_is_forecast_whatever_the_week_itself_brings(spa
     assert rows_of(forecast) == [(0, at(28 * DAY), 0, 5.0), (0, at(28 * DAY + HOUR), 1, 0.0)]
 
 
+def test_history_of_any_age_is_used(spark, tables):
+    past = [action(f"s{n}", -week * 7 * DAY) for week in range(20, 24) for n in range(5)]
+    source = tables(user_visit_action=past, city_info=odd_tables()["city_info"])
+    assert rows_of(hourly_session_forecast(spark, source).where("forecast_sessions > 0")) == [(0, at(28 * DAY), 0, 5.0)]
+
+
+def test_stray_actions_and_a_partly_covered_week_leave_the_trend_alone():
+    def week_after(daily: dict[int, int]) -> float:
+        return sum(next_week_totals(covered_days(daily), 42))
+
+    steady = {day: 100 + 10 * (day % 7) for day in range(-28, 0)}
+    assert week_after(steady) == week_after(steady | {-29: 1, -700: 2}) == pytest.approx(910)
+    assert week_after(steady | {-29: 160, -30: 150}) == pytest.approx(910)
+    assert 7 * 1400 < week_after({day: 1500 + 100 * (day // 7) for day in steady}) < 7 * 1500
+
+
 def test_a_script_below_the_blacklist_threshold_outscores_every_shopper(spark, tables):
     rng = random.Random(1)
     shoppers = [click(rng.randrange(3 * DAY), user, rng.randrange(9)) for user in range(60) for _ in range(user % 9)]
