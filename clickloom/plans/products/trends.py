@@ -6,31 +6,46 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of
+from clickloom.operators.joins import join_summary
 from clickloom.operators.ranking import top_k
 from clickloom.plans.actions import session_actions
 from clickloom.plans.products.searches import searches
+from clickloom.sources.scratch import materialize
 from clickloom.sources.tables import read_actions
 
-USUAL_DAYS = 7
+USUAL_DAYS, MIN_USUAL_DAYS = 7, 3
+
+# A day that the busiest of its week outdoes more than this many times holds only strays from wrong clocks.
+MAX_DAY_RATIO = 10
 
 
 def keyword_surges(actions: DataFrame) -> DataFrame:
     """Per day and keyword: the sessions that search it, the daily mean of the week before, and a ``surge`` score.
 
-    The score is the excess in standard deviations of a Poisson count. Counting sessions rather than searches keeps one
-    script from making a trend.
+    The mean is over the days that the log covers, and days with fewer than ``MIN_USUAL_DAYS`` of those before them are
+    left out. The score is the excess in standard deviations of a Poisson count. Counting sessions rather than searches
+    keeps one script from making a trend.
     """
-    daily = (
+    daily = materialize(
         session_actions(searches(actions))
         .groupBy(day_of(F.col("second")).alias("search_date"), "keyword")
         .agg(F.count_distinct("session_id").alias("session_count"))
     )
-    before = Window.partitionBy("keyword").orderBy(F.unix_date("search_date")).rangeBetween(-USUAL_DAYS, -1)
-    compared = daily.withColumn("usual_count", F.coalesce(F.sum("session_count").over(before), F.lit(0)) / USUAL_DAYS)
+    week_before = Window.orderBy(F.unix_date("search_date")).rangeBetween(-USUAL_DAYS, -1)
+    days = daily.groupBy("search_date").agg(F.sum("session_count").alias("volume"))
+    days = days.withColumn("earlier", F.collect_list("volume").over(week_before))
+    busiest = F.greatest("volume", F.array_max("earlier"))
+    covered = F.size(F.filter("earlier", lambda volume: volume * MAX_DAY_RATIO >= busiest))
+    baselines = days.select("search_date", covered.alias("days")).where(F.col("days") >= MIN_USUAL_DAYS)
+
+    earlier = F.coalesce(F.sum("session_count").over(week_before.partitionBy("keyword")), F.lit(0))
+    compared = join_summary(daily.withColumn("earlier", earlier), baselines, "search_date")
+    compared = compared.select(*daily.columns, (F.col("earlier") / F.col("days")).alias("usual_count"))
     return compared.withColumn("surge", F.expr("(session_count - usual_count) / sqrt(usual_count + 1)"))
 
 
-def trending_keywords(spark: SparkSession, source: str, limit: int = 10) -> DataFrame:
+def trending_keywords(spark: SparkSession, source: str, limit: int = 10, min_sessions: int = 3) -> DataFrame:
     """Each day's keywords whose searches rose most above their level of the week before."""
-    rising = keyword_surges(read_actions(spark, source)).where("surge > 0")
+    surges = keyword_surges(read_actions(spark, source))
+    rising = surges.where((F.col("surge") > 0) & (F.col("session_count") >= min_sessions))
     return top_k(rising, ["search_date"], [F.desc("surge"), "keyword"], limit, "trend_rank")
