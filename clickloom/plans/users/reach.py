@@ -16,45 +16,54 @@ SKETCH_PRECISION = 13
 
 
 class CategoryReach:
-    """One HyperLogLog sketch of the clicking users per category and day, stored under ``folder``."""
+    """HyperLogLog sketches of the clicking users per category and day, stored under ``folder``.
+
+    Late uploads spread a day's clicks over several loads and filing dates. Each has its own sketch, and reading unites
+    them.
+    """
 
     def __init__(self, spark: SparkSession, folder: str):
         self._sketches = VersionedTable(
             spark,
             f"{folder}/category_reach",
-            key=["category_id", "day"],
-            schema="category_id bigint, day date, click_count bigint, users binary",
+            key=["load", "date", "category_id", "day"],
+            schema="load string, date string, category_id bigint, day date, click_count bigint, users binary",
         )
 
-    def summarize(self, actions: DataFrame) -> None:
-        """Store the sketches of whole days of actions, in place of any earlier ones for those days."""
-        self._sketches.write(
-            user_actions(actions.where(has_id("click_category_id")))
-            .groupBy(F.col("click_category_id").alias("category_id"), day_of(F.col("second")).alias("day"))
-            .agg(F.count("*").alias("click_count"), F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users"))
-        )
+    def summarize(self, actions: DataFrame, load: str | None = None) -> None:
+        """Add a load of actions, once: a load of the same name replaces its sketches of the filing dates it holds.
+
+        Without a name, a load is known by a checksum of its clicks.
+        """
+        clicks = user_actions(actions.where(has_id("click_category_id")))
+        if load is None:
+            checksum = F.sum(F.xxhash64("user_id", "second", "click_category_id").cast("decimal(38)"))
+            load = str(clicks.agg(checksum).first()[0])
+        filed = F.col("date") if "date" in actions.columns else F.lit("")
+        place = F.col("click_category_id").alias("category_id"), day_of(F.col("second")).alias("day")
+        groups = clicks.groupBy(F.lit(load).alias("load"), filed.alias("date"), *place)
+        users = F.hll_sketch_agg("user_id", SKETCH_PRECISION).alias("users")
+        self._sketches.write(groups.agg(F.count("*").alias("click_count"), users))
+        self._sketches.compact()
 
     def daily(self) -> DataFrame:
         """Clicks and estimated users per category and day."""
-        return self._sketches.read().select(
-            "category_id", F.col("day").cast("string").alias("period"), "click_count", _estimate(F.col("users"))
-        )
+        return _united(self._sketches.read(), F.col("day").cast("string"))
 
     def over(self, period: str, first_day: str = "0001-01-01", last_day: str = "9999-12-31") -> DataFrame:
         """The same for a span of days, labelled ``period``, from the stored sketches alone."""
-        return (
-            self._sketches.read(where=F.col("day").between(first_day, last_day))
-            .groupBy("category_id", F.lit(period).alias("period"))
-            .agg(F.sum("click_count").alias("click_count"), _estimate(F.hll_union_agg("users")))
-        )
+        return _united(self._sketches.read(where=F.col("day").between(first_day, last_day)), F.lit(period))
 
 
-def category_reach_approx(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
+def category_reach_approx(
+    spark: SparkSession, source: str, output: str | None = None, load: str | None = None
+) -> DataFrame:
     """Estimate how many distinct users click each category, per day and over all days."""
     reach = CategoryReach(spark, output_folder(spark, output, "reach"))
-    reach.summarize(read_actions(spark, source))
+    reach.summarize(read_actions(spark, source), load or source)
     return reach.daily().unionByName(reach.over("all"))
 
 
-def _estimate(sketch: Column) -> Column:
-    return F.hll_sketch_estimate(sketch).alias("approx_users")
+def _united(sketches: DataFrame, period: Column) -> DataFrame:
+    users = F.hll_sketch_estimate(F.hll_union_agg("users")).alias("approx_users")
+    return sketches.groupBy("category_id", period.alias("period")).agg(F.sum("click_count").alias("click_count"), users)

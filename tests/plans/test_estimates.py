@@ -14,7 +14,7 @@ from clickloom.plans.products.searches import frequent_keywords_approx
 from clickloom.plans.sessions.statistics import session_ratios_sampled
 from clickloom.plans.users.reach import CategoryReach, category_reach_approx
 from clickloom.sources.versioned import VersionedTable
-from tests.support import action, click, query, rows_of
+from tests.support import action, click, query, rows_of, write_tables
 
 
 def test_reach_is_close_to_the_exact_counts_of_the_sample(spark, sample_source):
@@ -44,6 +44,15 @@ def test_any_span_of_days_is_answered_from_small_stored_sketches(spark, output):
     assert sketches.where(F.length("users") > 9000).isEmpty()
 
 
+def test_a_late_load_adds_to_the_reach_of_its_day_once(spark, tmp_path, output):
+    loads = {"day": [action(user=user, click_category_id=7) for user in range(50)]}
+    loads["late"] = [action(user=user, click_category_id=7) for user in (49, 50)]
+    day, late = (write_tables(tmp_path / name, user_visit_action=actions) for name, actions in loads.items())
+    for source in (day, late, late):
+        reach = category_reach_approx(spark, source, output)
+    assert rows_of(reach) == [(7, "2019-10-10", 52, 51), (7, "all", 52, 51)]
+
+
 def test_audience_overlaps_are_close_for_large_audiences_and_cover_every_pair(spark, tables):
     audiences = {0: range(20_000), 1: range(12_000, 30_000)} | {ad: range(ad, 2 * ad) for ad in range(2, 40)}
     source = tables(ad_click_log=[click(user=user, ad=ad) for ad, users in audiences.items() for user in users])
