@@ -6,9 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
+from clickloom.functions.times import period_of
 from clickloom.operators.ranking import percentiles, top_k
-from clickloom.operators.sequences import with_neighbours
+from clickloom.operators.sequences import SLICE_WIDTH, with_neighbours
+from clickloom.plans.actions import session_actions
 from clickloom.plans.pages.moves import SESSION, STEP_ORDER, link_steps, page_moves, read_steps
+from clickloom.sources.tables import read_actions
 
 DWELL_PERCENTILES = (50, 90, 99)
 
@@ -56,17 +59,27 @@ def dwell_percentiles(steps: DataFrame) -> DataFrame:
     )
 
 
-def leading_paths(steps: DataFrame, length: int, limit: int) -> DataFrame:
-    """The ``limit`` paths of ``length`` pages that most sessions walk. Staying on a page is not a step."""
+def leading_paths(timed: DataFrame, length: int, limit: int) -> DataFrame:
+    """The ``limit`` paths of ``length`` pages that most sessions walk. Staying on a page is not a step.
+
+    Each time slice of a session becomes one ordered array of pages. The paths that cross slices are found in the
+    session's chain of their ends, where a null stands for the middle of a slice.
+    """
     if length < 2:
         raise ValueError("a path needs at least two pages")
-    placed = with_neighbours(steps.drop("views"), SESSION, STEP_ORDER, {"previous": ("page_id", -1)})
-    arrivals = placed.where(~F.col("page_id").eqNullSafe(F.col("previous"))).drop("previous")
-    ahead = {f"page_{offset}": ("page_id", offset) for offset in range(1, length)}
-    pages = ["page_id", *ahead]
+    in_slice = timed.groupBy(*SESSION, period_of(F.col("second"), SLICE_WIDTH).alias("slice"))
+    slices = _without_stays(in_slice.agg(F.sort_array(F.collect_set(F.struct(*STEP_ORDER)))["page_id"].alias("pages")))
+    cut = F.concat(F.slice("pages", 1, length - 1), F.array(F.lit(None)), F.slice("pages", 1 - length, length - 1))
+    ends = F.struct("slice", F.when(F.size("pages") < length, F.col("pages")).otherwise(cut).alias("pages"))
+    chains = slices.groupBy(*SESSION).agg(F.flatten(F.sort_array(F.collect_list(ends))["pages"]).alias("pages"))
+
+    walks = slices.drop("slice").union(_without_stays(chains)).where(F.size("pages") >= length)
+    windows = f"transform(sequence(1, size(pages) - {length - 1}), first -> slice(pages, first, {length}))"
+    pages = [f"page_{place}" for place in range(length)]
     paths = (
-        with_neighbours(arrivals, SESSION, STEP_ORDER, ahead)
-        .where(F.col(pages[-1]).isNotNull())
+        walks.selectExpr(*SESSION, f"explode({windows}) AS path")
+        .select(*SESSION, *(F.col("path")[place].alias(name) for place, name in enumerate(pages)))
+        .dropna()
         .groupBy(*pages)
         .agg(F.count_distinct("session_id").alias("session_count"), F.count("*").alias("walk_count"))
     )
@@ -92,4 +105,8 @@ def page_dwell_quantiles_approx(spark: SparkSession, source: str) -> DataFrame:
 
 def top_page_paths(spark: SparkSession, source: str, length: int = 4, limit: int = 100) -> DataFrame:
     """The paths of consecutive different pages that most sessions walk."""
-    return leading_paths(read_steps(spark, source), length, limit)
+    return leading_paths(session_actions(read_actions(spark, source)), length, limit)
+
+
+def _without_stays(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("pages", F.expr("filter(pages, (page, place) -> NOT page <=> get(pages, place - 1))"))

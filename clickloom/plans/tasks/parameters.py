@@ -135,9 +135,10 @@ def task_params_parse(spark: SparkSession, source: str) -> DataFrame:
 
 def submitted_tasks(spark: SparkSession, source: str) -> list[Task]:
     """The usable tasks of the task table, by id. Unusable ones are logged with their status and skipped."""
-    rows = task_params_parse(spark, source).take(MAX_TASKS + 1)
-    if len(rows) > MAX_TASKS:
-        raise InvalidTask(f"more than {MAX_TASKS} tasks were submitted at once; split the task table")
+    most = int(settings.setting(spark, settings.TASK_LIMIT, str(MAX_TASKS)))
+    rows = task_params_parse(spark, source).take(most + 1)
+    if len(rows) > most:
+        raise InvalidTask(f"more than {most} tasks were submitted; split them or raise {settings.TASK_LIMIT}")
     tasks = []
     for row in rows:
         try:

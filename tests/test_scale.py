@@ -6,9 +6,10 @@ import pytest
 
 from clickloom.jobs import JOBS
 from tests.events import Work, recorded
-from tests.support import action, click, configured, profile, task_json, write_tables
+from tests.odd_tables import odd_tables
+from tests.support import NOON, action, click, configured, profile, task_json, write_tables
 
-ROWS = 20_000
+ROWS, FILES = 20_000, 8
 
 # Partitions stay as the keys fill them, so that a hot key shows.
 MANY_PARTITIONS = {
@@ -17,6 +18,16 @@ MANY_PARTITIONS = {
     "spark.sql.adaptive.localShuffleReader.enabled": "false",
 }
 
+# Every join shuffles, as it would on large tables, and Spark's own thresholds for skew are scaled to the small data.
+SHUFFLED_JOINS = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.files.minPartitionNum": str(FILES),
+}
+
 
 @pytest.fixture(scope="module")
 def source(tmp_path_factory) -> str:
@@ -37,11 +48,16 @@ def source(tmp_path_factory) -> str:
         {"taskid": f"t{day}", "task_param": task_json(startDate=f"2019-10-0{day}", targetPageFlow="1,2")}
         for day in range(1, 6)
     ]
+    folder, actions = tmp_path_factory.mktemp("hot"), crawler + copies + ordinary
+    clicks = [click(60 * number, user=0) for number in range(ROWS)]
+    for part in range(FILES):
+        write_tables(folder, user_visit_action=actions[part::FILES], ad_click_log=clicks[part::FILES])
     return write_tables(
-        tmp_path_factory.mktemp("hot"),
-        user_visit_action=crawler + copies + ordinary,
+        folder,
         user_info=[profile(user) for user in range(ROWS // 40)],
-        ad_click_log=[click(60 * number, user=0) for number in range(ROWS)],
+        user_info_change=[{"change_id": 1, "changed_at": NOON, "change_kind": "delete", "user_id": 0}],
+        product_info=[{"product_id": product} for product in range(503)],
+        city_info=odd_tables()["city_info"],
         analysis_task=tasks,
     )
 
@@ -73,10 +89,29 @@ def work_of(spark, name: str, source: str) -> Work:
         "ad_click_fraud_score",
         "next_page_prediction",
         "finished_visits_stream",
+        "page_payment_probability",
+        "deleted_user_erasure",
+        "session_full_info",
+        "session_profile_coverage",
+        "session_profile_as_of",
+        "session_segment_cube",
+        "task_sessions",
+        "sessions_filtered_by_task",
+        "top_categories_multi_task",
+        "linked_accounts",
+        "dimension_integrity_audit",
+        "product_click_status",
+        "area_top_products",
+        "product_recommendations",
+        "session_payment_propensity",
+        "search_refinements",
+        "keyword_category_model",
+        "ad_audience_stream",
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, source, name):
-    assert work_of(spark, name, source).largest_shuffle_read < ROWS / 3
+    with configured(spark, SHUFFLED_JOINS):
+        assert work_of(spark, name, source).largest_shuffle_read < ROWS / 3
 
 
 def test_the_session_statistic_reads_four_columns_once_and_shuffles_only_sessions(spark, source):
@@ -106,3 +141,13 @@ def test_more_tasks_neither_scan_nor_shuffle_the_actions_again(spark, source):
 
 def test_an_as_of_join_reads_each_side_once(spark, source):
     assert work_of(spark, "unpaid_order_products", source).scanned_rows <= 2 * 3 * ROWS
+
+
+def test_the_full_analysis_scans_the_actions_three_times(spark, source):
+    plans = "\n".join(work_of(spark, "session_analysis_full_run", source).plans)
+    assert plans.count("GreaterThanOrEqual(date,2017-10-20)") == 3
+
+
+def test_page_paths_shuffle_less_than_twice_their_input(spark, sample_source):
+    work = work_of(spark, "top_page_paths", sample_source)
+    assert work.shuffled_rows < 2 * work.scanned_rows
