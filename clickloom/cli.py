@@ -8,7 +8,7 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,7 @@ log = logging.getLogger("clickloom")
 
 # What each parameter of a job means. Jobs use one name for one thing, so a name is explained once.
 OPTIONS = {
-    "source": "folders of input tables joined by commas, or catalog:<database>; for ad streams also kafka://host:port",
+    "source": "folders of input tables joined by commas, or catalog:<database>",
     "taskid": "id under which a task's results are stored",
     "parameters": "the task's parameters as a JSON object; by default the setting task.parameters",
     "results": "result store, a folder or a jdbc: address; by default the setting results",
@@ -40,11 +40,13 @@ OPTIONS = {
     "flow": "page ids in order",
     "fraction": "share of the sessions to sample",
     "grace_seconds": "longest wait that still counts as in time",
+    "half_life_days": "age at which a day of history counts half",
     "highest_age": "upper end of the age range, inclusive",
     "idle_seconds": "longest pause within a visit",
     "late_seconds": "longest delay that does not count as late",
     "length": "number of pages in a path",
     "limit": "number of leaders in each ranking",
+    "load": "name of this load, which a rerun replaces; by default the source",
     "load_starts": "the dates on which a new load begins",
     "lowest_age": "lower end of the age range, inclusive",
     "max_size": "most categories in a set",
@@ -52,8 +54,11 @@ OPTIONS = {
     "min_jaccard": "lowest similarity of a reported pair",
     "min_orders": "fewest orders that hold a frequent set",
     "min_products": "fewest products that a session has to click to be compared",
+    "min_sessions": "fewest sessions that have to search a keyword on the day",
     "min_share": "lowest share of all searches that a keyword needs",
     "min_support": "lowest share of all orders that hold a frequent set",
+    "mirror": "jdbc: address of a database that also gets the totals",
+    "quorum": "users who have to reach a time before the stream counts as having reached it",
     "segments": "number of segments",
     "sex": "the exact value to select",
     "strict": "fail if any action is rejected",
@@ -79,28 +84,35 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
 COMMANDS = {**JOBS, "stored_results": stored_results, "stored_table": stored_table}
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> argparse.ArgumentParser:
     """A parser with one subcommand per job."""
     parser = argparse.ArgumentParser(prog="clickloom", description="Clickstream analytics on Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in COMMANDS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         for parameter in list(inspect.signature(job, eval_str=True).parameters.values())[1:]:
             command.add_argument(f"--{parameter.name.replace('_', '-')}", **_option(parameter))
+        command.add_argument(
+            "--set", action="append", default=[], metavar="NAME=VALUE", help="a setting, such as broker=kafka://host"
+        )
         command.add_argument("--save", metavar="FOLDER", help="write the result to this new Parquet folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print without --save")
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> int:
     """Run one job and return the exit status."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     name, save, show = options.pop("job"), options.pop("save"), options.pop("show")
+    chosen = {f"spark.clickloom.{key}": value for key, _, value in (each.partition("=") for each in options.pop("set"))}
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = build_session(f"clickloom {name}")
+    for key, value in chosen.items():
+        spark.conf.set(key, value)
     try:
-        result = COMMANDS[name](build_session(f"clickloom {name}"), **options)
+        result = jobs[name](spark, **options)
     except (ValueError, FileNotFoundError) as refusal:
         log.error("%s", refusal)
         return 1

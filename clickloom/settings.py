@@ -13,6 +13,7 @@ from contextlib import contextmanager
 from pyspark.sql import SparkSession
 
 TASK_PARAMETERS = "task.parameters"
+TASK_LIMIT = "task.limit"
 RESULTS = "results"
 DATABASE_URL = "database.url"
 DATABASE_USER = "database.user"

@@ -45,6 +45,12 @@ def test_a_stored_result_can_be_read_back(tables, output, tmp_path, capsys):
     assert (row["taskid"], row["session_count"], row["visit_length_1s_3s_ratio"]) == ("autumn", 1, 1.0)
 
 
+def test_a_setting_can_be_given_on_the_command_line(spark, odd_source, caplog):
+    with configured(spark, {"spark.clickloom.task.limit": "100"}):
+        assert cli.main(["task_audience_overlap", "--source", odd_source, "--set", "task.limit=1"]) == 1
+    assert "more than 1 tasks" in caplog.text
+
+
 def test_bad_parameters_and_missing_tables_end_with_a_message(empty_source, output, caplog):
     assert cli.main(["session_aggr_stat", "--source", empty_source, "--parameters", "{}"]) == 1
     assert "startDate and endDate are required" in caplog.text
