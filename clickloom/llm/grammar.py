@@ -80,7 +80,7 @@ class Grammar:
                 self._arcs[-1].append((states.index(following), symbol, weight))
 
     def matches(self, clause: Iterable[int]) -> Iterator[tuple[int, int, float]]:
-        """For the word classes of one clause: the place, the kind (``INSULT`` or ``THREAT``) and weight of each match."""
+        """For one clause's word classes: the place, the kind (``INSULT`` or ``THREAT``) and weight of each match."""
         state = 0
         for place, symbol in enumerate(clause):
             state, written, weight = self._arcs[state][symbol]

@@ -93,26 +93,24 @@ def _classes(
 
         hopeful = store(collisions.join(_private_weights(bags, threshold), "node"))
         members = store(_compare_with_hubs(hopeful, bags, threshold))
-        links = members.where("linked").select("node", "hub").union(_tile_links(members, bags, threshold, tile_shingles))
-        roots = connected_components(links)
+        to_hubs = members.where("linked").select("node", "hub")
+        roots = connected_components(to_hubs.union(_tile_links(members, bags, threshold, tile_shingles)))
 
         labels = nodes.join(roots, "node", "left").select("bag", F.coalesce("root", "node").alias("root"))
         placed = store(sketches.drop("bands").distinct().join(labels, "bag"))
         first = F.min(F.struct(seniority(), "row_key", "doc_id")).alias("first")
         summary = placed.groupBy("root").agg(first, F.count("*").alias("class_size"))
-        return materialize(
-            join_summary(placed, summary, "root").selectExpr(
-                "doc_id", "first.doc_id AS class_id", "class_size", "row_key != first.row_key AS is_duplicate", "row_key"
-            )
-        )
+        columns = ("doc_id", "first.doc_id AS class_id", "class_size", "row_key != first.row_key AS is_duplicate")
+        return materialize(join_summary(placed, summary, "root").selectExpr(*columns, "row_key"))
 
 
 def _private_weights(bags: DataFrame, threshold: float) -> DataFrame:
     """The nodes that may have a link, with their ``weight`` and the ``private`` part of it that no other node has."""
     holders = bags.select("node", F.explode("cells").alias("cell")).groupBy("cell")
     alone = holders.agg(F.min("node").alias("node"), F.count("*").alias("holders")).where("holders = 1")
-    weights = bags.select("node", "weight").join(alone.groupBy("node").agg(F.count("*").alias("private")), "node", "left")
-    return weights.fillna({"private": 0}).where(F.col("weight") - F.col("private") >= threshold * F.col("weight"))
+    private = alone.groupBy("node").agg(F.count("*").alias("private"))
+    weights = bags.select("node", "weight").join(private, "node", "left").fillna({"private": 0})
+    return weights.where(F.col("weight") - F.col("private") >= threshold * F.col("weight"))
 
 
 def _compare_with_hubs(entries: DataFrame, bags: DataFrame, threshold: float) -> DataFrame:
@@ -212,7 +210,8 @@ def _shingle_counts(texts: Texts, shingle_words: int) -> tuple[np.ndarray, np.nd
 
     offsets = offsets_of(sizes)
     for wordless in np.flatnonzero(words.counts == 0):
-        shingles[offsets[wordless]] = xxhash.xxh3_64_intdigest(texts.data[slice(*texts.offsets[wordless : wordless + 2])])
+        start, end = texts.offsets[wordless : wordless + 2]
+        shingles[offsets[wordless]] = xxhash.xxh3_64_intdigest(texts.data[start:end])
     for start, end in pairwise(offsets.tolist()):
         shingles[start:end].sort()
     heads = run_heads(shingles)

@@ -105,7 +105,7 @@ def _places(keys: DataFrame, count: int, store: Callable[[DataFrame], DataFrame]
 
 
 def _fit_window(points: DataFrame, places: DataFrame, score: Callable, k: int, recall: float, sample_size: int) -> int:
-    """The least distance along the closest curve within which a sample of queries finds ``recall`` of its neighbours."""
+    """The narrowest window within which a sample of queries finds ``recall`` of its neighbours on some curve."""
     sample = points.where("is_query").orderBy("point").limit(sample_size).toArrow()
     exact = _leaders(_map_batches(points.where("NOT is_query"), partial(score, sample), _SCORED), k)
     gaps = F.zip_with("places", "query_places", lambda own, other: F.abs(own - other))
@@ -141,7 +141,7 @@ def _leaders(scored: DataFrame, k: int) -> DataFrame:
 
 
 def _rank_ids(found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int) -> DataFrame:
-    """Turn pairs of points into pairs of ids. Of many copies, only those with the smallest ids can be among the best."""
+    """Turn pairs of points into pairs of ids. Of many copies, only the smallest ids can be among the best."""
     order = [F.desc("score"), "vec_id"]
     members = top_k(vectors.select("point", "vec_id").distinct(), ["point"], ["vec_id"], k + 1, "rank").drop("rank")
     nearest = top_k(join_summary(found, members, "point"), ["query"], order, k + 1, "rank")

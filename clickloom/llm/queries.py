@@ -100,7 +100,7 @@ def page_texts(spark: SparkSession, source: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, source: str) -> DataFrame:
-    """The class of exact and near copies that each document belongs to, at a similarity of 0.8 on five-word shingles."""
+    """Each document's class of exact and near copies, at a similarity of 0.8 on five-word shingles."""
     return near_duplicate_classes(read_corpus_table(spark, source, "documents"))
 
 
@@ -109,6 +109,23 @@ def packed_sequences(spark: SparkSession, source: str) -> DataFrame:
     return with_checksums(pack_documents(read_corpus_table(spark, source, "documents"))).drop("ids")
 
 
+JOBS = {
+    job.__name__: job
+    for job in (
+        page_texts,
+        document_languages,
+        quality_scores,
+        toxicity_scores,
+        near_duplicates,
+        repeated_line_removal,
+        repeated_substring_removal,
+        benchmark_contamination,
+        embedding_neighbours,
+        packed_sequences,
+    )
+}
+
+
 def with_checksums(pieces: DataFrame) -> DataFrame:
     """Packed pieces with the CRC-32 of their ids."""
     checksum = F.crc32("ids").alias("ids_crc32")

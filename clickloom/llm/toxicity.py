@@ -26,7 +26,7 @@ from clickloom.llm.texts import WORD_PATTERN, Texts, Words
 CUES = {
     TARGET: "you your yourself yourselves him her them du dich dir euch ihn tu toi vous tú usted ustedes eres",
     NEGATION: "not no never nobody t nicht kein keine niemals nie pas jamais aucun nunca ningún",
-    REPORT: "said says called calls wrote told claimed quoted sagte nannte schrieb dit écrit traité dijo llamó escribió",
+    REPORT: "said says called calls wrote told quoted sagte nannte schrieb dit écrit traité dijo llamó escribió",
     INTENT: "will ll shall going gonna should must werde werden vais allons voy vamos",
     VIOLENCE: "kill hurt murder stab shoot strangle punch beat töte töten schlage tuer frapper matar golpear",
 }

@@ -16,7 +16,9 @@ from clickloom.sources.frames import small_frame
 from tests.llm.support import records, with_clashing_columns
 
 LAYOUTS = {
-    "<h1>Title</h1><p>one\n  two <b> three</b><p>fo<i>ur</i><div>five</div>six": "Title\n\none two three\n\nfour\n\nfive\nsix",
+    "<h1>Title</h1><p>one\n  two <b> three</b><p>fo<i>ur</i><div>five</div>six": (
+        "Title\n\none two three\n\nfour\n\nfive\nsix"
+    ),
     "a<br>b<br><br>c</br>d</p>e": "a\nb\n\nc\nd\n\ne",
     "<h1>a<h2>b</h1>c": "a\n\nb\n\nc",
     "<b>a<p>b</b>c</p>d": "a\n\nbc\n\nd",

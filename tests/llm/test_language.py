@@ -50,7 +50,8 @@ def test_the_penalty_decides_the_set(spark, model):
 
 
 def test_odd_documents(spark, model):
-    found = records(identify_languages(documents(spark, [*odd_documents(), (11, "123 \U0001f600")]), model, keep=["text"]))
+    docs = documents(spark, [*odd_documents(), (11, "123 \U0001f600")])
+    found = records(identify_languages(docs, model, keep=["text"]))
     assert len(found) == len(odd_documents()) + 1
     for row in found:
         if any(character.isalpha() for character in row["text"] or ""):

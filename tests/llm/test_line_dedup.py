@@ -16,7 +16,8 @@ LINE = "The quick brown fox jumps over the lazy dog by the café door"
 
 
 def kept(spark, rows, **options) -> dict:
-    return {row["doc_id"]: row["kept_text"] for row in records(remove_repeated_units(documents(spark, rows), **options))}
+    found = records(remove_repeated_units(documents(spark, rows), **options))
+    return {row["doc_id"]: row["kept_text"] for row in found}
 
 
 def test_the_earliest_line_stays_and_offsets_refer_to_the_original(spark):

@@ -55,7 +55,8 @@ def test_each_stage_catches_its_cases_and_leaves_clean_documents_alone(spark, tm
 
 
 def test_odd_documents_pass_all_stages(spark, tmp_path):
-    good, distinct, trimmed, clean, pieces = results_of_stages(spark, write_source(spark, tmp_path, odd_documents(), []))
+    source = write_source(spark, tmp_path, odd_documents(), [])
+    good, distinct, trimmed, clean, pieces = results_of_stages(spark, source)
     assert Counter((row["doc_id"], row["text"]) for row in good) == Counter(odd_documents())
     assert len(distinct) == len(good) - 4
     assert [(row["text"], row["n_chars"]) for row in clean if row["doc_id"] == 1] == [(None, None)]

@@ -32,8 +32,8 @@ CLAUSE_SCORES = {
 def test_the_composition_equals_running_the_transducers_in_turn():
     transducers = (grammar.target, grammar.insult, grammar.threat, grammar.negation, grammar.reported_speech)
     composed, draw = grammar.Grammar(), random.Random(0)
-    clauses = [*product(grammar.WORD_CLASSES, repeat=4), *(draw.choices(grammar.WORD_CLASSES, k=15) for _ in range(500))]
-    for clause in clauses:
+    long_clauses = [draw.choices(grammar.WORD_CLASSES, k=15) for _ in range(500)]
+    for clause in [*product(grammar.WORD_CLASSES, repeat=4), *long_clauses]:
         symbols, weights = list(clause), [1.0] * len(clause)
         for transducer in transducers:
             state = 0
@@ -41,7 +41,8 @@ def test_the_composition_equals_running_the_transducers_in_turn():
                 state, symbols[place], factor = transducer(state, symbol)
                 weights[place] *= factor
         written = zip(range(len(clause)), symbols, weights, strict=True)
-        assert list(composed.matches(clause)) == [each for each in written if each[1] in (grammar.INSULT, grammar.THREAT)]
+        matches = [each for each in written if each[1] in (grammar.INSULT, grammar.THREAT)]
+        assert list(composed.matches(clause)) == matches
 
 
 def test_clauses_are_scored_by_their_pattern(spark):
