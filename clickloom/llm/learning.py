@@ -18,7 +18,7 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_examples: int) -> Da
     ``labels`` has ``doc_id`` and ``label``. Only labels 0 and 1 count, and a text that has several gets their mean.
     The chosen ids are few enough to broadcast, so the corpus is scanned but not shuffled.
     """
-    usable = labels.select("doc_id", "label").where(F.col("label").isin(0, 1) & F.col("doc_id").isNotNull())
+    usable = labels.select("doc_id", F.col("label").cast("double")).where("label IN (0, 1) AND doc_id IS NOT NULL")
     per_document = usable.groupBy("doc_id").agg(F.avg("label").alias("label"))
     chosen = per_document.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     labelled = docs.select("doc_id", text_of()).join(F.broadcast(chosen), "doc_id")

@@ -6,7 +6,7 @@ Labelled documents add the stems of further abusive words to the lexicon and set
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -21,6 +21,8 @@ from clickloom.llm.corpus import CARRIED, carry, carrying, map_chunks, text_of,
 from clickloom.llm.grammar import ABUSE, INTENT, NEGATION, REPORT, TARGET, THREAT, VIOLENCE, WORD, Grammar
 from clickloom.llm.learning import fit_logistic, gather, labelled_sample, probability
 from clickloom.llm.texts import WORD_PATTERN, Texts, Words
+from clickloom.operators.joins import join_summary
+from clickloom.operators.ranking import top_k
 
 # The words of each class that need no learning, in English, German, French and Spanish. The "t" is that of "isn't".
 CUES = {
@@ -42,7 +44,7 @@ PRIOR_INTERCEPT, PRIOR_INSULT, PRIOR_THREAT = -4.0, 3.0, 6.0
 STEM_LENGTHS = range(3, 13)
 
 _CLAUSES = "array<struct<start: bigint, end: bigint, matches: array<struct<term: int, factor: double>>>>"
-_LEAST_RATE_RATIO, _LEAST_EVIDENCE, _RIDGE = 5, 12, 0.1
+_LEAST_RATE_RATIO, _LEAST_EVIDENCE, _WORDS_PER_DOCUMENT, _RIDGE = 5, 10, 4, 0.1
 
 
 @dataclass(frozen=True)
@@ -64,19 +66,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_examples: int = 20_000,
     default = ToxicityModel()
     with workspace(docs.sparkSession) as store:
         sample = store(labelled_sample(docs, labels, max_examples))
-        learned = [stem for stem in _telling_stems(store(_word_counts(sample)), max_stems) if stem not in default.stems]
+        learned = [stem for stem in _telling_stems(sample, max_stems, store) if stem not in default.stems]
         stems = (*learned, *default.stems)
         examples = gather(unpack(_with_clauses(sample, stems, ["label"])), max_examples)
 
-    features = np.zeros((len(examples), len(stems) + 2))
+    # A stem weighs what the shorter stems that it begins with do, plus a part of its own. Those parts are fitted.
+    parts = np.eye(len(stems) + 1)
+    parts[:-1, :-1] = [[stem.startswith(other) for other in stems] for stem in stems]
+    features = np.zeros((len(examples), 1 + len(parts)))
     features[:, 0] = np.log1p(examples["n_words"].to_numpy())
     for row, clauses in zip(features[:, 1:], examples["clauses"], strict=True):
         for clause in clauses.as_py():
             for match in clause["matches"]:
-                row[match["term"]] += match["factor"]
+                row += match["factor"] * parts[match["term"]]
     prior = np.concatenate([[default.intercept, default.per_log_word], np.zeros(len(learned)), default.weights])
-    intercept, per_log_word, *weights = fit_logistic(features, examples["label"].to_numpy(), _RIDGE, 0, prior).tolist()
-    return ToxicityModel(stems, tuple(weights), intercept, per_log_word)
+    intercept, per_log_word, *own = fit_logistic(features, examples["label"].to_numpy(), _RIDGE, 0, prior).tolist()
+    return ToxicityModel(stems, tuple((parts @ own).tolist()), intercept, per_log_word)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] = ()) -> DataFrame:
@@ -98,18 +103,32 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     return unpack(rows.select(CARRIED, probability(margin).alias("score"), "clauses"))
 
 
-def _word_counts(sample: DataFrame) -> DataFrame:
-    """Per word, the ``toxic`` and the ``clean`` documents that use it."""
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
-    uses = sample.select(F.explode(words).alias("word"), "label")
-    return uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
+def _telling_stems(sample: DataFrame, limit: int, store: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """The stems that toxic documents use far more than chance explains.
 
-
-def _telling_stems(words: DataFrame, limit: int) -> list[str]:
-    """The stems that toxic documents use far more than chance explains. Of a word's stems, only the best counts."""
+    Each toxic document nominates only its few most telling words, so a much-copied one cannot fill the lexicon with
+    its ordinary vocabulary. A word brings its best-attested stem and its most exclusive one.
+    """
+    distinct_words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(WORD_PATTERN), 0))
+    uses = sample.select("doc_id", "label", F.explode(distinct_words).alias("word"))
+    words = store(uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean")))
     all_toxic, all_clean = words.agg(F.sum("toxic"), F.sum("clean")).first()
     if not all_toxic or not all_clean:
         return []
+    stem = F.struct("evidence", "stem")
+    telling = (
+        _stem_evidence(words, all_toxic, all_clean)
+        .groupBy("word")
+        .agg(F.max(stem).alias("attested"), F.max_by(stem, F.struct("ratio", "stem")).alias("exclusive"))
+    )
+    candidates = join_summary(uses.where("label > 0"), telling, "word")
+    nominated = top_k(candidates, ["doc_id"], [F.desc("attested"), "word"], _WORDS_PER_DOCUMENT, "place")
+    chosen = nominated.select(F.inline(F.array("attested", "exclusive"))).distinct()
+    return [row.stem for row in chosen.orderBy(F.desc("evidence"), "stem").limit(limit).collect()]
+
+
+def _stem_evidence(words: DataFrame, all_toxic: float, all_clean: float) -> DataFrame:
+    """The telling stems of each word, with a log likelihood ratio as ``evidence`` and the ``ratio`` of their rates."""
     starts = F.array(*(F.substring(F.concat("word", F.lit(" ")), 1, length) for length in STEM_LENGTHS))
     stems = words.withColumn("stem", F.explode(F.array_distinct(starts)))
 
@@ -123,12 +142,8 @@ def _telling_stems(words: DataFrame, limit: int) -> list[str]:
         stems.groupBy("stem")
         .agg(log_likelihood_ratio.alias("evidence"), (toxic / all_toxic * all_clean / (clean + 1)).alias("ratio"))
         .where((F.col("evidence") >= _LEAST_EVIDENCE) & (F.col("ratio") >= _LEAST_RATE_RATIO))
-        .orderBy(F.desc("evidence"), "stem")
-        .limit(limit * len(STEM_LENGTHS))
     )
-    best = stems.where("toxic > 0").join(F.broadcast(telling), "stem").groupBy("word")
-    chosen = best.agg(F.max(F.struct("evidence", "stem")).alias("best")).select("best.*").distinct()
-    return [row.stem for row in chosen.orderBy(F.desc("evidence"), "stem").limit(limit).collect()]
+    return join_summary(stems.where("toxic > 0"), telling, "stem")
 
 
 def _with_clauses(docs: DataFrame, stems: Sequence[str], keep: Sequence[str]) -> DataFrame:
