@@ -47,7 +47,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"?|'([^']*+)'?|(\S*+)))?""")
 _RAW_TEXT_END = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*+>?", re.IGNORECASE) for tag in RAW_TEXT}
-_OVERSIZED_REFERENCE = re.compile(r"&#[0-9]{100,};?")
+_OVERSIZED_ENTITY = re.compile(r"&#[0-9]{100,};?")
 
 
 class Element:
@@ -148,4 +148,4 @@ class _Builder:
 
 
 def _decode(text: str) -> str:
-    return unescape(_OVERSIZED_REFERENCE.sub("�", text)) if "&" in text else text
+    return unescape(_OVERSIZED_ENTITY.sub("\uFFFD", text)) if "&" in text else text

@@ -16,7 +16,7 @@ from clickloom.llm.arrays import lists, offsets_of, owner_at, sorted_union, stri
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 # What :class:`Words` takes as a word by default, as a pattern for Spark's functions over lower-cased text.
-WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\xBF -ⁿ　-〿]+"
+WORD_PATTERN = r"[^\x00-\x2F\x3A-\x60\x7B-\xBF\u2000-\u207F\u3000-\u303F]+"
 
 _IN_WORD = bytes(byte >= 0x80 or chr(byte).isalnum() for byte in range(256))
 _BETWEEN_WORDS = bytes(byte for byte in range(256) if not _IN_WORD[byte])
