@@ -45,9 +45,10 @@ def decontaminate(
 
     Tasks receive about ``block_bytes`` of the benchmark at a time, so a larger one takes one pass per block.
 
-    Every row gets a result, repeated ones and those without an id too. A null or empty text has no words and is
-    clean, as is everything under an empty benchmark. Items that share an id count as one; an item without an id hits
-    words but is not listed. Columns outside ``keep`` are ignored.
+    Every row gets a result, repeated ones and those without an id too, and an empty table has none. A long text is
+    searched whole. A null or empty one has no words and is clean, as is everything under an empty benchmark. Items that
+    share an id count as one; an item without an id hits words but is not listed. Columns outside ``keep`` are ignored,
+    whatever their names.
     """
     items = benchmark.select(F.col("item_id").cast("string"), text_of()).distinct()
     blocks = max(1, math.ceil(total_bytes(items) / block_bytes))

@@ -31,8 +31,9 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     its spacing and table cells are padded to their column. Scripts, templates, closed dialogs and whatever ``hidden``
     or an inline ``display`` or ``visibility`` style hides are left out. Style sheets are not applied.
 
-    Every row gets a result, repeated ones and those without an id too. Broken markup is repaired rather than refused,
-    and a null or empty page has an empty text. A page without a title has null. Columns outside ``keep`` are ignored.
+    Every row gets a result, repeated ones and those without an id too, and an empty table has none. Broken markup is
+    repaired rather than refused, a long page is rendered whole, and a null or empty one has an empty text. A page
+    without a title has null. Columns outside ``keep`` are ignored, whatever their names.
     """
     rows = pages.select(carry(keep, "page_id"), text_of("html"))
     return unpack(map_chunks(rows, _render_chunk, carrying(rows, "title string, text string")))

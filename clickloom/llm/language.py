@@ -79,9 +79,10 @@ def identify_languages(
     number of segments. The score is the first language's share times the chance that no language outside the set
     would explain the text better than it does. There is no shuffle.
 
-    The result depends on the whole text alone, and a tie goes to the language that sorts first. A text that is null
-    or has no letter is ``und`` with score 0, as is every text if nothing was learned. Columns outside ``keep`` are
-    ignored, and a null id does no harm.
+    The result depends on the whole text alone, however long, so repeated rows get the same and a null id does no harm.
+    A tie goes to the language that sorts first. A text that is null or has no letter is ``und`` with score 0, as is
+    every text if nothing was learned. An empty table has no result. Columns outside ``keep`` are ignored, whatever
+    their names.
     """
     rows = docs.select(carry(keep), text_of())
     readable = F.col("text").rlike(r"\p{L}") & F.lit(model.languages != (UNDETERMINED,))

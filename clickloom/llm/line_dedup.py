@@ -40,8 +40,9 @@ def remove_repeated_units(
     then by position, so a repeat within one document goes as well. Per document, the result has ``n_removed`` (bytes),
     the merged ``spans`` as offsets into the original text, and ``kept_text``.
 
-    Every row gets a result. Rows of equal id and text are one document and get the same one; other ties go by a hash.
-    A null text is empty. Columns outside ``keep`` are ignored.
+    Every row gets a result, and an empty table has none. Rows of equal id and text are one document and get the same
+    one; other ties go by a hash. A null text is empty, and a long one is read whole. Columns outside ``keep`` are
+    ignored, whatever their names.
     """
     if unit not in UNIT_ENDS:
         raise ValueError(f"the unit must be one of {', '.join(UNIT_ENDS)}")

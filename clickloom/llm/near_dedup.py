@@ -51,9 +51,10 @@ def near_duplicate_classes(
     a class is a connected component of links. All of its documents but one are duplicates. Every link is verified;
     one is missed with the probability ``(1 - similarity ** band_size) ** bands``, below 1 in 20 million by default.
 
-    Case and punctuation are ignored. A text of fewer than ``shingle_words`` words is one shingle, and texts without
-    words match only their exact copies; null is empty. Rows of equal id and text are one document with one result
-    row. Rows without an id come last in their class, and a tie between ids goes by a hash. Other columns are ignored.
+    Case and punctuation are ignored, and a long text counts whole. A text of fewer than ``shingle_words`` words is one
+    shingle, and texts without words match only their exact copies; null is empty. Rows of equal id and text are one
+    document with one result row, and an empty table has none. Rows without an id come last in their class, and a tie
+    between ids goes by a hash. Other columns are ignored, whatever their names.
     """
     return _classes(docs, threshold, shingle_words, bands, band_size, tile_shingles).drop("row_key")
 

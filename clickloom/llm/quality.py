@@ -61,8 +61,9 @@ def fit_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble, keep: Sequence[str] = ()) -> DataFrame:
     """Give every row a ``score`` from 0 to 1, the chance that its text is good, without a shuffle.
 
-    The score depends on the whole text alone, so repeated rows get the same and a null id does no harm. A null or
-    empty text is scored with all statistics 0. Columns outside ``keep`` are ignored.
+    The score depends on the whole text alone, however long, so repeated rows get the same and a null id does no harm. A
+    null or empty text is scored with all statistics 0, and an empty table has no result. Columns outside ``keep`` are
+    ignored, whatever their names.
     """
     return unpack(_with_statistics(docs, keep).select(CARRIED, model.score().alias("score")))
 

@@ -59,9 +59,9 @@ def remove_repeated_substrings(
     ``whole_characters`` widens it, which leaves valid UTF-8. ``shard_bytes`` and ``hot_anchor`` (the occurrences from
     which an anchor is spread) shape the work but not the result.
 
-    Every row gets a result. Rows that share an id, repeated ones included, remove nothing from each other, and rows
-    without an id come last. A null text is empty, and a text shorter than ``length`` stays as it is. Columns outside
-    ``keep`` are ignored.
+    Every row gets a result, and an empty table has none. Rows that share an id, repeated ones included, remove nothing
+    from each other, and rows without an id come last. A null text is empty, a text shorter than ``length`` stays as it
+    is, and a long one is judged whole. Columns outside ``keep`` are ignored, whatever their names.
     """
     if length < 8:
         raise ValueError("repeated strings must be at least 8 bytes long")

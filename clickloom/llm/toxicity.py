@@ -88,8 +88,9 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
     """Give every row its matched ``clauses`` (span and log odds) and a ``score`` from 0 to 1, without a shuffle.
 
     A clause ends at a full stop, question mark, exclamation mark, semicolon or line break. The score depends on the
-    whole text alone, so repeated rows get the same and a null id does no harm. A null or empty text has no clause and
-    gets the score of the intercept. Columns outside ``keep`` are ignored.
+    whole text alone, however long, so repeated rows get the same and a null id does no harm. A null or empty text has
+    no clause and gets the score of the intercept, and an empty table has no result. Columns outside ``keep`` are
+    ignored, whatever their names.
     """
     weights = F.lit(list(model.weights))
 

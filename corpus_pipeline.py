@@ -2,6 +2,10 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the labels and the benchmark, and works
 on all that the stage before it kept. All but the last return the columns that they were given.
+
+Columns besides ``doc_id`` and ``text`` pass through, whatever their names, and nulls in them stay. A null text is
+judged as an empty one and a long text whole. A row without an id counts as the latest, ties between equal ids go as the
+operators say, and repeated rows stay until the second stage folds them. An empty table stays empty.
 """
 
 from __future__ import annotations
