@@ -99,6 +99,15 @@ def test_history_of_any_age_is_used(spark, tables):
     assert rows_of(hourly_session_forecast(spark, source).where("forecast_sessions > 0")) == [(0, at(28 * DAY), 0, 5.0)]
 
 
+def test_one_stray_action_before_the_log_hardly_moves_the_forecast(spark, tables):
+    past = [action(f"s{n}", day * DAY + n * 900) for day in range(-3, 25) for n in range(20 + day // 4)]
+    source = tables(user_visit_action=past, city_info=odd_tables()["city_info"])
+    [before] = hourly_session_forecast(spark, source).agg(F.sum("forecast_sessions")).first()
+    tables(user_visit_action=[action("stray", action_time="2019-10-06 23:59:00")])
+    [after] = hourly_session_forecast(spark, source).agg(F.sum("forecast_sessions")).first()
+    assert after == pytest.approx(before, rel=0.01)
+
+
 def test_stray_actions_and_a_partly_covered_week_leave_the_trend_alone():
     def week_after(daily: dict[int, int]) -> float:
         return sum(next_week_totals(covered_days(daily), 42))
