@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from clickloom.llm.arrays import offsets_of, owner_at
 from clickloom.llm.corpus import CARRIED, carry, carrying, map_chunks, row_key, seniority, text_of, unpack, workspace
 from clickloom.llm.texts import SPANS, Texts, Words
-from clickloom.operators.joins import join_summary
 from clickloom.sources.scratch import materialize
 
 # The text that ends a unit of each kind, and a sentence.
@@ -53,8 +52,8 @@ def remove_repeated_units(
 
     with workspace(docs.sparkSession) as store:
         units = store(map_chunks(ranked, find_units, carrying(ranked, "start bigint, end bigint, digest binary")))
-        repeated = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
-        later = join_summary(units, repeated.where("occurrences > 1"), "digest").where(place > F.col("earliest"))
+        digests = units.groupBy("digest").agg(F.min(place).alias("earliest"), F.count("*").alias("occurrences"))
+        later = units.join(store(digests.where("occurrences > 1")), "digest").where(place > F.col("earliest"))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
         removals = materialize(later.groupBy(f"{CARRIED}.row_key").agg(spans))
 
@@ -74,11 +73,12 @@ def _units(chunk: pa.Table, unit_end: bytes, sentences: bool, min_bytes: int) ->
     if sentences:
         cuts = texts.cuts(SENTENCE_END)
         spans.append(_sentence_runs(texts, cuts, size_before[np.searchsorted(words.starts, cuts)], min_bytes))
-    starts, ends = np.concatenate(spans, axis=1)
-
-    hashes = words.hashes().data
-    bounds = zip(*np.searchsorted(words.starts, [starts, ends]).tolist(), strict=True)
-    digests = [xxhash.xxh3_128_digest(hashes[first:last]) for first, last in bounds]
+    spans = np.concatenate(spans, axis=1)
+    bounds = np.searchsorted(words.starts, spans)
+    # A run of sentences that is a whole line is hashed once, as the line.
+    distinct = np.unique(bounds[0] * len(size_before) + bounds[1], return_index=True)[1]
+    (starts, ends), hashes = spans[:, distinct], words.hashes().data
+    digests = [xxhash.xxh3_128_digest(hashes[first:last]) for first, last in bounds.T[distinct].tolist()]
     document = owner_at(texts.offsets, starts)
     return [chunk[CARRIED].take(document), starts - texts.offsets[document], ends - texts.offsets[document], digests]
 
