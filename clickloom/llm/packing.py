@@ -30,7 +30,7 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 # Beyond this many ranges they grow instead, which bounds the ids that are sampled to delimit them.
 MAX_RANGES, SAMPLES_PER_RANGE = 2**15, 64
-SHARDS_PER_RANGE = 8
+SHARDS_PER_RANGE = 16
 
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 _ENDS_SENTENCE = re.compile(r"""(?:[.!?。]["')\]]*|\n)\s*$""")
@@ -50,7 +50,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     penalties: Penalties = Penalties(),
-    shard_bytes: int = 8 * MB,
+    shard_bytes: int = 4 * MB,
 ) -> DataFrame:
     """Tokenize the documents, end each with ``end_id``, and cut the stream into sequences of at most ``capacity``.
 
@@ -78,6 +78,7 @@ def pack_documents(
             first_sequence = (shard["range"][0].as_py() << 32) + sequences
             yield from as_table(_pieces(shard["doc_id"], ids, documents, cuts, first_sequence)).to_batches(1024)
             sequences += len(cuts) - 1
+            pa.default_memory_pool().release_unused()
 
     rows = docs.select(F.col("doc_id").cast("bigint"), seniority(), text_of())
     ranged = _in_ranges(rows, SHARDS_PER_RANGE * shard_bytes)

@@ -97,7 +97,7 @@ def test_cuts_fall_between_sentences_or_better_between_documents(spark):
 
 def test_the_result_does_not_depend_on_the_partitioning(spark, sample_source):
     docs = read_corpus_table(spark, sample_source, "documents")
-    one, other = (in_order(pack_documents(each, shard_bytes=75_000)) for each in (docs, docs.repartition(7)))
+    one, other = (in_order(pack_documents(each, shard_bytes=37_500)) for each in (docs, docs.repartition(7)))
     assert one == other
     assert [piece["doc_id"] for piece in one] == sorted(piece["doc_id"] for piece in one)
     assert len({piece["sequence_id"] >> 32 for piece in one}) > 2

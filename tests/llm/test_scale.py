@@ -50,7 +50,7 @@ def test_decontamination_shuffles_no_document(spark, corpus):
     assert work_of(spark, lambda: decontaminate(corpus, benchmark)).shuffled_rows < 50
 
 
-@pytest.mark.parametrize(("operator", "shard_bytes"), [(remove_repeated_substrings, 150_000), (pack_documents, 37_500)])
+@pytest.mark.parametrize(("operator", "shard_bytes"), [(remove_repeated_substrings, 150_000), (pack_documents, 18_750)])
 def test_documents_are_shuffled_once_and_evenly(spark, corpus, operator, shard_bytes):
     work = work_of(spark, lambda: operator(corpus, shard_bytes=shard_bytes))
     assert 3 * GROUP <= work.shuffled_rows < 5 * GROUP
