@@ -51,7 +51,9 @@ def source(tmp_path_factory) -> str:
     folder, actions = tmp_path_factory.mktemp("hot"), crawler + copies + ordinary
     clicks = [click(60 * number, user=0) for number in range(ROWS)]
     for part in range(FILES):
-        write_tables(folder, user_visit_action=actions[part::FILES], ad_click_log=clicks[part::FILES])
+        # The two hot sessions lie in every file, and an ordinary one in a single file.
+        dealt = [row for number, row in enumerate(actions) if number // 20 % FILES == part]
+        write_tables(folder, user_visit_action=dealt, ad_click_log=clicks[part::FILES])
     return write_tables(
         folder,
         user_info=[profile(user) for user in range(ROWS // 40)],
