@@ -43,7 +43,7 @@ class StreamJob:
         self,
         table: VersionedTable,
         stream: DataFrame,
-        then: Callable[[DataFrame, int], None] | None = None,
+        then: Callable[[DataFrame, int], object] | None = None,
         prepare: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         """Write the rows that each micro-batch adds or changes to the table.

@@ -9,11 +9,12 @@ from pathlib import Path
 import pytest
 
 from clickloom.jobs import JOBS
-from clickloom.sources.database import Database
+from clickloom.sources.database import Database, Transaction
 from clickloom.sources.schemas import ACTIONS, AD_CLICK_LOG
 from clickloom.sources.versioned import VersionedTable
+from clickloom.streaming.ad_reports import REPORTS, ad_day_report, ad_reports_full_run_stream
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, configured, stopping_at
+from tests.support import assert_matches_sql, click, configured, rows_of, stopping_at
 
 # The jobs that keep tables by key, with the number of writes in one micro-batch.
 WRITES_PER_BATCH = {
@@ -100,3 +101,43 @@ def test_totals_are_upserted_into_a_database_and_a_replay_changes_nothing(spark,
         JOBS[name](spark, source, output, mirror=url)
         assert_matches_sql(Database(spark, url).read("clicks_by_day_geo"), name, source)
         forget_last_batch(output)
+
+
+def test_the_four_ad_reports_change_together_or_not_at_all(spark, deliveries, output, monkeypatch):
+    database, execute = Database.from_settings(spark), Transaction.execute
+
+    def refuse_the_last_report(transaction: Transaction, sql: str) -> None:
+        if sql.startswith("INSERT INTO ad_billable_clicks"):
+            raise OSError("connection lost")
+        execute(transaction, sql)
+
+    with configured(spark, {"spark.clickloom.database.url": database.url}):
+        ad_reports_full_run_stream(spark, next(deliveries), output)
+        before = [rows_of(database.read(table)) for table in REPORTS]
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="connection lost"):
+            patch.setattr(Transaction, "execute", refuse_the_last_report)
+            ad_reports_full_run_stream(spark, next(deliveries), output)
+        assert [rows_of(database.read(table)) for table in REPORTS] == before
+        source = next(deliveries)
+        ad_reports_full_run_stream(spark, source, output)
+        forget_last_batch(output)
+        ad_reports_full_run_stream(spark, source, output)
+    for table in REPORTS:
+        assert not database.read(table).isEmpty()
+        assert_matches_sql(database.read(table), f"{table}_stream", source)
+    # Without the setting the job gets a new database, and fills it from its own tables.
+    assert_matches_sql(ad_reports_full_run_stream(spark, source, output), "ad_reports_full_run_stream", source)
+
+
+def test_malformed_messages_are_kept_and_the_database_selects_a_day(spark, tables, empty_source, output):
+    broken = [click() | {"message": text} for text in ("1 2 3", None)]
+    messages = tables(ad_click_log=[click(), click(), click(86_400, ad=2), *broken])
+    with configured(spark, {"spark.clickloom.database.url": Database.from_settings(spark).url}):
+        ad_reports_full_run_stream(spark, empty_source, output, messages=messages)
+        report = ad_day_report(spark, "ad_clicks_by_day_geo", "2019-10-10")
+        with pytest.raises(ValueError, match="ad_blacklist"):
+            ad_day_report(spark, "user_info", "2019-10-10")
+    assert rows_of(report.select("ad_id", "click_count")) == [(1, 2)]
+    assert "*EqualTo(click_date,2019-10-10)" in report._jdf.queryExecution().executedPlan().toString()
+    quarantine = VersionedTable.open(spark, f"{output}/quarantine").read().drop("received_at")
+    assert rows_of(quarantine) == [(row["message_id"], row["message"]) for row in broken]
