@@ -134,11 +134,21 @@ def task_params_parse(spark: SparkSession, source: str) -> DataFrame:
 
 
 def submitted_tasks(spark: SparkSession, source: str) -> list[Task]:
-    """The usable tasks of the task table, by id. Unusable ones are logged with their status and skipped."""
+    """The usable tasks of the task table, by id."""
+    return usable_tasks(submitted_rows(spark, source))
+
+
+def submitted_rows(spark: SparkSession, source: str) -> list[Row]:
+    """The parsed rows of the task table, usable or not. More than the setting ``task.limit`` are refused."""
     most = int(settings.setting(spark, settings.TASK_LIMIT, str(MAX_TASKS)))
     rows = task_params_parse(spark, source).take(most + 1)
     if len(rows) > most:
         raise InvalidTask(f"more than {most} tasks were submitted; split them or raise {settings.TASK_LIMIT}")
+    return rows
+
+
+def usable_tasks(rows: list[Row]) -> list[Task]:
+    """The tasks in parsed rows, by id. Unusable ones are logged with their status and skipped."""
     tasks = []
     for row in rows:
         try:
