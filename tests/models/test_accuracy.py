@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from clickloom.models.churn import user_churn_risk
 from clickloom.models.forecast import hourly_session_forecast
 from clickloom.models.keywords import keyword_category_model
 from clickloom.models.next_page import next_page_prediction
@@ -22,6 +23,19 @@ PAIRS_IN_ORDER = """
     )
 """
 
+CHURN_ERROR = """
+    WITH known AS (
+        SELECT user_id, max(ts) FILTER (ts < '2019-11-04') AS latest,
+            count(*) FILTER (ts >= '2019-11-04' AND ts < '2019-11-11') = 0 AS stays_away
+        FROM user_actions GROUP BY user_id HAVING latest IS NOT NULL
+    )
+    SELECT count(*) - count(DISTINCT user_id) FILTER (
+            epoch(latest) = epoch(last_time) AND stays_away::INT = churned AND probability BETWEEN 0 AND 1
+        ),
+        avg((probability - churned) ** 2) / var_pop(churned)
+    FROM known FULL JOIN scored USING (user_id)
+"""
+
 RECOMMENDATION_HITS = """
     WITH clicks AS (
         SELECT DISTINCT user_id, click_product_id AS product_id, ts < '2019-11-01' AS is_training
@@ -168,3 +182,11 @@ def test_segments_are_compact_and_their_means_are_stored(spark, request, source,
     assert (distances**2).sum() <= 0.92 * ((vectors - vectors.mean(axis=0)) ** 2).sum()
     for segment, category, size, share in rows_of(VersionedTable.open(spark, f"{output}/segment_means").read()):
         assert (size, share) == ((segments == segment).sum(), pytest.approx(means[segment, category]))
+
+
+@pytest.mark.parametrize(("source_name", "most_error"), [("sample_source", 0.96), ("large_source", 0.9)])
+def test_churn_risk_beats_giving_everyone_the_mean(spark, request, source_name, most_error):
+    source = request.getfixturevalue(source_name)
+    [(wrong_rows, error)] = query(source, CHURN_ERROR, scored=user_churn_risk(spark, source))
+    assert wrong_rows == 0
+    assert error <= most_error

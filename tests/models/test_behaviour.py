@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.times import DAY, HOUR
 from clickloom.models.anomalies import BASELINE_HOURS, MIN_BASELINE_HOURS, conversion_anomaly_alerts, score_hours
+from clickloom.models.churn import user_churn_risk
 from clickloom.models.click_fraud import ad_click_fraud_score
 from clickloom.models.forecast import covered_days, hourly_session_forecast, next_week_totals
 from clickloom.models.keywords import classify, learn_rules
@@ -174,3 +175,17 @@ def test_only_the_hours_that_break_with_the_past_raise_alerts(spark):
     hourly = small_frame(spark, rows, "hour bigint, from_page int, to_page int, view_count int, hit_count int")
     alerts = score_hours(hourly, 3.5).where("alert IS NOT NULL").select(F.unix_seconds("hour_start") / HOUR, "alert")
     assert rows_of(alerts) == [(broken, "drop"), (inflated, "spike")]
+
+
+def test_churn_risk_tells_regulars_from_passers_by_without_seeing_the_coming_week(spark, tables):
+    regulars = [action(None, day * DAY, user) for user in range(10) for day in range(25)]
+    passers_by = [action(None, (user - 10) * DAY, user) for user in range(10, 20)]
+    before = rows_of(user_churn_risk(spark, tables(user_visit_action=[*regulars, *passers_by, action(user=-1)])))
+    assert [row[:3] for row in before[9:11]] == [(9, at(24 * DAY), 1), (10, at(0), 1)]
+    assert max(row[3] for row in before[:10]) < 0.5 < min(row[3] for row in before[10:])
+
+    # The week runs from day 25 to day 31, and user 99 is new.
+    later = [action(None, day * DAY, user) for user, day in ((0, 25), (10, 31), (11, 32), (99, 26))]
+    after = rows_of(user_churn_risk(spark, tables(user_visit_action=later + passers_by)))
+    assert [user for user, _, churned, _ in after if not churned] == [0, 10]
+    assert [row[3] for row in after] == pytest.approx([row[3] for row in before])
