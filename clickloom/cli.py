@@ -14,9 +14,11 @@ from typing import get_args, get_origin
 from pyspark.sql import DataFrame, SparkSession
 
 from clickloom.jobs import JOBS
+from clickloom.plans.warehouse.nightly import nightly_analysis, nightly_load
 from clickloom.settings import build_session
 from clickloom.sources.results import open_store
 from clickloom.sources.versioned import VersionedTable
+from clickloom.streaming.ad_reports import ad_day_report
 
 log = logging.getLogger("clickloom")
 
@@ -34,6 +36,7 @@ OPTIONS = {
     "cutoff": "first day that the model does not learn from",
     "database": "catalog database to load into",
     "dates": "the dates to compute anew; by default all",
+    "day": "the day to read, as yyyy-MM-dd",
     "delay": "how long after its end an hour or a visit stays open for late input",
     "fields": "names of the fields to overwrite",
     "first_day": "first day of the week to forecast",
@@ -50,10 +53,12 @@ OPTIONS = {
     "load_starts": "the dates on which a new load begins",
     "lowest_age": "lower end of the age range, inclusive",
     "max_size": "most categories in a set",
+    "messages": "kafka://host:port or a folder that holds the click log; by default the setting broker or the source",
     "min_actions": "fewest actions within the span that mark a robot",
     "min_jaccard": "lowest similarity of a reported pair",
     "min_orders": "fewest orders that hold a frequent set",
     "min_products": "fewest products that a session has to click to be compared",
+    "min_ratio": "how many times the sessions of a term its correction needs",
     "min_sessions": "fewest sessions that have to search a keyword on the day",
     "min_share": "lowest share of all searches that a keyword needs",
     "min_support": "lowest share of all orders that hold a frequent set",
@@ -65,7 +70,7 @@ OPTIONS = {
     "threshold": "clicks on one ad in a day that make an offence; for alerts, standard deviations",
     "topic": "topic to send to; by default the setting topic",
     "value": "text to put into the fields",
-    "warehouse": "folder for the tables' files; by default the database's own",
+    "warehouse": "folder of the warehouse's tables; by default that of the catalog database, if the job fills one",
     "within_seconds": "length of the span to look at",
 }
 
@@ -81,7 +86,10 @@ def stored_table(spark: SparkSession, path: str) -> DataFrame:
     return VersionedTable.open(spark, path).read()
 
 
-COMMANDS = {**JOBS, "stored_results": stored_results, "stored_table": stored_table}
+COMMANDS = JOBS | {
+    command.__name__: command
+    for command in (nightly_load, nightly_analysis, ad_day_report, stored_results, stored_table)
+}
 
 
 def build_parser(jobs: Mapping[str, Callable[..., DataFrame]] = COMMANDS) -> argparse.ArgumentParser:

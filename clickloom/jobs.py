@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from clickloom.models import (
     anomalies,
+    churn,
     click_fraud,
     forecast,
     keywords,
@@ -19,7 +20,7 @@ from clickloom.models import (
 from clickloom.plans.ads import audiences, delivery, performance
 from clickloom.plans.ads import clicks as ad_clicks
 from clickloom.plans.pages import depth, flow, navigation, payment
-from clickloom.plans.products import categories, clicks, conversion, orders, searches, trends
+from clickloom.plans.products import categories, clicks, conversion, orders, searches, spelling, trends
 from clickloom.plans.sessions import (
     analysis,
     archive,
@@ -33,14 +34,15 @@ from clickloom.plans.sessions import (
 )
 from clickloom.plans.tasks import parameters, reports, selection
 from clickloom.plans.users import activity, history, identity, reach, value
-from clickloom.plans.warehouse import erasure, integrity, load, profiles, quality, repair, sync
+from clickloom.plans.warehouse import erasure, integrity, load, nightly, profiles, quality, repair, sync
 from clickloom.streaming import activity as live_activity
-from clickloom.streaming import ad_counts, attribution, audience, fraud, ingest, page_flow
+from clickloom.streaming import ad_counts, ad_reports, attribution, audience, fraud, ingest, page_flow
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     job.__name__: job
     for job in (
         load.warehouse_load,
+        nightly.nightly_warehouse_run,
         quality.actions_typed_in_range,
         quality.action_quarantine,
         quality.action_resend_cleanup,
@@ -104,6 +106,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         orders.unpaid_order_products,
         searches.search_keyword_click_through,
         searches.search_refinements,
+        spelling.keyword_spelling_corrections,
         trends.trending_keywords,
         searches.frequent_keywords_approx,
         activity.user_activity_profile,
@@ -130,12 +133,14 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         audience.ad_audience_stream,
         fraud.ad_blacklist_stream,
         fraud.ad_billable_clicks_stream,
+        ad_reports.ad_reports_full_run_stream,
         attribution.ad_order_attribution_stream,
         live_activity.session_histogram_stream,
         live_activity.top_categories_stream,
         live_activity.finished_visits_stream,
         page_flow.page_flow_conversion_stream,
         propensity.session_payment_propensity,
+        churn.user_churn_risk,
         recommendations.product_recommendations,
         segments.user_interest_segments,
         next_page.next_page_prediction,

@@ -109,6 +109,10 @@ def work_of(spark, name: str, source: str) -> Work:
         "search_refinements",
         "keyword_category_model",
         "ad_audience_stream",
+        "ad_reports_full_run_stream",
+        "keyword_spelling_corrections",
+        "nightly_warehouse_run",
+        "user_churn_risk",
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, source, name):
