@@ -31,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from clickloom.llm.arrays import mix, offsets_of, owner_at, owners_of, ranges, run_heads, sorted_union
-from clickloom.llm.corpus import CARRIED, MB, carry, carrying, seniority, table_maker, text_of, total_bytes, unpack
+from clickloom.llm.corpus import CARRIED, MB, carry, carrying, seniority, table_maker, text_of, unpack
 from clickloom.llm.suffix_sort import BASES, sort_suffixes
 from clickloom.llm.texts import SPANS, Texts
+from clickloom.sources.scratch import materialize
 
 _ANCHORS = "shard int, bucket int, anchors binary, counts binary"
 _SEGMENTS = "shard int, bucket int, anchors binary, sizes binary, seniorities binary, text binary"
@@ -42,6 +43,7 @@ _ANSWERS = "shard int, bucket int, answers binary"
 _UNIQUE, _SHARED, _HOT = 0, 1, 2
 _MAX_SEGMENT = 255
 _CACHED_BYTES = 2**15
+_SAMPLES_PER_SHARD = 16
 
 
 def remove_repeated_substrings(
@@ -65,10 +67,9 @@ def remove_repeated_substrings(
     """
     if length < 8:
         raise ValueError("repeated strings must be at least 8 bytes long")
-    count = max(math.ceil(total_bytes(docs) / shard_bytes), docs.sparkSession.sparkContext.defaultParallelism)
-    layout = _Layout(length, buckets=2 * count)
     rows = docs.select(carry(keep), seniority(), text_of())
-    shards = rows.withColumn("shard", F.pmod(F.xxhash64("seniority", "text"), count).cast("int")).repartition("shard")
+    shards, count = _in_shards(rows, shard_bytes)
+    layout = _Layout(length, buckets=2 * count)
 
     anchors = _apply(shards.groupBy("shard"), partial(_ask_about_anchors, layout=layout), _ANCHORS)
     sharing = _apply(anchors.groupBy("bucket"), partial(_count_anchors, hot_anchor=hot_anchor), _ANSWERS)
@@ -80,6 +81,30 @@ def remove_repeated_substrings(
     return unpack(_apply_with(shards, both, cut, carrying(rows, f"n_bytes bigint, spans {SPANS}, kept binary")))
 
 
+def _in_shards(rows: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The rows partitioned by their ``shard``, and the number of shards.
+
+    A hash of its id and text places a row, which would pile up the copies of a much-repeated one. So the pass that
+    measures the text also samples it, and the copies of rows that fill much of a shard are dealt out by their position
+    instead. They are stored, because a retried task might number them differently.
+    """
+    key, size = F.xxhash64("seniority", "text"), F.octet_length("text").cast("bigint") + 1
+    drawn = F.when(F.rand() * shard_bytes < _SAMPLES_PER_SHARD * size, key)
+    sampled = rows.select(drawn.alias("key"), size.alias("size")).groupBy("key")
+    loads = materialize(sampled.agg(F.count("*").alias("draws"), F.sum("size").alias("size")))
+    is_flood = F.col("key").isNotNull() & (F.col("draws") > _SAMPLES_PER_SHARD // 4)
+    total, flood_count = loads.agg(F.sum("size"), F.count_if(is_flood)).first()
+    count = max(math.ceil((total or 0) / shard_bytes), rows.sparkSession.sparkContext.defaultParallelism)
+
+    keyed = rows.withColumn("key", key)
+    if flood_count:
+        floods = materialize(loads.where(is_flood).select("key"))
+        dealt = keyed.join(floods, "key", "left_semi").withColumn("key", F.xxhash64(F.monotonically_increasing_id()))
+        keyed = keyed.join(floods, "key", "left_anti").unionByName(materialize(dealt))
+    shard = F.pmod("key", F.lit(count)).cast("int").alias("shard")
+    return keyed.select(*rows.columns, shard).repartition("shard"), count
+
+
 class _Layout(NamedTuple):
     length: int
     buckets: int

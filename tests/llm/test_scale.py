@@ -57,6 +57,17 @@ def test_documents_are_shuffled_once_and_evenly(spark, corpus, operator, shard_b
     assert work.largest_shuffle_read < 0.75 * GROUP
 
 
+def test_a_flood_of_one_row_fills_no_shard(spark, corpus):
+    # Without an id these come last, so each loses the text that document 0 has and keeps the rest.
+    flood = small_frame(spark, GROUP * [(None, f"{prose(1, 60)}#{prose(4, 12)}")], "doc_id bigint, text string")
+    docs = materialize(corpus.union(flood.repartition(8)))
+    with configured(spark, SMALL_CLUSTER | {"spark.sql.autoBroadcastJoinThreshold": "8k"}), recorded(spark) as work:
+        result = materialize(remove_repeated_substrings(docs, shard_bytes=75_000))
+    assert work.largest_shuffle_read < GROUP
+    left = result.where("doc_id IS NULL").groupBy(result["kept"].cast("string")).count()
+    assert (dict(left.collect()), result.count()) == ({f"#{prose(4, 12)}": GROUP}, 4 * GROUP)
+
+
 def test_a_common_line_loads_no_task(spark, corpus):
     assert work_of(spark, lambda: remove_repeated_units(corpus, sentences=False)).largest_shuffle_read < GROUP / 2
 
