@@ -12,6 +12,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from clickloom.llm.corpus import CARRIED, carry, carrying, map_chunks, text_of, unpack
+from clickloom.llm.html_styles import StyleSheet
 from clickloom.llm.html_tree import BLOCKS, CELLS, LISTS, RAW_TEXT, SPACED_BLOCKS, Element, parse
 
 # Elements whose content a browser does not show.
@@ -21,7 +22,6 @@ UNSEEN = (RAW_TEXT - {"textarea"}) | frozenset("audio canvas datalist defs desc
 MAX_CELL_WIDTH, MAX_ALIGNED_COLUMNS = 60, 40
 
 _LOOSE_SPACE = re.compile(r"[ \t\r\n\f]+")
-_IMPORTANT = re.compile(r"!\s*important")
 
 
 def extract_text(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -29,7 +29,7 @@ def extract_text(pages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Paragraphs and headings are set off by blank lines, list items are marked and indented, preformatted text keeps
     its spacing and table cells are padded to their column. Scripts, templates, closed dialogs and whatever ``hidden``
-    or an inline ``display`` or ``visibility`` style hides are left out. Style sheets are not applied.
+    or a ``display`` or ``visibility`` style hides, inline or in the page's own sheets, are left out.
 
     Every row gets a result, repeated ones and those without an id too, and an empty table has none. Broken markup is
     repaired rather than refused, a long page is rendered whole, and a null or empty one has an empty text. A page
@@ -44,7 +44,7 @@ def render(html: str) -> tuple[str | None, str]:
     root = parse(html)
     titles = (child for child in root.children if isinstance(child, Element) and child.tag == "title")
     title = next((" ".join("".join(each.children).split()) for each in titles), None)
-    return title, "\n".join(_lines(root, _Inherited()))
+    return title, "\n".join(_lines(root, _Inherited(StyleSheet(root))))
 
 
 def _render_chunk(chunk: pa.Table) -> list:
@@ -55,6 +55,7 @@ def _render_chunk(chunk: pa.Table) -> list:
 class _Inherited(NamedTuple):
     """What an element passes on to its content."""
 
+    sheet: StyleSheet
     visible: bool = True
     preformatted: bool = False
     markers: _Markers | None = None
@@ -162,9 +163,9 @@ def _enter(element: Element, inherited: _Inherited) -> _Inherited | None:
         inherited = inherited._replace(markers=_Markers(element))
     elif element.tag in ("pre", "textarea"):
         inherited = inherited._replace(preformatted=True)
-    if not element.markup:
+    style = inherited.sheet.style_of(element)
+    if not (style or element.markup):
         return inherited
-    style = _style(element)
     if style.get("display", "inline" if element.attribute("hidden") is None else "none") == "none":
         return None
     if style.get("visibility") in ("visible", "hidden", "collapse"):
@@ -174,11 +175,6 @@ def _enter(element: Element, inherited: _Inherited) -> _Inherited | None:
     return inherited
 
 
-def _style(element: Element) -> dict[str, str]:
-    declarations = _IMPORTANT.sub("", style).split(";") if (style := element.attribute("style")) else []
-    return {name.strip(): value.strip() for name, _, value in (each.partition(":") for each in declarations)}
-
-
 def _number(element: Element, name: str, default: int) -> int:
     digits = re.match(r"\s*-?[0-9]{1,9}", element.attribute(name) or "", re.ASCII)
     return int(digits[0]) if digits else default
@@ -207,7 +203,7 @@ def _table_rows(part: Element, outer: _Inherited, flow: _Flow, cells: list | Non
             yield from _table_rows(node, inherited, flow, row)
             yield row
         elif node.tag in CELLS and cells is not None:
-            alignment = _style(node).get("text-align") or node.attribute("align")
+            alignment = outer.sheet.style_of(node).get("text-align") or node.attribute("align")
             spans = (max(1, _number(node, name, 1)) for name in ("colspan", "rowspan"))
             cells.append(_Cell(_lines(node, inherited._replace(markers=None)), alignment, *spans))
         else:

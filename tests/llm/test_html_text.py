@@ -51,6 +51,14 @@ HIDDEN = [
     "<span class=hidden data-hidden=1 title=' hidden '>seen</span><img hidden>",
     "<svg><defs/><title>X</title></svg>seen<script>X",
     "<svg><title/></svg>seen<a href='X",
+    "<p class='a b'>X<p id=c>X<p class=a>seen<aside>X</aside><style>p.a.b, #c, aside { display: none }</style>",
+    "<style>#a{display:block} .b{display:block} .c{display:none}</style><p class='c b'>X<p id=a class=c>seen",
+    "<style>p{display:none} .a{display:none!important}</style><p style=display:block>seen<p class=a style=display:x>X",
+    "<style>@import 'x;'; /* } */ a{content:'}'} div{visibility:hidden} b{visibility:visible}</style><div>X<b>seen",
+    "<style>@media (max-width: 9em) { p {display:none} } nav p, p:hover, p[x] {display:none}</style><p>seen",
+    "<style>.tab{display:none} .open > .tab:not(.a, .b){display:block}</style><div class=open><p class=tab>seen",
+    "<style>p{display:none} p:before, p::marker{display:block} @media print{p{display:block}}</style>seen<p>X",
+    "<style media=print>p{display:none}</style><template><style>p{display:none}</style></template><p>seen",
 ]
 
 
@@ -76,6 +84,11 @@ def test_extreme_nesting_keeps_all_text(piece):
     assert render("<table>" + piece * 3000)[1].count("x") == 3000
 
 
+@pytest.mark.parametrize("piece", ["{", "}", "/*", "'", "(", "[", ":", "a", ".a", "a ", ",", "!", "@media{"])
+def test_a_long_broken_style_sheet_hides_nothing(piece):
+    assert render(f"<style>{piece * 50_000}{{display:none}}</style><p>seen")[1] == "seen"
+
+
 def test_odd_pages(spark):
     long = "<p>word" * 50_000
     rows = [(1, None), (2, ""), (None, "<title> A\n b </title>c"), (3, long), (4, "&#" + "9" * 5000 + "<a " * 50_000)]
