@@ -10,8 +10,9 @@ fold repeated rows into one first, so that a flood of copies cannot fill a slice
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import period_of
@@ -27,23 +28,29 @@ def with_neighbours(
     order: Sequence[str],
     neighbours: Mapping[str, tuple[str, int]],
     slice_width: int = SLICE_WIDTH,
+    wider_slices: Sequence[int] = (),
 ) -> DataFrame:
     """``lead`` and ``lag`` within each key.
 
     ``neighbours`` maps each new column to a non-null column and an offset: 1 is the next row, -1 the one before.
     Only rows near the edge of a slice can have a neighbour outside it, so only those meet in a window over the key.
+    Narrow slices have many such rows, which each of the ``wider_slices`` thins out in the same way.
     """
     reach = max(abs(offset) for _, offset in neighbours.values())
-    in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
-    at_edge = F.lag(order[0], reach).over(in_slice).isNull() | F.lead(order[0], reach).over(in_slice).isNull()
-    placed = _sliced(rows, order[0], slice_width).withColumns(
-        {"_at_edge": at_edge} | {name: _shift(*target).over(in_slice) for name, target in neighbours.items()}
-    )
-    across_slices = Window.partitionBy(*key).orderBy(*order)
-    stitched = placed.where("_at_edge").withColumns(
-        {name: F.coalesce(name, _shift(*target).over(across_slices)) for name, target in neighbours.items()}
-    )
-    return placed.where("NOT _at_edge").unionByName(stitched).drop(_SLICE, "_at_edge")
+
+    def looked_up(window: WindowSpec, again: bool) -> dict[str, Column]:
+        found = {name: _shift(*target).over(window) for name, target in neighbours.items()}
+        return {name: F.coalesce(name, value) if again else value for name, value in found.items()}
+
+    settled = []
+    for width in (slice_width, *wider_slices):
+        in_slice = Window.partitionBy(*key, _SLICE).orderBy(*order)
+        at_edge = F.lag(order[0], reach).over(in_slice).isNull() | F.lead(order[0], reach).over(in_slice).isNull()
+        placed = _sliced(rows, order[0], width).withColumns({"_at_edge": at_edge} | looked_up(in_slice, bool(settled)))
+        settled.append(placed.where("NOT _at_edge"))
+        rows = placed.where("_at_edge")
+    stitched = rows.withColumns(looked_up(Window.partitionBy(*key).orderBy(*order), again=True))
+    return reduce(DataFrame.unionByName, [*settled, stitched]).drop(_SLICE, "_at_edge")
 
 
 def with_running_sum(

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.documents import json_object
 from clickloom.functions.text import comma_list
+from clickloom.functions.times import DAY
 from clickloom.operators.graphs import page_rank
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sequences import with_neighbours
@@ -36,7 +37,7 @@ def click_moves(actions: DataFrame) -> DataFrame:
     """How often (``weight``) a session's click on ``source`` is followed by one on ``target``, or by none (null)."""
     clicks = session_actions(product_clicks(actions)).select("session_id", "second", "product_id").distinct()
     following = {"target": ("product_id", 1)}
-    followed = with_neighbours(clicks, ["session_id"], ["second", "product_id"], following, _CLICK_SLICE_WIDTH)
+    followed = with_neighbours(clicks, ["session_id"], ["second", "product_id"], following, _CLICK_SLICE_WIDTH, [DAY])
     return followed.groupBy(F.col("product_id").alias("source"), "target").agg(F.count("*").alias("weight"))
 
 

@@ -24,8 +24,8 @@ def one_edit_apart(first: str, second: str) -> bool:
 
 def test_terms_count_sessions_and_corrections_are_not_chained(spark, tables):
     # The misspellings are made up for the test.
-    sessions = {" TEApot ": 25, "teapo": 5, "teap": 1, "teapots": 6, "éclair": 5, "Éclair": 1, "e\u0301clair": 1, " ": 1}
-    searches = [action(f"s{n}", search_keyword=keyword) for keyword, count in sessions.items() for n in range(count)]
+    counts = {" TEApot ": 25, "teapo": 5, "teap": 1, "teapots": 6, "éclair": 5, "Éclair": 1, "e\u0301clair": 1, " ": 1}
+    searches = [action(f"s{n}", search_keyword=keyword) for keyword, count in counts.items() for n in range(count)]
     source = tables(user_visit_action=2 * searches + [action("", search_keyword="teap")])
     assert rows_of(keyword_spelling_corrections(spark, source)) == [
         ("teap", 1, "teapo", 5),

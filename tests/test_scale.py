@@ -113,6 +113,34 @@ def work_of(spark, name: str, source: str) -> Work:
         "keyword_spelling_corrections",
         "nightly_warehouse_run",
         "user_churn_risk",
+        "session_aggr_stat",
+        "session_length_histograms",
+        "session_ratios_sampled",
+        "daily_session_stat_backfill",
+        "session_random_extract",
+        "session_extract_detail",
+        "top_categories",
+        "top_sessions_per_category",
+        "session_table_incremental_merge",
+        "session_length_percentiles",
+        "session_length_drift",
+        "scripted_session_pairs",
+        "session_record_export",
+        "task_criteria_attrition",
+        "task_audience_overlap",
+        "page_entry_exit_dwell",
+        "related_categories",
+        "product_click_rank",
+        "product_conversion_rates",
+        "products_ordered_together",
+        "user_weekly_retention",
+        "user_value_grades",
+        "user_interest_segments",
+        "ad_blacklist_stream",
+        "ad_billable_clicks_stream",
+        "ad_order_attribution_stream",
+        "session_histogram_stream",
+        "page_flow_conversion_stream",
     ],
 )
 def test_no_task_receives_a_hot_key_whole(spark, source, name):
