@@ -31,9 +31,10 @@ def remove_repeated_units(
 ) -> DataFrame:
     """Remove every line or paragraph (``unit``) but the earliest of those with the same words.
 
-    Case, punctuation, spacing and Unicode spelling make no difference. Units whose words, with a space after each,
-    take fewer than ``min_bytes`` repeat by chance and stay. A passage that was pasted into the middle of a line is no
-    unit, so with ``sentences`` each sentence is one too, extended by those after it until it is long enough.
+    Case, punctuation, spacing and Unicode spelling make no difference. Every line or paragraph that has a word is
+    compared, however short; those without one stay. A passage that was pasted into the middle of a line is no unit,
+    so with ``sentences`` each sentence is one too. Short sentences repeat by chance, so each is extended by those after
+    it until their words, with a space after each, take ``min_bytes``.
 
     Occurrences are ordered by the optional ``rank`` (lowest first, nulls last), then by ``doc_id`` (nulls last) and
     then by position, so a repeat within one document goes as well. Per document, the result has ``n_removed`` (bytes),
@@ -62,14 +63,14 @@ def remove_repeated_units(
 
 
 def _units(chunk: pa.Table, unit_end: bytes, sentences: bool, min_bytes: int) -> list:
-    """One row per unit that is long enough: its document, its span there and the digest of its words."""
+    """One row per unit that has a word: its document, its span there and the digest of its words."""
     texts = Texts(chunk["text"])
     words = Words(texts)
     size_before = offsets_of(words.ends - words.starts + 1)
 
     cuts = texts.cuts(unit_end)
-    long = np.diff(size_before[np.searchsorted(words.starts, cuts)]) >= min_bytes
-    spans = [(cuts[:-1][long], cuts[1:][long])]
+    has_word = np.diff(np.searchsorted(words.starts, cuts)) > 0
+    spans = [(cuts[:-1][has_word], cuts[1:][has_word])]
     if sentences:
         cuts = texts.cuts(SENTENCE_END)
         spans.append(_sentence_runs(texts, cuts, size_before[np.searchsorted(words.starts, cuts)], min_bytes))

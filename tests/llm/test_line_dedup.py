@@ -25,10 +25,19 @@ def test_the_earliest_line_stays_and_offsets_refer_to_the_original(spark):
     docs = documents(spark, [(2, f"é\n{respelled}\nOk\nend"), (1, f"Ok\n{LINE}\nmiddle\n{LINE}")])
     first, second = records(remove_repeated_units(docs, sentences=False).orderBy("doc_id"))
     assert first["kept_text"] == f"Ok\n{LINE}\nmiddle\n"
-    assert second["kept_text"] == "é\nOk\nend"
+    assert second["kept_text"] == "é\nend"
     assert second["spans"] == [{"start": 3, "end": 3 + second["n_removed"]}]
 
 
+@pytest.mark.parametrize("sentences", [True, False])
+@pytest.mark.parametrize(("unit", "end"), [("line", "\n"), ("paragraph", "\n\n")])
+def test_a_short_unit_goes_and_one_without_a_word_stays(spark, unit, end, sentences):
+    first = [prose(1, 20), "Read more", "---", "x", prose(2, 20)]
+    second = [prose(3, 20), "READ MORE!", prose(4, 20), "---", prose(5, 20), "x"]
+    found = kept(spark, [(1, end.join(first)), (2, end.join(second))], unit=unit, sentences=sentences)
+    assert found == {1: end.join(first), 2: end.join([prose(3, 20), prose(4, 20), "---", prose(5, 20), ""])}
+
+
 def test_a_rank_comes_before_the_id(spark):
     rank = F.when(F.col("doc_id") > 1, -F.col("doc_id"))
     assert kept(spark, [(1, LINE), (2, LINE), (3, LINE)], rank=rank) == {1: "", 2: "", 3: LINE}
@@ -36,7 +45,7 @@ def test_a_rank_comes_before_the_id(spark):
 
 def test_paragraphs_are_compared_whole(spark):
     rows = [(1, f"{LINE}\none\n\nend"), (2, f"{LINE}\ntwo\n\n{LINE} one\n \n\nend")]
-    assert kept(spark, rows, unit="paragraph", sentences=False)[2] == f"{LINE}\ntwo\n\nend"
+    assert kept(spark, rows, unit="paragraph", sentences=False)[2] == f"{LINE}\ntwo\n\n"
     with pytest.raises(ValueError, match="unit"):
         kept(spark, rows, unit="page")
 
@@ -54,7 +63,7 @@ def test_lines_match_brute_force(spark, sample_source):
         expected[row["doc_id"]] = ""
         for line in re.findall(r"[^\n]*\n?", row["text"]):
             unit = "".join(f"{word} " for word in re.findall(WORD_PATTERN, line.lower()))
-            if unit not in seen or len(unit.encode()) < 50:
+            if not unit or unit not in seen:
                 expected[row["doc_id"]] += line
             seen.add(unit)
     found = records(remove_repeated_units(docs, sentences=False))
