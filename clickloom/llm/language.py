@@ -71,11 +71,11 @@ def fit_languages(docs: DataFrame, max_languages: int = 200) -> LanguageModel:
 
 
 def identify_languages(
-    docs: DataFrame, model: LanguageModel, max_mixed: int = 3, penalty: float = 4.0, keep: Sequence[str] = ()
+    docs: DataFrame, model: LanguageModel, penalty: float = 4.0, keep: Sequence[str] = ()
 ) -> DataFrame:
     """Give every row its ``languages`` with their shares, largest first, the first as ``lang_pred``, and a ``score``.
 
-    A set has at most ``max_mixed`` languages, and each after the first costs ``penalty`` plus half the log of the
+    A set may hold all learned languages, and each after the first costs ``penalty`` plus half the log of the
     number of segments. The score is the first language's share times the chance that no language outside the set
     would explain the text better than it does. There is no shuffle.
 
@@ -86,7 +86,7 @@ def identify_languages(
     """
     rows = docs.select(carry(keep), text_of())
     readable = F.col("text").rlike(r"\p{L}") & F.lit(model.languages != (UNDETERMINED,))
-    infer = partial(_infer, model=model, max_mixed=max_mixed, penalty=penalty)
+    infer = partial(_infer, model=model, penalty=penalty)
     schema = carrying(rows, f"score double, languages {_MIXTURE}")
     mixtures = map_chunks(rows.withColumn("readable", readable), infer, schema, chunk_bytes=MB // 2)
     leader = F.coalesce(F.get("languages", 0)["lang"], F.lit(UNDETERMINED)).alias("lang_pred")
@@ -119,7 +119,7 @@ def _count_grams(batches: Iterator[pa.RecordBatch], languages: Sequence[str], as
         yield from as_table([seen + (language << GRAM_BITS), occurrences[seen]]).to_batches()
 
 
-def _infer(chunk: pa.Table, model: LanguageModel, max_mixed: int, penalty: float) -> list:
+def _infer(chunk: pa.Table, model: LanguageModel, penalty: float) -> list:
     """Below, arrays have one row per language, and one column per segment or per document."""
     grams, segments = _grams(chunk["text"])
     by_segment = np.array(
@@ -128,7 +128,7 @@ def _infer(chunk: pa.Table, model: LanguageModel, max_mixed: int, penalty: float
     # A floor keeps one segment from outweighing any number of others, and the products from underflowing.
     by_segment = np.maximum(by_segment - by_segment.max(axis=0), -30).astype(np.float64)
     alone = np.add.reduceat(by_segment, offsets_of(segments)[:-1], axis=1) + model.log_priors[:, None]
-    shares = _select_languages(np.exp(by_segment), segments, alone.argmax(axis=0), max_mixed, penalty)
+    shares = _select_languages(np.exp(by_segment), segments, alone.argmax(axis=0), penalty)
     shares *= chunk["readable"].to_numpy()
 
     order = np.argsort(-shares, axis=0, kind="stable")
@@ -144,25 +144,40 @@ def _infer(chunk: pa.Table, model: LanguageModel, max_mixed: int, penalty: float
 
 
 def _select_languages(
-    likelihoods: np.ndarray, segments: np.ndarray, likeliest: np.ndarray, max_mixed: int, penalty: float
+    likelihoods: np.ndarray, segments: np.ndarray, likeliest: np.ndarray, penalty: float
 ) -> np.ndarray:
     """The shares in each document's best set, out of sets that grow from its likeliest single language.
 
-    Languages are added in the order of their shares in a mixture of all.
+    Languages are added in the order of their shares in a mixture of all. A document's search ends only when no larger
+    set can make up for its penalty.
     """
-    documents = np.arange(len(segments))
+    documents, cost = np.arange(len(segments)), penalty + np.log(segments) / 2
     overall, _ = _maximise(likelihoods, segments, np.ones((len(likelihoods), len(segments))), _EM_STEPS)
+    ceiling = _fit_ceiling(likelihoods, segments, overall)
     members = np.zeros(overall.shape, bool)
     members[likeliest, documents] = True
     best, best_fit = _maximise(likelihoods, segments, members, 0)
-    for extra in range(1, min(max_mixed, len(likelihoods))):
+    for extra in range(1, len(likelihoods)):
+        growing = ceiling - extra * cost > best_fit
+        if not growing.any():
+            break
         members[np.where(members, -1, overall).argmax(axis=0), documents] = True
-        shares, fit = _maximise(likelihoods, segments, members, _EM_STEPS)
-        fit -= extra * (penalty + np.log(segments) / 2)
-        best, best_fit = np.where(fit > best_fit, shares, best), np.maximum(fit, best_fit)
+        theirs = likelihoods.compress(np.repeat(growing, segments), axis=1)
+        shares, fit = _maximise(theirs, segments[growing], members.compress(growing, axis=1), _EM_STEPS)
+        fit -= extra * cost[growing]
+        better = fit > best_fit[growing]
+        improved = documents[growing][better]
+        best[:, improved], best_fit[improved] = shares[:, better], fit[better]
     return best
 
 
+def _fit_ceiling(likelihoods: np.ndarray, segments: np.ndarray, shares: np.ndarray) -> np.ndarray:
+    """A log likelihood per document that no mixture exceeds (Jensen's inequality). Good ``shares`` make it tight."""
+    firsts, mixed = offsets_of(segments)[:-1], (likelihoods * np.repeat(shares, segments, axis=1)).sum(axis=0)
+    gain = np.add.reduceat(likelihoods / mixed, firsts, axis=1).max(axis=0) / segments
+    return np.add.reduceat(np.log(mixed), firsts) + segments * np.log(gain)
+
+
 def _maximise(
     likelihoods: np.ndarray, segments: np.ndarray, members: np.ndarray, steps: int
 ) -> tuple[np.ndarray, np.ndarray]:

@@ -43,6 +43,21 @@ def test_mixtures_get_their_shares_and_plain_texts_one_language(spark, model):
     assert found == records(identify_languages(documents(spark, enumerate(texts)), model))
 
 
+def test_a_set_may_hold_every_learned_language(spark):
+    syllables = SYLLABLES | {"dd": "κα λο μη τε ψι", "ee": "wy qua xo pf dj", "ff": "さ く ら の み"}
+    rows = [(prose(seed, 300, parts), language) for language, parts in syllables.items() for seed in range(10)]
+    learned = fit_languages(training(spark, rows))
+    passages = [prose(20, 400, parts).encode()[:960].decode(errors="ignore") for parts in syllables.values()]
+    sizes = [4, 1, 6, 2, 5, 3]
+    docs = documents(spark, [(size, " ".join(passages[:size])) for size in sizes])
+    found = records(identify_languages(docs.coalesce(1), learned))
+    for size, row in zip(sizes, found, strict=True):
+        shares = {entry["lang"]: entry["share"] for entry in row["languages"]}
+        assert shares == pytest.approx(dict.fromkeys(list(syllables)[:size], 1 / size), abs=0.03)
+        assert row["score"] == pytest.approx(1 / size, abs=0.03)
+    assert found == records(identify_languages(docs, learned))
+
+
 def test_the_penalty_decides_the_set(spark, model):
     docs = documents(spark, [(1, written("aa", 1, 2000) + written("cc", 2, 100))])
     sizes = [len(records(identify_languages(docs, model, penalty=each))[0]["languages"]) for each in (4, 400)]
