@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.times import day_of, period_of
@@ -88,22 +88,21 @@ def finished_visits_stream(
     time that is already closed are kept in the table ``finished_visits_late``.
     """
     kinds = action_kinds()
-
-    def visits_of(rows: DataFrame, together: Column) -> DataFrame:
-        counts = (F.sum(name).alias(name) for name in ("step_length", "order_count", "pay_count"))
-        visits = rows.groupBy("user_id", together.alias("together"))
-        visits = visits.agg(F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time"), *counts)
-        return visits.drop("together").withColumn("closes", F.unix_seconds("end_time") + idle_seconds)
+    totals = [F.min("start_time").alias("start_time"), F.max("end_time").alias("end_time")]
+    totals += [F.sum(name).alias(name) for name in ("step_length", "order_count", "pay_count")]
+    closes = F.unix_seconds("end_time") + idle_seconds
 
     def summarize(actions: DataFrame) -> DataFrame:
         """No pause within a period of ``idle_seconds`` can end a visit."""
         times = dict.fromkeys(("start_time", "end_time"), F.timestamp_seconds("second"))
         counts = {"step_length": F.lit(1)} | {f"{kind}_count": kinds[kind].cast("int") for kind in ("order", "pay")}
-        return visits_of(actions.withColumns(times | counts), period_of(F.col("second"), idle_seconds))
+        until = (period_of(F.col("second"), idle_seconds) + 1) * idle_seconds
+        return actions.withColumns(times | counts).groupBy("user_id", until.alias("until")).agg(*totals)
 
     def merge(parts: DataFrame) -> DataFrame:
-        lasts = F.make_interval(secs=F.col("closes") - F.unix_seconds("start_time"))
-        return visits_of(parts, F.session_window("start_time", lasts))
+        lasts = F.make_interval(secs=closes - F.unix_seconds("start_time"))
+        visits = parts.groupBy("user_id", F.session_window("start_time", lasts).alias("together"))
+        return visits.agg(*totals, F.min("until").alias("until")).drop("together").withColumn("closes", closes)
 
     def clock(visits: DataFrame) -> int | None:
         past = visits.where(F.col("end_time") <= F.current_timestamp()).groupBy("user_id")
@@ -111,5 +110,5 @@ def finished_visits_stream(
         return latest[-1].last if len(latest) == quorum else None
 
     actions = user_actions(stream_table(spark, source, ACTIONS))
-    rule = ClosingRule(summarize, merge, clock, deadline=F.col("second"))
+    rule = ClosingRule("user_id", summarize, merge, clock, deadline=F.col("second"))
     return ClosingJob(actions, rule, "finished_visits", output, delay).run(interval)

@@ -11,11 +11,12 @@ import logging
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickloom.functions.times import MICROS
+from clickloom.functions.times import DAY, MICROS, period_of
 from clickloom.sources.frames import small_frame
 from clickloom.sources.scratch import IterationState, output_folder
 from clickloom.sources.versioned import VersionedTable
@@ -28,77 +29,90 @@ log = logging.getLogger(__name__)
 class ClosingRule:
     """How input rows become final ones. All times are seconds since 1970.
 
-    ``summarize`` turns input rows into parts, and ``merge`` joins parts into rows of the same columns, whose ``closes``
-    is the watermark that makes them final. ``clock`` tells from such rows how far the stream has come, and an input row
-    is late once the watermark has reached its ``deadline``.
+    ``summarize`` aggregates the stream into parts: one for each value of the column ``key`` and each period, which ends
+    at ``until``. ``merge`` joins parts into rows that have their earliest ``until``, and whose ``closes`` is the
+    watermark that makes them final. ``clock`` tells from such rows how far the stream has come, and an input row is
+    late once the watermark has reached its ``deadline``, which is no later than the end of its period.
     """
 
+    key: str
     summarize: Callable[[DataFrame], DataFrame]
     merge: Callable[[DataFrame], DataFrame]
     clock: Callable[[DataFrame], int | None]
     deadline: Column
 
 
+class _CutOff(NamedTuple):
+    """A watermark, and the earliest ``until`` that a part of a row can have if the watermark leaves the row open."""
+
+    watermark: int = -(2**63)
+    open_from: int = -(2**63)
+
+
 class ClosingJob:
-    """The tables ``<name>`` (final rows), ``<name>_open`` (all others so far) and ``<name>_late`` (refused input).
+    """The tables ``<name>`` (final rows), ``<name>_parts`` (all accepted input) and ``<name>_late`` (refused input).
 
-    A *cycle* stores the parts of all input that has arrived, in any number of micro-batches, and then closes. Closing
-    writes the new watermark first and the open rows last, each numbered with the cycle, so a restart can finish it.
+    The parts live in Spark's state store, and a micro-batch writes only those that it changed. Late rows never reach
+    that state, so a closed row cannot change, and the newly final rows are simply those between two watermarks.
     """
 
     def __init__(self, stream: DataFrame, rule: ClosingRule, name: str, output: str | None, delay: str):
         self._spark = spark = stream.sparkSession
         self._stream, self._rule, self._delay = stream, rule, round(_seconds(spark, delay))
         folder = output_folder(spark, output, "stream")
-        parts = ", ".join(map(" ".join, rule.summarize(small_frame(spark, [], stream.schema)).dtypes))
+        parts = ", ".join(map(" ".join, rule.summarize(stream).dtypes))
         self._job = StreamJob(spark, folder)
-        self._arrived = self._job.table(f"{name}_parts", f"{parts}, cycle bigint", partition_by="cycle")
+        self._parts = self._job.table(f"{name}_parts", f"{parts}, day bigint", ["day", "until", rule.key], "day")
         self._late = self._job.table(f"{name}_late", ", ".join(map(" ".join, stream.dtypes)))
-        self._watermarks = VersionedTable(spark, f"{folder}/{name}_watermark", schema="watermark bigint")
-        self._open = VersionedTable(spark, f"{folder}/{name}_open", schema=parts)
+        self._cut_offs = VersionedTable(spark, f"{folder}/{name}_cut_off", schema="watermark bigint, open_from bigint")
         self._final = VersionedTable(spark, f"{folder}/{name}")
-        self._merged = IterationState()
+        self._scratch = IterationState()
 
     def run(self, interval: str | None = None) -> DataFrame:
-        """Run one cycle and return all final rows; with an ``interval``, go on running cycles that far apart."""
-        if (begun := self._watermarks.latest_version()) != self._open.latest_version():
-            self._close(begun)
-        cycle = 0 if begun is None else begun + 1
+        """Catch up, close and return all final rows; with an ``interval``, go on doing so that far apart.
+
+        Each pass is a query of its own: a timed trigger does not tell which micro-batch ends a backlog, and a running
+        query cannot move the watermark by which it filters its input.
+        """
         while True:
-            self._catch_up(cycle)
-            self._close(cycle)
+            self._catch_up()
+            self._close()
             if interval is None:
                 return self._final.read()
             time.sleep(_seconds(self._spark, interval))
-            cycle += 1
 
-    def _catch_up(self, cycle: int) -> None:
-        watermark = self._watermark_before(cycle)
-        is_late = F.lit(False) if watermark is None else self._rule.deadline <= watermark
+    def _catch_up(self) -> None:
+        is_late = F.coalesce(self._rule.deadline <= self._cut_off().watermark, F.lit(False))
+        parts = self._rule.summarize(self._stream.where(~is_late)).withColumn("day", period_of(F.col("until"), DAY))
+        refused = self._stream.where(is_late).select(F.struct("*").alias("late"))
+        both = parts.select(F.struct("*").alias("part")).unionByName(refused, allowMissingColumns=True)
 
         def store(rows: DataFrame, batch: int) -> None:
-            if late := self._late.write(rows.where(is_late), version=batch).count():
+            rows = self._scratch.advance(rows)
+            if late := self._late.write(rows.where("late IS NOT NULL").select("late.*"), version=batch).count():
                 log.warning("%d rows came too late and are kept in %s", late, self._late.path)
-            parts = self._rule.summarize(rows.where(~is_late))
-            self._arrived.write(parts.withColumn("cycle", F.lit(cycle).cast("bigint")), version=batch)
-
-        self._job.for_each_batch(self._arrived, self._stream, store)
-
-    def _close(self, cycle: int) -> None:
-        arrived = self._arrived.read(where=F.col("cycle") == cycle).drop("cycle")
-        merged = self._merged.advance(self._rule.merge(self._open.read(before=cycle).unionByName(arrived)))
-        clock = self._rule.clock(merged)
-        reached = {self._watermark_before(cycle), None if clock is None else clock - self._delay} - {None}
-        self._watermarks.replace(small_frame(self._spark, [(max(reached, default=None),)], "watermark bigint"), cycle)
-
-        is_final = F.coalesce(F.col("closes") <= F.lit(self._watermark_before(cycle + 1)), F.lit(False))
-        self._final.compact(before=cycle)
-        self._final.write(merged.where(is_final).drop("closes"), version=cycle)
-        self._open.replace(merged.where(~is_final), version=cycle)
-
-    def _watermark_before(self, cycle: int) -> int | None:
-        stored = self._watermarks.read(before=cycle).first()
-        return stored.watermark if stored else None
+            self._parts.write(rows.where("part IS NOT NULL").select("part.*"), version=batch)
+
+        self._job.for_each_batch(self._parts, both, store)
+
+    def _close(self) -> None:
+        # Final rows bear the number of their cut-off. One that a stop left without rows is covered by the next.
+        version = self._final.latest_version()
+        written = _CutOff() if version is None else self._cut_off(before=version + 1)
+        parts = self._parts.read(where=F.col("day") >= written.open_from // DAY).drop("day")
+        pending = self._scratch.advance(self._rule.merge(parts).where(F.col("closes") > written.watermark))
+
+        watermark = self._cut_off().watermark
+        if (clock := self._rule.clock(pending)) is not None:
+            watermark = max(watermark, clock - self._delay)
+        is_final = F.col("closes") <= watermark
+        [open_from] = pending.where(~is_final).agg(F.least(F.min("until"), F.lit(watermark))).first()
+        self._cut_offs.replace(small_frame(self._spark, [(watermark, open_from)], self._cut_offs.schema))
+        self._final.compact()
+        self._final.write(pending.where(is_final).drop("until", "closes"), version=self._cut_offs.latest_version())
+
+    def _cut_off(self, before: int | None = None) -> _CutOff:
+        return _CutOff(*(self._cut_offs.read(before).first() or ()))
 
 
 def _seconds(spark: SparkSession, interval: str) -> float:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 from functools import partialmethod
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from clickloom.functions.times import DAY
@@ -50,3 +52,14 @@ def test_a_batch_costs_the_same_after_ten_times_the_days(spark, tmp_path, monkey
         return work.scanned_rows + work.written_rows
 
     assert rows_moved_after(30) < rows_moved_after(3) + USERS_PER_DAY / 3
+
+
+@pytest.mark.parametrize("name", ["ad_closed_hours_stream", "finished_visits_stream"])
+def test_open_rows_that_did_not_change_are_not_stored_again(spark, tables, output, name):
+    def files_after(ids: range) -> set[Path]:
+        actions, clicks = [action(user=user) for user in ids], [click(ad=ad) for ad in ids]
+        assert JOBS[name](spark, tables(user_visit_action=actions, ad_click_log=clicks), output).isEmpty()
+        return set(Path(output).rglob("*.parquet"))
+
+    earlier = files_after(range(1, 301))
+    assert sum(pq.read_metadata(file).num_rows for file in files_after(range(1, 2)) - earlier) <= 2

@@ -83,8 +83,8 @@ def test_a_backlog_is_worked_off_in_batches_between_which_tables_are_compacted(
 def test_an_unordered_backlog_closes_as_if_it_were_one_batch_wherever_the_job_stops(spark, deliveries, output, name):
     *_, source = deliveries
     with configured(spark, {"spark.clickloom.stream.bytes": "1"}):
-        # The first stop is within the third batch, the second between the final rows and the open ones.
-        for method, call in (("write", 6), ("replace", 2)):
+        # The stops are within the third batch, before the cut-off, and between the cut-off and the final rows.
+        for method, call in (("write", 6), ("replace", 1), ("write", 1)):
             with stopping_at(VersionedTable, method, call):
                 JOBS[name](spark, source, output)
         forget_last_batch(output)
