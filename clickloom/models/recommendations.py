@@ -6,13 +6,14 @@ Shoppers keep to a few categories and favour popular products within them, so a
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from clickloom.functions.numbers import total
 from clickloom.functions.text import known_id
 from clickloom.functions.times import start_of
 from clickloom.models import DEFAULT_CUTOFF
-from clickloom.operators.expansion import repeat_rows
+from clickloom.operators.expansion import repeat_rows, spread
 from clickloom.operators.joins import join_summary
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sequences import with_running_sum
@@ -26,6 +27,8 @@ PRIOR_CLICKS = 10.0
 
 _WHOLE_SHOP = "all"
 _TIE_GROUPS = 256
+_BOX_SIZE = 16
+_PAIR = ("user_id", "product_id")
 
 
 def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
@@ -39,14 +42,21 @@ def recommend(clicks: DataFrame, limit: int = 10) -> DataFrame:
         clicks.groupBy("user_id", "product_id").agg(F.min(known_id(F.col("click_category_id"))).alias("category_id"))
     )
     shelves = materialize(_shelves(seen))
-    interests = seen.join(shelves, "product_id").groupBy("user_id", "shelf").agg(F.count("*").alias("clicked"))
-    places = repeat_rows(interests, F.col("clicked") + limit, "place")
+    shelved = seen.join(shelves.hint("merge"), "product_id")
+    interests = materialize(shelved.groupBy("user_id", "shelf").agg(F.count("*").alias("clicked")))
+    reach = F.col("clicked") + limit
     own_taste = F.when(F.col("shelf") != _WHOLE_SHOP, F.col("clicked") * F.col("shelf_share")).otherwise(0)
+    offers = _leading_products(interests, shelves, reach).select(
+        *_PAIR, (own_taste + PRIOR_CLICKS * F.col("shop_share")).alias("score")
+    )
+    # A clicked product comes along as a row without a score, which rules it out in the same aggregate.
+    pairs = offers.unionByName(seen.select(*_PAIR), allowMissingColumns=True)
+    [most_pairs] = interests.agg(total(reach + F.col("clicked"))).first()
     scores = (
-        places.join(shelves, ["shelf", "place"])
-        .groupBy("user_id", "product_id")
-        .agg(F.max(own_taste + PRIOR_CLICKS * F.col("shop_share")).alias("score"))
-        .join(seen, ["user_id", "product_id"], "left_anti")
+        spread(pairs, *_PAIR, expected_rows=most_pairs)
+        .groupBy(*_PAIR)
+        .agg(F.max("score").alias("score"), F.bool_and(F.col("score").isNotNull()).alias("is_new"))
+        .where("is_new")
     )
     ranked = top_k(scores, ["user_id"], [F.desc("score"), "product_id"], limit, "product_rank")
     return ranked.select("user_id", "product_rank", "product_id")
@@ -58,6 +68,18 @@ def product_recommendations(spark: SparkSession, source: str, cutoff: str = DEFA
     return recommend(clicks.where(F.col("second") < start_of(cutoff)))
 
 
+def _leading_products(interests: DataFrame, shelves: DataFrame, reach: Column) -> DataFrame:
+    """Each interest with the first ``reach`` products of its shelf, which the join fetches by the box."""
+
+    def box_of(place: Column) -> Column:
+        return F.ceil(place / _BOX_SIZE)
+
+    contents = F.collect_list(F.struct("place", "product_id", "shelf_share", "shop_share")).alias("contents")
+    boxes = shelves.groupBy("shelf", box_of(F.col("place")).alias("box")).agg(contents)
+    fetched = join_summary(repeat_rows(interests, box_of(reach), "box"), boxes.hint("merge"), ["shelf", "box"])
+    return fetched.select(*interests.columns, F.inline("contents")).where(F.col("place") <= reach)
+
+
 def _shelves(seen: DataFrame) -> DataFrame:
     """Each product's ``place`` on its two shelves, with its share of the users' clicks there and in the shop."""
     products = seen.groupBy("product_id").agg(F.count("*").alias("users"), F.min("category_id").alias("category_id"))
