@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import NO_ID
-from clickloom.operators.joins import SALT, for_every_salt, with_salt
+from clickloom.operators.joins import with_flag
 from clickloom.plans.actions import action_kinds, has_id, has_session
 from clickloom.plans.warehouse.profiles import deciding_changes
 from clickloom.sources.schemas import ACTIONS, USER_CHANGES
@@ -25,12 +25,12 @@ def mark_erased(actions: DataFrame, users: DataFrame) -> DataFrame:
 
     A guest's search is taken as theirs if one of them acts in the same session, before or after it.
     """
-    marked = with_salt(actions).join(for_every_salt(users).withColumn("own", F.lit(True)), ["user_id", SALT], "left")
-    logins = actions.where(has_session() & has_id("user_id")).select("session_id", "user_id").distinct()
-    sessions = materialize(logins.join(users, "user_id", "left_semi").select("session_id").distinct())
-    sessions = for_every_salt(sessions).withColumn("shared", F.lit(True))
-    marked = marked.join(sessions, ["session_id", SALT], "left").fillna(False)
-    return marked.withColumn("guest_search", F.col("shared") & ~has_id("user_id") & action_kinds()["search"])
+    marked = with_flag(actions, users, "own")
+    is_guest_search = ~has_id("user_id") & action_kinds()["search"]
+    sessions = marked.where(has_session() & (F.col("own") | is_guest_search)).groupBy("session_id")
+    shared = sessions.agg((F.bool_or("own") & F.bool_or(is_guest_search)).alias("shared")).where("shared")
+    marked = with_flag(marked, materialize(shared.select("session_id")), "shared")
+    return marked.withColumn("guest_search", F.col("shared") & is_guest_search)
 
 
 def deleted_user_erasure(spark: SparkSession, source: str, output: str | None = None) -> DataFrame:
