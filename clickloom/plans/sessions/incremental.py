@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from clickloom.functions.text import known_id, non_empty
-from clickloom.functions.times import parse_date
+from clickloom.functions.times import parse_date, period_of
+from clickloom.operators.sequences import SLICE_WIDTH
 from clickloom.plans.actions import session_actions
 from clickloom.plans.sessions.rollup import combine_measures, measure_sessions, start_and_end_times
 from clickloom.sources.pruning import on_days_of, on_values_of
@@ -28,8 +29,9 @@ class SessionTable:
     """The sessions of all loads merged so far, stored under ``folder``.
 
     A load is all actions of some filing dates. Distinct counts cannot be added up, so each date is kept as *parts*:
-    the measures per session, keyword and category. A session's row lists its dates, which makes it the index to its
-    parts. A merge reads that column in the buckets of its own sessions, and then the parts of just those dates.
+    rows that hold a session's measures, keywords and categories. A session's row lists its dates, which makes it the
+    index to its parts. A merge reads that column in the buckets of its own sessions, and then the parts of just those
+    dates.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -89,7 +91,8 @@ class SessionTable:
         sessions = combine_measures(
             arrived.unionByName(kept),
             F.count_distinct("keyword").alias("keyword_count"),
-            F.count_distinct("category").alias("category_count"),
+            # The category tree bounds this set. A second distinct count would shuffle every part three times.
+            F.size(F.collect_set("category")).cast("bigint").alias("category_count"),
             F.collect_set("date").alias("dates"),
         )
         self._sessions.write(sessions.select("*", _bucket()), clear=replaced.select(_bucket(), "session_id").distinct())
@@ -114,11 +117,19 @@ def session_table_incremental_merge(
 
 
 def _parts_of(actions: DataFrame) -> DataFrame:
+    """Per session, date and slice of time, its keywords and categories side by side; its sums are in the first row.
+
+    A slice is shuffled as one row and its parts stay together, so later steps fold or compress them well.
+    """
     terms = {"keyword": non_empty(F.col("search_keyword")), "category": known_id(F.col("click_category_id"))}
     # Hashes of 24 bits can be summed over any day's actions without overflow.
     checksum = F.sum(F.shiftright(F.xxhash64("session_id", "user_id", "second", *terms), 40)).alias("checksum")
-    parts = measure_sessions(session_actions(actions).withColumns(terms), checksum, within=["date", *terms])
-    return parts.drop("visit_length").select("*", _day())
+    timed = session_actions(actions).withColumns(terms | {"slice": period_of(F.col("second"), SLICE_WIDTH)})
+    sets = (F.collect_set(term).alias(term) for term in terms)
+    slices = measure_sessions(timed, checksum, *sets, within=["slice", "date"])
+    parts = slices.select("*", F.posexplode_outer(F.arrays_zip(*terms)).alias("place", "terms"))
+    sums = (F.expr(f"if(place > 0, 0, {name}) AS {name}") for name in ("step_length", "checksum"))
+    return parts.select("session_id", "user_id", "start", "end", *sums, "terms.*", "date", _day())
 
 
 def _day() -> Column:
