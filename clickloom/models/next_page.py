@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from clickloom.functions.numbers import total
-from clickloom.functions.times import HOUR, period_of, start_of
+from clickloom.functions.times import period_of, start_of
 from clickloom.models import DEFAULT_CUTOFF
+from clickloom.operators.copies import fold_copies
 from clickloom.operators.expansion import repeat_rows
-from clickloom.operators.joins import join_summary
 from clickloom.operators.ranking import top_k
-from clickloom.operators.sequences import with_neighbours, with_running_sum
-from clickloom.plans.pages.moves import SESSION, STEP_ORDER, read_steps
+from clickloom.operators.sequences import SLICE_WIDTH
+from clickloom.plans.actions import session_actions
+from clickloom.plans.pages.moves import SESSION, STEP_ORDER
 from clickloom.sources.scratch import materialize
+from clickloom.sources.tables import read_actions
 
 # The general habits on a page count as much as this many observed moves after one particular previous page.
 PRIOR_MOVES = 60.0
@@ -21,16 +23,45 @@ PRIOR_MOVES = 60.0
 _CONTEXT = ["previous_page", "page_id"]
 
 
-def split_by_session_start(steps: DataFrame, cutoff: int) -> tuple[DataFrame, DataFrame]:
-    """The steps of the sessions that start before the cut-off, and those of the others.
+def placed_steps(timed: DataFrame, cutoff: int) -> DataFrame:
+    """Each step's page and ``views``, the pages ``before`` and ``after`` it, and whether its session ``is_new``.
 
-    The answer is joined back per session and hour, so that a crawler's steps do not all meet in one task.
+    A session is new unless it starts before the cut-off. Only new ones keep their id and their views ``so_far``.
+    Steps are shuffled once, into slices of time, so that a crawler's do not all meet in one task. One row per slice
+    goes on to learn what lies around it.
     """
-    key = [*SESSION, "hour"]
-    hourly = steps.withColumn("hour", period_of(F.col("second") - cutoff, HOUR))
-    first_hour = F.min("hour").over(Window.partitionBy(*SESSION))
-    later = materialize(hourly.select(*key).distinct().withColumn("first", first_hour).where("first >= 0"))
-    return hourly.join(later, key, "left_anti").drop("hour"), hourly.join(later, key, "left_semi").drop("hour")
+    key = [*SESSION, "slice"]
+    # A slice that could be null would earn a null check on one side of the join, which then shares no shuffle.
+    period = F.coalesce(period_of(F.col("second") - cutoff, SLICE_WIDTH), F.lit(0))
+    steps = fold_copies(timed.select(*SESSION, *STEP_ORDER), "views").withColumn("slice", period)
+    in_slice = Window.partitionBy(*key).orderBy(*STEP_ORDER)
+    up_to_here = in_slice.rowsBetween(Window.unboundedPreceding, 0)
+    placed = steps.withColumns(
+        {
+            "before": F.lag("page_id").over(in_slice),
+            "after": F.lead("page_id").over(in_slice),
+            "closes": F.lead("second").over(in_slice).isNull(),
+            "opening": F.first("page_id").over(up_to_here),
+            "so_far": F.sum("views").over(up_to_here),
+        }
+    )
+    in_session = Window.partitionBy(*SESSION).orderBy("slice")
+    surroundings = placed.where("closes").select(
+        *key,
+        F.lag("page_id").over(in_session).alias("page_before"),
+        F.lead("opening").over(in_session).alias("page_after"),
+        (F.sum("so_far").over(in_session) - F.col("so_far")).alias("views_before"),
+        (F.first("slice").over(in_session) >= 0).alias("is_new"),
+    )
+    return placed.join(surroundings.hint("merge"), key).selectExpr(
+        "is_new",
+        "if(is_new, session_id, NULL) AS session_id",
+        "if(is_new, views_before + so_far, NULL) AS so_far",
+        "page_id",
+        "views",
+        "coalesce(before, page_before) AS before",
+        "coalesce(after, page_after) AS after",
+    )
 
 
 def move_runs(steps: DataFrame) -> DataFrame:
@@ -39,7 +70,6 @@ def move_runs(steps: DataFrame) -> DataFrame:
     A step's views make up to three runs: the first, those in the middle and the last. ``skipped`` is the number of its
     views before a run. A session's first action counts as coming from its own page.
     """
-    linked = with_neighbours(steps, SESSION, STEP_ORDER, {"before": ("page_id", -1), "after": ("page_id", 1)})
     page, views, one = F.col("page_id"), F.col("views"), F.lit(1).cast("bigint")
     runs = [
         (F.coalesce("before", page), F.when(views > 1, page).otherwise(F.col("after")), one - 1, one),
@@ -48,7 +78,7 @@ def move_runs(steps: DataFrame) -> DataFrame:
     ]
     names = ("previous_page", "next_page_id", "skipped", "moves")
     rows = F.array(*(F.struct(*(value.alias(name) for value, name in zip(run, names, strict=True))) for run in runs))
-    return linked.select(*steps.columns, F.inline(rows)).where((F.col("moves") > 0) & F.col("next_page_id").isNotNull())
+    return steps.select(*steps.columns, F.inline(rows)).where((F.col("moves") > 0) & F.col("next_page_id").isNotNull())
 
 
 def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
@@ -81,11 +111,12 @@ def best_guesses(counts: DataFrame, contexts: DataFrame) -> DataFrame:
 
 def next_page_prediction(spark: SparkSession, source: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Predict the next page at every step of the new sessions, from those that started before the cut-off."""
-    steps = materialize(read_steps(spark, source))
-    earlier, later = split_by_session_start(steps, start_of(cutoff))
-    counts = materialize(move_runs(earlier).groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))
-    tests = materialize(move_runs(with_running_sum(later, SESSION, STEP_ORDER, "views", "so_far")))
-    predicted = join_summary(tests, best_guesses(counts, tests.select(*_CONTEXT).distinct()), _CONTEXT)
-    return repeat_rows(predicted, F.col("moves"), "place").selectExpr(
+    steps = materialize(placed_steps(session_actions(read_actions(spark, source)), start_of(cutoff)))
+    training, tests = move_runs(steps.where("NOT is_new")), move_runs(steps.where("is_new"))
+    counts = materialize(training.groupBy(*_CONTEXT, "next_page_id").agg(F.sum("moves").alias("moves")))
+    predicted = tests.join(materialize(best_guesses(counts, tests.select(*_CONTEXT).distinct())), _CONTEXT)
+    single = predicted.where("moves = 1").withColumn("place", F.col("moves"))
+    repeated = repeat_rows(predicted.where("moves > 1"), F.col("moves"), "place")
+    return single.unionByName(repeated).selectExpr(
         "session_id", "so_far - views + skipped + place AS step_no", "page_id", "next_page_id", "predicted_page_id"
     )
