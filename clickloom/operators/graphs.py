@@ -1,17 +1,21 @@
-"""Iterative graph algorithms made of joins and partial aggregates. No step gathers the neighbours of a node."""
+"""Iterative graph algorithms made of joins and partial aggregates. No task gathers the neighbours of a hub."""
 
 from __future__ import annotations
 
-import math
+from itertools import count
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickloom.operators.expansion import ROWS_PER_TASK
 from clickloom.operators.joins import join_summary
 from clickloom.sources.scratch import IterationState, materialize
 
 STEPS_PER_CHECK = 6
 
+# Rescaling stirs up every node, so only the first checks do it.
+_RESCALED_CHECKS = 3
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For edges between the two columns: each ``node`` that is not the smallest of its component, with that ``root``.
@@ -32,46 +36,51 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     """Per ``node``, the ``score`` of a walker who follows links (``source``, ``target``, ``weight``) or jumps anywhere.
 
     Solves ``mass = 1 + damping * inflow(mass)``, whose solution is the scores up to a factor, also where nodes have no
-    links. It stops once every score is known to have a relative error below ``tolerance``.
+    links. A node's ``residual`` is what its mass lacks of that equation, and no mass is off by a larger fraction than
+    the largest residual. So only nodes whose residual is too large for ``tolerance`` take it up and pass it on, and
+    settled parts of the graph send nothing. The others keep theirs until enough has gathered; none is dropped.
     """
-    outgoing = links.groupBy("source").agg(F.sum("weight").alias("outgoing"))
+    outgoing = materialize(links.groupBy("source").agg(F.sum("weight").alias("outgoing"), F.count("*").alias("links")))
+    # Splitting a hub's links over tasks costs a second shuffle of the nodes in every step, so it takes a hub to do it.
+    has_hub = not outgoing.where(F.col("links") > ROWS_PER_TASK).isEmpty()
     shares = join_summary(links, outgoing, "source").select(
         F.col("source").alias("node"), "target", (damping * F.col("weight") / F.col("outgoing")).alias("share")
     )
-    # A link without a share from each node to itself keeps the node in the state and carries its previous mass.
+    # A link without a share from each node to itself keeps the node in the state and carries what it holds.
     loops = nodes.select("node", F.col("node").alias("target"))
     routes = materialize(shares.unionByName(loops, allowMissingColumns=True))
-    receiver = F.col("target").alias("node")
-    received = F.expr("1 + coalesce(sum(share * mass), 0) AS mass")
-    previous = F.expr("sum(mass) FILTER (WHERE share IS NULL) AS previous")
+    # Spark infers this check for all steps but the last, which would then not share their shuffle of the links.
+    routes = routes.where(F.col("target").isNotNull())
+    mass, residual, is_loop = F.col("mass"), F.col("residual"), F.col("share").isNull()
+    # A score is a mass divided by the total, and both can be off.
+    limit = tolerance / (2 + tolerance)
+    # Nodes come to rest well below the limit, so that a small inflow does not take them over it again.
+    is_unsettled, is_moving = F.abs(residual) > limit, F.abs(residual) > limit / 2
+    sent = F.when(is_moving, residual).otherwise(0)
+    flows = (
+        F.col("target").alias("node"),
+        F.when(is_loop, mass + sent).otherwise(0).alias("mass"),
+        F.when(is_loop, residual - sent).otherwise(F.col("share") * sent).alias("residual"),
+    )
+    sums = F.sum(mass).alias("mass"), F.sum(residual).alias("residual")
 
     state = IterationState()
-    masses = routes.where(F.col("share").isNull()).select("node", F.lit(1.0).alias("mass"))
-    while True:
+    masses = routes.where(is_loop).select("node", F.lit(0.0).alias("mass"), F.lit(1.0).alias("residual"))
+    for check in count():
+        moving = masses.where(is_moving)
         for _ in range(STEPS_PER_CHECK):
-            masses = join_summary(routes, masses, "node").groupBy(receiver).agg(received, previous)
-        masses = state.advance(masses)
-        progress = masses.selectExpr(
-            "count(*) AS nodes",
-            "sum(mass) AS mass",
-            "sum(mass - previous) AS growth",
-            "max(abs(mass - previous)) AS change",
-            "max(abs(mass / previous - 1)) AS relative_change",
-        ).first()
-        if not progress.nodes or 2 * _error_bound(progress, damping) <= tolerance:
-            return masses.select("node", (F.col("mass") / F.lit(progress.mass)).alias("score"))
-        # The total mass is what converges most slowly. This factor moves it to where it would stop growing.
-        masses = masses.withColumn("mass", F.col("mass") * (progress.nodes / (progress.nodes - progress.growth)))
-
-
-def _error_bound(progress: Row, damping: float) -> float:
-    """The most by which any mass can still be off, as a fraction of it.
-
-    The largest change of the last step is one such bound, but it grows with the mass of the hubs. The largest relative
-    change is another, if multiplied by the number of steps over which a node can have gathered its mass.
-    """
-    steps = math.log(progress.nodes / (1 - damping), 1 / damping) + 1 / (1 - damping)
-    return min(progress.change, progress.relative_change * steps)
+            # Hashing the nodes spares the far more numerous links a broadcast, or a sort in every step.
+            senders = moving.hint("shuffle_hash")
+            joined = join_summary(routes, senders, "node") if has_hub else routes.join(senders, "node")
+            moving = joined.where(is_loop | is_moving).select(*flows).groupBy("node").agg(*sums)
+        masses = state.advance(masses.where(~is_moving).unionByName(moving).groupBy("node").agg(*sums))
+        totals = masses.agg(F.count("*").alias("nodes"), F.count_if(is_unsettled).alias("unsettled"), *sums).first()
+        if not totals.unsettled:
+            return masses.select("node", ((mass + residual) / (F.lit(totals.mass) + totals.residual)).alias("score"))
+        if check < _RESCALED_CHECKS:
+            # The total mass is what converges most slowly. This factor moves it to where it would stop growing.
+            factor = totals.nodes / (totals.nodes - totals.residual)
+            masses = masses.withColumns({"mass": mass * factor, "residual": 1 + (residual - 1) * factor})
 
 
 def _large_star(links: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from clickloom.functions.documents import json_object
 from clickloom.functions.text import comma_list
-from clickloom.functions.times import DAY
+from clickloom.functions.times import DAY, period_of
 from clickloom.operators.graphs import page_rank
 from clickloom.operators.ranking import top_k
 from clickloom.operators.sequences import with_neighbours
@@ -34,11 +34,21 @@ def product_catalog(products: DataFrame) -> DataFrame:
 
 
 def click_moves(actions: DataFrame) -> DataFrame:
-    """How often (``weight``) a session's click on ``source`` is followed by one on ``target``, or by none (null)."""
-    clicks = session_actions(product_clicks(actions)).select("session_id", "second", "product_id").distinct()
-    following = {"target": ("product_id", 1)}
-    followed = with_neighbours(clicks, ["session_id"], ["second", "product_id"], following, _CLICK_SLICE_WIDTH, [DAY])
-    return followed.groupBy(F.col("product_id").alias("source"), "target").agg(F.count("*").alias("weight"))
+    """How often (``weight``) a session's click on ``source`` is followed by one on ``target``, or by none (null).
+
+    The clicks of a slice travel as one row, and only its first and last product go on to meet the other slices.
+    """
+    clicks = F.sort_array(F.collect_set(F.struct("second", "product_id")))
+    slices = (
+        session_actions(product_clicks(actions))
+        .groupBy("session_id", period_of(F.col("second"), _CLICK_SLICE_WIDTH).alias("slice"))
+        .agg(clicks["product_id"].alias("path"))
+    )
+    inner = slices.selectExpr("inline(arrays_zip(path, slice(path, 2, size(path)))) AS (source, target)")
+    ends = slices.selectExpr("session_id", "slice", "path[0] AS opening", "element_at(path, -1) AS source")
+    outer = with_neighbours(ends, ["session_id"], ["slice"], {"target": ("opening", 1)}, DAY // _CLICK_SLICE_WIDTH)
+    moves = inner.where("target IS NOT NULL").unionByName(outer.select("source", "target"))
+    return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
 def product_click_status(spark: SparkSession, source: str) -> DataFrame:

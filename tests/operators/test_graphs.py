@@ -8,6 +8,7 @@ import pytest
 
 from clickloom.operators.graphs import connected_components, page_rank
 from clickloom.sources.frames import small_frame
+from tests.events import recorded
 from tests.support import rows_of
 
 
@@ -34,3 +35,17 @@ def test_page_rank_agrees_with_the_solved_system_despite_dead_ends_and_traps(spa
     scores = [score for _, score in rows_of(page_rank(spark.range(size).toDF("node"), links))]
     assert scores == pytest.approx(expected, rel=5e-4)
     assert sum(scores) == pytest.approx(1)
+
+
+@pytest.mark.parametrize("hub_links", [0, 100])
+def test_page_rank_leaves_settled_nodes_alone_while_a_trap_fills(spark, monkeypatch, hub_links):
+    monkeypatch.setattr("clickloom.operators.graphs.ROWS_PER_TASK", hub_links, raising=False)
+    size = 4000
+    links = [(node, node + 1, 1) for node in range(4, size, 2)] + [(0, 1, 1), (1, 0, 1), (2, 0, 1), (3, 0, 1)]
+    links = small_frame(spark, links, "source bigint, target bigint, weight bigint")
+    with recorded(spark) as work:
+        scores = [score for _, score in rows_of(page_rank(spark.range(size).toDF("node"), links))]
+    trapped = (1 + 3 * 0.85) / (1 - 0.85**2)
+    masses = np.array([trapped, 1 + 0.85 * trapped, 1, 1, *[1, 1.85] * (size // 2 - 2)])
+    assert scores == pytest.approx(masses / masses.sum(), rel=5e-4)
+    assert work.shuffled_rows < 80 * size
