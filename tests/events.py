@@ -34,6 +34,10 @@ class Work:
     def largest_shuffle_read(self) -> int:
         return max(task["Shuffle Read Metrics"]["Total Records Read"] for task in self.tasks)
 
+    @property
+    def largest_task_memory(self) -> int:
+        return max(task["Peak Execution Memory"] for task in self.tasks)
+
 
 @contextmanager
 def recorded(spark: SparkSession) -> Iterator[Work]:
